@@ -47,12 +47,12 @@ def mean_length(vector: str) -> str:
 
 def mean_angle(vector: str) -> str:
     """Direction of the mean vector in [0, 360), null if the angles cancel or there are none."""
-    return f"({_raw_angle(vector)} + 360) % 360"
+    return f"(({_raw_angle(vector)} + 360) % 360)"
 
 
 def signed_mean_angle(vector: str) -> str:
     """Like `mean_angle`, but above -180 and up to 180."""
-    return f"180 - (540 - {_raw_angle(vector)}) % 360"
+    return f"(180 - (540 - {_raw_angle(vector)}) % 360)"
 
 
 def _raw_angle(vector: str) -> str:

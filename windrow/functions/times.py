@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from windrow.functions.expressions import text
+
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 HOURS_PER_DAY = DAY // HOUR
 HOURS_PER_WEEK = WEEK // HOUR
 
+# IANA zone names that the JVM does not list, and zones of equal meaning that it does.
+_ZONE_ALIASES = {
+    "EST": "Etc/GMT+5",
+    "GMT+0": "Etc/GMT",
+    "GMT-0": "Etc/GMT",
+    "HST": "Etc/GMT+10",
+    "MST": "Etc/GMT+7",
+    "ROC": "Asia/Taipei",
+}
+
 
 def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
@@ -31,6 +43,25 @@ def floor_time(timestamp: str, step: timedelta) -> str:
     return f"timestamp_micros({elapsed} - pmod({elapsed}, {micros(step)}))"
 
 
+def seconds_between(earlier: str, later: str) -> str:
+    """Elapsed seconds, with their fraction."""
+    return f"(unix_micros({later}) - unix_micros({earlier})) / 1e6"
+
+
 def week_start(day: str) -> str:
     """The Monday on or before a date."""
     return f"trunc({day}, 'week')"
+
+
+def known_zone(name: str) -> str:
+    """The name if it is exactly that of an IANA time zone, and null otherwise."""
+    # Asking the JVM guarantees that Spark can convert to every zone that is accepted.
+    listed = "split(btrim(reflect('java.time.ZoneId', 'getAvailableZoneIds'), '[]'), ', ')"
+    is_listed = f"array_contains({listed}, {name}) AND NOT startswith({name}, 'SystemV/')"
+    return f"if({is_listed} OR {name} IN ({', '.join(map(text, _ZONE_ALIASES))}), {name}, NULL)"
+
+
+def local_date(timestamp: str, zone: str) -> str:
+    """The calendar date of a timestamp in a `known_zone`."""
+    aliases = " ".join(f"WHEN '{alias}' THEN '{name}'" for alias, name in _ZONE_ALIASES.items())
+    return f"to_date(from_utc_timestamp({timestamp}, CASE {zone} {aliases} ELSE {zone} END))"

@@ -1,4 +1,4 @@
-"""One reading per key."""
+"""One reading per entity and time."""
 
 from __future__ import annotations
 
@@ -7,21 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from windrow.feed import HOURLY, SOURCE, Feed
-from windrow.functions.expressions import named, struct
-
-
-def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that sorts first by the `order` expressions, ascending, nulls first.
-
-    This is an aggregate, not a window: each task keeps one candidate per key before the shuffle,
-    so a key that is replayed a billion times still sends one row per task.
-    """
-    columns = rows.columns
-    payload = [name for name in columns if name not in key]
-    ranking = {sql if sql in payload else f"rank_{i}": sql for i, sql in enumerate(order)}
-    candidate = struct(**(ranking | {name: f"`{name}`" for name in payload}))
-    winners = rows.groupBy(*key).agg(*named(winner=f"min({candidate})"))
-    return winners.selectExpr(*(name if name in key else f"winner.`{name}`" for name in columns))
+from windrow.operators.ranking import first_by
 
 
 def keep_best(
@@ -33,8 +19,13 @@ def keep_best(
     of their values and at last their text. That order depends on nothing but the rows themselves,
     so the winner is the same however the input is ordered, repeated or cut into batches.
     """
-    missing = " + ".join(f"int({name} IS NULL)" for name in feed.names)
-    return first_by(readings, feed.key, [missing, *(tie_breakers or _delivery_order(feed))])
+    order = [missing_measures(feed), *(tie_breakers or _delivery_order(feed))]
+    return first_by(readings, feed.key, order)
+
+
+def missing_measures(feed: Feed = HOURLY) -> str:
+    """SQL for the number of null measures. NaN and impossible values count as present."""
+    return " + ".join(f"int({name} IS NULL)" for name in feed.names)
 
 
 def _delivery_order(feed: Feed) -> list[str]:
