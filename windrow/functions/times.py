@@ -27,6 +27,10 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval(duration: timedelta) -> str:
+    return f"INTERVAL {micros(duration)} MICROSECONDS"
+
+
 def hour_number(timestamp: str) -> str:
     """Whole hours since 1970, so that consecutive hours are consecutive integers."""
     return f"floor(unix_seconds({timestamp}) / 3600)"

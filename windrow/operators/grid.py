@@ -84,6 +84,12 @@ class Grid:
         start, end = period.start or seen["start"], period.end or seen["end"]
         return cls(feed, days, Period(start, end) if start and end else None, roster)
 
+    @classmethod
+    def of_stored(cls, days: DataFrame, feed: Feed = HOURLY) -> Grid:
+        """The grid over a table of packed days, which needs no further copy."""
+        start, end = days.selectExpr(f"min({DATE})", f"max({DATE})").first()
+        return cls(feed, days, Period(start, end) if start else None)
+
     @property
     def carried(self) -> list[str]:
         """The columns that each packed reading brings along."""
@@ -114,20 +120,31 @@ class Grid:
         # Size estimates count an array as one element, which would invite a broadcast.
         return expected.join(self.days.hint("merge"), [entity, DATE], "left")
 
+    def readings(self) -> DataFrame:
+        """Only the slots that have a reading, which takes no join."""
+        unpacked = self.days.selectExpr(self.feed.entity, DATE, "inline(readings)")
+        carried = (f"`{name}`" for name in self.carried)
+        return unpacked.selectExpr(self._slot_time, DATE, self.feed.entity, *carried)
+
     def slots(self, calendar: DataFrame | None = None) -> DataFrame:
         """One row per slot of the calendar, with its reading or nulls and `is_gap_filled`."""
         calendar = self.calendar() if calendar is None else calendar
         packing = {"readings", *map(tally, self.feed.measures)}
-        numbered = calendar.selectExpr(
-            "*", "readings.slot AS filled", f"unix_date({DATE}) * {micros(DAY)} AS midnight"
-        ).selectExpr("*", f"explode(sequence(0, {self.feed.slots_per_day - 1})) AS slot")
+        numbered = calendar.selectExpr("*", "readings.slot AS filled").selectExpr(
+            "*", f"explode(sequence(0, {self.feed.slots_per_day - 1})) AS slot"
+        )
         unpacked = numbered.selectExpr(
             "*", "get(readings, int(array_position(filled, slot)) - 1) AS reading"
         )
         return unpacked.selectExpr(
-            f"timestamp_micros(midnight + slot * {micros(self.feed.step)}L) AS {self.feed.time}",
+            self._slot_time,
             DATE,
             *(f"`{name}`" for name in calendar.columns if name not in {DATE, *packing}),
             *(f"reading.`{name}`" for name in self.carried),
             "reading IS NULL AS is_gap_filled",
         )
+
+    @property
+    def _slot_time(self) -> str:
+        elapsed = f"unix_date({DATE}) * {micros(DAY)}L + slot * {micros(self.feed.step)}L"
+        return f"timestamp_micros({elapsed}) AS {self.feed.time}"

@@ -10,25 +10,30 @@ from windrow.functions.expressions import named
 from windrow.functions.times import HOURS_PER_WEEK, hour_number
 
 AROUND = "PARTITION BY turbine_id, block ORDER BY hour"
+NOT_BORROWED = f"block = floor(hour / {HOURS_PER_WEEK})"
 
 
-def look_around(readings: DataFrame, before: int, after: int, **expressions: str) -> DataFrame:
-    """Add window expressions over `AROUND` that look at most so many hours back and ahead.
+def in_blocks(readings: DataFrame, before: int, after: int) -> DataFrame:
+    """Add the `hour` number of each `timestamp`, and its week-long `block`.
 
-    `readings` has at most one row per `turbine_id` and whole-hour `timestamp`, and gains its
-    `hour` number. Each turbine-week is windowed on its own, with a margin of borrowed rows.
+    Each block also borrows copies of the rows so many hours before and after it.
     """
     blocks = (
         f"sequence(floor((hour - {after}) / {HOURS_PER_WEEK}), "
         f"floor((hour + {before}) / {HOURS_PER_WEEK}))"
     )
-    return (
-        readings.select("*", *named(hour=hour_number("timestamp")))
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .select("*", *named(**expressions))
-        .where(f"block = floor(hour / {HOURS_PER_WEEK})")
-        .drop("block")
-    )
+    numbered = readings.select("*", *named(hour=hour_number("timestamp")))
+    return numbered.selectExpr("*", f"explode({blocks}) AS block")
+
+
+def look_around(readings: DataFrame, before: int, after: int, **expressions: str) -> DataFrame:
+    """Add window expressions over `AROUND` that look at most so many hours back and ahead.
+
+    `readings` has at most one row per `turbine_id` and whole-hour `timestamp`, and gains its
+    `hour` number. Each turbine-week is windowed on its own.
+    """
+    windowed = in_blocks(readings, before, after).select("*", *named(**expressions))
+    return windowed.where(NOT_BORROWED).drop("block")
 
 
 def hour_before(value: str) -> str:

@@ -31,7 +31,7 @@ def backfill(
     """
     spark, feed = raw.sparkSession, config.feed.only(POWER.name)
     staged = PartitionedTable(spark, f"{folder}/staged", schemas.PACKED_POWER, "week_start")
-    scores = PartitionedTable(spark, f"{folder}/scores", f"week_start date, {schemas.VERDICTS}")
+    scores = PartitionedTable(spark, f"{folder}/scores", f"week_start date, {schemas.SCORES}")
 
     is_staged = Flag(spark, f"{folder}/finished/staging")
     if not is_staged.is_set():

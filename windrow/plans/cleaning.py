@@ -71,10 +71,11 @@ def hourly_readings(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
     return sanitized_readings(raw, config).where(feed.is_on_slot).select(*feed.key, *feed.names)
 
 
-def packed_days(best: DataFrame, feed: Feed, *also: str) -> DataFrame:
-    """Sanitize best readings and pack the feed's measures, their flags and the `also` columns."""
+def packed_days(best: DataFrame, feed: Feed, with_source: bool = False) -> DataFrame:
+    """Sanitize best readings, and pack the feed's measures with their flags and perhaps file."""
+    source = [SOURCE] if with_source else []
     flags = [measure.outlier_flag for measure in feed.measures]
-    return pack_days(sanitize(best, feed).select(*feed.key, *feed.names, *also, *flags), feed)
+    return pack_days(sanitize(best, feed).select(*feed.key, *feed.names, *source, *flags), feed)
 
 
 def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, *only: str) -> Grid:
@@ -82,11 +83,11 @@ def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, *only: str) -> Grid
 
     Every turbine with a valid row belongs to the grid, even if it has none in the run's period.
     """
-    feed, also = (config.feed.only(*only), []) if only else (config.feed, [SOURCE])
+    feed = config.feed.only(*only) if only else config.feed
     roster = None
     if config.period != ALL_DATES:
         roster = materialize(valid_readings(raw).select(feed.entity).distinct())
-    days = packed_days(best_readings(raw, config), feed, *also)
+    days = packed_days(best_readings(raw, config), feed, with_source=not only)
     return Grid.of_days(days, feed, config.period, roster)
 
 

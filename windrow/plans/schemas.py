@@ -19,17 +19,41 @@ PACKED_POWER = (
     "power_output_tally bigint, week_start date"
 )
 
-_VERDICT_TYPES = {
+_SCORE_TYPES = {
     "measurement_date": "date",
+    "window_start": "timestamp",
+    "window_end": "timestamp",
     "turbine_id": "int",
+    "records_expected": "bigint",
     "records_observed": "bigint",
+    "data_completeness_ratio": "double",
+    "power_measurements_available": "bigint",
     "power_measurements_imputed": "bigint",
     "power_outliers_cleaned": "bigint",
+    "min_power_output_mw": "double",
+    "max_power_output_mw": "double",
     "avg_power_output_mw": "double",
+    "power_output_stddev_mw": "double",
     "fleet_avg_power_output_mw": "double",
+    "fleet_stddev_power_output_mw": "double",
     "anomaly_z_score": "double",
+    "lower_anomaly_bound_mw": "double",
+    "upper_anomaly_bound_mw": "double",
     "is_anomaly": "boolean",
     "anomaly_direction": "string",
 }
-VERDICT_COLUMNS = list(_VERDICT_TYPES)
-VERDICTS = ", ".join(f"{name} {data_type}" for name, data_type in _VERDICT_TYPES.items())
+SCORES = ", ".join(f"{name} {data_type}" for name, data_type in _SCORE_TYPES.items())
+
+# The part of the scores that a reader needs to follow a verdict.
+VERDICT_COLUMNS = [
+    "measurement_date",
+    "turbine_id",
+    "records_observed",
+    "power_measurements_imputed",
+    "power_outliers_cleaned",
+    "avg_power_output_mw",
+    "fleet_avg_power_output_mw",
+    "anomaly_z_score",
+    "is_anomaly",
+    "anomaly_direction",
+]

@@ -12,30 +12,40 @@ from windrow.functions.stats import if_positive
 from windrow.operators.dedupe import keep_best
 from windrow.operators.grid import Grid
 from windrow.operators.impute import impute
+from windrow.operators.registry import with_registry
 from windrow.operators.sanitize import sanitize
 from windrow.operators.standardize import valid_rows
-from windrow.plans.cleaning import best_readings
+from windrow.plans.cleaning import best_readings, packed_days
 
+_MODEL_LIMITS = {
+    "speed_limit_mps": f"coalesce({if_positive('max_wind_speed_mps')}, {double(SPEED.upper)})",
+    "power_limit_mw": f"coalesce({if_positive('rated_power_mw')}, {double(POWER.upper)})",
+}
 
-def clean_with_model_limits(raw: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
-    """The cleaned hourly series under each turbine model's own limits, which it also lists.
+
+def grid_with_model_limits(
+    raw: DataFrame, turbines: DataFrame, models: DataFrame, *only: str
+) -> Grid:
+    """The hourly grid, of all measures or `only` some, sanitized by each model's own limits.
 
     Each limit falls back to the default where the registry has no finite, positive one.
     """
-    registry = turbines.join(models, "model_id").select(
-        "turbine_id", "max_wind_speed_mps", "rated_power_mw"
-    )
-    limits = {
-        "speed_limit_mps": f"coalesce({if_positive('max_wind_speed_mps')}, {double(SPEED.upper)})",
-        "power_limit_mw": f"coalesce({if_positive('rated_power_mw')}, {double(POWER.upper)})",
-    }
-
-    def with_limits(rows: DataFrame) -> DataFrame:
-        return rows.join(registry, "turbine_id", "left").select(*rows.columns, *named(**limits))
-
-    feed = hourly_feed(*limits)
-    grid = Grid.of(sanitize(with_limits(best_readings(raw)), feed).drop(*limits), feed)
-    return impute(replace(grid, roster=with_limits(grid.entities())))
+    feed = hourly_feed(*_MODEL_LIMITS)
+    feed = feed.only(*only) if only else feed
+    best = _with_limits(best_readings(raw), turbines, models)
+    return Grid.of_days(packed_days(best, feed, with_source=not only), feed)
+
+
+def clean_with_model_limits(raw: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+    """The cleaned hourly series under each model's own limits, which it also lists."""
+    grid = grid_with_model_limits(raw, turbines, models)
+    return impute(replace(grid, roster=_with_limits(grid.entities(), turbines, models)))
+
+
+def _with_limits(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+    registry = turbines.join(models, "model_id")
+    listed = with_registry(rows, registry, "max_wind_speed_mps", "rated_power_mw")
+    return listed.select(*rows.columns, *named(**_MODEL_LIMITS))
 
 
 def clean_live_feed(messages: DataFrame) -> DataFrame:

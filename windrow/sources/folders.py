@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    files, location = _locate(spark, path)
+    entries = files.listStatus(location) if files.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent and return its absolute path, with scheme."""
     files, location = _locate(spark, path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.feed import DATE
 from windrow.runtime import cached
-from windrow.sources.folders import Flag, exists
+from windrow.sources.folders import Flag, children, exists
 
 
 def distinct_values(rows: DataFrame, partition: str = DATE) -> set[str]:
@@ -28,10 +28,18 @@ class _ParquetFolder:
     schema: str
     partition: str | None = DATE
 
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have a folder."""
+        prefix = f"{self.partition}="
+        names = children(self.spark, self.path)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
     def _read(self, schema: str, partitions: Collection[str] | None) -> DataFrame:
-        """Only the wanted partitions are listed, so the cost does not grow with the history."""
-        wanted = [self.path] if partitions is None else map(self._folder_of, sorted(partitions))
-        found = [folder for folder in wanted if exists(self.spark, folder)]
+        """Only the files of the wanted partitions are listed, however long the history is."""
+        if partitions is None:
+            found = [self.path] if exists(self.spark, self.path) else []
+        else:
+            found = sorted(map(self._folder_of, self.partitions().intersection(partitions)))
         if not found:
             return self._no_rows(schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*found)
@@ -69,6 +77,13 @@ class BatchLog(_ParquetFolder):
             numbered = rows.selectExpr("*", f"{batch_id}L AS batch_id")
             self._overwrite_partitions(numbered, self.partition, "batch_id")
 
+    def append_unseen(
+        self, rows: DataFrame, key: str, batch_id: int, partitions: Collection[str] | None = None
+    ) -> None:
+        """Add one copy of each row whose `key` no earlier batch brought to these partitions."""
+        earlier = self.read(partitions).where(f"batch_id < {batch_id}")
+        self.append(rows.dropDuplicates([key]).join(earlier, key, "anti"), batch_id)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with their `batch_id`."""
         return self._read(f"{self.schema}, batch_id bigint", partitions)
@@ -99,22 +114,23 @@ class PartitionedTable(_ParquetFolder):
         rows: DataFrame,
         key: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Replace the stored rows that share a `key` with `rows`; a key stays in one partition.
+    ) -> set[str]:
+        """Replace the stored rows that share a `key` with `rows`; return the partitions touched.
 
-        With `resolve`, the stored and the new rows of those keys compete: it is given both and
-        returns what to keep.
+        A key must stay in one partition. With `resolve`, the stored and the new rows of those keys
+        compete: it is given both and returns what to keep.
         """
         if self._is_new():
             self.put(rows)
-            return
+            return self.partitions()
         with cached(self._conform(rows)) as incoming:
-            stored = self.read(distinct_values(incoming, self.partition))
-            keys = incoming.select(*key)
+            touched = distinct_values(incoming, self.partition)
+            stored, keys = self.read(touched), incoming.select(*key)
             if resolve is not None:
                 rivals = stored.join(keys, list(key), "semi")
                 incoming = resolve(incoming.unionByName(rivals))
             self._revise(stored.join(keys, list(key), "anti").unionByName(incoming))
+        return touched
 
     def sync(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Make the table equal to `rows`, withdrawing stored rows that are not among them.

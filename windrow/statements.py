@@ -13,6 +13,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{ (\w+)((?: \w+=\w+)*) \}\}")
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str, **swaps: str) -> str:
     """The statement `name` with everything it includes, ready to run over the input tables."""
 
