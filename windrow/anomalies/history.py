@@ -45,8 +45,9 @@ def score_against_own_past(
         ),
     )
     score = z_score("fleet_ratio", "baseline_avg", zero_below("deviation", _SMALLEST_DEVIATION))
+    trusted_score = f"if(baseline_days < {min_days}, NULL, {score})"
     return (
-        baselines.select("*", *named(history_z_score=f"if(baseline_days < {min_days}, NULL, {score})"))
+        baselines.select("*", *named(history_z_score=trusted_score))
         .select("*", *named(anomaly_direction=verdict("history_z_score", threshold)))
         .drop("day", "deviation")
     )

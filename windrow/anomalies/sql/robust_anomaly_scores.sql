@@ -10,6 +10,6 @@ spread AS (
 SELECT measurement_date, turbine_id, power AS avg_power_output_mw, centre AS fleet_median_mw,
        if(mad < 1e-9, 0, mad) AS fleet_mad_mw,
        (power - centre) / (1.4826 * nullif(fleet_mad_mw, 0)) AS robust_z_score,
-       CASE WHEN robust_z_score > 2 THEN 'HIGH' WHEN robust_z_score < -2 THEN 'LOW' ELSE 'NORMAL' END
-           AS anomaly_direction
+       CASE WHEN robust_z_score > 2 THEN 'HIGH' WHEN robust_z_score < -2 THEN 'LOW'
+            ELSE 'NORMAL' END AS anomaly_direction
 FROM spread

@@ -54,7 +54,7 @@ def split_effects(hourly: DataFrame) -> DataFrame:
     )
 
     factors = (
-        turbines.selectExpr("turbine_id", "days[0] AS node", f"total / {_sum_over_days(levels)} AS raw")
+        turbines.select("*", *named(node="days[0]", raw=f"total / {_sum_over_days(levels)}"))
         .join(groups, "node", "left")
         .selectExpr("turbine_id", "raw", "coalesce(component, node) AS component")
     )
@@ -77,7 +77,7 @@ def _sum_over_days(levels: np.ndarray) -> str:
 
 
 def _sums_per_day(rows: DataFrame, days: int, *values: str) -> np.ndarray:
-    """One dense vector per value. Their length is the number of dates, whatever the fleet's size."""
+    """One dense vector per value. Their length is the number of dates, for any fleet."""
     sums = np.zeros((len(values), days))
     aggregates = named(**{value: f"sum({value})" for value in values})
     for day, *figures in rows.groupBy("day").agg(*aggregates).collect():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from windrow.feed import DATE, HOURLY, POWER, SPEED
 from windrow.functions.expressions import named
-from windrow.functions.stats import clamp, is_finite, spread
+from windrow.functions.stats import is_finite, spread
 from windrow.operators.medians import exact_medians
 from windrow.operators.registry import having_registry
 from windrow.operators.standardize import with_date
@@ -14,7 +14,7 @@ from windrow.runtime import materialize
 
 
 def measured_curves(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
-    """Power statistics per turbine model and wind speed, to the nearest 0.5 m/s, halves going up."""
+    """Power statistics per turbine model and wind speed, to the nearest 0.5 m/s; halves go up."""
     readings = materialize(
         _with_model(hourly, turbines).select(
             "model_id",
@@ -52,7 +52,7 @@ def shortfall(hourly: DataFrame, turbines: DataFrame, models: DataFrame) -> Data
                 expected_mwh="sum(promised_mw)",
             )
         )
-        .select("*", *named(performance_ratio="if(expected_mwh > 0, actual_mwh / expected_mwh, NULL)"))
+        .selectExpr("*", "try_divide(actual_mwh, greatest(expected_mwh, 0)) AS performance_ratio")
     )
 
 

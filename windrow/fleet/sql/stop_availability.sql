@@ -1,6 +1,7 @@
 -- Each stop adds the time that the stops before it have not covered.
 WITH ordered AS (
-    SELECT *, max(until_us) OVER (PARTITION BY turbine_id, measurement_date ORDER BY from_us, stop_id
+    SELECT *, max(until_us) OVER (PARTITION BY turbine_id, measurement_date
+                                  ORDER BY from_us, stop_id
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
     FROM {{ stop_days }}
 )

@@ -64,13 +64,14 @@ def fit_weibull(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
         .groupBy("site_id", "wind_speed")
         .agg(*named(n="count(*)", log_speed="ln(wind_speed)"))
     )
+    mean_log = "sum(n * log_speed) / sum(n)"
     sites = speeds.groupBy("site_id").agg(
         *named(
             reading_count="sum(n)",
             avg_wind_speed="sum(n * wind_speed) / sum(n)",
             can_fit="count(*) > 1",
             top="max(log_speed)",
-            log_variance="sum(n * pow(log_speed, 2)) / sum(n) - pow(sum(n * log_speed) / sum(n), 2)",
+            log_variance=f"sum(n * pow(log_speed, 2)) / sum(n) - pow({mean_log}, 2)",
         )
     )
     # The log of a Weibull variable has a variance of pi^2 / (6 shape^2), which is a close start.

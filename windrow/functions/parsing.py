@@ -17,18 +17,28 @@ def blank_to_null(field: str) -> str:
 
 def parse_timestamp(field: str) -> str:
     """A real time written exactly as yyyy-MM-dd HH:mm:ss."""
-    return _cast_if(field, _TIMESTAMP, "TIMESTAMP")
+    return _cast_if(_matches(field, _TIMESTAMP), field, "TIMESTAMP")
 
 
 def parse_integer(field: str) -> str:
     """An optional sign and digits that fit 32 bits."""
-    return _cast_if(field, _INTEGER, "INT")
+    return _cast_if(f"{_looks_plain(field)} OR {_matches(field, _INTEGER)}", field, "INT")
 
 
 def parse_number(field: str) -> str:
     """A decimal number with optional exponent and d or f suffix, or NaN, or an infinity."""
-    return _cast_if(field, _NUMBER, "DOUBLE")
+    return _cast_if(f"{_looks_plain(field)} OR {_matches(field, _NUMBER)}", field, "DOUBLE")
 
 
-def _cast_if(field: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN {field} RLIKE r'{pattern}' THEN try_cast({field} AS {data_type}) END"
+def _looks_plain(field: str) -> str:
+    """True for text that the cast judges rightly by itself, which spares most rows the pattern."""
+    starts_decimal = f"({field} >= '1' AND {field} < ':') OR startswith({field}, '0.')"
+    return f"(({starts_decimal}) AND right({field}, 1) BETWEEN '0' AND '9')"
+
+
+def _matches(field: str, pattern: str) -> str:
+    return f"{field} RLIKE r'{pattern}'"
+
+
+def _cast_if(condition: str, field: str, data_type: str) -> str:
+    return f"CASE WHEN {condition} THEN try_cast({field} AS {data_type}) END"

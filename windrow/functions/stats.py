@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from windrow.functions.expressions import double
 
+# The relative error that summing a day's values can leave.
+_ROUNDING_NOISE = 1e-14
+
 
 def lower_median(values: str, count: str) -> str:
     """The value at position ceil(n/2) of an array with `count` non-null elements; null if none."""
@@ -13,9 +16,11 @@ def lower_median(values: str, count: str) -> str:
 def spread(value: str) -> str:
     """Aggregate: the sample standard deviation, exactly 0 when all values are equal.
 
-    Merging partial variances can leave rounding noise, which a z-score would blow up.
+    Merged partial variances, and means summed in another order, differ in their last bits. A
+    z-score would blow that noise up into anomalies.
     """
-    return f"stddev_samp({value}) * int(min({value}) < max({value}))"
+    differ = f"max({value}) - min({value}) > {double(_ROUNDING_NOISE)} * abs(max({value}))"
+    return f"(stddev_samp({value}) * int({differ}))"
 
 
 def z_score(value: str, centre: str, deviation: str) -> str:

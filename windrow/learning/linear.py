@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,7 +28,7 @@ class LinearModel:
         cls,
         estimator: LinearRegression | LogisticRegression,
         examples: DataFrame,
-        features: Sequence[str],
+        features: Collection[str],
     ) -> LinearModel:
         """Fit to the `label` column. Without two different labels the model is a constant 0."""
         examples, labels = materialize_with(
@@ -36,8 +36,8 @@ class LinearModel:
         )
         if not labels["vary"]:
             return cls(0.0, {})
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-        fitted = estimator.fit(vectors)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        fitted = estimator.fit(assembler.transform(examples))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()))))
 
     @classmethod

@@ -64,7 +64,7 @@ def symbol_weeks(grid: Grid, turbines: DataFrame, models: DataFrame) -> DataFram
     """One row per turbine and week of a grid with speed and power: its `symbols` and `powers`."""
     typical = Curves.fit(grid.readings(), turbines).with_typical_power(grid.slots(), turbines)
     rated = with_registry(typical, with_rating(turbines, models), "rated_power_mw")
-    peaks = grid.days.groupBy("turbine_id").agg(*named(peak="max(array_max(readings.power_output))"))
+    peaks = grid.readings().groupBy("turbine_id").agg(*named(peak="max(power_output)"))
     hours = rated.join(peaks, "turbine_id").select(
         "*", *named(rating=f"coalesce(rated_power_mw, nullif(peak, 0), {double(POWER.upper)})")
     )

@@ -34,7 +34,9 @@ def complete_speeds(slots: DataFrame, turbines: DataFrame, hide: str = "false")
     marked = materialize(with_registry(marked, _sites_by_position(turbines), "site_id"))
     seen = marked.where("NOT is_hidden AND wind_speed IS NOT NULL")
 
-    rough = materialize(seen.groupBy(*_SITE_HOUR).agg(*named(rough="avg(wind_speed)", n="count(*)")))
+    rough = materialize(
+        seen.groupBy(*_SITE_HOUR).agg(*named(rough="avg(wind_speed)", n="count(*)"))
+    )
     fleet = rough.groupBy("timestamp").agg(*named(fleet_wind="sum(rough * n) / sum(n)"))
     per_turbine = materialize(
         seen.join(rough.join(fleet, "timestamp"), _SITE_HOUR, "left")
@@ -77,7 +79,7 @@ def _ratio_to(wind: str) -> str:
 
 
 def _mean_without_extremes(value: str) -> str:
-    """Aggregate: the mean, less the lowest and highest value if there are enough, against spikes."""
+    """Aggregate: a mean that resists spikes by leaving out the lowest and the highest value."""
     inner = f"(sum({value}) - min({value}) - max({value})) / (count(*) - 2)"
     return f"if(count(*) > 3, {inner}, avg({value}))"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from windrow.feed import HOURLY, SOURCE, Feed
 from windrow.operators.ranking import first_by
@@ -23,6 +24,17 @@ def keep_best(
     return first_by(readings, feed.key, order)
 
 
+def shed_text(readings: DataFrame, feed: Feed = HOURLY) -> DataFrame:
+    """Null the `raw_` text of complete readings, to lighten the shuffle of `keep_best`.
+
+    There it only decides between spellings of equal values, so no value or flag changes.
+    """
+    is_incomplete = f"{missing_measures(feed)} > 0"
+    return readings.withColumns(
+        {m.raw: F.expr(f"if({is_incomplete}, {m.raw}, NULL)") for m in feed.measures}
+    )
+
+
 def missing_measures(feed: Feed = HOURLY) -> str:
     """SQL for the number of null measures. NaN and impossible values count as present."""
     return " + ".join(f"int({name} IS NULL)" for name in feed.names)
@@ -31,5 +43,6 @@ def missing_measures(feed: Feed = HOURLY) -> str:
 def _delivery_order(feed: Feed) -> list[str]:
     # The digested text: parsed measures and file joined by '|', with '<null>' for a null.
     parts = ", ".join(f"nvl(string({name}), '<null>')" for name in (*feed.names, SOURCE))
-    digest = f"sha2(concat_ws('|', {parts}), 256)"
+    # Digests do not compress, so only their first 128 bits are shuffled. No two texts share those.
+    digest = f"unhex(left(sha2(concat_ws('|', {parts}), 256), 32))"
     return [f"{SOURCE} IS NULL", SOURCE, digest, *(measure.raw for measure in feed.measures)]

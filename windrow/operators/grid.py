@@ -2,7 +2,7 @@
 
 The grid is held as one row per entity and day, with that day's readings packed in an array.
 Missing days are added and substitutes are attached at that grain, and the slots are unpacked only
-at the very end. So the dense series is never shuffled, and no array outgrows one day's slots.
+at the very end. So the dense series is never joined, and no array outgrows one day's slots.
 """
 
 from __future__ import annotations

@@ -58,10 +58,14 @@ def impute(grid: Grid, approximate: bool = False) -> DataFrame:
 
 
 def substitutes(grid: Grid, approximate: bool = False) -> DataFrame:
-    """The grid's calendar with a column `<tier>_<measure>` for every tier and measure."""
+    """The grid's calendar with a column `<tier>_<measure>` for every tier and measure.
+
+    The medians are fixed here, once. A sketch depends on merge order, and computing it again after
+    a lost task could give the slots of one group different values.
+    """
     per_turbine, fleet = concurrently(
         grid.days.sparkSession,
-        lambda: _turbine_tier(grid, approximate),
+        lambda: materialize(_turbine_tier(grid, approximate)),
         lambda: _fleet_tier(grid, approximate),
     )
     day = {f"day_{measure.name}": _of_day(measure) for measure in grid.feed.measures}
@@ -119,8 +123,7 @@ def _turbine_tier(grid: Grid, approximate: bool) -> DataFrame:
     if not remaining:
         return tier
     medians = _medians(grid, [entity], approximate).groupBy(entity).agg(*named(**remaining))
-    # A sketch depends on merge order. Stored, it gives one value to all slots, even after retries.
-    return tier.join(materialize(medians), entity, "left")
+    return tier.join(medians, entity, "left")
 
 
 def _fleet_tier(grid: Grid, approximate: bool) -> list[Column]:

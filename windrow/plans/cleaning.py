@@ -8,20 +8,20 @@ stores it in packed form; all later stages work from there.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from windrow.config import ALL_DATES, DEFAULTS, JobConfig
 from windrow.feed import POWER, SOURCE, Feed
 from windrow.functions.expressions import named
-from windrow.operators.dedupe import keep_best
+from windrow.operators.dedupe import keep_best, shed_text
 from windrow.operators.grid import Grid, pack_days
 from windrow.operators.impute import impute
 from windrow.operators.sanitize import sanitize
 from windrow.operators.standardize import rejected_rows, standardize, valid_rows, within
 from windrow.operators.summary import score_days, summarize_days
-from windrow.runtime import materialize
+from windrow.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -56,13 +56,18 @@ def valid_readings(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
 
 
 def best_readings(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
-    """The best valid row per turbine and time, with its values as parsed."""
+    """The best valid row per turbine and time, with its values as parsed and their text."""
     return keep_best(valid_readings(raw, config))
 
 
+def best_values(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
+    """A cheaper `best_readings` that keeps only as much text as sanitizing needs."""
+    return keep_best(shed_text(valid_readings(raw, config)))
+
+
 def sanitized_readings(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
     """The best readings, with impossible values nulled and flagged."""
-    return sanitize(best_readings(raw, config), config.feed)
+    return sanitize(best_values(raw, config), config.feed)
 
 
 def hourly_readings(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
@@ -84,11 +89,15 @@ def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, *only: str) -> Grid
     Every turbine with a valid row belongs to the grid, even if it has none in the run's period.
     """
     feed = config.feed.only(*only) if only else config.feed
-    roster = None
-    if config.period != ALL_DATES:
-        roster = materialize(valid_readings(raw).select(feed.entity).distinct())
-    days = packed_days(best_readings(raw, config), feed, with_source=not only)
-    return Grid.of_days(days, feed, config.period, roster)
+    days = packed_days(best_values(raw, config), feed, with_source=not only)
+    if config.period == ALL_DATES:
+        return Grid.of_days(days, feed)
+    grid, roster = concurrently(
+        raw.sparkSession,
+        lambda: Grid.of_days(days, feed, config.period),
+        lambda: materialize(valid_readings(raw).select(feed.entity).distinct()),
+    )
+    return replace(grid, roster=roster)
 
 
 def cleaned_readings(raw: DataFrame, config: JobConfig = DEFAULTS, *only: str) -> DataFrame:

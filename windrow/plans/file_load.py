@@ -6,8 +6,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from windrow.functions.expressions import date_literal, named
+from windrow.functions.expressions import named
 from windrow.operators.standardize import (
     has_bad_key,
     rejected_rows,
@@ -36,9 +37,10 @@ class FileLoader:
     def __init__(self, spark: SparkSession, folder: str, files_per_load: int = 20_000) -> None:
         self.spark = spark
         self.files_per_load = files_per_load
-        self.readings = BatchLog(spark, f"{folder}/readings", schemas.READINGS, partition=None)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", schemas.QUARANTINE, partition=None)
-        self.ledger = BatchLog(spark, f"{folder}/ledger", _LEDGER, partition=None)
+        by_load = partial(BatchLog, spark, partition=None)
+        self.readings = by_load(f"{folder}/readings", schemas.READINGS)
+        self.quarantine = by_load(f"{folder}/quarantine", schemas.QUARANTINE)
+        self.ledger = by_load(f"{folder}/ledger", _LEDGER)
 
     def load_new_files(self, landing: str, load_date: date) -> int:
         """Load every file in `landing` that the ledger lacks, and return how many there were."""
@@ -61,7 +63,7 @@ class FileLoader:
                 partial(self.quarantine.append, rejected_rows(typed), load_id),
             )
             names = names_table(self.spark, "file_name", [file.file_name for file in files])
-            entry = _ledger_rows(names, typed).select("*", *named(load_date=date_literal(load_date)))
+            entry = _ledger_rows(names, typed).withColumn("load_date", F.lit(load_date))
             self.ledger.append(entry, load_id, single_file=True)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from windrow.config import DEFAULTS
 from windrow.feed import DATE, HOURLY, POWER
 from windrow.functions.expressions import double, named
-from windrow.operators.dedupe import keep_best
+from windrow.operators.dedupe import keep_best, shed_text
 from windrow.operators.grid import Grid
 from windrow.operators.standardize import rejected_rows, standardize, with_date
 from windrow.operators.summary import TURBINE_DAY
@@ -69,7 +69,7 @@ def restatements(raw: DataFrame, late: DataFrame) -> DataFrame:
     arrivals = with_date(valid_readings(late.select(*raw.columns)))
     touched = arrivals.select(*TURBINE_DAY).distinct()
     rivals = with_date(valid_readings(raw)).join(touched, TURBINE_DAY, "semi")
-    repacked = packed_days(keep_best(rivals.unionByName(arrivals)), old.feed)
+    repacked = packed_days(keep_best(shed_text(rivals.unionByName(arrivals))), old.feed)
     new_days = old.days.join(touched, TURBINE_DAY, "anti").unionByName(repacked)
 
     before, after = concurrently(

@@ -146,8 +146,8 @@ def custom_limits_run(
 ) -> DataFrame:
     """Scores and outlier counts under other limits, another threshold and other dates."""
     grid = cleaning.build_grid(read_raw(spark, data_dir), config, SPEED.name, POWER.name)
-    scores = cleaning.score_grid(grid, config, wind_speed_outliers=f"count_if({SPEED.outlier_flag})")
-    return scores.select(
+    outliers = f"count_if({SPEED.outlier_flag})"
+    return cleaning.score_grid(grid, config, wind_speed_outliers=outliers).select(
         DATE,
         "turbine_id",
         "records_observed",

@@ -6,7 +6,7 @@ WITH printed AS (
         WHEN isinf(x) THEN if(x > 0, 'Infinity', '-Infinity')
         WHEN x = 0 OR (abs(x) >= 1e-3 AND abs(x) < 1e7) THEN x::VARCHAR
         ELSE regexp_replace(
-            list_filter(list_transform(range(1, 17), lambda digits: printf('%.' || digits || 'e', x)),
+            list_filter(list_transform(range(1, 17), lambda n: printf('%.' || n || 'e', x)),
                         lambda spelling: spelling::DOUBLE = x)[1],
             'e\+?(-?)0*(\d)', 'E\1\2')
     END) AS numbers
@@ -18,5 +18,6 @@ QUALIFY row_number() OVER (
     PARTITION BY turbine_id, "timestamp"
     ORDER BY list_count([wind_speed, wind_direction, power_output]) DESC, source_file,
              sha256(array_to_string(numbers, '|') || '|' || source_file),
-             raw_wind_speed NULLS FIRST, raw_wind_direction NULLS FIRST, raw_power_output NULLS FIRST
+             raw_wind_speed NULLS FIRST, raw_wind_direction NULLS FIRST,
+             raw_power_output NULLS FIRST
 ) = 1

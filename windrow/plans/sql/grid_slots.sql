@@ -9,7 +9,8 @@ seen AS (
 ),
 slots AS (
     SELECT unnest(range(coalesce(start_date, first_day)::TIMESTAMP,
-                        (coalesce(end_date, last_day) + 1)::TIMESTAMP, INTERVAL 1 HOUR)) AS "timestamp"
+                        (coalesce(end_date, last_day) + 1)::TIMESTAMP,
+                        INTERVAL 1 HOUR)) AS "timestamp"
     FROM seen, settings
 )
 SELECT *, slots."timestamp"::DATE AS measurement_date, readings.turbine_id IS NULL AS is_gap_filled

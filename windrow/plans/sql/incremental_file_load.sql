@@ -1,6 +1,7 @@
 -- What each delivered file holds.
 WITH records AS (
-    SELECT source_file, "timestamp", ("timestamp" IS NOT NULL AND turbine_id > 0) IS TRUE AS is_valid
+    SELECT source_file, "timestamp",
+           ("timestamp" IS NOT NULL AND turbine_id > 0) IS TRUE AS is_valid
     FROM {{ standardize_readings input_records=csv_ingest }}
 )
 SELECT file_name, make_timestamp(epoch_us(delivered_at))::DATE AS load_date,

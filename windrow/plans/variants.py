@@ -15,7 +15,7 @@ from windrow.operators.impute import impute
 from windrow.operators.registry import with_registry
 from windrow.operators.sanitize import sanitize
 from windrow.operators.standardize import valid_rows
-from windrow.plans.cleaning import best_readings, packed_days
+from windrow.plans.cleaning import best_values, packed_days
 
 _MODEL_LIMITS = {
     "speed_limit_mps": f"coalesce({if_positive('max_wind_speed_mps')}, {double(SPEED.upper)})",
@@ -32,7 +32,7 @@ def grid_with_model_limits(
     """
     feed = hourly_feed(*_MODEL_LIMITS)
     feed = feed.only(*only) if only else feed
-    best = _with_limits(best_readings(raw), turbines, models)
+    best = _with_limits(best_values(raw), turbines, models)
     return Grid.of_days(packed_days(best, feed, with_source=not only), feed)
 
 

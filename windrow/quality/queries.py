@@ -35,7 +35,7 @@ def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's values counted as missing, unreadable, impossible or usable."""
-    return sensors.value_conditions(cleaning.best_readings(read_raw(spark, data_dir)))
+    return sensors.value_conditions(cleaning.best_values(read_raw(spark, data_dir)))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,7 @@ def value_conditions(best: DataFrame, feed: Feed = HOURLY) -> DataFrame:
 
 def _condition(measure: Measure) -> str:
     return (
-        f"CASE WHEN {measure.raw} IS NULL THEN 'missing' "
-        f"WHEN {measure.name} IS NULL THEN 'unreadable' "
+        f"CASE WHEN {measure.name} IS NULL THEN nvl2({measure.raw}, 'unreadable', 'missing') "
         f"WHEN {measure.is_possible} THEN 'usable' "
         f"WHEN NOT {is_finite(measure.name)} THEN 'not_finite' "
         f"WHEN {measure.name} < {double(measure.lower)} THEN 'too_low' ELSE 'too_high' END"

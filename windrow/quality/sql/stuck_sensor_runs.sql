@@ -6,7 +6,8 @@ WITH measures AS (
 ),
 islands AS (
     SELECT *, epoch("timestamp") / 3600
-              - row_number() OVER (PARTITION BY turbine_id, measure, x ORDER BY "timestamp") AS island
+              - row_number() OVER (PARTITION BY turbine_id, measure, x ORDER BY "timestamp")
+                  AS island
     FROM measures
     WHERE x IS NOT NULL
 )

@@ -21,9 +21,12 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Telemetry text compresses to a few bytes per record, so Spark's smallest default split of 4 MB
-# would leave most cores idle on a daily delivery.
-_TUNING = {"spark.sql.files.openCostInBytes": "512k"}
+# Telemetry compresses to a few bytes per record and a packed day unfolds into many rows, so Spark's
+# smallest default task sizes would leave most cores idle on a daily delivery.
+_TUNING = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def session_builder(name: str = "windrow") -> SparkSession.Builder:

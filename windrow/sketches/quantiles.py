@@ -42,9 +42,8 @@ def weekly_power_quantiles(daily_sketches: DataFrame) -> DataFrame:
         name: f"kll_sketch_get_quantile_double(sketch, {double(rank)})"
         for name, rank in _POWER_QUANTILES.items()
     }
-    return weeks.select(
-        "site_id", "week_start", *named(reading_count="kll_sketch_get_n_double(sketch)", **quantiles)
-    )
+    figures = named(reading_count="kll_sketch_get_n_double(sketch)", **quantiles)
+    return weeks.select("site_id", "week_start", *figures)
 
 
 def arrival_delays(messages: DataFrame) -> DataFrame:

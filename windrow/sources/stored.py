@@ -123,7 +123,8 @@ class PartitionedTable(_ParquetFolder):
         if self._is_new():
             self.put(rows)
             return self.partitions()
-        with cached(self._conform(rows)) as incoming:
+        with cached(rows):
+            incoming = self._conform(rows)
             touched = distinct_values(incoming, self.partition)
             stored, keys = self.read(touched), incoming.select(*key)
             if resolve is not None:
@@ -140,9 +141,9 @@ class PartitionedTable(_ParquetFolder):
         if self._is_new():
             self.put(rows)
             return
-        with cached(self._conform(rows)) as wanted:
-            stored = self.read() if scope is None else self.read().join(scope, scope.columns, "semi")
-            stored = self._conform(stored)
+        stored = self.read() if scope is None else self.read().join(scope, scope.columns, "semi")
+        with cached(rows):
+            wanted, stored = self._conform(rows), self._conform(stored)
             differences = wanted.exceptAll(stored).union(stored.exceptAll(wanted))
             changed = distinct_values(differences, self.partition)
             if not changed:

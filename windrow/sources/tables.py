@@ -53,6 +53,6 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, including those that are added later."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+    reader = prepare(spark).readStream.option("maxBytesPerTrigger", BATCH_BYTES)
     # A stream's path must be a folder or a glob; the braces make a glob that also fits one file.
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -118,7 +118,8 @@ def _follow_state(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Settle `is_decisive` where the group allows, and add `was_alerted` and `bad_so_far`."""
     in_order = _in_order(group)
     since_start = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    alike = " + ".join(f"int(is_bad = lag(is_bad, {i}) OVER ({in_order}))" for i in range(1, IN_A_ROW))
+    earlier = (f"lag(is_bad, {back}) OVER ({in_order})" for back in range(1, IN_A_ROW))
+    alike = " + ".join(f"int(is_bad = {was_bad})" for was_bad in earlier)
     judged = rows.selectExpr(
         *rows.drop("is_decisive").columns,
         f"coalesce(is_decisive, {alike} = {IN_A_ROW - 1}) AS is_decisive",

@@ -60,7 +60,8 @@ class StatusBoard(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.upsert(batch, ["turbine_id"])
+        # Spark 4.1 cannot cache a batch that still carries its state store's sort order.
+        self.board.upsert(batch.repartition("turbine_id"), ["turbine_id"])
 
     def result(self) -> DataFrame:
         return self.board.read().drop("shard")

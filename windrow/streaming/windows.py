@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.feed import DATE, LIVE, POWER, SPEED
 from windrow.functions.expressions import named
-from windrow.functions.times import DAY, HOUR, floor_time, interval
+from windrow.functions.times import HOUR, floor_time, interval
 from windrow.operators.registry import having_registry
 from windrow.runtime import concurrently
 from windrow.sources.stored import BatchLog, PartitionedTable, distinct_values
@@ -97,9 +97,10 @@ class SlidingSitePower(StreamJob):
         return stream.where(POWER.is_possible)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._messages.record(batch, batch_id).dates
+        new = self._messages.record(batch, batch_id).new
         # A window that crosses midnight also holds messages of the date before or after.
-        around = {str(date.fromisoformat(day) + DAY * i) for day in touched for i in (-1, 0, 1)}
+        ends = ", ".join(f"to_date(measured_at {sign} {interval(HOUR)})" for sign in "-+")
+        around = distinct_values(new.selectExpr(f"explode(array({ends})) AS {DATE}"))
         slots = (
             self._messages.read(around)
             .groupBy("turbine_id", *named(slot=floor_time("measured_at", LIVE.step)))
