@@ -11,9 +11,11 @@ import pytest
 from tests.samples import at, frame, values
 from windrow.operators.components import connected_components
 from windrow.operators.medians import BUCKETS, exact_medians
-from windrow.operators.proximity import nearby_spots, turbine_spots
+from windrow.operators.proximity import Vicinity
 from windrow.operators.series import hour_after, hour_before, look_around, merge_spans
 
+PLACES = "n int, hour int, east_m int, north_m int"
+
 
 @pytest.mark.parametrize("buckets", [16, BUCKETS])
 def test_medians_are_exact_for_any_distribution(spark, buckets):
@@ -60,18 +62,58 @@ def test_looking_around_sees_across_blocks_but_not_across_gaps(spark):
     ]
 
 
-def test_nearby_spots_are_all_pairs_within_the_radius(spark):
+def scattered_and_crowded():
+    """Numbered places on a lattice, with repeats, and in crowds about one radius apart."""
     chance = random.Random(3)
     places = [(200 * chance.randrange(-12, 12), 200 * chance.randrange(-12, 12)) for _ in range(90)]
-    registry = [(n, 1, 1, *place) for n, place in enumerate([*places, *places[:30], (None, 0)])]
-    located = turbine_spots(frame(spark, "turbines", registry))
-    place_of = {row.spot: (row.east_m, row.north_m) for row in located.collect()}
-    pairs = [(place_of[a], place_of[b]) for a, b, _ in nearby_spots(located).collect()]
-    assert sorted(pairs) == sorted(
-        (a, b)
-        for a, b in itertools.product(set(places), repeat=2)
-        if (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 <= 1000**2
-    )
+    for east, north, width in [(9000, 0, 12), (10010, 0, 12), (9000, 1012, 12), (8000, -900, 400)]:
+        for _ in range(120):
+            places.append((east + chance.randrange(width), north + chance.randrange(width)))
+    return [(n, n % 2, *place) for n, place in enumerate(places + places[:30])]
+
+
+def squared_distance(a, b):
+    return (a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2
+
+
+def test_squares_are_split_only_for_a_crowded_fleet(spark):
+    places = scattered_and_crowded()
+    assert Vicinity.of(frame(spark, PLACES, places[:90] * 40)).roomy_side == 1024
+    assert Vicinity.of(frame(spark, PLACES, places)).roomy_side <= 8
+
+
+@pytest.mark.parametrize("roomy_side", [1024, 4])
+def test_the_nearest_offers_are_those_of_a_full_comparison(spark, roomy_side):
+    places = scattered_and_crowded()
+    seekers, offers = places[60:230], places[:60] + places[230:]
+    expected = {
+        (*seeker[1:], place, n)
+        for seeker in seekers
+        for place, (distance, n) in enumerate(
+            sorted((squared_distance(seeker, o), o[0]) for o in offers if o[1] == seeker[1]), 1
+        )
+        if place <= 3 and distance <= 1000**2
+    }
+    tables = (frame(spark, PLACES, [*rows, (-1, 0, None, 0)]) for rows in (seekers, offers))
+    found = Vicinity(1000, roomy_side).nearest(*tables, on=["hour"], count=3, ties="n")
+    assert values(found, "hour", "east_m", "north_m", "place", "n") == sorted(expected)
+
+
+@pytest.mark.parametrize("roomy_side", [1024, 4])
+def test_linked_squares_are_those_of_a_full_comparison(spark, roomy_side):
+    vicinity = Vicinity(1000, roomy_side)
+    nodes = {}
+    points = [
+        (nodes.setdefault((hour, *(c // vicinity.close_side for c in place)), n), hour, *place)
+        for n, hour, *place in scattered_and_crowded()
+    ]
+    expected = {
+        (a[0], b[0])
+        for a, b in itertools.product(points, repeat=2)
+        if a[0] < b[0] and a[1] == b[1] and squared_distance(a, b) <= 1000**2
+    }
+    links = vicinity.links(frame(spark, PLACES, points).withColumnRenamed("n", "node"), ["hour"])
+    assert sorted(tuple(sorted(link)) for link in links.collect()) == sorted(expected)
 
 
 def test_components_follow_chains_of_any_length(spark):

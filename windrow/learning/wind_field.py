@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from windrow.feed import HOURLY, SPEED
 from windrow.functions.expressions import named
 from windrow.functions.stats import clamp
-from windrow.operators.proximity import nearby_spots, turbine_spots
+from windrow.operators.proximity import POSITION, Vicinity
 from windrow.operators.registry import with_registry
 from windrow.runtime import materialize
 
@@ -86,14 +86,10 @@ def _mean_without_extremes(value: str) -> str:
 
 def _sites_by_position(turbines: DataFrame) -> DataFrame:
     """Each turbine's site; one without a site takes that of its nearest neighbour, if any."""
-    located = with_registry(turbine_spots(turbines), turbines, "site_id")
-    sites = located.groupBy(*named(near_spot="spot")).agg(*named(site="min(site_id)")).dropna()
-    nearest = (
-        nearby_spots(located)
-        .join(sites, "near_spot")
-        .groupBy("spot")
-        .agg(*named(nearest_site="min(struct(squared_distance, site)).site"))
+    sited = turbines.selectExpr(*POSITION, "site_id AS near_site").dropna()
+    nearest = Vicinity.of(turbines).nearest(
+        turbines.where("site_id IS NULL"), sited, on=[], count=1, ties="near_site"
     )
-    return with_registry(turbines, located.join(nearest, "spot"), "nearest_site").selectExpr(
-        "turbine_id", "coalesce(site_id, nearest_site) AS site_id"
+    return turbines.join(nearest, POSITION, "left").selectExpr(
+        "turbine_id", "coalesce(site_id, near_site) AS site_id"
     )

@@ -1,46 +1,171 @@
-"""Which turbines stand near each other.
+"""Exact searches within a radius on the flat map, without pairing up everything that is close.
 
-Distances are taken between spots, the distinct positions on the map, never between turbines.
-Real towers stand rotor lengths apart, so a spot has few neighbours; a placeholder position that
-the registry gives to a third of the fleet is still a single spot.
+The map is cut into squares, and only neighbouring squares meet. Real towers stand rotor lengths
+apart, so that is normally all it takes. Where the registry crowds many positions into one square,
+squares are split step by step, as in a quadtree. Each step judges whole squares by the box around
+their points, and only looks into those that could still matter.
+
+Rows are placed by integer `east_m` and `north_m`, so distances compare exactly. They are kept
+squared throughout. Rows that lack a coordinate are near nothing.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise, product
+
 from pyspark.sql import DataFrame
 
-from windrow.functions.expressions import named
+from windrow.functions.expressions import array, named, struct
+from windrow.operators.ranking import top_per_group
+from windrow.runtime import materialize
 
+POSITION = ["east_m", "north_m"]
 NEIGHBOUR_RADIUS_M = 1000
 
+# A square with more distinct positions than this is split before its points are compared.
+_CROWD = 32
+_SPLIT = 4
 
-def turbine_spots(turbines: DataFrame) -> DataFrame:
-    """Turbines with both coordinates, and the number of the `spot` that they stand on."""
-    return turbines.where("east_m IS NOT NULL AND north_m IS NOT NULL").selectExpr(
-        "turbine_id", "east_m", "north_m", "shiftleft(bigint(east_m), 32) ^ north_m AS spot"
-    )
+_POINT = struct(west="east_m", east="east_m", south="north_m", north="north_m")
+_BOX = struct(west="min(east_m)", east="max(east_m)", south="min(north_m)", north="max(north_m)")
 
 
-def nearby_spots(located: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M) -> DataFrame:
-    """Each `spot` with every `near_spot` within the radius, itself included.
+def square(side: int) -> dict[str, str]:
+    """SQL for the `x` and `y` of the square of that side in which a row lies."""
+    return {"x": f"floor(east_m / {side})", "y": f"floor(north_m / {side})"}
 
-    The map is cut into squares one radius wide, and a spot only meets those in the nine squares
-    around it. `squared_distance` is an exact integer, so that equal distances compare equal.
-    """
-    spots = (
-        located.select("spot", "east_m", "north_m")
-        .distinct()
-        .select("*", *named(x=f"floor(east_m / {radius_m})", y=f"floor(north_m / {radius_m})"))
-    )
-    visiting = spots.selectExpr(
-        "spot AS near_spot",
-        "bigint(east_m) AS near_east",
-        "bigint(north_m) AS near_north",
-        "inline(transform(sequence(0, 8), i -> struct(x + i DIV 3 - 1 AS x, y + i % 3 - 1 AS y)))",
-    )
-    offsets = spots.join(visiting, ["x", "y"]).selectExpr(
-        "spot", "near_spot", "near_east - east_m AS dx", "near_north - north_m AS dy"
+
+@dataclass(frozen=True)
+class Vicinity:
+    """A search radius, and a side of square at which the fleet is nowhere crowded."""
+
+    radius_m: int
+    roomy_side: int
+
+    @classmethod
+    def of(cls, turbines: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M) -> Vicinity:
+        sides = array(str(2**power) for power in range(radius_m.bit_length() + 1))
+        positions = turbines.select(*POSITION).dropna().distinct()
+        crowds = (
+            positions.selectExpr("*", f"explode({sides}) AS side")
+            .groupBy("side", *named(x="floor(east_m / side)", y="floor(north_m / side)"))
+            .agg(*named(n="count(*)"))
+        )
+        (crowded,) = crowds.where(f"n > {_CROWD}").selectExpr("min(side)").first()
+        return cls(radius_m, crowded // 2 if crowded else 2 ** radius_m.bit_length())
+
+    @property
+    def close_side(self) -> int:
+        """A side of square so small that all points in one are within the radius of each other."""
+        return 2 ** max(int(self.radius_m / math.sqrt(2)).bit_length() - 1, 0)
+
+    def nearest(
+        self, seekers: DataFrame, offers: DataFrame, on: Sequence[str], count: int, ties: str
+    ) -> DataFrame:
+        """For each distinct position of `seekers`, the nearest `offers` that agree with it `on`.
+
+        A row has the seeker's position, the offer's other columns and its `place`, up to `count`.
+        Equal distances go to the smaller value of the column `ties`.
+        """
+        seeker = [*on, *POSITION]
+        payload = offers.drop(*seeker).columns
+        # Of the offers at one position, only the first few can be among anyone's nearest.
+        offers = top_per_group(offers.dropna(subset=POSITION), seeker, ties, count)
+        sides = self._sides_from(2 ** self.radius_m.bit_length())
+        if len(sides) > 1:
+            offers = materialize(offers)
+
+        placed = seekers.select(*seeker).dropna(subset=POSITION).distinct()
+        around = _shifted(square(sides[0]), list(product((-1, 0, 1), repeat=2)))
+        open_squares = placed.selectExpr("*", around)
+        for outer, inner in pairwise(sides):
+            parts = open_squares.join(_parts(offers, on, outer, inner), [*on, "x", "y"])
+            open_squares = self._promising(parts, seeker, count)
+
+        located = offers.select(*on, *payload, *named(**square(sides[-1]), offer=_POINT))
+        candidates = (
+            open_squares.join(located, [*on, "x", "y"])
+            .select(*seeker, *payload, *named(distance=_least_distance(_POINT, "offer")))
+            .where(f"distance <= {self.radius_m**2}")
+        )
+        return top_per_group(candidates, seeker, f"distance, {ties}", count).drop("distance")
+
+    def links(self, points: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The pairs (`a`, `b`) of nodes that have points within the radius which agree `on`.
+
+        Points that agree `on` and share a square of `close_side` must have the same `node`. Two
+        nodes are not looked into further once any parts of them are certain to be in reach.
+        """
+        sides = self._sides_from(self.close_side)
+        reach = math.ceil(self.radius_m / self.close_side)
+        ahead = [step for step in product(range(-reach, reach + 1), repeat=2) if step > (0, 0)]
+        wholes = _parts(points, [*on, "node"], sides[0], sides[0])
+        pairs = wholes.selectExpr(
+            *on, "node AS a", "part AS part_a", _shifted({"x": "x", "y": "y"}, ahead)
+        ).join(wholes.selectExpr(*on, "node AS b", "part AS part_b", "x", "y"), [*on, "x", "y"])
+
+        is_possible = f"{_least_distance('part_a.box', 'part_b.box')} <= {self.radius_m**2}"
+        is_certain = f"{_greatest_distance('part_a.box', 'part_b.box')} <= {self.radius_m**2}"
+        found = []
+        for outer, inner in pairwise([*sides, 1]):
+            pairs = materialize(pairs.where(is_possible).select(*on, "a", "b", "part_a", "part_b"))
+            found.append(pairs.where(is_certain).select("a", "b").distinct())
+            pairs = pairs.join(found[-1], ["a", "b"], "anti")
+            parts = _parts(points, on, outer, inner)
+            for end in ("part_a", "part_b"):
+                opened = pairs.select("*", f"{end}.x", f"{end}.y").join(parts, [*on, "x", "y"])
+                pairs = opened.drop(end, "x", "y").withColumnRenamed("part", end)
+        found.append(pairs.where(is_certain).select("a", "b").distinct())
+        return reduce(DataFrame.union, found)
+
+    def _sides_from(self, side: int) -> list[int]:
+        sides = [side]
+        while sides[-1] > self.roomy_side:
+            sides.append(max(sides[-1] // _SPLIT, 1))
+        return sides
+
+    def _promising(self, parts: DataFrame, seeker: list[str], count: int) -> DataFrame:
+        """The squares that begin no further away than `count` offers are certain to be found."""
+        own = f"PARTITION BY {', '.join(seeker)} ORDER BY far"
+        whole = f"{own} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        near, far = _least_distance(_POINT, "part.box"), _greatest_distance(_POINT, "part.box")
+        return (
+            parts.select("*", *named(near=near, far=far))
+            .where(f"near <= {self.radius_m**2}")
+            .selectExpr("*", f"if(sum(part.n) OVER ({own}) >= {count}, far, NULL) AS suffices")
+            .selectExpr("*", f"min(suffices) OVER ({whole}) AS horizon")
+            .where("horizon IS NULL OR near <= horizon")
+            .select(*seeker, "part.x", "part.y")
+        )
+
+
+def _parts(points: DataFrame, on: Sequence[str], outer: int, inner: int) -> DataFrame:
+    """Each occupied inner square as a `part` of the outer square `x`, `y` that it lies in."""
+    inner_square = {f"inner_{axis}": sql for axis, sql in square(inner).items()}
+    part = struct(x="inner_x", y="inner_y", n="count(*)", box=_BOX)
+    placed = points.select(*on, *POSITION, *named(**square(outer), **inner_square))
+    return placed.groupBy(*on, "x", "y", *inner_square).agg(*named(part=part)).drop(*inner_square)
+
+
+def _shifted(origin: dict[str, str], steps: Sequence[tuple[int, int]]) -> str:
+    """A generator of the squares `x`, `y` that lie the given steps from a square."""
+    squares = (struct(x=f"{origin['x']} + {dx}", y=f"{origin['y']} + {dy}") for dx, dy in steps)
+    return f"inline({array(squares)})"
+
+
+def _least_distance(a: str, b: str) -> str:
+    return " + ".join(
+        f"pow(greatest(double({a}.{low}) - {b}.{high}, double({b}.{low}) - {a}.{high}, 0), 2)"
+        for low, high in (("west", "east"), ("south", "north"))
     )
-    return offsets.selectExpr("spot", "near_spot", "dx * dx + dy * dy AS squared_distance").where(
-        f"squared_distance <= {radius_m**2}"
+
+
+def _greatest_distance(a: str, b: str) -> str:
+    return " + ".join(
+        f"pow(greatest(double({a}.{high}) - {b}.{low}, double({b}.{high}) - {a}.{low}), 2)"
+        for low, high in (("west", "east"), ("south", "north"))
     )

@@ -21,18 +21,16 @@ def audit_layout(files: DataFrame) -> DataFrame:
     width = len(HOURLY.fields)
     expected = array(map(text, HOURLY.fields))
 
-    def fields(line: str) -> str:
-        return f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
-
-    all_lines = r"split(regexp_replace(content, r'\A\x{FEFF}', ''), r'[\r\n]')"
+    unified = r"replace(regexp_replace(content, r'\A\x{FEFF}', ''), '\r', '\n')"
     unquoted = """regexp_replace(field, '^"(.*)"$', '$1')"""
+    line_width = f"""size(if(contains(line, '"'), {_fields("line")}, split(line, ',')))"""
     shapes = files.select(
-        "file_name", *named(lines=rf"filter({all_lines}, line -> line RLIKE r'\S')")
+        "file_name", *named(lines=rf"filter(split({unified}, '\n'), line -> line RLIKE r'\S')")
     ).select(
         "file_name",
         *named(
-            header=f"transform({fields('get(lines, 0)')}, field -> lower(trim({unquoted})))",
-            widths=f"transform(slice(lines, 2, size(lines)), line -> size({fields('line')}))",
+            header=f"transform({_fields('get(lines, 0)')}, field -> lower(trim({unquoted})))",
+            widths=f"transform(slice(lines, 2, size(lines)), line -> {line_width})",
         ),
     )
     status = (
@@ -53,6 +51,10 @@ def audit_layout(files: DataFrame) -> DataFrame:
     )
 
 
+def _fields(line: str) -> str:
+    return f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
+
+
 def account_for_rows(typed: DataFrame) -> DataFrame:
     """Per source file, how many rows were rejected, lost to a duplicate, off the hour or used."""
     faults = key_faults()

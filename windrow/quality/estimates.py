@@ -9,9 +9,8 @@ from windrow.functions.angles import mean_angle, vector_sum
 from windrow.functions.expressions import named
 from windrow.functions.times import floor_time, hour_start
 from windrow.operators.grid import Grid
-from windrow.operators.proximity import NEIGHBOUR_RADIUS_M, nearby_spots, turbine_spots
-from windrow.operators.ranking import top_per_group
-from windrow.operators.registry import with_registry
+from windrow.operators.proximity import NEIGHBOUR_RADIUS_M, POSITION, Vicinity
+from windrow.operators.registry import having_registry, with_registry
 from windrow.operators.series import consecutive_runs, hour_after, hour_before, look_around
 from windrow.operators.standardize import with_date
 from windrow.operators.summary import TURBINE_DAY
@@ -66,22 +65,12 @@ def speed_from_neighbours(
 ) -> DataFrame:
     """Every slot without a wind speed, with the mean of the nearest turbines that have one then.
 
-    Equal distances go to the smaller id. Turbines on the same spot are therefore interchangeable as
-    receivers, and only the first few of them can ever be donors, so both sides are reduced per
-    spot and hour before they meet.
+    Equal distances go to the smaller id. Turbines without a position neither give nor receive.
     """
-    located = turbine_spots(turbines)
-    slots = with_registry(grid.slots().select(*HOURLY.key, "wind_speed"), located, "spot")
-    spot_hour = ["spot", "timestamp"]
-    missing = materialize(slots.where("wind_speed IS NULL").drop("wind_speed"))
-    offers = top_per_group(slots.dropna(), spot_hour, "turbine_id", donors).selectExpr(
-        "spot AS near_spot", "timestamp", "bigint(turbine_id) AS donor_id", "wind_speed"
-    )
-    candidates = (
-        missing.select(*spot_hour)
-        .distinct()
-        .join(nearby_spots(located, radius_m), "spot")
-        .join(offers, ["near_spot", "timestamp"])
+    slots = with_registry(grid.slots().where("wind_speed IS NULL"), turbines, *POSITION)
+    missing = materialize(slots.select(*HOURLY.key, *POSITION))
+    offers = having_registry(grid.readings(), turbines, *POSITION).selectExpr(
+        "timestamp", *POSITION, "bigint(turbine_id) AS donor_id", "wind_speed"
     )
     figures = {
         "donor_count": "count(*)",
@@ -89,11 +78,12 @@ def speed_from_neighbours(
         "estimated_wind_speed": "avg(wind_speed)",
     }
     estimates = (
-        top_per_group(candidates, spot_hour, "squared_distance, donor_id", donors)
-        .groupBy(*spot_hour)
+        Vicinity.of(turbines, radius_m)
+        .nearest(missing, offers.dropna(), on=["timestamp"], count=donors, ties="donor_id")
+        .groupBy("timestamp", *POSITION)
         .agg(*named(**figures))
     )
-    filled = missing.join(estimates, spot_hour, "left").fillna(0, "donor_count")
+    filled = missing.join(estimates, ["timestamp", *POSITION], "left").fillna(0, "donor_count")
     return filled.select(*HOURLY.key, *figures)
 
 

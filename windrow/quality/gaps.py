@@ -10,18 +10,28 @@ from windrow.functions.expressions import date_literal, named
 from windrow.functions.times import HOURS_PER_DAY, hour_number, hour_start
 from windrow.operators.components import connected_components
 from windrow.operators.grid import Grid
-from windrow.operators.proximity import NEIGHBOUR_RADIUS_M, nearby_spots, turbine_spots
+from windrow.operators.proximity import NEIGHBOUR_RADIUS_M, POSITION, Vicinity, square
 from windrow.operators.registry import with_registry
 from windrow.operators.series import consecutive_runs, label_spells
+from windrow.operators.standardize import with_date
+from windrow.operators.summary import TURBINE_DAY
 from windrow.runtime import materialize
 
 
 def find_gaps(valid: DataFrame) -> DataFrame:
     """Every maximal run of grid hours in which a turbine has no reading.
 
-    Only the keys matter here, so measures are neither parsed nor ranked.
+    Only presence matters, so nothing is deduplicated: a turbine-day is shuffled as one bit mask.
     """
-    grid = Grid.of(valid.select(*HOURLY.key).distinct(), HOURLY.only())
+    mask = f"bit_or(shiftleft(int({HOURLY.is_on_slot}), hour(timestamp)))"
+    hours = f"filter(sequence(0, {HOURS_PER_DAY - 1}), hour -> getbit(mask, hour) = 1)"
+    days = (
+        with_date(valid)
+        .groupBy(*TURBINE_DAY)
+        .agg(*named(mask=mask))
+        .select(*TURBINE_DAY, *named(readings=f"transform({hours}, hour -> struct(hour AS slot))"))
+    )
+    grid = Grid.of_days(days, HOURLY.only())
     span = grid.span or ALL_DATES
     empty = grid.slots().where("is_gap_filled")
     gaps = consecutive_runs(empty, ["turbine_id"], hour_number("timestamp")).select(
@@ -47,73 +57,45 @@ def group_outages(
     Gaps that share an hour on turbines within the radius are linked, and an incident is all that
     chains of links connect. It is named after its earliest gap, then the smallest turbine.
     """
-    located = turbine_spots(turbines)
+    vicinity = Vicinity.of(turbines, radius_m)
     spans = gaps.where(f"missing_hours >= {min_hours}").select(
         "turbine_id",
-        "gap_start",
-        "gap_end",
-        "missing_hours",
         *named(span_start=hour_number("gap_start"), span_end=f"{hour_number('gap_end')} - 1"),
     )
     # The id orders gaps by start and then by turbine.
     numbered = spans.selectExpr("*", "shiftleft(span_start, 32) + turbine_id AS gap_id")
-    numbered = materialize(with_registry(numbered, located, "spot"))
+    fused = _fuse_close_gaps(with_registry(numbered, turbines, *POSITION), vicinity.close_side)
 
-    starts = materialize(_spells_by_start(numbered))
-    spells = starts.where("gap_id = node").selectExpr("node", "spot", "span_start", "spell_end")
-    components = connected_components(_overlaps(spells, nearby_spots(located, radius_m)))
+    hours = fused.dropna().selectExpr("*", "explode(sequence(span_start, span_end)) AS hour")
+    components = connected_components(vicinity.links(hours, on=["hour"]))
     members = materialize(
-        numbered.join(starts.select("spot", "span_start", "node"), ["spot", "span_start"], "left")
-        .selectExpr(*numbered.columns, "coalesce(node, gap_id) AS node")
-        .join(components, "node", "left")
-        .selectExpr(*numbered.columns, "coalesce(component, node) AS incident")
+        fused.join(components, "node", "left").selectExpr(
+            *numbered.columns, "coalesce(component, node) AS incident"
+        )
     )
     figures = {
-        "incident_start": "min(gap_start)",
+        "incident_start": hour_start("min(span_start)"),
         "incident_turbine_id": "min_by(turbine_id, gap_id)",
-        "incident_end": "max(gap_end)",
+        "incident_end": hour_start("max(span_end) + 1"),
         "incident_turbines": "count(DISTINCT turbine_id)",
-        "incident_missing_hours": "sum(missing_hours)",
+        "incident_missing_hours": "sum(span_end - span_start + 1)",
     }
     incidents = members.groupBy("incident").agg(*named(**figures))
-    return members.join(incidents, "incident").select("turbine_id", "gap_start", *figures)
-
-
-def _spells_by_start(gaps: DataFrame) -> DataFrame:
-    """Fuse overlapping gaps on one spot into spells: one row per spot and starting hour.
-
-    A spell's `node` is the id of its first gap. However many turbines share a spot, it is left
-    with at most one row per hour before anything is ordered.
-    """
-    starts = (
-        gaps.where("spot IS NOT NULL")
-        .groupBy("spot", "span_start")
-        .agg(*named(span_end="max(span_end)", gap_id="min(gap_id)"))
-    )
-    spell = "OVER (PARTITION BY spot, spell_start)"
-    return label_spells(starts, ["spot"]).select(
-        "*", *named(node=f"min(gap_id) {spell}", spell_end=f"max(span_end) {spell}")
+    return members.join(incidents, "incident").select(
+        "turbine_id", *named(gap_start=hour_start("span_start")), *figures
     )
 
 
-def _overlaps(spells: DataFrame, nearby: DataFrame) -> DataFrame:
-    """Edges between spells on nearby spots that share an hour.
+def _fuse_close_gaps(gaps: DataFrame, side: int) -> DataFrame:
+    """Add a `node`, shared by the gaps that chain together in time within one small square.
 
-    Of two such spells, one starts within the other. So a spell only has to be compared with those
-    that are under way on the day of its start.
+    However many turbines share a square, it is down to one row per hour before it is ordered.
     """
-    first_day, last_day = (f"floor({end} / {HOURS_PER_DAY})" for end in ("span_start", "spell_end"))
-    starting = spells.selectExpr("node AS a", "spot", "span_start AS hour", f"{first_day} AS day")
-    under_way = spells.selectExpr(
-        "node AS b",
-        "spot AS near_spot",
-        "span_start",
-        "spell_end",
-        f"explode(sequence({first_day}, {last_day})) AS day",
-    )
-    return (
-        starting.join(nearby.where("spot <> near_spot"), "spot")
-        .join(under_way, ["near_spot", "day"])
-        .where("hour BETWEEN span_start AND spell_end")
-        .select("a", "b")
+    placed = materialize(gaps.select("*", *named(**square(side))))
+    start = ["x", "y", "span_start"]
+    starts = placed.dropna().groupBy(*start).agg(*named(span_end="max(span_end)", id="min(gap_id)"))
+    nodes = label_spells(starts, ["x", "y"]).selectExpr(
+        *start, "min(id) OVER (PARTITION BY x, y, spell_start) AS node"
     )
+    fused = placed.join(nodes, start, "left")
+    return materialize(fused.selectExpr(*gaps.columns, "coalesce(node, gap_id) AS node"))
