@@ -2,8 +2,7 @@
 SELECT low.measurement_date, low.turbine_id, anomaly_z_score,
        count(stop_id) OVER same_day AS stop_count,
        stop_id AS main_stop_id, (until_us - from_us) / 3600e6 AS main_stop_hours,
-       if(stop_id IS NULL, NULL, coalesce(nullif(lower(trim(cause, ' ')), ''), 'unknown'))
-           AS main_cause
+       cause AS main_cause
 FROM {{ daily_anomalies }} AS low
 LEFT JOIN {{ stop_days }} AS s
     ON s.turbine_id = low.turbine_id AND s.measurement_date = low.measurement_date

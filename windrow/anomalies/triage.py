@@ -10,7 +10,6 @@ from windrow.config import DEFAULTS, JobConfig
 from windrow.feed import DATE
 from windrow.fleet.stops import stops_by_day
 from windrow.functions.expressions import array, double, named, struct
-from windrow.functions.parsing import blank_to_null
 from windrow.functions.times import HOUR, micros
 from windrow.operators.grid import Grid
 from windrow.operators.summary import TURBINE_DAY, score_days
@@ -88,13 +87,9 @@ def verdicts_changed_by_imputation(grid: Grid, config: JobConfig = DEFAULTS) ->
 def explain_low_days(scores: DataFrame, stops: DataFrame) -> DataFrame:
     """Each LOW anomaly with its number of logged stops, and the one that covers most of the day."""
     low = scores.where("anomaly_direction = 'LOW'").select(DATE, "turbine_id", "anomaly_z_score")
-    longest_first = struct(
-        shortness="span_start - span_end",
-        stop_id="stop_id",
-        cause=f"coalesce(lower({blank_to_null('cause')}), 'unknown')",
-    )
+    longest_first = struct(shortness="span_start - span_end", stop_id="stop_id", cause="cause")
     stopped = (
-        stops_by_day(stops, "cause")
+        stops_by_day(stops)
         .groupBy(*TURBINE_DAY)
         .agg(*named(stop_count="count(*)", main=f"min({longest_first})"))
     )

@@ -16,6 +16,22 @@ def stop_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.availability(read_table(spark, data_dir, "turbine_stops"))
 
 
+def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each turbine model fails, and how long its repairs take."""
+    log = read_table(spark, data_dir, "turbine_stops")
+    return stops.reliability(log, read_table(spark, data_dir, "turbines"))
+
+
+def lost_energy_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each turbine missed while it stood still, by the cause of the stop."""
+    return stops.lost_energy(
+        read_table(spark, data_dir, "turbine_stops"),
+        hourly_readings(read_raw(spark, data_dir)),
+        read_table(spark, data_dir, "turbines"),
+        read_table(spark, data_dir, "turbine_models"),
+    )
+
+
 def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy of every site, every grid region and the fleet."""
     return production.monthly_energy(

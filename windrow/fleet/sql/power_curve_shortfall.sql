@@ -1,24 +1,7 @@
--- Each reading between the nearest curve points on either side of its speed.
-WITH points AS (
-    SELECT model_id, p.wind_speed + 0 AS speed, avg(p.power_mw) AS power
-    FROM (SELECT model_id, unnest(power_curve) AS p FROM turbine_models)
-    WHERE isfinite(p.wind_speed) AND isfinite(p.power_mw)
-    GROUP BY ALL
-),
-readings AS (
-    SELECT * REPLACE (wind_speed + 0 AS wind_speed)
-    FROM {{ registered_readings }}
-    WHERE wind_speed IS NOT NULL AND power_output IS NOT NULL
-      AND model_id IN (SELECT model_id FROM points GROUP BY model_id HAVING count(*) > 1)
-)
+-- Measured and promised energy per turbine-day.
 SELECT "timestamp"::DATE AS measurement_date, turbine_id, count(*) AS measured_hours,
-       sum(power_output) AS actual_mwh,
-       sum(CASE WHEN a.speed IS NULL OR b.speed IS NULL THEN 0
-                WHEN a.speed = b.speed THEN a.power
-                ELSE a.power + (b.power - a.power) * (wind_speed - a.speed) / (b.speed - a.speed)
-           END) AS expected_mwh,
+       sum(power_output) AS actual_mwh, sum(promised_mw) AS expected_mwh,
        if(expected_mwh > 0, actual_mwh / expected_mwh, NULL) AS performance_ratio
-FROM readings AS r
-ASOF LEFT JOIN points AS a ON r.model_id = a.model_id AND r.wind_speed >= a.speed
-ASOF LEFT JOIN points AS b ON r.model_id = b.model_id AND r.wind_speed <= b.speed
+FROM {{ promised_power }}
+WHERE power_output IS NOT NULL
 GROUP BY 1, 2

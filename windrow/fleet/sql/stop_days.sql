@@ -1,14 +1,8 @@
 -- The part of each stop that falls on each date, in microseconds.
-WITH stops AS (
-    SELECT DISTINCT stop_id, turbine_id, cause, epoch_us(started_at) AS started,
-           epoch_us(coalesce(ended_at, max(greatest(started_at, ended_at)) OVER ())) AS ended
-    FROM turbine_stops
-),
-days AS (
+WITH days AS (
     SELECT *, epoch_us(unnest(range(date_trunc('day', make_timestamp(started))::TIMESTAMP,
                                     make_timestamp(ended), INTERVAL 1 DAY))) AS midnight
-    FROM stops
-    WHERE ended > started
+    FROM {{ closed_stops }}
 )
 SELECT stop_id, turbine_id, cause, make_timestamp(midnight)::DATE AS measurement_date,
        greatest(started, midnight) AS from_us, least(ended, midnight + 86400000000) AS until_us

@@ -1,38 +1,51 @@
-"""Downtime according to the stop log."""
+"""Downtime according to the stop log, and what it costs.
+
+Each stop counts once. One that was never closed lasts until the latest time in the log, and those
+that do not end after they start are left out.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.feed import DATE
+from windrow.feed import DATE, HOURLY
+from windrow.fleet.power_curves import with_promised_power
 from windrow.functions.expressions import named
-from windrow.functions.times import DAY, HOUR, micros
+from windrow.functions.parsing import blank_to_null
+from windrow.functions.times import DAY, HOUR, floor_time, interval, micros, seconds_between
+from windrow.operators.registry import having_registry
 from windrow.operators.series import merge_spans
 from windrow.operators.summary import TURBINE_DAY
 
+_LOG_END = "greatest(max(started_at), max(ended_at))"
 
-def stops_by_day(stops: DataFrame, *also: str) -> DataFrame:
-    """Each stop once, cut at UTC midnights into spans of microseconds, with the `also` columns.
 
-    A stop that was never closed lasts until the latest time in the log. Stops that do not end
-    after they start are left out.
-    """
-    day = f"{micros(DAY)}L"
-    log_end = stops.selectExpr("greatest(max(started_at), max(ended_at))").scalar()
-    timed = (
-        stops.select("stop_id", "turbine_id", "started_at", "ended_at", *also)
+def closed_stops(stops: DataFrame) -> DataFrame:
+    """Each stop once, with an end, and with its `cause` trimmed, in lower case or 'unknown'."""
+    cause = f"coalesce(lower({blank_to_null('cause')}), 'unknown')"
+    return (
+        stops.select("stop_id", "turbine_id", "started_at", "ended_at", *named(cause=cause))
         .distinct()
-        .withColumn("ended_at", F.coalesce("ended_at", log_end))
+        .withColumn("ended_at", F.coalesce("ended_at", stops.selectExpr(_LOG_END).scalar()))
+        .where("ended_at > started_at")
     )
-    last_date = "to_date(ended_at - INTERVAL 1 MICROSECOND)"
-    dates = f"if(ended_at > started_at, sequence(to_date(started_at), {last_date}), NULL)"
-    return timed.selectExpr("*", f"explode({dates}) AS {DATE}").selectExpr(
-        *TURBINE_DAY,
-        "stop_id",
-        *also,
-        f"greatest(unix_micros(started_at), unix_date({DATE}) * {day}) AS span_start",
-        f"least(unix_micros(ended_at), (unix_date({DATE}) + 1) * {day}) AS span_end",
+
+
+def stops_by_day(stops: DataFrame) -> DataFrame:
+    """The stops cut at UTC midnights, as spans of microseconds."""
+    day = f"{micros(DAY)}L"
+    dates = "sequence(to_date(started_at), to_date(ended_at - INTERVAL 1 MICROSECOND))"
+    return (
+        closed_stops(stops)
+        .selectExpr("*", f"explode({dates}) AS {DATE}")
+        .selectExpr(
+            *TURBINE_DAY,
+            "stop_id",
+            "cause",
+            f"greatest(unix_micros(started_at), unix_date({DATE}) * {day}) AS span_start",
+            f"least(unix_micros(ended_at), (unix_date({DATE}) + 1) * {day}) AS span_end",
+        )
     )
 
 
@@ -51,3 +64,75 @@ def availability(stops: DataFrame) -> DataFrame:
             availability=f"1 - sum(span_end - span_start) / {micros(DAY)}",
         )
     )
+
+
+def reliability(stops: DataFrame, turbines: DataFrame) -> DataFrame:
+    """Per turbine model, the mean hours between failures and to repair; null without a failure.
+
+    Fault stops of one turbine that overlap or touch are one failure. Every registered turbine of
+    the model is taken to be under observation for the whole span of the log.
+    """
+    faults = (
+        closed_stops(stops)
+        .where("cause = 'fault'")
+        .groupBy("turbine_id", *named(span_start="unix_micros(started_at)"))
+        .agg(*named(span_end="unix_micros(max(ended_at))"))
+    )
+    per_turbine = (
+        merge_spans(faults, ["turbine_id"], block=micros(DAY))
+        .groupBy("turbine_id")
+        .agg(*named(failures="count(*)", hours=f"sum(span_end - span_start) / {micros(HOUR)}"))
+    )
+    models = (
+        turbines.where("model_id IS NOT NULL")
+        .join(per_turbine, "turbine_id", "left")
+        .groupBy("model_id")
+        .agg(
+            *named(
+                turbine_count="count(*)",
+                failure_count="coalesce(sum(failures), 0)",
+                downtime_hours="coalesce(sum(hours), 0)",
+            )
+        )
+    )
+    log_hours = stops.selectExpr(f"{seconds_between('min(started_at)', _LOG_END)} / 3600").scalar()
+    uptime = "turbine_count * log_hours - downtime_hours"
+    return models.withColumn("log_hours", log_hours).select(
+        *models.columns,
+        *named(
+            hours_between_failures=f"try_divide({uptime}, failure_count)",
+            hours_to_repair="try_divide(downtime_hours, failure_count)",
+        ),
+    )
+
+
+def lost_energy(
+    stops: DataFrame, hourly: DataFrame, turbines: DataFrame, models: DataFrame
+) -> DataFrame:
+    """Per turbine and cause, the hours that began during a stop and the energy missed in them.
+
+    An hour within several stops goes to the one that started first, then to the smallest id. It is
+    assessed if it has a wind speed and the turbine a maker's curve: the loss is the promised power
+    less whatever was measured, and never negative.
+    """
+    hours = f"sequence({floor_time('started_at', HOUR)}, ended_at, {interval(HOUR)})"
+    stopped = (
+        closed_stops(stops)
+        .selectExpr("*", f"explode({hours}) AS timestamp")
+        .where("timestamp >= started_at AND timestamp < ended_at")
+        .groupBy(*HOURLY.key)
+        .agg(*named(cause="min(struct(started_at, stop_id, cause)).cause"))
+    )
+    readings = having_registry(hourly, turbines, "model_id")
+    loss = "greatest(promised_mw - coalesce(power_output, 0), 0)"
+    return (
+        with_promised_power(stopped.join(readings, HOURLY.key, "left"), models)
+        .groupBy("turbine_id", "cause")
+        .agg(
+            *named(
+                stopped_hours="count(*)",
+                assessed_hours="count(promised_mw)",
+                lost_mwh=f"sum({loss})",
+            )
+        )
+    )

@@ -8,7 +8,6 @@ WITH files AS (
 numbered AS (
     SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files
 )
-SELECT file_name, line_no,
-       list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1),
-                      lambda field: regexp_replace(field, '^"(.*)"$', '\1')) AS fields
+SELECT *, list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1),
+                         lambda field: regexp_replace(field, '^"(.*)"$', '\1')) AS fields
 FROM numbered

@@ -48,9 +48,13 @@ def _with_limits(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> Dat
     return listed.select(*rows.columns, *named(**_MODEL_LIMITS))
 
 
-def clean_live_feed(messages: DataFrame) -> DataFrame:
-    """A complete, imputed ten-minute series. Of equally complete messages the first id wins."""
+def sanitized_messages(messages: DataFrame) -> DataFrame:
+    """One sanitized live message per turbine and time: the most complete, then the first id."""
     valid = valid_rows(messages.select(*LIVE.key, *LIVE.names, "message_id"), LIVE)
-    best = keep_best(valid, LIVE, tie_breakers=["message_id"]).drop("message_id")
-    cleaned = impute(Grid.of(sanitize(best, LIVE), LIVE))
+    return sanitize(keep_best(valid, LIVE, tie_breakers=["message_id"]).drop("message_id"), LIVE)
+
+
+def clean_live_feed(messages: DataFrame) -> DataFrame:
+    """The live messages as a complete, imputed ten-minute series."""
+    cleaned = impute(Grid.of(sanitized_messages(messages), LIVE))
     return cleaned.select(*LIVE.key, *cleaned.drop(*LIVE.key, DATE).columns)

@@ -5,54 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from windrow.feed import DATE, HOURLY, POWER, SOURCE
-from windrow.functions.expressions import array, named, text
+from windrow.functions.expressions import named
 from windrow.operators.dedupe import keep_best, missing_measures
 from windrow.operators.standardize import has_bad_key, key_faults, valid_rows, with_date
-
-# One field and the comma after it: either wholly in double quotes, or free of commas.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-
-
-def audit_layout(files: DataFrame) -> DataFrame:
-    """Per `file_name`, whether its `content` has the layout that a positional read assumes.
-
-    A reordered header or a wrong field count loads without an error, into the wrong columns.
-    """
-    width = len(HOURLY.fields)
-    expected = array(map(text, HOURLY.fields))
-
-    unified = r"replace(regexp_replace(content, r'\A\x{FEFF}', ''), '\r', '\n')"
-    unquoted = """regexp_replace(field, '^"(.*)"$', '$1')"""
-    line_width = f"""size(if(contains(line, '"'), {_fields("line")}, split(line, ',')))"""
-    shapes = files.select(
-        "file_name", *named(lines=rf"filter(split({unified}, '\n'), line -> line RLIKE r'\S')")
-    ).select(
-        "file_name",
-        *named(
-            header=f"transform({_fields('get(lines, 0)')}, field -> lower(trim({unquoted})))",
-            widths=f"transform(slice(lines, 2, size(lines)), line -> {line_width})",
-        ),
-    )
-    status = (
-        "CASE WHEN header IS NULL THEN 'EMPTY' "
-        f"WHEN header = {expected} THEN 'OK' "
-        f"WHEN slice(header, 1, {width}) = {expected} THEN 'EXTRA' "
-        f"WHEN sort_array(header) = sort_array({expected}) THEN 'REORDERED' "
-        "ELSE 'UNKNOWN' END"
-    )
-    return shapes.select(
-        "file_name",
-        *named(
-            header_status=status,
-            record_count="bigint(size(widths))",
-            short_records=f"bigint(size(filter(widths, n -> n < {width})))",
-            long_records=f"bigint(size(filter(widths, n -> n > {width})))",
-        ),
-    )
-
-
-def _fields(line: str) -> str:
-    return f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
+from windrow.operators.summary import TURBINE_DAY
 
 
 def account_for_rows(typed: DataFrame) -> DataFrame:
@@ -132,3 +88,25 @@ def reconcile_roster(valid: DataFrame, turbines: DataFrame) -> DataFrame:
         .agg(*named(**figures))
         .select("turbine_id", *named(status=status), *figures)
     )
+
+
+def reconcile_feeds(hourly: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per turbine-day with live messages on the hour, how their power compares with the files'.
+
+    Both inputs are deduplicated and sanitized. `live_only_hours` could be filled with measured
+    power instead of a median; a large difference points to a clock or a scaling fault.
+    """
+    live = messages.selectExpr("turbine_id", "measured_at AS timestamp", "power_output AS live")
+    logged = hourly.selectExpr(*HOURLY.key, "power_output AS logged")
+    return (
+        with_date(live.where(HOURLY.is_on_slot).join(logged, HOURLY.key, "left"))
+        .groupBy(*TURBINE_DAY)
+        .agg(
+            *named(
+                compared_hours="count(live - logged)",
+                live_only_hours="count_if(live IS NOT NULL AND logged IS NULL)",
+                mean_difference_mw="avg(live - logged)",
+                max_abs_difference_mw="max(abs(live - logged))",
+            )
+        )
+    )

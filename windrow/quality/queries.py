@@ -8,13 +8,19 @@ from windrow.config import DEFAULTS
 from windrow.feed import POWER, SPEED
 from windrow.operators.standardize import standardize
 from windrow.plans import cleaning
-from windrow.quality import deliveries, estimates, gaps, sensors
+from windrow.plans.variants import sanitized_messages
+from windrow.quality import deliveries, estimates, gaps, layouts, sensors
 from windrow.sources.tables import read_raw, read_table
 
 
 def csv_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header status and the ragged lines of every archived CSV delivery."""
-    return deliveries.audit_layout(read_table(spark, data_dir, "csv_files"))
+    return layouts.audit_layout(read_table(spark, data_dir, "csv_files"))
+
+
+def csv_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all archived deliveries, read by each file's own header and separator."""
+    return layouts.recover_records(read_table(spark, data_dir, "csv_files"))
 
 
 def source_file_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +39,14 @@ def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_roster(valid, read_table(spark, data_dir, "turbines"))
 
 
+def live_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the live feed disagrees with the logger files, and which of their holes it can fill."""
+    return deliveries.reconcile_feeds(
+        cleaning.hourly_readings(read_raw(spark, data_dir)),
+        sanitized_messages(read_table(spark, data_dir, "live_readings")),
+    )
+
+
 def outlier_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's values counted as missing, unreadable, impossible or usable."""
     return sensors.value_conditions(cleaning.best_values(read_raw(spark, data_dir)))
