@@ -8,6 +8,7 @@ import pytest
 
 from windrow.operators.ranking import top_per_group
 from windrow.plans import cleaning
+from windrow.runtime import lookup
 from windrow.sources.tables import read_raw
 
 
@@ -47,3 +48,9 @@ def test_the_dense_series_is_unpacked_last_and_the_input_is_not_read_again(recor
 def test_a_top_list_is_cut_on_both_sides_of_the_shuffle(records, plan_of):
     sides = plan_of(top_per_group(records, ["source_file"], "timestamp", 3)).split("Exchange")
     assert ["WindowGroupLimit" in side for side in sides] == [True, True]
+
+
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(1000, True), (2_000_000, False)])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, rows, is_broadcast):
+    joined = spark.range(10**10).join(lookup(spark.range(rows)), "id")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast

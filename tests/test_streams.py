@@ -12,11 +12,14 @@ from tests.catalogue import started_early
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import Stopped
 from tests.samples import at, frame, raw, record, values, write_tables
+from windrow.feed import LIVE
+from windrow.operators.standardize import with_date
+from windrow.runtime import materialize
 from windrow.sources.csv_files import stream_csv, unpack_archive
 from windrow.sources.tables import stream_table
 from windrow.statements import statement
 from windrow.streaming.readings import BestReadings, DailyScores, Intake
-from windrow.streaming.sensor_alerts import SensorAlerts
+from windrow.streaming.sensor_alerts import SensorAlerts, alerts_from, condense
 from windrow.streaming.status import ReportingSessions, StatusBoard
 from windrow.streaming.stop_checks import PowerDuringStops
 from windrow.streaming.windows import HourlyWindows, SlidingSitePower
@@ -124,3 +127,22 @@ def test_a_late_good_message_withdraws_an_alert(spark, tmp_path):
     assert values(job.result(), "raised_at", "cleared_at", "bad_messages") == [(at(0), None, 4)]
     job.apply(messages(spark, {-5: 1.0}), 1)
     assert job.result().isEmpty()
+
+
+def test_a_flapping_sensor_leaves_few_open_marks_and_matches_a_plain_loop(spark):
+    powers = dict(enumerate(random.Random(8).choices([None, 1.0], k=4000)))
+    expected, recent, alert = [], [], None
+    for minute, power in powers.items():
+        recent = [*recent[-2:], power]
+        if alert is None and recent == [None] * 3:
+            alert = [minute, None, 2]
+            expected.append(alert)
+        if alert and power is None:
+            alert[2] += 1
+        if alert and recent == [1.0] * 3:
+            alert[1], alert = at(minute / 60), None
+
+    marks = materialize(condense(with_date(messages(spark, powers), LIVE)))
+    found = values(alerts_from(marks), "raised_message_id", "cleared_at", "bad_messages")
+    assert found == [tuple(alert) for alert in expected]
+    assert marks.where("outcome IS NULL").count() < 50 < len(expected)

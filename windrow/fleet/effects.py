@@ -17,7 +17,7 @@ from windrow.feed import DATE
 from windrow.functions.expressions import array, date_literal, double, named
 from windrow.operators.components import connected_components
 from windrow.operators.standardize import with_date
-from windrow.runtime import concurrently, materialize, materialize_with
+from windrow.runtime import concurrently, lookup, materialize, materialize_with
 
 # The fit is done when fitted and measured totals of every date agree to this relative error.
 _TOLERANCE = 1e-11
@@ -58,7 +58,7 @@ def split_effects(hourly: DataFrame) -> DataFrame:
         .join(groups, "node", "left")
         .selectExpr("turbine_id", "raw", "coalesce(component, node) AS component")
     )
-    units = factors.groupBy("component").agg(*named(unit="avg(raw)"))
+    units = lookup(factors.groupBy("component").agg(*named(unit="avg(raw)")))
     return (
         cells.join(factors.join(units, "component"), "turbine_id")
         .selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from windrow.functions.expressions import double, named
 from windrow.functions.stats import clamp
 from windrow.operators.registry import having_registry
-from windrow.runtime import materialize, materialize_with
+from windrow.runtime import broadcast_if_small, lookup, materialize, materialize_with
 
 _SECTORS = 12
 _SECTOR_DEGREES = 360 // _SECTORS
@@ -76,9 +76,8 @@ def fit_weibull(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
     )
     # The log of a Weibull variable has a variance of pi^2 / (6 shape^2), which is a close start.
     start = clamp("pi() / sqrt(6 * greatest(log_variance, 1e-12))", *_SHAPE_RANGE)
-    search = sites.where("can_fit").select(
-        "site_id", "top", *named(shape=start, low="0D", high="double('inf')")
-    )
+    bracket = named(shape=start, low="0D", high="double('inf')")
+    search = lookup(sites.where("can_fit").select("site_id", "top", *bracket))
     fits = []
     while True:
         step, progress = materialize_with(_newton_step(speeds, search), left="count_if(NOT done)")
@@ -86,6 +85,7 @@ def fit_weibull(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
         if not progress["left"]:
             break
         search = step.where("NOT done").selectExpr("site_id", "top", "next AS shape", "low", "high")
+        search = broadcast_if_small(search, progress["left"])
     overview = sites.select("site_id", "reading_count", "avg_wind_speed")
     return overview.join(reduce(DataFrame.union, fits), "site_id", "left")
 

@@ -71,9 +71,10 @@ def with_labels(days: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def fit(labelled_days: DataFrame) -> LinearModel:
-    """A logistic regression on the days that have a label. Without both classes it is undecided."""
+    """A logistic regression on the labelled days; without both classes, a smoothed base rate."""
     examples = labelled_days.where("is_faulty IS NOT NULL").selectExpr("*", "is_faulty AS label")
-    return LinearModel.fit(LogisticRegression(regParam=_RIDGE), examples, _FEATURES)
+    log_odds = "ln((count_if(label = 1) + 1) / (count_if(label = 0) + 2))"
+    return LinearModel.fit(LogisticRegression(regParam=_RIDGE), examples, _FEATURES, log_odds)
 
 
 def predict(model: LinearModel, days: DataFrame) -> DataFrame:

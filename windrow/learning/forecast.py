@@ -12,7 +12,7 @@ from windrow.functions.times import HOURS_PER_DAY
 from windrow.learning.linear import LinearModel
 from windrow.operators.registry import with_registry
 from windrow.operators.series import AROUND, hour_after, hour_before, look_around
-from windrow.runtime import materialize
+from windrow.runtime import lookup, materialize
 
 # Power answers to a change of wind mostly on the steep part of the curve, around 9 m/s.
 _STEEPNESS = "exp(-pow((wind_speed - 9) / 3.5, 2))"
@@ -53,7 +53,7 @@ def situations(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
         )
     )
     features = {name: f"coalesce({sql}, 0D)" for name, sql in _FEATURES.items()}
-    return readings.join(materialize(sites), ["site_id", "hour"], "left").select(
+    return readings.join(lookup(sites), ["site_id", "hour"], "left").select(
         "turbine_id",
         *named(issued_at="timestamp", current_power_mw=POWER.name),
         "actual_power_mw",
@@ -69,7 +69,8 @@ def fit(known: DataFrame) -> LinearModel:
     examples = known.where("actual_power_mw IS NOT NULL").select(
         "*", *named(label="actual_power_mw - current_power_mw")
     )
-    return LinearModel.fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, _FEATURES)
+    estimator = LinearRegression(solver="normal", regParam=_RIDGE)
+    return LinearModel.fit(estimator, examples, _FEATURES, constant="coalesce(avg(label), 0)")
 
 
 def predict(model: LinearModel, current: DataFrame) -> DataFrame:

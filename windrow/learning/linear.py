@@ -29,13 +29,16 @@ class LinearModel:
         estimator: LinearRegression | LogisticRegression,
         examples: DataFrame,
         features: Collection[str],
+        constant: str,
     ) -> LinearModel:
-        """Fit to the `label` column. Without two different labels the model is a constant 0."""
+        """Fit to the `label` column. Without two different labels, use the aggregate `constant`."""
         examples, labels = materialize_with(
-            examples.selectExpr(*features, "double(label) AS label"), vary="min(label) < max(label)"
+            examples.selectExpr(*features, "double(label) AS label"),
+            vary="min(label) < max(label)",
+            constant=constant,
         )
         if not labels["vary"]:
-            return cls(0.0, {})
+            return cls(labels["constant"], {})
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = estimator.fit(assembler.transform(examples))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()))))

@@ -15,7 +15,7 @@ from windrow.functions.expressions import named
 from windrow.functions.stats import clamp
 from windrow.operators.proximity import POSITION, Vicinity
 from windrow.operators.registry import with_registry
-from windrow.runtime import materialize
+from windrow.runtime import lookup, materialize
 
 _SITE_HOUR = ["site_id", "timestamp"]
 
@@ -31,15 +31,14 @@ def complete_speeds(slots: DataFrame, turbines: DataFrame, hide: str = "false")
     silent too, the turbine's mean speed.
     """
     marked = slots.select(*HOURLY.key, *named(is_hidden=hide), SPEED.name)
-    marked = materialize(with_registry(marked, _sites_by_position(turbines), "site_id"))
+    marked = materialize(with_registry(marked, lookup(_sites_by_position(turbines)), "site_id"))
     seen = marked.where("NOT is_hidden AND wind_speed IS NOT NULL")
 
-    rough = materialize(
-        seen.groupBy(*_SITE_HOUR).agg(*named(rough="avg(wind_speed)", n="count(*)"))
-    )
-    fleet = rough.groupBy("timestamp").agg(*named(fleet_wind="sum(rough * n) / sum(n)"))
-    per_turbine = materialize(
-        seen.join(rough.join(fleet, "timestamp"), _SITE_HOUR, "left")
+    rough = lookup(seen.groupBy(*_SITE_HOUR).agg(*named(rough="avg(wind_speed)")))
+    fleet = lookup(seen.groupBy("timestamp").agg(*named(fleet_wind="avg(wind_speed)")))
+    per_turbine = lookup(
+        seen.join(fleet, "timestamp")
+        .join(rough, _SITE_HOUR, "left")
         .groupBy("turbine_id")
         .agg(
             *named(
@@ -49,7 +48,7 @@ def complete_speeds(slots: DataFrame, turbines: DataFrame, hide: str = "false")
             )
         )
     )
-    winds = (
+    winds = lookup(
         seen.join(per_turbine, "turbine_id")
         .groupBy(*_SITE_HOUR)
         .agg(*named(site_wind=_mean_without_extremes("wind_speed / exposure")))
@@ -63,7 +62,7 @@ def complete_speeds(slots: DataFrame, turbines: DataFrame, hide: str = "false")
         .join(per_turbine, "turbine_id", "left")
         .join(winds, _SITE_HOUR, "left")
         .join(fleet, "timestamp", "left")
-        .withColumn("overall", per_turbine.agg(F.avg("mean_speed")).scalar())
+        .withColumn("overall", seen.agg(F.avg(SPEED.name)).scalar())
         .select(
             *HOURLY.key,
             "is_hidden",
@@ -90,6 +89,5 @@ def _sites_by_position(turbines: DataFrame) -> DataFrame:
     nearest = Vicinity.of(turbines).nearest(
         turbines.where("site_id IS NULL"), sited, on=[], count=1, ties="near_site"
     )
-    return turbines.join(nearest, POSITION, "left").selectExpr(
-        "turbine_id", "coalesce(site_id, near_site) AS site_id"
-    )
+    completed = turbines.join(lookup(nearest), POSITION, "left")
+    return completed.selectExpr("turbine_id", "coalesce(site_id, near_site) AS site_id")

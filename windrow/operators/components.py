@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from windrow.functions.expressions import named
-from windrow.runtime import materialize_with
+from windrow.runtime import lookup, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,27 +15,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That removes a fixed share of the nodes on average, so even a long chain takes logarithmically
     many steps, each on a smaller graph. A label is one of the component's own nodes.
     """
-    merges = []
-    for step in count():
-        both_ways = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
-        links, size = materialize_with(both_ways, links="count(*)")
-        if not size["links"]:
-            break
+    links, remaining = _both_ways(edges)
+    labels = links.selectExpr("a AS node", "a AS component").distinct()
+    step = 0
+    while remaining:
         own, other = f"xxhash64({step}, a)", f"xxhash64({step}, b)"
-        leaders = links.groupBy("a").agg(
-            *named(leader=f"if({own} < min({other}), a, min_by(b, {other}))")
-        )
-        merges.append(leaders.toDF("node", "leader"))
-        edges = (
-            links.where("a < b")
-            .join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .selectExpr("leader_a AS a", "leader_b AS b")
-        )
-
-    labels = links.toDF("node", "component").limit(0)
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("leader", "component"), "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return labels
+        leader = f"if({own} < min({other}), a, min_by(b, {other}))"
+        leaders = lookup(links.groupBy("a").agg(*named(leader=leader)))
+        labels = _follow(labels, "component", leaders)
+        merged = _follow(_follow(links.where("a < b"), "a", leaders), "b", leaders)
+        links, remaining = _both_ways(merged)
+        step += 1
+    return lookup(labels)
+
+
+def _both_ways(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges in both directions, without loops, stored; and how many they are."""
+    links = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
+    links, counted = materialize_with(links, links="count(*)")
+    return links, counted["links"]
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in `column` by its leader, if it has one."""
+    replaced = {name: name for name in rows.columns} | {column: f"coalesce(leader, {column})"}
+    return rows.join(leaders.toDF(column, "leader"), column, "left").select(*named(**replaced))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from windrow.functions.expressions import double, named
 from windrow.functions.stats import clamp
-from windrow.runtime import materialize_with
+from windrow.runtime import broadcast_if_small, materialize_with
 
 BUCKETS = 2**18
 
@@ -43,9 +43,8 @@ def exact_medians(
         settled.append(brackets.where("low = high").selectExpr(*keys, "low AS median"))
         if not progress["unsettled"]:
             return reduce(DataFrame.union, settled)
-        candidates = values.join(brackets.where("low < high"), list(keys)).where(
-            "value BETWEEN low AND high"
-        )
+        unsettled = broadcast_if_small(brackets.where("low < high"), progress["unsettled"])
+        candidates = values.join(unsettled, list(keys)).where("value BETWEEN low AND high")
 
 
 def _median_bucket(candidates: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:

@@ -21,7 +21,7 @@ from windrow.plans.cleaning import (
     score_grid,
     valid_readings,
 )
-from windrow.runtime import concurrently
+from windrow.runtime import concurrently, lookup
 from windrow.sources.folders import Flag
 from windrow.sources.stored import BatchLog, PartitionedTable
 
@@ -67,7 +67,7 @@ def restatements(raw: DataFrame, late: DataFrame) -> DataFrame:
     """
     old = build_grid(raw, DEFAULTS, POWER.name)
     arrivals = with_date(valid_readings(late.select(*raw.columns)))
-    touched = arrivals.select(*TURBINE_DAY).distinct()
+    touched = lookup(arrivals.select(*TURBINE_DAY).distinct())
     rivals = with_date(valid_readings(raw)).join(touched, TURBINE_DAY, "semi")
     repacked = packed_days(keep_best(shed_text(rivals.unionByName(arrivals))), old.feed)
     new_days = old.days.join(touched, TURBINE_DAY, "anti").unionByName(repacked)

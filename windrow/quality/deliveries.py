@@ -9,6 +9,7 @@ from windrow.functions.expressions import named
 from windrow.operators.dedupe import keep_best, missing_measures
 from windrow.operators.standardize import has_bad_key, key_faults, valid_rows, with_date
 from windrow.operators.summary import TURBINE_DAY
+from windrow.runtime import lookup
 
 
 def account_for_rows(typed: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def conflicting_versions(valid: DataFrame) -> DataFrame:
     )
     contested = valid.groupBy(*HOURLY.key).agg(*named(contested=disagree)).where("contested")
     return (
-        valid.join(contested, HOURLY.key, "semi")
+        valid.join(lookup(contested.select(*HOURLY.key)), HOURLY.key, "semi")
         .groupBy(*HOURLY.key)
         .agg(
             *named(

@@ -15,7 +15,7 @@ from windrow.operators.registry import with_registry
 from windrow.operators.series import consecutive_runs, label_spells
 from windrow.operators.standardize import with_date
 from windrow.operators.summary import TURBINE_DAY
-from windrow.runtime import materialize
+from windrow.runtime import lookup, materialize
 
 
 def find_gaps(valid: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def group_outages(
         "incident_turbines": "count(DISTINCT turbine_id)",
         "incident_missing_hours": "sum(span_end - span_start + 1)",
     }
-    incidents = members.groupBy("incident").agg(*named(**figures))
+    incidents = lookup(members.groupBy("incident").agg(*named(**figures)))
     return members.join(incidents, "incident").select(
         "turbine_id", *named(gap_start=hour_start("span_start")), *figures
     )

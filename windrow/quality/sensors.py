@@ -11,7 +11,7 @@ from windrow.functions.stats import is_finite, lower_median
 from windrow.functions.times import hour_start
 from windrow.operators.registry import having_registry
 from windrow.operators.series import AROUND, consecutive_runs, hour_before, look_around
-from windrow.runtime import materialize
+from windrow.runtime import lookup, materialize
 
 _CONDITIONS = ("missing", "unreadable", "not_finite", "too_low", "too_high", "usable")
 
@@ -103,7 +103,7 @@ def vane_offsets(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
     site_hour = ["site_id", "timestamp"]
     sites = readings.groupBy(*site_hour).agg(*named(site=angles.vector_sum("wind_direction")))
     turbine_sums = (
-        readings.join(sites, site_hour)
+        readings.join(lookup(sites), site_hour)
         .select("*", *named(others=angles.without_angle("site", "wind_direction")))
         .select("*", *named(difference=f"wind_direction - {angles.mean_angle('others')}"))
         .groupBy("turbine_id", "site_id")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +30,9 @@ _TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# A generous size for one number or short text in a row.
+_FIELD_BYTES = 16
+
 
 def session_builder(name: str = "windrow") -> SparkSession.Builder:
     """A builder with the recommended start-up settings. Master and catalog are the caller's."""
@@ -54,9 +59,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="windrow-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if posixpath.normpath(urlsplit(folder).path or "/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -70,13 +76,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning whole-table aggregates gathered in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**figures)))
     return stored, observation.get
 
 
+def lookup(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows for joining them to a larger, perhaps skewed table.
+
+    They are broadcast if their counted size is within the session's broadcast limit. If not, the
+    join shuffles, and Spark can split its hot keys; it cannot while one side is a live aggregate.
+    """
+    stored, counted = materialize_with(rows, rows="count(*)")
+    return broadcast_if_small(stored, counted["rows"])
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark `count` narrow rows for broadcasting if they fit the session's limit for that."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows.hint("broadcast") if count * len(rows.columns) * _FIELD_BYTES <= limit else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""

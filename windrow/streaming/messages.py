@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.feed import DATE, LIVE
 from windrow.operators.standardize import with_date
 from windrow.operators.summary import TURBINE_DAY
+from windrow.runtime import lookup
 from windrow.sources.stored import BatchLog, distinct_values
 from windrow.sources.tables import SCHEMAS
 
@@ -24,7 +25,8 @@ class Arrival:
 
     def of_changed_days(self) -> DataFrame:
         """All known messages of the turbine-days that gained one."""
-        return self.known.join(self.new.select(*TURBINE_DAY).distinct(), TURBINE_DAY, "semi")
+        changed = lookup(self.new.select(*TURBINE_DAY).distinct())
+        return self.known.join(changed, TURBINE_DAY, "semi")
 
 
 class MessageLog:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.feed import DATE, POWER
-from windrow.functions.expressions import named
+from windrow.functions.expressions import named, struct
 from windrow.operators.summary import TURBINE_DAY
 from windrow.sources.stored import PartitionedTable
 from windrow.streaming.job import StreamJob
@@ -24,7 +24,8 @@ IN_A_ROW = 3
 _ORDER = ["measured_at", "message_id"]
 _MARKS = (
     "turbine_id bigint, measured_at timestamp, message_id bigint, is_bad boolean, "
-    "is_decisive boolean, bad_count bigint, measurement_date date"
+    "is_decisive boolean, bad_count bigint, "
+    "outcome struct<cleared_at: timestamp, bad_messages: bigint>, measurement_date date"
 )
 _ALERTS = (
     "turbine_id bigint, raised_message_id bigint, raised_at timestamp, cleared_at timestamp, "
@@ -56,9 +57,10 @@ def condense(messages: DataFrame) -> DataFrame:
     """Reduce whole turbine-days of distinct messages to the marks that decide their alerts.
 
     Messages are cut into stretches by range, so that even a flood with one frozen timestamp is
-    spread over many tasks. A stretch keeps its changes of state, and the messages at both ends,
-    which only the neighbouring stretch can judge. A mark's `bad_count` also covers the messages
-    dropped before it.
+    spread over many tasks. An alert that a stretch sees from clear to clear is final, and becomes
+    one mark with its `outcome`. Beyond those, a stretch keeps a handful of open marks: its outer
+    changes of state, and the messages at both ends, which only its neighbours can judge. An open
+    mark's `bad_count` also covers the messages dropped before it.
     """
     stretches = messages.repartitionByRange("turbine_id", *_ORDER).selectExpr(
         *TURBINE_DAY,
@@ -70,43 +72,36 @@ def condense(messages: DataFrame) -> DataFrame:
     )
     group = [*TURBINE_DAY, "stretch"]
     in_order = _in_order(group)
-    near_end = f"lead(is_bad, {IN_A_ROW - 1}) OVER ({in_order}) IS NULL"
+    is_final = "changes AND NOT was_alerted AND ending.cleared_at IS NOT NULL"
     return (
         _follow_state(stretches, group)
-        .select("*", *named(near_end=near_end))
-        .where("near_end OR is_decisive IS NULL OR (is_decisive AND NOT is_bad <=> was_alerted)")
+        .select(
+            "*",
+            *named(
+                outcome=f"if({is_final}, ending, NULL)",
+                clearings=f"count_if(changes AND NOT is_bad) OVER ({in_order})",
+                near_end=f"lead(is_bad, {IN_A_ROW - 1}) OVER ({in_order}) IS NULL",
+            ),
+        )
+        .where("near_end OR is_decisive IS NULL OR (changes AND (is_bad OR clearings = 1))")
         .selectExpr(
             *TURBINE_DAY,
             *_ORDER,
             "is_bad",
             "is_decisive",
             f"bad_so_far - lag(bad_so_far, 1, 0) OVER ({in_order}) AS bad_count",
+            "outcome",
         )
     )
 
 
 def alerts_from(marks: DataFrame) -> DataFrame:
     """The alerts of the turbines whose complete marks are given."""
-    in_order = _in_order(["turbine_id"])
-    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    changes = (
-        _follow_state(marks, ["turbine_id"])
-        .select("*", *named(bad_in_all=f"max(bad_so_far) OVER ({whole})"))
-        .where("is_decisive AND is_bad <> (was_alerted IS TRUE)")
-    )
-    bad_by_end = f"coalesce(lead(bad_so_far) OVER ({in_order}), bad_in_all)"
-    return (
-        changes.selectExpr(
-            "turbine_id",
-            "message_id AS raised_message_id",
-            "measured_at AS raised_at",
-            f"lead(measured_at) OVER ({in_order}) AS cleared_at",
-            f"{bad_by_end} - bad_so_far + {IN_A_ROW} AS bad_messages",
-            DATE,
-            "is_bad",
-        )
-        .where("is_bad")
-        .drop("is_bad")
+    followed = _follow_state(marks.where("outcome IS NULL"), ["turbine_id"])
+    spanning = followed.where("changes AND is_bad").withColumn("outcome", followed.ending)
+    raised = marks.where("outcome IS NOT NULL").unionByName(spanning.select(*marks.columns))
+    return raised.selectExpr(
+        *TURBINE_DAY, "message_id AS raised_message_id", "measured_at AS raised_at", "outcome.*"
     )
 
 
@@ -115,15 +110,31 @@ def _in_order(group: Sequence[str]) -> str:
 
 
 def _follow_state(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Settle `is_decisive` where the group allows, and add `was_alerted` and `bad_so_far`."""
+    """Settle `is_decisive` where the group allows, and mark the messages at which state `changes`.
+
+    For a message that raises an alert, `ending` tells how that alert ends within the group.
+    """
     in_order = _in_order(group)
     since_start = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     earlier = (f"lag(is_bad, {back}) OVER ({in_order})" for back in range(1, IN_A_ROW))
     alike = " + ".join(f"int(is_bad = {was_bad})" for was_bad in earlier)
-    judged = rows.selectExpr(
-        *rows.drop("is_decisive").columns,
-        f"coalesce(is_decisive, {alike} = {IN_A_ROW - 1}) AS is_decisive",
-        f"sum(bad_count) OVER ({since_start} CURRENT ROW) AS bad_so_far",
-    )
     was_alerted = f"last(if(is_decisive, is_bad, NULL), true) OVER ({since_start} 1 PRECEDING)"
-    return judged.select("*", *named(was_alerted=was_alerted))
+    next_change = {
+        name: f"lead(if(changes, {name}, NULL)) IGNORE NULLS OVER ({in_order})"
+        for name in ("measured_at", "bad_so_far")
+    }
+    ending = struct(
+        cleared_at=next_change["measured_at"],
+        bad_messages=f"coalesce({next_change['bad_so_far']}, bad_in_all) - bad_so_far + {IN_A_ROW}",
+    )
+    return (
+        rows.selectExpr(
+            *rows.drop("is_decisive").columns,
+            f"coalesce(is_decisive, {alike} = {IN_A_ROW - 1}) AS is_decisive",
+            f"sum(bad_count) OVER ({since_start} CURRENT ROW) AS bad_so_far",
+            f"sum(bad_count) OVER ({since_start} UNBOUNDED FOLLOWING) AS bad_in_all",
+        )
+        .select("*", *named(was_alerted=was_alerted))
+        .select("*", *named(changes="is_decisive AND NOT is_bad <=> was_alerted"))
+        .select("*", *named(ending=ending))
+    )
