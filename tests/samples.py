@@ -61,7 +61,8 @@ def write_tables(folder: Path, part: int = 0, **tables: Iterable[Sequence]) -> s
     for name, schema in SCHEMAS.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(schema, tables.get(name, [])), table / f"part-{part}.parquet")
+        pq.write_table(arrow_table(schema, tables.get(name, [])), table / ".unfinished")
+        (table / ".unfinished").rename(table / f"part-{part}.parquet")
     return str(folder)
 
 

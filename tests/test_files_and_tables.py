@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import logging
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+import windrow
 from tests.samples import HEADER, at, frame, raw, record, values
 from windrow import JobConfig, Warehouse, process, publish, read_csv, run
 from windrow.plans.publish import table_counts
@@ -107,3 +112,20 @@ def test_unsafe_names_are_refused_before_anything_is_made(spark, tmp_path, name)
     with pytest.raises(ValueError, match="table"):
         Warehouse(spark, str(tmp_path)).replace(name, frame(spark, "n int", []))
     assert not list(tmp_path.iterdir())
+
+
+def test_the_command_line_publishes_and_leaves_no_checkpoints(tmp_path):
+    write_csv(tmp_path / "in" / "week.csv", fleet_records(4))
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(windrow.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"--conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell",
+    }
+    command = [sys.executable, "-m", "windrow", "--input", "in/*.csv", "--warehouse-dir", "out"]
+    done = subprocess.run(
+        command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr
+    assert "wind_energy.turbine_daily_anomalies: 2 rows" in done.stderr
+    assert len(list((tmp_path / "out" / "wind_energy.db").iterdir())) == 4
+    assert (tmp_path / "shared").exists()
+    assert not any(path.is_file() for path in (tmp_path / "shared").rglob("*"))

@@ -146,3 +146,17 @@ def test_a_flapping_sensor_leaves_few_open_marks_and_matches_a_plain_loop(spark)
     found = values(alerts_from(marks), "raised_message_id", "cleared_at", "bad_messages")
     assert found == [tuple(alert) for alert in expected]
     assert marks.where("outcome IS NULL").count() < 50 < len(expected)
+
+
+def test_a_running_stream_picks_up_new_files_and_keeps_the_newest_values(spark, tmp_path):
+    data = write_tables(tmp_path / "data", 0, live_readings=[(1, 1, at(2), at(2), 8.0, 90.0, 9.0)])
+    job = StatusBoard(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, data, "live_readings"), every="1 second")
+    try:
+        query.processAllAvailable()
+        write_tables(tmp_path / "data", 1, live_readings=[(2, 1, at(1), at(3), 5.0, 10.0, 1.0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    columns = ("last_message_id", "wind_speed", "power_output", "power_output_at")
+    assert values(job.result(), *columns) == [(1, 8, 1, at(1))]

@@ -7,10 +7,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 
+from pyspark.errors import AnalysisException
+
 from windrow.config import DEFAULTS, JobConfig
 from windrow.functions.expressions import check_identifier
 from windrow.plans.publish import run
-from windrow.runtime import session_builder
+from windrow.runtime import session_builder, shared_folder
+from windrow.sources.folders import scratch_folder
 from windrow.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
 
@@ -50,9 +53,24 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[argparse.Namespace, J
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job in a session of its own, and leave no checkpoints behind."""
     options, config = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("windrow").setLevel(logging.INFO)
-    with session_builder().getOrCreate() as spark:
-        warehouse = Warehouse(spark, options.warehouse_dir, options.database)
-        run(spark, options.input, config, warehouse, options.keep_other_dates, options.full_paths)
+    # Deliveries are plain files. Probing a glob for a stream's metadata only logs a stack trace.
+    builder = session_builder().config("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
+    with builder.getOrCreate() as spark, scratch_folder(spark, shared_folder(spark)) as scratch:
+        spark.sparkContext.setCheckpointDir(scratch)
+        try:
+            run(
+                spark,
+                options.input,
+                config,
+                Warehouse(spark, options.warehouse_dir, options.database),
+                keep_other_dates=options.keep_other_dates,
+                full_paths=options.full_paths,
+            )
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise SystemExit(f"windrow: error: {error}") from None

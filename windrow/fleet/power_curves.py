@@ -10,7 +10,7 @@ from windrow.functions.stats import is_finite, spread
 from windrow.operators.medians import exact_medians
 from windrow.operators.registry import having_registry
 from windrow.operators.standardize import with_date
-from windrow.runtime import materialize
+from windrow.runtime import broadcast_if_small, materialize, materialize_with
 
 
 def measured_curves(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def with_promised_power(readings: DataFrame, models: DataFrame) -> DataFrame:
 
 def _curves(models: DataFrame) -> DataFrame:
     """Models with at least two usable curve points, sorted, with points of equal speed averaged."""
-    return (
+    curves = (
         models.selectExpr("model_id", "inline(power_curve)")
         .where(f"{is_finite('wind_speed')} AND {is_finite('power_mw')}")
         .groupBy("model_id", "wind_speed")
@@ -86,6 +86,8 @@ def _curves(models: DataFrame) -> DataFrame:
         .where("size(points) > 1")
         .selectExpr("model_id", "points.wind_speed AS speeds", "points.power_mw AS powers")
     )
+    stored, counted = materialize_with(curves, points="coalesce(sum(size(speeds)), 0)")
+    return broadcast_if_small(stored, counted["points"])
 
 
 def _with_model(hourly: DataFrame, turbines: DataFrame) -> DataFrame:

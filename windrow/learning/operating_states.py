@@ -50,7 +50,9 @@ _PLAUSIBLE = {
     "derated": {_LIGHT: (1, 7), _MODERATE: (1, 7), _FRESH: (1, 7), _STRONG: (1, 8)},
     "stopped": dict.fromkeys((_LIGHT, _MODERATE, _FRESH, _STRONG, _STORM, _UNKNOWN), (0, 0)),
 }
-_IMPLAUSIBLE = 1e-9
+
+# The chance of any other symbol, such as that of an anemometer spike.
+_IMPLAUSIBLE = 1e-4
 
 # Hours borrowed from the weeks on either side, as context for those at the edge.
 _MARGIN = 12

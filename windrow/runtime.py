@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from windrow.functions.expressions import named
 
-# Settings that can only be chosen before a session starts.
+# Settings that can only be chosen before a session starts. The last two make plans cheaper to
+# build and let streams reuse their compiled code from batch to batch.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Telemetry compresses to a few bytes per record and a packed day unfolds into many rows, so Spark's

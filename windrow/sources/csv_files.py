@@ -67,8 +67,8 @@ def read_listed(spark: SparkSession, folder: str, listed_names: Sequence[str]) -
 def unpack_archive(archive: DataFrame, folder: str) -> str:
     """Write each archived `content` to `folder` under its `file_name`, and return the folder.
 
-    The executors do the writing. A file only appears under its name once it is complete, so tasks
-    can be retried and the folder can be watched meanwhile.
+    The executors do the writing, on any file system that pyarrow can reach. A file only appears
+    under its name once it is complete, so tasks can be retried and the folder can be watched.
     """
     target = make_folder(archive.sparkSession, folder)
     uri = quote(re.sub(r"^s3[an]:", "s3:", target), safe="/:@")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -32,6 +35,17 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a name of its own inside `parent`, and remove it after the block."""
+    folder = make_folder(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 @dataclass(frozen=True)
 class Flag:
     """A durable yes or no, for progress that must survive a restart. A non-empty file is yes."""

@@ -35,11 +35,9 @@ class _ParquetFolder:
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def _read(self, schema: str, partitions: Collection[str] | None) -> DataFrame:
-        """Only the files of the wanted partitions are listed, however long the history is."""
-        if partitions is None:
-            found = [self.path] if exists(self.spark, self.path) else []
-        else:
-            found = sorted(map(self._folder_of, self.partitions().intersection(partitions)))
+        """Only the wanted partitions are listed, however long the history is."""
+        wanted = [self.path] if partitions is None else map(self._folder_of, sorted(partitions))
+        found = [folder for folder in wanted if exists(self.spark, folder)]
         if not found:
             return self._no_rows(schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*found)

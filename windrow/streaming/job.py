@@ -20,8 +20,9 @@ class StreamJob(ABC):
         self.spark = prepare(spark)
         self.folder = folder
 
-    def shape(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs inside the streaming plan."""
+    def shape(self, *streams: DataFrame) -> DataFrame:
+        """The part of the work that runs inside the streaming plan. Most jobs take one stream."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
