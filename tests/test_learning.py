@@ -11,7 +11,7 @@ import pytest
 
 from tests.catalogue import QUERIES, started_early
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import at, record, write_tables
+from tests.samples import at, record, values, write_tables
 from windrow.learning.markov import Chain
 from windrow.statements import has_statement, statement
 
@@ -137,6 +137,23 @@ def test_faulty_days_rank_above_healthy_ones(spark, data_dirs):
     assert (faulty[:, None] > healthy).mean() > 0.9
 
 
+def test_later_labels_are_shown_but_do_not_reach_the_classifier(spark, tmp_path):
+    def hold_down_first_turbine(turbine, hour, speed, power):
+        return speed, power * 0.4 if turbine == 1 else power
+
+    folder = steady_fleet(tmp_path, hold_down_first_turbine)
+    days = itertools.product(range(1, 5), range(0, SPLIT_HOUR, 24))
+    early = [(n, turbine, at(hour).date(), turbine == 1) for n, (turbine, hour) in enumerate(days)]
+    write_tables(tmp_path, part=1, day_reviews=early)
+    before = QUERIES["fault_day_classifier"](spark, folder)
+
+    verdicts = enumerate([True, False, None], start=len(early))
+    later = [(n, 1, at(SPLIT_HOUR).date(), is_faulty) for n, is_faulty in verdicts]
+    after = QUERIES["fault_day_classifier"](spark, write_tables(tmp_path, 2, day_reviews=later))
+    assert_same_rows(after.drop("is_faulty"), before.drop("is_faulty"), tolerance=1e-6)
+    assert values(after.dropna(), "is_faulty", "predicted_faulty") == [(False, True)]
+
+
 def test_clusters_are_tighter_than_bands_of_mean_power(spark, data_dirs):
     days = result(spark, "daily_profile_clusters", data_dirs["medium"])
     days["band"] = (days.avg_power_output_mw.rank(method="first") - 1) * 6 // len(days)
@@ -150,6 +167,13 @@ def test_clusters_are_tighter_than_bands_of_mean_power(spark, data_dirs):
     assert days.distance_mw.pow(2).sum() == pytest.approx(squares("cluster_id"), rel=0.01)
 
 
+def test_fewer_shapes_than_clusters_each_get_their_own(spark, tmp_path):
+    records = [record(0, turbine, power=power) for turbine, power in [(1, 3), (2, 1), (3, 3)]]
+    days = QUERIES["daily_profile_clusters"](spark, write_tables(tmp_path, raw_readings=records))
+    columns = ("turbine_id", "cluster_id", "distance_mw")
+    assert values(days, *columns) == [(1, 1, 0), (2, 0, 0), (3, 1, 0)]
+
+
 def test_planted_odd_readings_rank_first_and_say_what_is_odd(spark, tmp_path):
     planted = {(1, 10): (1.0, 2.9), (2, 20): (15.0, 1.2), (3, 30): (45.0, 2.0)}
     folder = steady_fleet(tmp_path, lambda *reading: planted.get(reading[:2], reading[2:]))

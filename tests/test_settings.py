@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from windrow import Feed, JobConfig, Measure, Period, cli
-from windrow.runtime import new_folder, shared_folder
+from windrow.runtime import new_folder, shared_folder, size_shuffles
 
 
 @pytest.mark.parametrize("setting", ["max_wind_speed_mps", "rated_power_mw", "anomaly_threshold"])
@@ -62,3 +62,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_shuffles_grow_with_the_input_unless_the_session_has_chosen(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == spark.conf.get(setting)
+    session.conf.unset(setting)
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "8192"

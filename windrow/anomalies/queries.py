@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.anomalies import history, peers, triage
-from windrow.config import DEFAULTS
 from windrow.feed import POWER
 from windrow.plans.cleaning import build_grid, daily_power, daily_scores
 from windrow.sources.tables import read_raw, read_table
@@ -49,7 +48,7 @@ def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_driven_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies that imputation created or hid."""
-    grid = build_grid(read_raw(spark, data_dir), DEFAULTS, POWER.name)
+    grid = build_grid(read_raw(spark, data_dir), only=[POWER])
     return triage.verdicts_changed_by_imputation(grid)
 
 

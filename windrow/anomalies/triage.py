@@ -14,6 +14,7 @@ from windrow.functions.times import HOUR, micros
 from windrow.operators.grid import Grid
 from windrow.operators.summary import TURBINE_DAY, score_days
 from windrow.plans.cleaning import score_grid
+from windrow.runtime import never_broadcast
 
 CANDIDATE_THRESHOLDS = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
 
@@ -93,7 +94,7 @@ def explain_low_days(scores: DataFrame, stops: DataFrame) -> DataFrame:
         .groupBy(*TURBINE_DAY)
         .agg(*named(stop_count="count(*)", main=f"min({longest_first})"))
     )
-    return low.join(stopped, TURBINE_DAY, "left").selectExpr(
+    return low.join(never_broadcast(stopped), TURBINE_DAY, "left").selectExpr(
         *low.columns,
         "coalesce(stop_count, 0) AS stop_count",
         "main.stop_id AS main_stop_id",

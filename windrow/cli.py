@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from windrow.config import DEFAULTS, JobConfig
 from windrow.functions.expressions import check_identifier
 from windrow.plans.publish import run
-from windrow.runtime import session_builder, shared_folder
+from windrow.runtime import session_builder, shared_folder, size_shuffles
+from windrow.sources.csv_files import total_bytes
 from windrow.sources.folders import scratch_folder
 from windrow.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
@@ -62,6 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with builder.getOrCreate() as spark, scratch_folder(spark, shared_folder(spark)) as scratch:
         spark.sparkContext.setCheckpointDir(scratch)
         try:
+            size_shuffles(spark, total_bytes(spark, options.input))
             run(
                 spark,
                 options.input,

@@ -100,8 +100,9 @@ class Feed:
         """SQL predicate: the reading was taken exactly when one was expected."""
         return f"(unix_micros({self.time}) % {micros(self.step)} = 0)"
 
-    def only(self, *names: str) -> Feed:
-        """The same feed with fewer measures, for work that does not need the others."""
+    def only(self, *wanted: Measure) -> Feed:
+        """The feed with just the measures of these names, under the feed's own limits."""
+        names = {measure.name for measure in wanted}
         return replace(self, measures=tuple(m for m in self.measures if m.name in names))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.config import DEFAULTS
 from windrow.feed import POWER
 from windrow.fleet import effects, power_curves, production, stops, wind
 from windrow.plans.cleaning import build_grid, cleaned_readings, hourly_readings
@@ -35,7 +34,7 @@ def lost_energy_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy of every site, every grid region and the fleet."""
     return production.monthly_energy(
-        cleaned_readings(read_raw(spark, data_dir), DEFAULTS, POWER.name),
+        cleaned_readings(read_raw(spark, data_dir), only=[POWER]),
         read_table(spark, data_dir, "turbines"),
         read_table(spark, data_dir, "sites"),
     )
@@ -44,7 +43,7 @@ def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's energy by its site's calendar day, which can have 23 or 25 hours."""
     return production.local_days(
-        build_grid(read_raw(spark, data_dir), DEFAULTS, POWER.name),
+        build_grid(read_raw(spark, data_dir), only=[POWER]),
         read_table(spark, data_dir, "turbines"),
         read_table(spark, data_dir, "sites"),
     )

@@ -31,8 +31,9 @@ def learn_centres(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> Data
     """At most `clusters` k-means centres, numbered from the lowest output to the highest."""
     centres = []
     if not profiles.isEmpty():
-        model = KMeans(featuresCol="profile", k=clusters, seed=seed, tol=0.01).fit(profiles)
-        centres = sorted(model.clusterCenters(), key=sum)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(featuresCol="profile", k=clusters, seed=seed, tol=0.01, solver="row")
+        centres = sorted(k_means.fit(profiles).clusterCenters(), key=sum)
     listed = array(array(map(double, centre)) for centre in centres)
     return profiles.sparkSession.sql(
         f"SELECT posexplode(CAST({listed} AS ARRAY<ARRAY<DOUBLE>>)) AS (cluster_id, centre)"

@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.config import DEFAULTS
 from windrow.feed import DATE, POWER, SPEED
 from windrow.functions.expressions import date_literal
 from windrow.learning import fault_days, forecast, odd_readings, operating_states, profiles
@@ -43,7 +42,7 @@ def learned_power_imputation(
 
 def learned_gap_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated wind speeds for all empty slots, and for whole days hidden from learning."""
-    slots = build_grid(read_raw(spark, data_dir), DEFAULTS, SPEED.name).slots()
+    slots = build_grid(read_raw(spark, data_dir), only=[SPEED]).slots()
     return complete_speeds(slots, read_table(spark, data_dir, "turbines"), hide=HELD_OUT_DAYS)
 
 
@@ -65,7 +64,7 @@ def fault_day_classifier(spark: SparkSession, data_dir: str, split: date = SPLIT
     turbines = read_table(spark, data_dir, "turbines")
     models = read_table(spark, data_dir, "turbine_models")
     raw = read_raw(spark, data_dir)
-    grid = grid_with_model_limits(raw, turbines, models, SPEED.name, POWER.name)
+    grid = grid_with_model_limits(raw, turbines, models, only=[SPEED, POWER])
     is_later = f"{DATE} >= {date_literal(split)}"
     folder = new_folder(spark, "fault-model")
 
@@ -78,7 +77,7 @@ def fault_day_classifier(spark: SparkSession, data_dir: str, split: date = SPLIT
 
 def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine-day's type of power shape, out of six, and its distance from that type."""
-    cleaned = cleaned_readings(read_raw(spark, data_dir), DEFAULTS, POWER.name)
+    cleaned = cleaned_readings(read_raw(spark, data_dir), only=[POWER])
     days = materialize(profiles.daily_profiles(cleaned))
     path = new_folder(spark, "profile-centres")
     profiles.learn_centres(days).write.parquet(path)
@@ -96,6 +95,6 @@ def operating_state_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     turbines = read_table(spark, data_dir, "turbines")
     models = read_table(spark, data_dir, "turbine_models")
     raw = read_raw(spark, data_dir)
-    grid = grid_with_model_limits(raw, turbines, models, SPEED.name, POWER.name)
+    grid = grid_with_model_limits(raw, turbines, models, only=[SPEED, POWER])
     weeks = operating_states.symbol_weeks(grid, turbines, models)
     return operating_states.state_spells(weeks, operating_states.learn_chain(weeks))

@@ -17,7 +17,7 @@ from windrow.functions.angles import vector_sum
 from windrow.functions.expressions import date_literal, named, struct
 from windrow.functions.times import DAY, micros
 from windrow.operators.standardize import within
-from windrow.runtime import materialize_with, prepare
+from windrow.runtime import materialize_with, never_broadcast, prepare
 
 
 def tally(measure: Measure) -> str:
@@ -117,8 +117,7 @@ class Grid:
             entities = self.roster.join(per_entity, entity, "left")
         dates = f"sequence({date_literal(span.start)}, {date_literal(span.end)})"
         expected = entities.selectExpr("*", f"explode({dates}) AS {DATE}")
-        # Size estimates count an array as one element, which would invite a broadcast.
-        return expected.join(self.days.hint("merge"), [entity, DATE], "left")
+        return expected.join(never_broadcast(self.days), [entity, DATE], "left")
 
     def readings(self) -> DataFrame:
         """Only the slots that have a reading, which takes no join."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from windrow.functions.expressions import array, named, struct
 from windrow.operators.ranking import top_per_group
-from windrow.runtime import materialize
+from windrow.runtime import materialize, never_broadcast
 
 POSITION = ["east_m", "north_m"]
 NEIGHBOUR_RADIUS_M = 1000
@@ -88,7 +88,7 @@ class Vicinity:
 
         located = offers.select(*on, *payload, *named(**square(sides[-1]), offer=_POINT))
         candidates = (
-            open_squares.join(located, [*on, "x", "y"])
+            open_squares.join(never_broadcast(located), [*on, "x", "y"])
             .select(*seeker, *payload, *named(distance=_least_distance(_POINT, "offer")))
             .where(f"distance <= {self.radius_m**2}")
         )
@@ -148,7 +148,8 @@ def _parts(points: DataFrame, on: Sequence[str], outer: int, inner: int) -> Data
     inner_square = {f"inner_{axis}": sql for axis, sql in square(inner).items()}
     part = struct(x="inner_x", y="inner_y", n="count(*)", box=_BOX)
     placed = points.select(*on, *POSITION, *named(**square(outer), **inner_square))
-    return placed.groupBy(*on, "x", "y", *inner_square).agg(*named(part=part)).drop(*inner_square)
+    parts = placed.groupBy(*on, "x", "y", *inner_square).agg(*named(part=part))
+    return never_broadcast(parts.drop(*inner_square))
 
 
 def _shifted(origin: dict[str, str], steps: Sequence[tuple[int, int]]) -> str:

@@ -29,7 +29,7 @@ def backfill(
     job is run again it skips finished weeks and overwrites half-written ones. The dates in
     `config` do not apply.
     """
-    spark, feed = raw.sparkSession, config.feed.only(POWER.name)
+    spark, feed = raw.sparkSession, config.feed.only(POWER)
     staged = PartitionedTable(spark, f"{folder}/staged", schemas.PACKED_POWER, "week_start")
     scores = PartitionedTable(spark, f"{folder}/scores", f"week_start date, {schemas.SCORES}")
 

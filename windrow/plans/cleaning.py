@@ -8,12 +8,14 @@ stores it in packed form; all later stages work from there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from windrow.config import ALL_DATES, DEFAULTS, JobConfig
-from windrow.feed import POWER, SOURCE, Feed
+from windrow.feed import POWER, SOURCE, Feed, Measure
 from windrow.functions.expressions import named
 from windrow.operators.dedupe import keep_best, shed_text
 from windrow.operators.grid import Grid, pack_days
@@ -26,28 +28,40 @@ from windrow.runtime import concurrently, materialize
 
 @dataclass(frozen=True)
 class Result:
-    """The outputs of one run. They share a single pass over the valid readings."""
+    """The outputs of one run. Each is prepared when first asked for, and they share one grid."""
 
-    cleaned: DataFrame
-    daily_summary: DataFrame
-    anomaly_scores: DataFrame
-    rejected: DataFrame
+    raw: DataFrame
+    config: JobConfig
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        """One imputed and flagged row per turbine and hour."""
+        return cleaned_readings(self.raw, self.config)
+
+    @cached_property
+    def daily_summary(self) -> DataFrame:
+        """Power and completeness per turbine and date."""
+        return materialize(summarize_days(self.cleaned))
+
+    @property
+    def anomaly_scores(self) -> DataFrame:
+        """The daily summary with its scores and verdicts."""
+        return score_days(self.daily_summary, self.config.anomaly_threshold)
 
     @property
     def anomalies(self) -> DataFrame:
+        """Only the anomalous turbine-days."""
         return self.anomaly_scores.where("is_anomaly")
 
+    @property
+    def rejected(self) -> DataFrame:
+        """Records with a bad key, whatever the run's period."""
+        return rejected_rows(standardize(self.raw))
+
 
 def process(raw: DataFrame, config: JobConfig = DEFAULTS) -> Result:
-    """Clean, summarise and score raw text records. Rejected records are not filtered by date."""
-    cleaned = cleaned_readings(raw, config)
-    summary = materialize(summarize_days(cleaned))
-    return Result(
-        cleaned=cleaned,
-        daily_summary=summary,
-        anomaly_scores=score_days(summary, config.anomaly_threshold),
-        rejected=rejected_rows(standardize(raw)),
-    )
+    """Clean, summarise and score raw text records, without writing any table."""
+    return Result(raw, config)
 
 
 def valid_readings(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
@@ -83,7 +97,7 @@ def packed_days(best: DataFrame, feed: Feed, with_source: bool = False) -> DataF
     return pack_days(sanitize(best, feed).select(*feed.key, *feed.names, *source, *flags), feed)
 
 
-def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, *only: str) -> Grid:
+def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, only: Sequence[Measure] = ()) -> Grid:
     """The hourly grid of a run. Naming `only` some measures leaves the others and the file out.
 
     Every turbine with a valid row belongs to the grid, even if it has none in the run's period.
@@ -100,19 +114,21 @@ def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, *only: str) -> Grid
     return replace(grid, roster=roster)
 
 
-def cleaned_readings(raw: DataFrame, config: JobConfig = DEFAULTS, *only: str) -> DataFrame:
+def cleaned_readings(
+    raw: DataFrame, config: JobConfig = DEFAULTS, only: Sequence[Measure] = ()
+) -> DataFrame:
     """The complete, imputed hourly series, of all measures or `only` some."""
-    return impute(build_grid(raw, config, *only), config.approximate_medians)
+    return impute(build_grid(raw, config, only), config.approximate_medians)
 
 
 def daily_power(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
     """The daily summary, without the work on wind that it does not need."""
-    return summarize_days(cleaned_readings(raw, config, POWER.name))
+    return summarize_days(cleaned_readings(raw, config, only=[POWER]))
 
 
 def daily_scores(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
     """The scored daily summary, without the work on wind that it does not need."""
-    return score_grid(build_grid(raw, config, POWER.name), config)
+    return score_grid(build_grid(raw, config, only=[POWER]), config)
 
 
 def score_grid(grid: Grid, config: JobConfig = DEFAULTS, **extra_aggregates: str) -> DataFrame:

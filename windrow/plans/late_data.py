@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from windrow.config import DEFAULTS
 from windrow.feed import DATE, HOURLY, POWER
 from windrow.functions.expressions import double, named
 from windrow.operators.dedupe import keep_best, shed_text
@@ -65,7 +64,7 @@ def restatements(raw: DataFrame, late: DataFrame) -> DataFrame:
     Only turbine-days with late rows are deduplicated again. All are scored again, since medians
     and fleet figures carry a change over to other turbines and dates.
     """
-    old = build_grid(raw, DEFAULTS, POWER.name)
+    old = build_grid(raw, only=[POWER])
     arrivals = with_date(valid_readings(late.select(*raw.columns)))
     touched = lookup(arrivals.select(*TURBINE_DAY).distinct())
     rivals = with_date(valid_readings(raw)).join(touched, TURBINE_DAY, "semi")

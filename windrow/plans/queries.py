@@ -20,7 +20,7 @@ from windrow.plans.late_data import merge_deliveries, restatements
 from windrow.plans.publish import ANOMALIES, REJECTED, SUMMARY, publish, run, table_counts
 from windrow.plans.schemas import VERDICT_COLUMNS
 from windrow.plans.variants import clean_live_feed, clean_with_model_limits
-from windrow.runtime import concurrently, new_folder
+from windrow.runtime import new_folder
 from windrow.sources.csv_files import read_csv, unpack_archive
 from windrow.sources.tables import read_raw, read_table
 from windrow.sources.warehouse import Warehouse
@@ -145,7 +145,7 @@ def custom_limits_run(
     spark: SparkSession, data_dir: str, config: JobConfig = CUSTOM_LIMITS
 ) -> DataFrame:
     """Scores and outlier counts under other limits, another threshold and other dates."""
-    grid = cleaning.build_grid(read_raw(spark, data_dir), config, SPEED.name, POWER.name)
+    grid = cleaning.build_grid(read_raw(spark, data_dir), config, only=[SPEED, POWER])
     outliers = f"count_if({SPEED.outlier_flag})"
     return cleaning.score_grid(grid, config, wind_speed_outliers=outliers).select(
         DATE,
@@ -188,12 +188,8 @@ def replace_days(spark: SparkSession, data_dir: str, config: JobConfig = LATE_DA
     warehouse = _new_warehouse(spark)
     raw = read_raw(spark, data_dir)
     with_late = raw.unionByName(read_table(spark, data_dir, "late_readings").drop("batch_no"))
-    _, redone = concurrently(
-        spark,
-        lambda: publish(cleaning.process(raw), warehouse),
-        lambda: cleaning.process(with_late, config),
-    )
-    publish(redone, warehouse, only=config.period)
+    publish(cleaning.process(raw), warehouse)
+    publish(cleaning.process(with_late, config), warehouse, only=config.period)
     return warehouse.read(SUMMARY).select(*VERDICT_COLUMNS)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from windrow.feed import DATE, LIVE, POWER, SPEED, hourly_feed
+from windrow.feed import DATE, LIVE, POWER, SPEED, Measure, hourly_feed
 from windrow.functions.expressions import double, named
 from windrow.functions.stats import if_positive
 from windrow.operators.dedupe import keep_best
@@ -24,7 +25,7 @@ _MODEL_LIMITS = {
 
 
 def grid_with_model_limits(
-    raw: DataFrame, turbines: DataFrame, models: DataFrame, *only: str
+    raw: DataFrame, turbines: DataFrame, models: DataFrame, only: Sequence[Measure] = ()
 ) -> Grid:
     """The hourly grid, of all measures or `only` some, sanitized by each model's own limits.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.config import DEFAULTS
 from windrow.feed import POWER, SPEED
 from windrow.operators.standardize import standardize
 from windrow.plans import cleaning
@@ -85,13 +84,13 @@ def offgrid_hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line estimates for short holes in the power series."""
-    grid = cleaning.build_grid(read_raw(spark, data_dir), DEFAULTS, POWER.name)
+    grid = cleaning.build_grid(read_raw(spark, data_dir), only=[POWER])
     return estimates.interpolate_power(grid)
 
 
 def neighbour_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing wind speeds, estimated from the three nearest turbines that reported."""
-    grid = cleaning.build_grid(read_raw(spark, data_dir), DEFAULTS, SPEED.name)
+    grid = cleaning.build_grid(read_raw(spark, data_dir), only=[SPEED])
     return estimates.speed_from_neighbours(grid, read_table(spark, data_dir, "turbines"))
 
 

@@ -35,6 +35,9 @@ _TUNING = {
 # A generous size for one number or short text in a row.
 _FIELD_BYTES = 16
 
+# This much CSV text is about three million records; sorting them takes some 500 MB.
+_TEXT_BYTES_PER_PARTITION = 128 * 2**20
+
 
 def session_builder(name: str = "windrow") -> SparkSession.Builder:
     """A builder with the recommended start-up settings. Master and catalog are the caller's."""
@@ -50,6 +53,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input of that size, unless the session has chosen."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(setting, max(cores, input_bytes // _TEXT_BYTES_PER_PARTITION))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 
@@ -101,6 +112,11 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return rows.hint("broadcast") if count * len(rows.columns) * _FIELD_BYTES <= limit else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join shuffle rows that hold or come from arrays, whose size Spark underestimates."""
+    return rows.hint("merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""

@@ -45,6 +45,12 @@ def stream_csv(spark: SparkSession, folder: str, feed: Feed = HOURLY) -> DataFra
     return records.selectExpr("*", f"{_delivered_name('_metadata.file_name')} AS {SOURCE}")
 
 
+def total_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """The size of the files that the paths match, from their listing alone."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.selectExpr("coalesce(sum(length), 0)").first()[0]
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` of each file in a folder, even an empty one, and its `listed_name`."""
     uris = _scan(spark, folder, HOURLY).inputFiles()

@@ -113,7 +113,7 @@ class DailyScores(StreamJob):
         self.anomalies = PartitionedTable(spark, f"{folder}/{ANOMALIES}", schemas.SCORES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        feed = self.config.feed.only(POWER.name)
+        feed = self.config.feed.only(POWER)
         touched = self.best.readings.read(self.best.merge(batch, batch_id))
         days = pack_days(touched.select(*feed.key, POWER.name, POWER.outlier_flag), feed)
         self._days.upsert(days.select("*", *named(week_start=week_start(DATE))), TURBINE_DAY)

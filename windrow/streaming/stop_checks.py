@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.feed import POWER
 from windrow.functions.expressions import array, named, text
 from windrow.functions.times import HOURS_PER_DAY, hour_number
-from windrow.runtime import concurrently
+from windrow.runtime import concurrently, never_broadcast
 from windrow.sources.stored import BatchLog, distinct_values
 from windrow.streaming.job import StreamJob
 from windrow.streaming.messages import MessageLog
@@ -82,7 +82,7 @@ def _matches(messages: DataFrame, stops: DataFrame, dates: Collection[str]) -> D
     )
     return (
         messages.select("*", *named(hour=hour_number("measured_at")))
-        .join(stop_hours, ["turbine_id", "hour"])
+        .join(never_broadcast(stop_hours), ["turbine_id", "hour"])
         .where("measured_at >= started_at AND (ended_at IS NULL OR measured_at < ended_at)")
         .select("stop_id", "message_id", "turbine_id", "started_at", "measured_at", "power_output")
     )
