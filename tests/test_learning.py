@@ -178,7 +178,9 @@ def test_planted_odd_readings_rank_first_and_say_what_is_odd(spark, tmp_path):
     planted = {(1, 10): (1.0, 2.9), (2, 20): (15.0, 1.2), (3, 30): (45.0, 2.0)}
     folder = steady_fleet(tmp_path, lambda *reading: planted.get(reading[:2], reading[2:]))
     write_tables(tmp_path, part=1, raw_readings=[record(-1, 4, 7.5, 20, 1.5)])
-    oddest = result(spark, "multivariate_reading_outliers", folder).nsmallest(4, "outlier_rank")
+    scored = result(spark, "multivariate_reading_outliers", folder)
+    oddest = scored.nsmallest(4, "outlier_rank")
+    assert (scored.outlier_rank == scored.outlier_score.rank(method="min", ascending=False)).all()
     assert set(oddest.timestamp) == {at(10), at(20), at(30), at(-1)}
     assert oddest.is_outlier.all()
     assert oddest.nlargest(1, "direction_surprise").turbine_id.item() == 4

@@ -74,6 +74,7 @@ class JobConfig:
 
     @property
     def feed(self) -> Feed:
+        """The hourly feed under this run's limits."""
         return hourly_feed(self.max_wind_speed_mps, self.rated_power_mw)
 
 

@@ -84,6 +84,7 @@ class Feed:
 
     @property
     def names(self) -> list[str]:
+        """The column names of the measures."""
         return [measure.name for measure in self.measures]
 
     @property

@@ -14,10 +14,12 @@ _SHORTEST_VECTOR = 1e-9
 
 
 def east(angle: str) -> str:
+    """The east component of the unit vector at a compass angle."""
     return f"sin(radians({angle}))"
 
 
 def north(angle: str) -> str:
+    """The north component of the unit vector at a compass angle."""
     return f"cos(radians({angle}))"
 
 

@@ -37,6 +37,7 @@ def row_per(label: str, cases: Mapping[str, Mapping[str, str]]) -> Column:
 
 
 def array(elements: Iterable[str]) -> str:
+    """An array of the given expressions."""
     return f"array({', '.join(elements)})"
 
 
@@ -46,9 +47,11 @@ def double(value: float) -> str:
 
 
 def text(value: str) -> str:
+    """A string literal, safe for any content."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 
 
 def date_literal(day: date | None) -> str:
+    """A DATE literal, or a typed null for None."""
     return f"DATE'{day.isoformat()}'" if day else "CAST(NULL AS DATE)"

@@ -24,10 +24,12 @@ _ZONE_ALIASES = {
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds, the resolution of timestamps."""
     return duration // timedelta(microseconds=1)
 
 
 def interval(duration: timedelta) -> str:
+    """An INTERVAL literal."""
     return f"INTERVAL {micros(duration)} MICROSECONDS"
 
 

@@ -45,10 +45,12 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """Read what `save` wrote."""
         weights = dict(spark.read.schema("feature string, weight double").parquet(path).collect())
         return cls(weights.pop(_INTERCEPT), weights)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per feature to a new Parquet folder."""
         weights = {_INTERCEPT: self.intercept, **self.weights}
         rows = {feature: {"weight": double(weight)} for feature, weight in weights.items()}
         spark.range(1, numPartitions=1).select(row_per("feature", rows)).write.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,15 @@ from pyspark import cloudpickle
 # This module runs inside tasks. Sent along by value, it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SEQUENCES_AT_ONCE = 1000
+
+
+def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches down, since inference takes some fifty times the memory of its input."""
+    for batch in batches:
+        for start in range(0, len(batch), _SEQUENCES_AT_ONCE):
+            yield batch.slice(start, _SEQUENCES_AT_ONCE)
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -26,7 +36,7 @@ class Chain:
         Returns each step's state probabilities, by sequence, step and state, and the expected
         counts of all transitions and emissions, side by side with one row per state.
         """
-        symbols = sequences.flatten().to_numpy().reshape(len(sequences), -1).T
+        symbols = _as_matrix(sequences).T
         states, alphabet = self.emissions.shape
         evidence = np.vstack([self.emissions.T, np.ones(states)])[symbols]
 
@@ -45,3 +55,19 @@ class Chain:
         moves = self.transitions * (forward[:-1][both].T @ (evidence * backward)[1:][both])
         shown = [np.bincount(symbols[observed], share, alphabet) for share in posterior[observed].T]
         return posterior.swapaxes(0, 1), np.hstack([moves, shown])
+
+    def most_probable(self, sequences: pa.ListArray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each step's likeliest state, and its probability.
+
+        The state is -1 unless there is an observation within `reach` steps on both sides.
+        """
+        posterior, _ = self.infer(sequences)
+        observed = np.pad(_as_matrix(sequences) >= 0, ((0, 0), (reach, reach)))
+        near = np.lib.stride_tricks.sliding_window_view(observed, reach + 1, axis=1).any(axis=2)
+        steps = posterior.shape[1]
+        is_known = near[:, :steps] & near[:, reach:]
+        return np.where(is_known, posterior.argmax(axis=2), -1), posterior.max(axis=2)
+
+
+def _as_matrix(sequences: pa.ListArray) -> np.ndarray:
+    return sequences.flatten().to_numpy().reshape(len(sequences), -1)

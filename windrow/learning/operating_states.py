@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from windrow.feed import POWER
 from windrow.functions.expressions import array, double, named, text
 from windrow.functions.times import HOURS_PER_WEEK, hour_start
-from windrow.learning.markov import Chain
+from windrow.learning.markov import Chain, in_portions
 from windrow.learning.power_model import Curves
 from windrow.operators.grid import Grid
 from windrow.operators.registry import with_rating, with_registry
-from windrow.operators.series import NOT_BORROWED, consecutive_runs, in_blocks
+from windrow.operators.series import NOT_BORROWED, in_blocks, merge_spans
 from windrow.runtime import materialize
 
 STATES = ("idle", "partial_load", "full_load", "derated", "stopped")
@@ -64,29 +64,8 @@ _BRIDGE = 2
 
 def symbol_weeks(grid: Grid, turbines: DataFrame, models: DataFrame) -> DataFrame:
     """One row per turbine and week of a grid with speed and power: its `symbols` and `powers`."""
-    typical = Curves.fit(grid.readings(), turbines).with_typical_power(grid.slots(), turbines)
-    rated = with_registry(typical, with_rating(turbines, models), "rated_power_mw")
-    peaks = grid.readings().groupBy("turbine_id").agg(*named(peak="max(power_output)"))
-    hours = rated.join(peaks, "turbine_id").select(
-        "*", *named(rating=f"coalesce(rated_power_mw, nullif(peak, 0), {double(POWER.upper)})")
-    )
-    calm_mw = f"{_OFFER_BELOW[_CALM]} * rating"
-    offers = (f"WHEN typical_mw < {share} * rating THEN {w}" for w, share in _OFFER_BELOW.items())
-    wind = (
-        f"CASE WHEN typical_mw IS NULL THEN {_UNKNOWN} "
-        f"WHEN typical_mw < {calm_mw} AND wind_speed > {_STORM_FROM_MPS} THEN {_STORM} "
-        f"{' '.join(offers)} ELSE {_STRONG} END"
-    )
-    delivered = f"power_output / greatest(coalesce(typical_mw, rating), {calm_mw})"
-    symbol = f"{wind} * {_TENTHS} + least(floor({delivered} * 10), {_TENTHS - 1})"
-    symbols = hours.select(
-        "turbine_id",
-        "timestamp",
-        POWER.name,
-        *named(symbol=f"if(power_output IS NULL, -1, int({symbol}))"),
-    )
     weeks = (
-        in_blocks(symbols, _MARGIN, _MARGIN)
+        in_blocks(_hour_symbols(grid, turbines, models), _MARGIN, _MARGIN)
         .groupBy("turbine_id", "block")
         .agg(*named(hours="sort_array(collect_list(struct(hour, symbol, power_output)))"))
     )
@@ -101,6 +80,27 @@ def symbol_weeks(grid: Grid, turbines: DataFrame, models: DataFrame) -> DataFram
     )
 
 
+def _hour_symbols(grid: Grid, turbines: DataFrame, models: DataFrame) -> DataFrame:
+    """Every slot with its `symbol`, or -1 without power. An unrated turbine goes by its peak."""
+    peak = "max(array_max(readings.power_output))"
+    peaks = grid.days.groupBy("turbine_id").agg(*named(peak=peak))
+    rating = f"coalesce(rated_power_mw, nullif(peak, 0), {double(POWER.upper)})"
+    rated = with_registry(peaks, with_rating(turbines, models), "rated_power_mw")
+    slots = grid.slots(grid.calendar(rated.select("turbine_id", *named(rating=rating))))
+
+    calm_mw = f"{_OFFER_BELOW[_CALM]} * rating"
+    offers = (f"WHEN typical_mw < {share} * rating THEN {w}" for w, share in _OFFER_BELOW.items())
+    wind = (
+        f"CASE WHEN typical_mw IS NULL THEN {_UNKNOWN} "
+        f"WHEN typical_mw < {calm_mw} AND wind_speed > {_STORM_FROM_MPS} THEN {_STORM} "
+        f"{' '.join(offers)} ELSE {_STRONG} END"
+    )
+    delivered = f"power_output / greatest(coalesce(typical_mw, rating), {calm_mw})"
+    symbol = f"{wind} * {_TENTHS} + least(floor({delivered} * 10), {_TENTHS - 1})"
+    hours = Curves.fit(grid.readings(), turbines).with_typical_power(slots, turbines)
+    return hours.select("*", *named(symbol=f"if(power_output IS NULL, -1, int({symbol}))"))
+
+
 def learn_chain(weeks: DataFrame, max_iterations: int = 20, tolerance: float = 0.01) -> Chain:
     """Baum-Welch, until no probability moves by more than `tolerance`."""
     plausible = np.zeros((len(STATES), len(_WINDS), _TENTHS))
@@ -125,35 +125,33 @@ def state_spells(weeks: DataFrame, chain: Chain) -> DataFrame:
     """One row per turbine and unbroken spell of one most probable state, covering all its hours."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            posterior, _ = chain.infer(batch["symbols"])
-            states = pa.array(list(posterior.argmax(axis=2).astype("int32")))
-            yield batch.append_column("states", states).append_column(
-                "chances", pa.array(list(posterior.max(axis=2)))
-            )
-
-    schema = f"{weeks.schema.toDDL()}, states array<int>, chances array<double>"
-    before, after = (
-        f"greatest({', '.join(f'get(symbols, i {sign} {k})' for k in range(_BRIDGE + 1))}) >= 0"
-        for sign in "-+"
-    )
-    hours = (
-        weeks.mapInArrow(decode, schema)
-        .selectExpr("*", "posexplode(powers) AS (i, energy_mwh)")
-        .selectExpr("*", "first_hour + i AS hour", f"{before} AND {after} AS is_known")
+        for batch in in_portions(batches):
+            states, chances = chain.most_probable(batch["symbols"], _BRIDGE)
+            runs = (np.diff(states, prepend=-1) != 0).cumsum(axis=1)
+            for name, matrix in {"states": states, "chances": chances, "runs": runs}.items():
+                batch = batch.append_column(name, pa.array(list(matrix)))
+            yield batch
+
+    decoded = "states array<bigint>, chances array<double>, runs array<bigint>"
+    state = f"coalesce(get({array(map(text, STATES))}, int(states[i])), '{NO_DATA}')"
+    pieces = (
+        weeks.mapInArrow(decode, f"{weeks.schema.toDDL()}, {decoded}")
+        .selectExpr("*", "posexplode(powers) AS (i, power)")
+        .selectExpr("*", "first_hour + i AS hour")
         .where(NOT_BORROWED)
-        .selectExpr(
-            "turbine_id",
-            "hour",
-            "energy_mwh",
-            f"if(is_known, {array(map(text, STATES))}[states[i]], '{NO_DATA}') AS state",
-            "if(is_known, chances[i], NULL) AS chance",
-            "int(energy_mwh IS NOT NULL) AS measured_hours",
+        .groupBy("turbine_id", "block", *named(run="runs[i]", state=state))
+        .agg(
+            *named(
+                span_start="min(hour)",
+                span_end="max(hour)",
+                measured_hours="count(power)",
+                energy_mwh="sum(power)",
+                chance="sum(chances[i]) FILTER (WHERE states[i] >= 0)",
+            )
         )
     )
-    spells = consecutive_runs(
-        hours, ["turbine_id", "state"], "hour", measured_hours="sum", energy_mwh="sum", chance="sum"
-    )
+    sums = dict.fromkeys(["measured_hours", "energy_mwh", "chance"], "sum")
+    spells = merge_spans(pieces, ["turbine_id", "state"], slack=1, **sums)
     return spells.select(
         "turbine_id",
         "state",
@@ -174,7 +172,7 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 def _expected_counts(weeks: DataFrame, chain: Chain) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_portions(batches):
             _, counts = chain.infer(batch["symbols"])
             yield pa.record_batch({"cell": np.arange(counts.size), "n": counts.ravel()})
 

@@ -97,6 +97,7 @@ class Grid:
 
     @property
     def slots_per_entity(self) -> int:
+        """The most readings that any one entity can have in this grid."""
         return len(self.span.dates()) * self.feed.slots_per_day if self.span else 0
 
     def entities(self) -> DataFrame:

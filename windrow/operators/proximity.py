@@ -48,6 +48,7 @@ class Vicinity:
 
     @classmethod
     def of(cls, turbines: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M) -> Vicinity:
+        """Look through the registry for the largest squares of which none is crowded."""
         sides = array(str(2**power) for power in range(radius_m.bit_length() + 1))
         positions = turbines.select(*POSITION).dropna().distinct()
         crowds = (

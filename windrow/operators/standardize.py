@@ -39,6 +39,7 @@ def key_faults(feed: Feed = HOURLY) -> dict[str, str]:
 
 
 def has_bad_key(feed: Feed = HOURLY) -> str:
+    """A never-null SQL predicate that holds for the rows to reject."""
     return " OR ".join(key_faults(feed).values())
 
 

@@ -43,6 +43,7 @@ BATCH_BYTES = 32 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables, by its name in `SCHEMAS`."""
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

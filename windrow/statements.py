@@ -14,6 +14,7 @@ _INCLUDE = re.compile(r"\{\{ (\w+)((?: \w+=\w+)*) \}\}")
 
 
 def has_statement(name: str) -> bool:
+    """False for queries whose result SQL cannot state exactly, such as sketches and models."""
     return name in _FILES
 
 

@@ -47,6 +47,7 @@ class MessageLog:
         return Arrival(dates, known, known.where(f"batch_id = {batch_id}"))
 
     def read(self, dates: Collection[str]) -> DataFrame:
+        """The messages of those dates, each with the `batch_id` that first brought it."""
         return self._log.read(dates)
 
     def dates(self) -> set[str]:

@@ -36,9 +36,11 @@ class Intake(StreamJob):
         self.quarantine = _quarantine(spark, folder)
 
     def shape(self, stream: DataFrame) -> DataFrame:
+        """Type the records."""
         return standardize(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the valid and the rejected records of a batch, parsing it once."""
         with cached(batch) as typed:
             concurrently(
                 self.spark,
@@ -72,6 +74,7 @@ class BestReadings(StreamJob):
         self.quarantine = _quarantine(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Let the batch's rows challenge the stored winners."""
         self.merge(batch, batch_id)
 
     def merge(self, raw: DataFrame, batch_id: int) -> set[str]:
@@ -86,6 +89,7 @@ class BestReadings(StreamJob):
         return dates
 
     def result(self) -> DataFrame:
+        """The stored readings, without their text."""
         return self.readings.read().select(*HOURLY.fields, SOURCE, *_FLAGS)
 
     def _winners(self, parsed: DataFrame) -> DataFrame:
@@ -113,6 +117,7 @@ class DailyScores(StreamJob):
         self.anomalies = PartitionedTable(spark, f"{folder}/{ANOMALIES}", schemas.SCORES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge the batch, repack its dates, score again and store what changed."""
         feed = self.config.feed.only(POWER)
         touched = self.best.readings.read(self.best.merge(batch, batch_id))
         days = pack_days(touched.select(*feed.key, POWER.name, POWER.outlier_flag), feed)
@@ -125,6 +130,7 @@ class DailyScores(StreamJob):
         )
 
     def result(self) -> DataFrame:
+        """The verdict of every turbine-day."""
         return self.summary.read().select(*schemas.VERDICT_COLUMNS)
 
 

@@ -43,6 +43,7 @@ class SensorAlerts(StreamJob):
         self.alerts = PartitionedTable(spark, f"{folder}/alerts", _ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Condense the changed turbine-days again, and redo the alerts of their turbines."""
         arrival = self._messages.record(batch, batch_id)
         self._marks.upsert(condense(arrival.of_changed_days()), TURBINE_DAY)
         turbines = arrival.new.select("turbine_id").distinct()
@@ -50,6 +51,7 @@ class SensorAlerts(StreamJob):
         self.alerts.sync(alerts_from(marks), scope=turbines)
 
     def result(self) -> DataFrame:
+        """All alerts; those still open have no `cleared_at`."""
         return self.alerts.read().drop(DATE)
 
 

@@ -41,6 +41,7 @@ class StatusBoard(StreamJob):
         self.board = PartitionedTable(spark, f"{folder}/status", _BOARD, "shard")
 
     def shape(self, stream: DataFrame) -> DataFrame:
+        """Aggregate the stream to one row per turbine."""
         usable = {
             m.name: f"max(if({m.is_possible}, struct(measured_at, message_id, {m.name}), NULL))"
             for m in LIVE.measures
@@ -60,10 +61,12 @@ class StatusBoard(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows of the turbines that sent anything."""
         # Spark 4.1 cannot cache a batch that still carries its state store's sort order.
         self.board.upsert(batch.repartition("turbine_id"), ["turbine_id"])
 
     def result(self) -> DataFrame:
+        """The board, with one row per turbine."""
         return self.board.read().drop("shard")
 
 
@@ -83,6 +86,7 @@ class ReportingSessions(StreamJob):
         self._pieces = PartitionedTable(spark, f"{folder}/session_pieces", _SESSION_PIECES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Redo the pieces of the turbine-days that gained a message."""
         # Messages within one stretch as long as the silence always share a session, so a turbine
         # is down to one row per stretch before anything is sorted.
         stretches = (

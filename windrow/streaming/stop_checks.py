@@ -36,6 +36,7 @@ class PowerDuringStops(StreamJob):
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS, partition=None)
 
     def shape(self, messages: DataFrame, stops: DataFrame) -> DataFrame:
+        """Interleave both streams, so that one checkpoint covers the progress of both."""
         producing = messages.where(f"power_output > 0 AND {POWER.is_possible}")
         return producing.selectExpr("struct(*) AS message").unionByName(
             stops.selectExpr("struct(stop_id, turbine_id, started_at, ended_at) AS stop"),
@@ -43,6 +44,7 @@ class PowerDuringStops(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Match new messages with all stops, and new stops with the earlier messages."""
         messages, stops = (
             batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("message", "stop")
         )
@@ -61,6 +63,7 @@ class PowerDuringStops(StreamJob):
         self.alerts.append(found, batch_id)
 
     def result(self) -> DataFrame:
+        """One row per stop and message that match."""
         return self.alerts.read().drop("batch_id")
 
 

@@ -45,6 +45,7 @@ class HourlyWindows(StreamJob):
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", _SET_ASIDE, "received_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Revise the hours and the side table, which do not depend on each other."""
         concurrently(
             self.spark,
             partial(self._revise_hours, batch, batch_id),
@@ -52,6 +53,7 @@ class HourlyWindows(StreamJob):
         )
 
     def result(self) -> DataFrame:
+        """One row per turbine and hour with any message."""
         return self.hours.read().drop(DATE)
 
     def _revise_hours(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,9 +96,11 @@ class SlidingSitePower(StreamJob):
         self.windows = PartitionedTable(spark, f"{folder}/site_windows", _SITE_WINDOWS)
 
     def shape(self, stream: DataFrame) -> DataFrame:
+        """Keep only the messages with a possible power."""
         return stream.where(POWER.is_possible)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Sum up ten-minute slots, spread them over their windows, and store the changed ones."""
         new = self._messages.record(batch, batch_id).new
         # A window that crosses midnight also holds messages of the date before or after.
         ends = ", ".join(f"to_date(measured_at {sign} {interval(HOUR)})" for sign in "-+")
@@ -128,4 +132,5 @@ class SlidingSitePower(StreamJob):
         self.windows.upsert(windows.where("has_changed"), site_window)
 
     def result(self) -> DataFrame:
+        """One row per site and window with any kept message."""
         return self.windows.read().drop(DATE)
