@@ -43,7 +43,7 @@ def shortfall(hourly: DataFrame, turbines: DataFrame, models: DataFrame) -> Data
     """Per turbine-day, measured energy beside what the maker's curve promises for its wind."""
     readings = with_promised_power(_with_model(hourly, turbines), models)
     return (
-        with_date(readings.where("promised_mw IS NOT NULL"))
+        with_date(readings)
         .groupBy(DATE, "turbine_id")
         .agg(
             *named(
@@ -52,6 +52,7 @@ def shortfall(hourly: DataFrame, turbines: DataFrame, models: DataFrame) -> Data
                 expected_mwh="sum(promised_mw)",
             )
         )
+        .where("expected_mwh IS NOT NULL")
         .selectExpr("*", "try_divide(actual_mwh, greatest(expected_mwh, 0)) AS performance_ratio")
     )
 
