@@ -63,7 +63,7 @@ class StatusBoard(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the rows of the turbines that sent anything."""
         # Spark 4.1 cannot cache a batch that still carries its state store's sort order.
-        self.board.upsert(batch.repartition("turbine_id"), ["turbine_id"])
+        self.board.upsert(batch.repartition("shard"), ["turbine_id"])
 
     def result(self) -> DataFrame:
         """The board, with one row per turbine."""
