@@ -61,6 +61,11 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(setting, max(cores, input_bytes // _TEXT_BYTES_PER_PARTITION))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 

@@ -36,6 +36,23 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a name of its own inside `parent`, and remove it after the block."""
@@ -59,15 +76,7 @@ class Flag:
         return files.exists(location) and files.getFileStatus(location).getLen() > 0
 
     def set(self) -> None:
-        self._write("yes")
+        write_file(self.spark, self.path, b"yes")
 
     def clear(self) -> None:
-        self._write("")
-
-    def _write(self, content: str) -> None:
-        files, location = _locate(self.spark, self.path)
-        stream = files.create(location, True)
-        try:
-            stream.writeBytes(content)
-        finally:
-            stream.close()
+        write_file(self.spark, self.path, b"")
