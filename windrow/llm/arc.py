@@ -34,8 +34,8 @@ def parse_arc(files: DataFrame) -> DataFrame:
     """The records of ARC files (`path`, `content`), plain or gzipped, of version 1 or 2.
 
     A file's own header is a record too, and its version holds until the next such header; without
-    one it is 1. Declared lengths delimit the records, so a payload may hold anything. `offset` counts
-    uncompressed bytes, and a field written `-` is null.
+    one it is 1. Declared lengths delimit the records, so a payload may hold anything. `offset`
+    counts uncompressed bytes, and a field written `-` is null.
 
     Damage is reported in `problem`, never raised: `truncated` for a record shorter than declared,
     and, as rows without a URL, `unreadable` for lines skipped up to the next header line and
@@ -84,9 +84,9 @@ def to_warc(
     - `record_id` is a UUID made from the archive's path and the offset, so a rerun repeats it.
     - `date` is the archive date in ISO form, or the start of 1970 if that is no real time.
     - `record_type` is warcinfo for a file header, response for an HTTP response, else resource.
-    - Of whole responses with equal payloads of at least `min_revisit_bytes`, all but the first become
-      revisits, which keep their HTTP head and refer to it. `precedence` says which is first, and
-      after it the date, the archive and the offset.
+    - Of whole responses with equal payloads of at least `min_revisit_bytes`, all but the first
+      become revisits, which keep their HTTP head and refer to it. `precedence` says which is first,
+      and after it the date, the archive and the offset.
 
     Rows that only report damage have no counterpart. The archives are parsed twice, first for the
     digests alone. Payloads are shuffled only if there are too many revisits to broadcast, and then

@@ -24,7 +24,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The `path` and `content` of files, folders or globs. A task holds a file whole, up to 2 GB."""
+    """The `path` and `content` of files, folders or globs. A file is held whole, up to 2 GB."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     return spark.read.format("binaryFile").load(paths).select("path", "content")
 

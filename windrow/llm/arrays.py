@@ -70,7 +70,7 @@ def cut_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
-    """Where each run of rows that are equal in all columns starts, and lastly where they all end."""
+    """Where each run of equal rows starts, and lastly where they all end."""
     changes = np.zeros(len(columns[0]) + 1, bool)
     changes[[0, -1]] = True
     for column in columns:

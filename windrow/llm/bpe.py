@@ -40,12 +40,16 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 768) -> Data
     # Both joins below read this one shuffle of compressed texts.
     chunked = (
         map_batches(
-            texts, partial(_cut, chunk_bytes), "key long, doc_id long, compressed binary, sizes array<int>"
+            texts,
+            partial(_cut, chunk_bytes),
+            "key long, doc_id long, compressed binary, sizes array<int>",
         )
         .where("key IS NOT NULL")
         .repartition(shuffle_partitions(spark), "key")
     )
-    uses = materialize(map_batches(texts, partial(_digest, chunk_bytes), "key long, digests array<binary>"))
+    uses = materialize(
+        map_batches(texts, partial(_digest, chunk_bytes), "key long, digests array<binary>")
+    )
     uses = uses.select("key", F.explode("digests").alias("digest"))
     owned = (
         uses.groupBy("digest")
@@ -110,7 +114,9 @@ def _chunks(part: pa.RecordBatch) -> Iterator[list[tuple[bytes, str]]]:
         yield [(xxhash.xxh3_128_digest(chunk), chunk.decode()) for chunk in chunks]
 
 
-def _encode_owned(tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _encode_owned(
+    tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     encoder, compress = Encoder(tokenizer.value), zstandard.ZstdCompressor(level=1).compress
     for part in slices(batches, "compressed"):
         owned = set(part["owned"].flatten().to_pylist())

@@ -80,7 +80,9 @@ class Encoder:
         """The ids of the text that the chunks make up, given the ids of each chunk on its own."""
         text, ids, cut = "".join(chunks), bytearray(), 0
         for chunk, encoding in zip(chunks, encodings):
-            dropped, seam, skipped = self._repair(text, cut, chunk, ids, encoding) if cut else (0, b"", 0)
+            dropped, seam, skipped = self._repair(
+                text, cut, chunk, ids, encoding
+            ) if cut else (0, b"", 0)
             ids[len(ids) - dropped :] = seam + encoding[skipped:]
             cut += len(chunk)
         return bytes(ids)
@@ -91,9 +93,9 @@ class Encoder:
         """Re-encode ever more words around a cut, until the result agrees with both sides.
 
         It agrees if each side's own ids part where the window ends, and the window's outermost
-        tokens are the ones that they had. Every two neighbouring tokens are then a pair that BPE has
-        produced, which makes the whole the encoding of the text. Returns how many bytes of ids to
-        drop on the left, the ids to put in, and how many bytes to skip on the right.
+        tokens are the ones that they had. Every two neighbouring tokens are then a pair that BPE
+        has produced, which makes the whole the encoding of the text. Returns how many bytes of ids
+        to drop on the left, the ids to put in, and how many bytes to skip on the right.
         """
         words = 2
         while True:
@@ -111,7 +113,9 @@ def decode_ids(definition: str, encodings: Sequence[bytes]) -> pa.Array:
     tokenizer, vocabulary = _load(definition), _tokens(definition)
     ids = np.frombuffer(b"".join(encodings), "<u4")
     bounds = offsets([len(encoding) // ID_BYTES for encoding in encodings])
-    if tokenizer.decoder is None and ids.max(initial=0) < len(vocabulary) and not vocabulary.null_count:
+    if tokenizer.decoder is None and ids.max(initial=0) < len(
+        vocabulary
+    ) and not vocabulary.null_count:
         # Without a decoder the library only joins the tokens by spaces, which Arrow does faster.
         return pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.take(ids)), " ")
     rows = (ids[low:high].tolist() for low, high in pairwise(bounds))

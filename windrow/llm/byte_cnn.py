@@ -53,7 +53,9 @@ class ByteCnn:
         random = np.random.default_rng(seed)
         weights = {
             "embedding": random.normal(size=(256, EMBEDDING)),
-            "filters": random.normal(size=(WIDTH * EMBEDDING, FILTERS)) / (WIDTH * EMBEDDING) ** 0.5,
+            "filters": random.normal(size=(WIDTH * EMBEDDING, FILTERS)) / (
+                WIDTH * EMBEDDING
+            ) ** 0.5,
             # About what the strongest of a chunk's responses starts at.
             "filter_bias": np.full(FILTERS, -2.0),
             "hidden": random.normal(size=(FILTERS, HIDDEN)) / FILTERS**0.5,
@@ -79,7 +81,9 @@ class ByteCnn:
         """The gradient of the mean cross-entropy for every weight."""
         weights, chunks = self.weights, Chunks(texts)
         blocks = range(0, len(chunks.rows), _CHUNKS_AT_ONCE)
-        best = [self._responses(chunks.rows[i : i + _CHUNKS_AT_ONCE]).argmax(axis=0) for i in blocks]
+        best = [
+            self._responses(chunks.rows[i : i + _CHUNKS_AT_ONCE]).argmax(axis=0) for i in blocks
+        ]
         # Only the n-gram that a filter answered most strongly has a say in its chunk.
         chunk = np.arange(len(chunks.rows))[:, None]
         grams = sliding_window_view(chunks.rows, WIDTH, axis=1)[chunk, np.concatenate(best)]

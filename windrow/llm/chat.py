@@ -47,15 +47,16 @@ def format_windows(
 ) -> DataFrame:
     """Cut conversations (`conv_id`, `turn`, `role`, `text`) into windows of whole turns.
 
-    Every turn is new in exactly one window. Before its new turns a window repeats the opening system
-    turn, if there is one, and as many of the preceding turns as fit both `history` and `budget`.
-    Only new assistant texts are under the loss mask. `tokens` counts the tokens of a row's text;
-    the default is an estimate from its words and marks.
+    Every turn is new in exactly one window. Before its new turns a window repeats the opening
+    system turn, if there is one, and as many of the preceding turns as fit both `history` and
+    `budget`. Only new assistant texts are under the loss mask. `tokens` counts the tokens of a
+    row's text; the default is an estimate from its words and marks.
 
     Returns one row per window: `conv_id`, `first_turn` (the place of its first new turn, from 0),
-    `n_repeated` (turns before that one), `n_tokens`, `over_budget`, `text`, and `loss_spans`, each a
-    `start` from 0 and a `length` in code points. Nothing is truncated: a window is `over_budget` if
-    its one new turn does not fit beside the system turn, or the system turn takes over half of it.
+    `n_repeated` (turns before that one), `n_tokens`, `over_budget`, `text`, and `loss_spans`, each
+    a `start` from 0 and a `length` in code points. Nothing is truncated: a window is `over_budget`
+    if its one new turn does not fit beside the system turn, or the system turn takes over half of
+    it.
 
     Null texts and roles are empty. Rows are ordered by turn, nulls last, then by role and text;
     repeated rows are turns of their own. Null is a `conv_id` like any other. Other columns are
@@ -217,7 +218,8 @@ def _windows(cells: DataFrame, budget: int, history: int) -> DataFrame:
     loss_spans = F.transform(
         F.filter("new", lambda turn: turn.target_chars.isNotNull()),
         lambda turn: F.struct(
-            (turn.target_start + shift).cast("int").alias("start"), turn.target_chars.alias("length")
+            (turn.target_start + shift).cast("int").alias("start"),
+            turn.target_chars.alias("length"),
         ),
     )
     n_tokens = F.col("system_tokens") + stop - F.get("shown", 0).start

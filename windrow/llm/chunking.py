@@ -26,7 +26,9 @@ def cut_chunks(texts: Sequence[bytes], mean_bytes: int) -> list[list[bytes]]:
 
     bounds = offsets([len(text) for text in texts])
     chunks = []
-    for text, start, own in zip(texts, bounds, np.split(places, np.searchsorted(places, bounds[1:]))):
+    for text, start, own in zip(
+        texts, bounds, np.split(places, np.searchsorted(places, bounds[1:]))
+    ):
         cuts = [0]
         for place in (own - start).tolist():
             # A window that reaches into the next text must not decide.

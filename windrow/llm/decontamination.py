@@ -6,7 +6,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -41,13 +40,14 @@ def find_contamination(
     A word is hit if it lies in a match of at least `window` words, or of a whole shorter item.
 
     Adds `n_words`, `n_hit`, `longest_match` (the longest that made a hit), `hit_spans`, `item_ids`
-    (distinct, as sorted strings), `clean_text` (the text without its hits) and `contaminated`: there
-    are hits, and they cover at least `max_coverage` of the words.
+    (distinct, as sorted strings), `clean_text` (the text without its hits) and `contaminated`:
+    there are hits, and they cover at least `max_coverage` of the words.
 
     Null texts have no words and stay null. Items without words match nothing; those without an id
     hit words but are not listed. Every row is judged on its own, so repeated rows repeat their
     result. The corpus is never shuffled. One automaton holds about `automaton_bytes` of items and
-    takes a hundred times that in memory; a larger benchmark takes several passes, to the same result.
+    takes a hundred times that in memory; a larger benchmark takes several passes, to the same
+    result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -96,7 +96,9 @@ def _scan(rows: DataFrame, matcher: _Matcher) -> DataFrame:
             longest[row] = max(longest[row], matched)
             items[row] |= owners
         listed = [sorted(found - {None}) for found in items]
-        return words.counts, words.per_text(hit), longest, words.spans(hit), listed, words.without(hit)
+        return words.counts, words.per_text(hit), longest, words.spans(hit), listed, words.without(
+            hit
+        )
 
     return add_columns(rows, scan, _FINDINGS)
 

@@ -1,7 +1,8 @@
 """Shuffling very many tiny records as packed blocks, and working on them group by group.
 
 A Spark row costs some tens of bytes and about a microsecond, which is too much for one record per
-word of a corpus. Here a task sends one row, (`group`, `block`), to each group that it has records for.
+word of a corpus. Here a task sends one row, (`group`, `block`), to each group that it has records
+for.
 """
 
 from __future__ import annotations
@@ -54,7 +55,10 @@ def per_group(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str)
 
 
 def per_group_with(
-    rows: DataFrame, others: DataFrame, work: Callable[[pa.Table, pa.Table], Columns], schema: str | StructType
+    rows: DataFrame,
+    others: DataFrame,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str | StructType,
 ) -> DataFrame:
     """`per_group`, where `work` also gets the group's rows of `others`."""
     ship_library(rows.sparkSession)

@@ -74,15 +74,19 @@ def _layer(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:
 
 
 def _fit(vectors: np.ndarray, degrees: np.ndarray, targets: np.ndarray, slots: int) -> np.ndarray:
-    """Put each node's links into its slots in order of arrival, selecting anew when they overflow."""
+    """Put each node's links into its slots in order of arrival, selecting anew on overflow."""
     table = np.full((len(degrees), slots), NO_NODE, np.int32)
     starts = offsets(degrees)
     for taken in range(0, degrees.max(initial=0), slots):
         waiting = np.flatnonzero(degrees > taken)
         for nodes in np.array_split(waiting, -(-len(waiting) // _AT_ONCE)):
             places = starts[nodes, None] + taken + np.arange(slots)
-            more = np.where(places < starts[nodes + 1, None], targets.take(places, mode="clip"), NO_NODE)
-            table[nodes] = _select(vectors, nodes, np.hstack([table[nodes], more]), slots) if taken else more
+            more = np.where(
+                places < starts[nodes + 1, None], targets.take(places, mode="clip"), NO_NODE
+            )
+            table[nodes] = _select(
+                vectors, nodes, np.hstack([table[nodes], more]), slots
+            ) if taken else more
     return table
 
 
@@ -107,7 +111,7 @@ def _select(vectors: np.ndarray, nodes: np.ndarray, offered: np.ndarray, limit:
 def _walk(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Best-first search of one layer: each query expands its nearest open node until none is left."""
+    """Search one layer: each query expands its nearest open node until none is left."""
     nodes = np.full((len(queries), beam), NO_NODE, np.int32)
     nodes[:, 0] = entries
     scores, is_open = _scores(vectors, nodes, queries), nodes != NO_NODE

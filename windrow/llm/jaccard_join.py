@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from windrow.llm.arrays import cut_by_weight, offsets, ranges
 from windrow.llm.minhash import Similarity, jaccard
-from windrow.llm.workers import SLICE_BYTES, Columns, group_bounds, map_batches, slices, whole_groups
+from windrow.llm.workers import (
+    SLICE_BYTES,
+    Columns,
+    group_bounds,
+    map_batches,
+    slices,
+    whole_groups,
+)
 from windrow.operators.components import connected_components
 from windrow.runtime import lookup, materialize, never_broadcast, shuffle_partitions
 
@@ -43,8 +50,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     link is verified, and there is no limit on partners. Counting the links among n near copies that
     all differ takes n² comparisons, spread over as many tasks; exact copies take none.
 
-    Null and blank texts have no shingles, hence no links, and are classes of their own. Rows without
-    a `doc_id` are left out. Rows that share one are one document, with the smallest of their texts.
+    Null and blank texts have no shingles, hence no links, and are classes of their own. Rows
+    without a `doc_id` are left out. Rows that share one are one document, with the smallest of
+    their texts.
     """
     texts = _one_text_each(docs)
     signed = materialize(
@@ -68,7 +76,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     with_texts = never_broadcast(candidates).join(texts.toDF("original", "text"), "original")
     verified = materialize(
         map_batches(
-            _by_tile(with_texts), partial(_verify, similarity), "original long, links long, root long"
+            _by_tile(with_texts),
+            partial(_verify, similarity),
+            "original long, links long, root long",
         )
     )
     return _describe(signed, originals, verified)
@@ -118,8 +128,8 @@ def _candidates(originals: DataFrame, similarity: Similarity) -> DataFrame:
             "signature",
         )
     )
-    schema = "bucket long, low_block long, high_block long, original long, copies long, partners binary"
-    return map_batches(_by_tile(tiled), partial(_prune, similarity), schema)
+    schema = ", ".join(f"{name} long" for name in (*_TILE, "original", "copies"))
+    return map_batches(_by_tile(tiled), partial(_prune, similarity), f"{schema}, partners binary")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -161,17 +171,21 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(len(batch), -1)
+    return np.frombuffer(
+        b"".join(batch["signature"].to_pylist()), np.uint16
+    ).reshape(len(batch), -1)
 
 
 def _band(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         keys = similarity.buckets(_signatures(batch)).ravel()
-        yield batch["original"], batch["size"], pa.FixedSizeListArray.from_arrays(keys, similarity.bands)
+        yield batch["original"], batch["size"], pa.FixedSizeListArray.from_arrays(
+            keys, similarity.bands
+        )
 
 
 def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Keep the rows with surviving pairs. Bit `i` of `partners` is the `i + 1`-th kept row below."""
+    """Keep the rows with surviving pairs. `partners` has one bit for each kept row that follows."""
     for batch in whole_groups(batches, *_TILE):
         bounds = group_bounds(batch, *_TILE)
         for low, high in cut_by_weight(np.diff(bounds) ** 2, _PAIRS_AT_ONCE):
@@ -187,7 +201,9 @@ def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield [*tiles.select([*_TILE, "original", "copies"]).filter(kept).columns, partners]
 
 
-def _surviving_pairs(similarity: Similarity, tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _surviving_pairs(
+    similarity: Similarity, tiles: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
     bounds, rows = group_bounds(tiles, *_TILE), np.arange(len(tiles))
     later = np.repeat(bounds[1:], np.diff(bounds)) - rows - 1
     left, right = np.repeat(rows, later), ranges(rows + 1, later)
@@ -208,11 +224,16 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _links(similarity: Similarity, tiles: pa.RecordBatch) -> Columns:
-    sets = [members for part in slices([tiles]) for members in similarity.shingle_sets(part["text"])]
+    sets = [
+        members for part in slices([tiles]) for members in similarity.shingle_sets(part["text"])
+    ]
     partners, copies = tiles["partners"].to_pylist(), tiles["copies"].to_numpy()
     links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
     for start, stop in pairwise(group_bounds(tiles, *_TILE).tolist()):
-        gaps = [np.unpackbits(np.frombuffer(bits, np.uint8)).nonzero()[0] for bits in partners[start:stop]]
+        gaps = [
+            np.unpackbits(np.frombuffer(bits, np.uint8)).nonzero()[0]
+            for bits in partners[start:stop]
+        ]
         left = np.repeat(np.arange(stop - start), [len(row) for row in gaps])
         right = left + np.concatenate(gaps) + 1
         linked = jaccard(sets[start:stop], left, right) >= similarity.threshold

@@ -85,9 +85,10 @@ def train_language_model(
     """Count all tokens of `docs`, and train the network on every one of them once.
 
     The network sees `context` tokens through vectors of `size` numbers. The texts are dealt into
-    `rounds`; in each, all tasks train on from the same weights, which are then averaged. The weights
-    thus depend on how the texts are partitioned, while the counts do not. Only the `common_words`
-    most frequent words, of at most 64 bytes, are broadcast. Without texts, every token is unknown.
+    `rounds`; in each, all tasks train on from the same weights, which are then averaged. The
+    weights thus depend on how the texts are partitioned, while the counts do not. Only the
+    `common_words` most frequent words, of at most 64 bytes, are broadcast. Without texts, every
+    token is unknown.
     """
     texts = docs.select("text")
     counted = map_batches(texts, _count, "word binary, count long")

@@ -67,7 +67,8 @@ class LogBilinear:
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of telling each target from the `noise` symbols.
 
-        The noise is drawn from the prior and shared by the batch, so all its scores are one product.
+        The noise is drawn from the prior and shared by the batch, so all its scores are one
+        product.
         """
         embedded = self._embed(contexts)
         predicted = embedded @ self.positions
@@ -103,7 +104,9 @@ class Trainer:
         """One pass over the examples, in random order."""
         model, batches = self.model, -(-len(targets) // _BATCH)
         noises = self._random.choice(len(model.prior), (batches, _NOISE_SAMPLES), p=model.prior)
-        for batch, noise in zip(np.array_split(self._random.permutation(len(targets)), batches), noises):
+        for batch, noise in zip(
+            np.array_split(self._random.permutation(len(targets)), batches), noises
+        ):
             slope = model.gradient(contexts.take(batch, axis=0), targets[batch], noise)
             self.squares += slope * slope
             model.weights -= _RATE * slope / np.sqrt(self.squares)

@@ -29,8 +29,8 @@ class Similarity:
 
     Texts are linked if the Jaccard similarity of their sets of `shingle_words` consecutive words is
     at least `threshold`. Words are parted by ASCII white space, with A-Z lower-cased; a text of
-    fewer words is one shingle. `tolerance` bounds both the chance that a pair at the threshold shares
-    no band, and the posterior probability of a link at which a candidate is dropped.
+    fewer words is one shingle. `tolerance` bounds both the chance that a pair at the threshold
+    shares no band, and the posterior probability of a link at which a candidate is dropped.
     """
 
     threshold: float = 0.8
@@ -72,7 +72,9 @@ class Similarity:
         """One row of 16-bit MinHash values for each set; none of them may be empty."""
         shingles = (mix(np.concatenate(sets)) >> 32).astype(np.uint32)
         starts = offsets([len(members) for members in sets])[:-1]
-        factors = np.random.default_rng(self.seed).integers(2**32, size=self.values, dtype=np.uint32)
+        factors = np.random.default_rng(self.seed).integers(
+            2**32, size=self.values, dtype=np.uint32
+        )
         minima = [np.minimum.reduceat(shingles * factor, starts) for factor in factors | 1]
         return mix(np.stack(minima, axis=1).astype(np.uint64)).astype(np.uint16)
 
@@ -102,7 +104,9 @@ class Similarity:
         for low in range(0, self.bands, _BANDS_PER_STEP):
             high = min(low + _BANDS_PER_STEP, self.bands)
             seen = high * self.band_values
-            needed = bisect_left(range(seen), self.tolerance, key=partial(self.posterior, compared=seen))
+            needed = bisect_left(
+                range(seen), self.tolerance, key=partial(self.posterior, compared=seen)
+            )
             steps.append((low, high, needed))
         return steps
 
@@ -133,14 +137,16 @@ def jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.n
     """The exact similarity of the given pairs of non-empty sets."""
     sizes = np.array([len(members) for members in sets])
     if len(left) <= 4 * len(sets):
-        common = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(left, right)])
+        common = np.array(
+            [len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(left, right)]
+        )
     else:
         common = _overlaps(sets, sizes)[left, right]
     return common / (sizes[left] + sizes[right] - common)
 
 
 def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """The intersection sizes of different sets, by multiplying their incidence matrix with itself."""
+    """The intersection sizes of different sets, from their incidence matrix times itself."""
     members = np.concatenate(sets)
     order = np.argsort(members)
     members, holders = members[order], np.repeat(np.arange(len(sets)), sizes)[order]

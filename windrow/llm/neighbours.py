@@ -31,7 +31,11 @@ _BLOCK_QUERIES = 20_000
 
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = 10_000, links: int = 16, candidates: int = 64, seed: int = 0
+    vectors: DataFrame,
+    shard_rows: int = 10_000,
+    links: int = 16,
+    candidates: int = 64,
+    seed: int = 0,
 ) -> DataFrame:
     """Index every vector. Returns one row of flat arrays per shard, ready to store as a table.
 
@@ -44,7 +48,9 @@ def build_index(
     shards = max(-(-vectors.count() // shard_rows), 1)
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     grouped = usable.withColumn("group", F.struct(shard.alias("shard"), "dimensions"))
-    return materialize(per_group(_spread(grouped), partial(_build, links, candidates, seed), _INDEX))
+    return materialize(
+        per_group(_spread(grouped), partial(_build, links, candidates, seed), _INDEX)
+    )
 
 
 def search(
@@ -102,7 +108,7 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms, scaled exactly, by powers of two, so that no square overflows."""
+    """The vectors and their norms, scaled by exact powers of two so that no square overflows."""
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
@@ -140,10 +146,14 @@ def _search(k: int, beam: int, exclude_self: bool, shard: pa.Table, queries: pa.
     # Of equal vectors only the smallest ids can win; one of them may be the query's own.
     starts, eligible = offsets(copies), np.minimum(copies, k + 1)
     results = []
-    for query_id, query, norm, nodes in zip(queries["vec_id"].to_numpy(), asked, asked_norms, found):
+    for query_id, query, norm, nodes in zip(
+        queries["vec_id"].to_numpy(), asked, asked_norms, found
+    ):
         nodes = nodes[nodes != NO_NODE]
         cosines = (vectors[nodes] * query).sum(axis=1) / (norms[nodes] * norm)
-        met, scores = ids[ranges(starts[nodes], eligible[nodes])], np.repeat(cosines, eligible[nodes])
+        met, scores = ids[ranges(starts[nodes], eligible[nodes])], np.repeat(
+            cosines, eligible[nodes]
+        )
         order = np.lexsort([met, -scores])
         order = order[np.sort(np.unique(met[order], return_index=True)[1])]
         best = (order[met[order] != query_id] if exclude_self else order)[:k]

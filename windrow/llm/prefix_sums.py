@@ -18,7 +18,7 @@ def prefix_sums(
     /,
     **amounts: Column,
 ) -> DataFrame:
-    """For each amount, add `<name>_before`, its sum over the group's earlier rows, and `<name>_total`.
+    """Sum each amount over a group's earlier rows, as `<name>_before`, and all, as `<name>_total`.
 
     A window over a whole group would sort it in one task. Here `block` cuts every group into
     stretches of `order`, which it must never contradict. Only a block is sorted in one place, and a
@@ -36,7 +36,9 @@ def prefix_sums(
         *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in amounts),
     )
 
-    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     before = {
         f"{name}_before": F.col(f"_{name}") + F.zeroifnull(F.sum(amount).over(earlier))
         for name, amount in amounts.items()

@@ -26,11 +26,13 @@ def fit_quality(
 
     It learns from a seeded sample of whole labelled texts, of at most `max_examples` rows and
     `max_bytes` bytes; only that sample leaves the executors. The fit does not depend on the order
-    or partitioning of the rows. Other labels than 0 and 1 and labels without a document are ignored,
-    several labels of one document are averaged, and a null text is empty. Without any example the
-    network gives every text one half.
+    or partitioning of the rows. Other labels than 0 and 1 and labels without a document are
+    ignored, several labels of one document are averaged, and a null text is empty. Without any
+    example the network gives every text one half.
     """
-    marked = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    marked = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(
+        F.avg(label).alias("label")
+    )
     present = marked.join(docs.select("doc_id"), "doc_id", "semi")
     drawn = present.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     chosen = F.broadcast(drawn.orderBy("draw", "doc_id").limit(max_examples))
@@ -49,7 +51,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, network: ByteCnn, threshold: float = 0.7) -> DataFrame:
-    """Add `score`, the probability of label 1 for the whole text, and `accepted` from `threshold` up.
+    """Add `score`, the whole text's probability of label 1, and `accepted` from `threshold` up.
 
     A null text scores as the empty one. Rows are scored on their own, without a shuffle.
     """

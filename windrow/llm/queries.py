@@ -58,13 +58,22 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
     )
     return assign_shards(docs, 40).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "source",
     )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to earlier runs of 20 words, and a digest of the words it keeps."""
-    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(
+        F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\t-\r]", " ")
+    )
     return remove_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
@@ -91,7 +100,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, and the verdict at 0.7."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     return score_quality(docs, quality_network(docs, data_dir)).select(
-        "doc_id", held_out(4).alias("held_out"), "score", F.col("accepted").cast("int").alias("predicted")
+        "doc_id",
+        held_out(4).alias("held_out"),
+        "score",
+        F.col("accepted").cast("int").alias("predicted"),
     )
 
 

@@ -15,7 +15,6 @@ in a third of all documents costs one record per shard.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -66,13 +65,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, shard_bytes: int = 4 * 2**
     """Remove every word inside a run of `window` words that also starts earlier in the corpus.
 
     Words are parted by ASCII white space and compared unchanged. Earlier means in a document with a
-    smaller `doc_id`, or further up in the same one; windows are judged on the input. Adds `n_words`,
-    `n_removed`, `removed_spans` and `kept_text`, which keeps the layout of what is left.
+    smaller `doc_id`, or further up in the same one; windows are judged on the input. Adds
+    `n_words`, `n_removed`, `removed_spans` and `kept_text`, which keeps the layout of what is left.
 
-    Null texts have no words and stay null. Rows without a `doc_id` take no part and stay whole. Rows
-    that share an id follow each other in the order of their texts, so the second of two equal rows
-    is a repeat. A task holds one shard, of about `shard_bytes` of text; the result does not depend
-    on that size.
+    Null texts have no words and stay null. Rows without a `doc_id` take no part and stay whole.
+    Rows that share an id follow each other in the order of their texts, so the second of two equal
+    rows is a repeat. A task holds one shard, of about `shard_bytes` of text; the result does not
+    depend on that size.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -148,7 +147,9 @@ class _Shard:
         order = np.argsort(self.fingerprints)
         bounds = run_bounds(self.fingerprints[order])
         firsts = np.empty_like(self.starts)
-        firsts[order] = np.repeat(np.minimum.reduceat(self.starts[order], bounds[:-1]), np.diff(bounds))
+        firsts[order] = np.repeat(
+            np.minimum.reduceat(self.starts[order], bounds[:-1]), np.diff(bounds)
+        )
         return firsts
 
     def doc_ids(self, starts: np.ndarray) -> np.ndarray:
@@ -199,9 +200,13 @@ class _Search:
         words = shard.words
         removed = covered(len(words), *self._later_occurrences(shard, delivered))
         kept = [shard.rows[name].combine_chunks() for name in ("others", "text")]
-        return *kept, words.counts, words.per_text(removed), words.spans(removed), words.without(removed)
+        return *kept, words.counts, words.per_text(removed), words.spans(removed), words.without(
+            removed
+        )
 
-    def _later_occurrences(self, shard: _Shard, delivered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def _later_occurrences(
+        self, shard: _Shard, delivered: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Where a delivered passage, or one that the shard itself repeats, follows its origin."""
         foreign = Words(delivered["passage"].combine_chunks())
         spellings = pa.concat_arrays([shard.words.values(), foreign.values()])
@@ -219,7 +224,8 @@ class _Search:
         origin_ids = np.append(shard.doc_ids(starts), delivered["doc_id"].to_numpy())
         origin_starts = np.append(starts, delivered["start"].to_numpy())
 
-        # Of equal passages an automaton keeps the last, which must be the one with the first origin.
+        # Of equal passages an automaton keeps the last, which must be the one with the first
+        # origin.
         order = np.lexsort([origin_starts, origin_ids])[::-1]
         matches = _locate(numbers, [passages[number] for number in order]) if passages else ()
         found, places = np.fromiter(matches, np.dtype((np.int64, 2))).T

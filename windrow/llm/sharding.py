@@ -19,9 +19,9 @@ def assign_shards(
 
     The rows of each source are shuffled by a seeded hash of `key` and ranked. Sorting all rows by
     rank over source size spreads every source evenly along one sequence, which is cut into pieces
-    whose row counts are at most one apart. Any stretch of the sequence, and so every shard and every
-    part of one, holds each source in proportion. Each source has a seeded phase within its step;
-    otherwise all sources of one row would meet in the middle shard.
+    whose row counts are at most one apart. Any stretch of the sequence, and so every shard and
+    every part of one, holds each source in proportion. Each source has a seeded phase within its
+    step; otherwise all sources of one row would meet in the middle shard.
 
     Null is a source and a key like any other. Rows with the same key all stay, and are ranked in no
     particular order among themselves. With fewer rows than shards, some shards are empty. No source
@@ -45,7 +45,11 @@ def assign_shards(
         "row", "stratum", ((F.col("peers_before") + phase) / F.col("peers_total")).alias("fraction")
     )
     sequence = prefix_sums(
-        spread, F.lit(0), F.floor(F.col("fraction") * blocks), ["fraction", "stratum"], rows=F.lit(1)
+        spread,
+        F.lit(0),
+        F.floor(F.col("fraction") * blocks),
+        ["fraction", "stratum"],
+        rows=F.lit(1),
     )
     shard = f"(rows_before * {shards} DIV rows_total)"
     shard_start = f"(({shard} * rows_total + {shards - 1}) DIV {shards})"

@@ -24,7 +24,7 @@ class SuffixAutomaton:
                 state = self._extend(state, symbol)
 
     def longest_matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and the length of the longest known substring ending there."""
+        """After each symbol, the state and length of the longest known substring that it ends."""
         moves, link, length = self.moves, self.link, self.length
         state = matched = 0
         for symbol in symbols:

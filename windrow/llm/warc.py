@@ -66,7 +66,9 @@ def _serialize(record: dict) -> bytes:
         fields["WARC-Profile"] = _REVISIT_PROFILE
     fields["WARC-Block-Digest"] = f"sha256:{hashlib.sha256(block).hexdigest()}"
     fields["Content-Length"] = str(len(block))
-    lines = (_CONTROL.sub(lambda c: quote(c[0]), f"{name}: {value}") for name, value in fields.items())
+    lines = (
+        _CONTROL.sub(lambda c: quote(c[0]), f"{name}: {value}") for name, value in fields.items()
+    )
     return b"WARC/1.1\r\n%b\r\n\r\n%b\r\n\r\n" % ("\r\n".join(lines).encode(), block)
 
 
@@ -78,7 +80,9 @@ def parse_warc(files: DataFrame) -> DataFrame:
     `unreadable` for lines skipped up to the next record and `broken gzip` for the rest of a file.
     """
     columns = ", ".join(f"{column} string" for column in FIELDS)
-    return parse_files(files, _records, f"{columns}, http_head binary, payload binary, problem string")
+    return parse_files(
+        files, _records, f"{columns}, http_head binary, payload binary, problem string"
+    )
 
 
 def _records(stream: BinaryIO) -> Iterator[dict]:
@@ -122,7 +126,7 @@ def _record(fields: dict[str, str], block: bytes) -> dict:
 
 
 def resolve_revisits(records: DataFrame, label: Column) -> DataFrame:
-    """List parsed records with the size and digest of their full payload, measured where it is stored.
+    """List parsed records with the size and digest of their full payload, wherever it is stored.
 
     `label` is whatever names a record to the caller, such as its URI. Returns `record_id`,
     `record_type`, `label`, `payload_bytes`, `payload_sha256` and, for a revisit, `original_label`.

@@ -74,7 +74,9 @@ class Words:
         long = np.flatnonzero(sizes > 8)
         extra = (sizes[long] - 1) // 8
         word, skipped = np.repeat(long, extra), 8 * ranges(np.ones_like(extra), extra)
-        tails = octets[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(sizes[word] - skipped, 8)]
+        tails = octets[self.starts[word] + skipped] & _LOW_BYTES[
+            np.minimum(sizes[word] - skipped, 8)
+        ]
         tails = mix(tails + mix(skipped.view(np.uint64)))
         hashes[long] = mix(hashes[long] + np.add.reduceat(tails, offsets(extra)[:-1]))
         return hashes
@@ -89,7 +91,7 @@ class Words:
         return np.diff(offsets(values)[self.first])
 
     def spans(self, marked: np.ndarray) -> pa.ListArray:
-        """For each text, its runs of marked words as (`start`, `length`), counted in words from 0."""
+        """For each text, its runs of marked words as (`start`, `length`), in words from 0."""
         starts, stops = self.runs(marked)
         places = [starts - self.first[self.owner[starts]], stops - starts]
         runs = pa.StructArray.from_arrays(places, ["start", "length"])
