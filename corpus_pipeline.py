@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up 5 %, and cut such passages from the rest."""
+    """Drop documents with 5 % or more of benchmark passages, and cut those from the rest."""
     found = find_contamination(_boxed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select(_unboxed(docs, "clean_text"))
 
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result goes to the shared folder and is read back."""
     folder = new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
@@ -82,5 +82,7 @@ def _unboxed(docs: DataFrame, text: str = "text") -> list[Column]:
     columns = {name: F.col("box")[name] for name in docs.columns} | {"text": F.col(text)}
     if "n_chars" in columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col(text) != F.col("text"), length).otherwise(columns["n_chars"])
+        columns["n_chars"] = F.when(
+            F.col(text) != F.col("text"), length
+        ).otherwise(columns["n_chars"])
     return [column.alias(name) for name, column in columns.items()]
