@@ -24,7 +24,7 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 768) -> Data
     """The token ids of every whole text, exactly as the tokenizers library gives them.
 
     A rolling hash cuts the texts into chunks of about `chunk_bytes`. A chunk that several documents
-    share is encoded once in the whole corpus, where it first occurs, and its ids are sent to the
+    share is encoded once in the whole corpus, with one of them, and its ids are sent to the
     others. The remaining chunks are encoded with their document, and every join is then repaired.
 
     Returns `doc_id`, `n_tokens` and `token_ids`, packed as little-endian unsigned 32-bit integers.

@@ -24,8 +24,9 @@ ID_BYTES = 4
 # The first space after a word.
 _BREAK = re.compile(r" (?<=\S )")
 
-# Remembered words take about 150 bytes each. Beyond this many, only the first half is kept.
+# Bounds on the words whose ids are remembered, at about 200 bytes each.
 _MAX_WORDS = 600_000
+_MAX_WORD_LENGTH = 40
 
 
 def check_tokenizer(definition: str) -> None:
@@ -50,16 +51,18 @@ def _load(definition: str) -> Tokenizer:
 class _Memory(dict):
     """The ids of words, each encoded with `prefix` before it when it is first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
-        self._tokenizer, self._prefix = tokenizer, prefix
+    def __init__(self, tokenizer: Tokenizer, prefix: str, limit: int):
+        self._tokenizer, self._prefix, self._limit = tokenizer, prefix, limit
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _MAX_WORDS:
+        ids = self._tokenizer.encode(self._prefix + word, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _MAX_WORD_LENGTH:
+            self[word] = packed
+        if len(self) > self._limit:
             # Frequent words are met early, so the oldest entries are those worth keeping.
-            for _ in range(_MAX_WORDS // 2):
+            for _ in range(self._limit // 4):
                 self.popitem()
-        ids = self._tokenizer.encode(self._prefix + word, add_special_tokens=False).ids
-        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
 
@@ -67,9 +70,8 @@ class Encoder:
     """Encodes as the tokenizer that `definition`, its JSON text, describes."""
 
     def __init__(self, definition: str):
-        self._tokenizer = _load(definition)
-        self._first_words = _Memory(self._tokenizer, "")
-        self._later_words = _Memory(self._tokenizer, " ")
+        self._first_words = _Memory(_load(definition), "", _MAX_WORDS // 8)
+        self._later_words = _Memory(_load(definition), " ", _MAX_WORDS)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text on its own."""
@@ -78,32 +80,36 @@ class Encoder:
 
     def join(self, chunks: Sequence[str], encodings: Sequence[bytes]) -> bytes:
         """The ids of the text that the chunks make up, given the ids of each chunk on its own."""
-        text, ids, cut = "".join(chunks), bytearray(), 0
-        for chunk, encoding in zip(chunks, encodings):
-            dropped, seam, skipped = self._repair(
-                text, cut, chunk, ids, encoding
-            ) if cut else (0, b"", 0)
-            ids[len(ids) - dropped :] = seam + encoding[skipped:]
-            cut += len(chunk)
+        text, ids = "".join(chunks), bytearray(b"".join(encodings[:1]))
+        done = start = len("".join(chunks[:1]))
+        for chunk, encoding in zip(chunks[1:], encodings[1:]):
+            # Chunks inside one long word wait for its end, so that it is not re-encoded for each.
+            if _BREAK.search(chunk) or start + len(chunk) == len(text):
+                dropped, seam, skipped = self._repair(text, done, start, chunk, ids, encoding)
+                ids[len(ids) - dropped :] = seam + encoding[skipped:]
+                done = start + len(chunk)
+            start += len(chunk)
         return bytes(ids)
 
     def _repair(
-        self, text: str, cut: int, chunk: str, left_ids: bytearray, right_ids: bytes
+        self, text: str, done: int, start: int, chunk: str, left_ids: bytearray, right_ids: bytes
     ) -> tuple[int, bytes, int]:
         """Re-encode ever more words around a cut, until the result agrees with both sides.
 
-        It agrees if each side's own ids part where the window ends, and the window's outermost
-        tokens are the ones that they had. Every two neighbouring tokens are then a pair that BPE
-        has produced, which makes the whole the encoding of the text. Returns how many bytes of ids
-        to drop on the left, the ids to put in, and how many bytes to skip on the right.
+        The left side is `text` up to `done`, the right one the chunk at `start`. They agree if
+        their own ids part where the window ends, and the window's outermost tokens are the ones
+        that they had. Every two neighbouring tokens are then a pair that BPE has produced, which
+        makes the whole the encoding of the text. Returns how many bytes of ids to drop on the left,
+        the ids to put in, and how many bytes to skip on the right.
         """
         words = 2
         while True:
-            tail, head = _last_words(text, cut, words), _first_words(chunk, words)
-            before, after, seam = self.encode(tail), self.encode(head), self.encode(tail + head)
+            tail, head = _last_words(text, done, words), _first_words(chunk, words)
+            before, after = self.encode(tail), self.encode(head)
+            seam = self.encode(tail + text[done:start] + head)
             left_agrees = left_ids.endswith(before) and seam.startswith(before[:ID_BYTES])
             right_agrees = right_ids.startswith(after) and seam.endswith(after[-ID_BYTES:])
-            if (left_agrees or len(tail) == cut) and (right_agrees or len(head) == len(chunk)):
+            if (left_agrees or len(tail) == done) and (right_agrees or len(head) == len(chunk)):
                 return len(before), seam, len(after)
             words *= 2
 
@@ -113,9 +119,8 @@ def decode_ids(definition: str, encodings: Sequence[bytes]) -> pa.Array:
     tokenizer, vocabulary = _load(definition), _tokens(definition)
     ids = np.frombuffer(b"".join(encodings), "<u4")
     bounds = offsets([len(encoding) // ID_BYTES for encoding in encodings])
-    if tokenizer.decoder is None and ids.max(initial=0) < len(
-        vocabulary
-    ) and not vocabulary.null_count:
+    all_known = ids.max(initial=0) < len(vocabulary) and not vocabulary.null_count
+    if tokenizer.decoder is None and all_known:
         # Without a decoder the library only joins the tokens by spaces, which Arrow does faster.
         return pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.take(ids)), " ")
     rows = (ids[low:high].tolist() for low, high in pairwise(bounds))
