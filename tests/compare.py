@@ -10,8 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from windrow.sources.tables import SCHEMAS
-
 _ANGLES = {
     "wind_direction",
     "day_direction",
@@ -22,13 +20,11 @@ _ANGLES = {
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of a DuckDB statement over those input tables that the folder holds."""
+    """The result of a DuckDB statement over the tables that the folder holds."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
