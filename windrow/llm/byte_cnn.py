@@ -53,9 +53,7 @@ class ByteCnn:
         random = np.random.default_rng(seed)
         weights = {
             "embedding": random.normal(size=(256, EMBEDDING)),
-            "filters": random.normal(size=(WIDTH * EMBEDDING, FILTERS)) / (
-                WIDTH * EMBEDDING
-            ) ** 0.5,
+            "filters": random.normal(0, (WIDTH * EMBEDDING) ** -0.5, (WIDTH * EMBEDDING, FILTERS)),
             # About what the strongest of a chunk's responses starts at.
             "filter_bias": np.full(FILTERS, -2.0),
             "hidden": random.normal(size=(FILTERS, HIDDEN)) / FILTERS**0.5,

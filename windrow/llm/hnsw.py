@@ -84,9 +84,8 @@ def _fit(vectors: np.ndarray, degrees: np.ndarray, targets: np.ndarray, slots: i
             more = np.where(
                 places < starts[nodes + 1, None], targets.take(places, mode="clip"), NO_NODE
             )
-            table[nodes] = _select(
-                vectors, nodes, np.hstack([table[nodes], more]), slots
-            ) if taken else more
+            offered = np.hstack([table[nodes], more])
+            table[nodes] = _select(vectors, nodes, offered, slots) if taken else more
     return table
 
 

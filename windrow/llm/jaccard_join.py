@@ -171,9 +171,8 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(
-        b"".join(batch["signature"].to_pylist()), np.uint16
-    ).reshape(len(batch), -1)
+    packed = b"".join(batch["signature"].to_pylist())
+    return np.frombuffer(packed, np.uint16).reshape(len(batch), -1)
 
 
 def _band(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
