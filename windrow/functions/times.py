@@ -12,6 +12,12 @@ WEEK = timedelta(weeks=1)
 HOURS_PER_DAY = DAY // HOUR
 HOURS_PER_WEEK = WEEK // HOUR
 
+# What Spark takes for a zone besides IANA names: offsets, abbreviations and System V names.
+_NOT_A_ZONE_NAME = r"^((UTC?|GMT)?[+-]|[A-Z]{1,3}$|SystemV/)"
+
+# IANA zone names that look like abbreviations.
+_SHORT_ZONES = ("CET", "EET", "GB", "GMT", "MET", "NZ", "PRC", "ROK", "UCT", "UTC", "WET")
+
 # IANA zone names that the JVM does not list, and zones of equal meaning that it does.
 _ZONE_ALIASES = {
     "EST": "Etc/GMT+5",
@@ -61,10 +67,11 @@ def week_start(day: str) -> str:
 
 def known_zone(name: str) -> str:
     """The name if it is exactly that of an IANA time zone, and null otherwise."""
-    # Asking the JVM guarantees that Spark can convert to every zone that is accepted.
-    listed = "split(btrim(reflect('java.time.ZoneId', 'getAvailableZoneIds'), '[]'), ', ')"
-    is_listed = f"array_contains({listed}, {name}) AND NOT startswith({name}, 'SystemV/')"
-    return f"if({is_listed} OR {name} IN ({', '.join(map(text, _ZONE_ALIASES))}), {name}, NULL)"
+    # Asking Spark guarantees that it can convert to every zone that is accepted.
+    converts = f"try_make_timestamp(2000, 1, 1, 0, 0, 0, {name}) IS NOT NULL"
+    is_named = f"{name} NOT RLIKE r'{_NOT_A_ZONE_NAME}' AND {converts}"
+    exceptions = ", ".join(map(text, [*_SHORT_ZONES, *_ZONE_ALIASES]))
+    return f"if({is_named} OR {name} IN ({exceptions}), {name}, NULL)"
 
 
 def local_date(timestamp: str, zone: str) -> str:

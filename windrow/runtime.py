@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -26,10 +27,12 @@ _STARTUP_SETTINGS = {
 }
 
 # Telemetry compresses to a few bytes per record and a packed day unfolds into many rows, so Spark's
-# smallest default task sizes would leave most cores idle on a daily delivery.
+# smallest default task sizes would leave most cores idle on a daily delivery. Listing a few
+# hundred date folders is quicker on the spot than as a job.
 _TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 # A generous size for one number or short text in a row.
@@ -113,7 +116,9 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark `count` narrow rows for broadcasting if they fit the session's limit for that."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
     return rows.hint("broadcast") if count * len(rows.columns) * _FIELD_BYTES <= limit else rows
 
 
