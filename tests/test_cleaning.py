@@ -23,10 +23,11 @@ from windrow.sources.tables import read_raw
 NUMBERS = {
     **{"12": 12.0, " +1.5 ": 1.5, "\t.5\n": 0.5, "4.": 4.0, "1e1": 10.0, "2d": 2.0, "3F": 3.0},
     **{"-0.0": -0.0, "nAn": math.nan, "-INF": -math.inf, "+Infinity": math.inf},
-    **dict.fromkeys(["", " ", "\t", "1,5", "0x10", "0x1p3", "3 MW", "１２", "-NaN", "2\x00", "1 2"]),
+    **{"0x1p3": 8.0, "-0X1.8P1d": -3.0, "-NaN": math.nan, "2\x00": 2.0},
+    **dict.fromkeys(["", " ", "\t", "1,5", "0x10", "3 MW", "１２", "-nan", "2\x7f", "1 2"]),
 }
-IDS = {"7": 7, " +5\t": 5, "005": 5, "-3": -3, "2147483647": 2**31 - 1}
-IDS |= dict.fromkeys(["1.0", "1e1", "2147483648", "T7", "7\x01", ""])
+IDS = {"7": 7, " +5\t": 5, "005": 5, "-3": -3, "\x7f7\x01": 7, "2147483647": 2**31 - 1}
+IDS |= dict.fromkeys(["1.0", "1e1", "2147483648", "T7", "７", ""])
 TIMES = {"2024-03-04 05:00:00": at(5), " 2024-03-04 05:30:00  ": at(5.5)}
 TIMES |= dict.fromkeys(
     f"2024-{rest}"

@@ -23,7 +23,7 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[argparse.Namespace, J
     parser = argparse.ArgumentParser(prog="windrow", description=__doc__)
     data = parser.add_argument_group("input and output")
     data.add_argument("--input", nargs="+", required=True, help="files, folders or globs")
-    data.add_argument("--full-paths", action="store_true", help="record paths, not file names")
+    data.add_argument("--file-names", action="store_true", help="record file names, not paths")
     data.add_argument("--warehouse-dir", help="default: the session's warehouse folder")
     data.add_argument("--database", default=DEFAULT_DATABASE, help="default: %(default)s")
     data.add_argument(
@@ -70,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 config,
                 Warehouse(spark, options.warehouse_dir, options.database),
                 keep_other_dates=options.keep_other_dates,
-                full_paths=options.full_paths,
+                full_paths=not options.file_names,
             )
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":

@@ -1,13 +1,9 @@
-"""Strict parsing of logger text. Whatever does not fit gives null, never an error."""
+"""Parsing logger text. Whatever does not fit gives null, never an error."""
 
 from __future__ import annotations
 
-# The accepted spellings. Spark's casts alone would also take partial dates, zone suffixes,
-# hexadecimal floats and control characters.
+# The accepted spelling. Spark's cast alone would also take partial dates and zone suffixes.
 _TIMESTAMP = r"\A *+\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *+\z"
-_INTEGER = r"\A\s*+[+-]?+\d++\s*+\z"
-_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+[dDfF]?+"
-_NUMBER = rf"\A\s*+(?:{_DECIMAL}|(?i:nan|[+-]?inf(?:inity)?))\s*+\z"
 
 
 def blank_to_null(field: str) -> str:
@@ -17,28 +13,26 @@ def blank_to_null(field: str) -> str:
 
 def parse_timestamp(field: str) -> str:
     """A real time written exactly as yyyy-MM-dd HH:mm:ss."""
-    return _cast_if(_matches(field, _TIMESTAMP), field, "TIMESTAMP")
+    return f"CASE WHEN {field} RLIKE r'{_TIMESTAMP}' THEN try_cast({field} AS TIMESTAMP) END"
 
 
 def parse_integer(field: str) -> str:
-    """An optional sign and digits that fit 32 bits."""
-    return _cast_if(f"{_looks_plain(field)} OR {_matches(field, _INTEGER)}", field, "INT")
+    """An optional sign and digits that fit 32 bits, between any spaces and control characters."""
+    return f"try_cast({field} AS INT)"
 
 
 def parse_number(field: str) -> str:
-    """A decimal number with optional exponent and d or f suffix, or NaN, or an infinity."""
-    return _cast_if(f"{_looks_plain(field)} OR {_matches(field, _NUMBER)}", field, "DOUBLE")
+    """A decimal or hexadecimal floating-point number as Java writes them, NaN, or an infinity."""
+    return f"try_cast({field} AS DOUBLE)"
 
 
-def _looks_plain(field: str) -> str:
-    """True for text that the cast judges rightly by itself, which spares most rows the pattern."""
-    starts_decimal = f"({field} >= '1' AND {field} < ':') OR startswith({field}, '0.')"
-    return f"(({starts_decimal}) AND right({field}, 1) BETWEEN '0' AND '9')"
+def split_fields(line: str, separator: str = "','") -> str:
+    """A line's fields: each is either wholly in double quotes or free of the separator."""
+    pattern = f"""replace('("(?:[^"]++|"")*+"|[^,]*+),', ',', {separator})"""
+    return f"regexp_extract_all(concat({line}, {separator}), {pattern}, 1)"
 
 
-def _matches(field: str, pattern: str) -> str:
-    return f"{field} RLIKE r'{pattern}'"
-
-
-def _cast_if(condition: str, field: str, data_type: str) -> str:
-    return f"CASE WHEN {condition} THEN try_cast({field} AS {data_type}) END"
+def unquoted(field: str) -> str:
+    """A field without the double quotes that enclose it, and with doubled ones made single."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if({field} LIKE '"%"', {inner}, {field})"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.expressions import named
@@ -18,7 +21,8 @@ from windrow.operators.standardize import (
 )
 from windrow.plans import schemas
 from windrow.runtime import cached, concurrently
-from windrow.sources.csv_files import list_files, names_table, read_listed
+from windrow.sources.csv_files import delivered_name, read_named
+from windrow.sources.folders import file_names
 from windrow.sources.stored import BatchLog
 
 _LEDGER = (
@@ -32,6 +36,7 @@ class FileLoader:
 
     A load counts once its ledger entry exists, and that entry is one file, written last. Until
     then the next load gets the same number and overwrites whatever the stopped one left behind.
+    No more than about `files_per_load` names are held at a time, however many files have landed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_load: int = 20_000) -> None:
@@ -45,25 +50,36 @@ class FileLoader:
     def load_new_files(self, landing: str, load_date: date) -> int:
         """Load every file in `landing` that the ledger lacks, and return how many there were."""
         ledger = self.ledger.read()
-        waiting, load_id = concurrently(
-            self.spark,
-            list_files(self.spark, landing).join(ledger, "file_name", "anti").collect,
-            lambda: ledger.selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0],
-        )
-        for number, start in enumerate(range(0, len(waiting), self.files_per_load), load_id):
-            self._load(landing, waiting[start : start + self.files_per_load], number, load_date)
-        return len(waiting)
+        (load_id,) = ledger.selectExpr("coalesce(max(batch_id) + 1, 0)").first()
+        waiting, loaded = self._waiting(landing, ledger), 0
+        while names := list(islice(waiting, self.files_per_load)):
+            self._load(landing, names, load_id, load_date)
+            load_id, loaded = load_id + 1, loaded + len(names)
+        return loaded
+
+    def _waiting(self, landing: str, ledger: DataFrame) -> Iterator[str]:
+        """The folder is listed once, and held against the ledger a page at a time."""
+        listing = file_names(self.spark, landing)
+        while page := list(islice(listing, self.files_per_load)):
+            delivered = list(map(delivered_name, page))
+            nearby = ledger.where(ledger.file_name.between(min(delivered), max(delivered)))
+            entries = nearby.join(F.broadcast(self._table_of(page)), "file_name", "semi")
+            known = set(entries.select("file_name").toArrow()["file_name"].to_pylist())
+            yield from (name for name, entry in zip(page, delivered) if entry not in known)
+
+    def _table_of(self, names: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file_name": list(map(delivered_name, names))}))
 
-    def _load(self, landing: str, files: list[Row], load_id: int, load_date: date) -> None:
-        records = read_listed(self.spark, landing, [file.listed_name for file in files])
+    def _load(self, landing: str, names: list[str], load_id: int, load_date: date) -> None:
+        records = read_named(self.spark, landing, names)
         with cached(standardize(records)) as typed:
             concurrently(
                 self.spark,
                 partial(self.readings.append, with_date(valid_rows(typed)), load_id),
                 partial(self.quarantine.append, rejected_rows(typed), load_id),
             )
-            names = names_table(self.spark, "file_name", [file.file_name for file in files])
-            entry = _ledger_rows(names, typed).withColumn("load_date", F.lit(load_date))
+            entry = _ledger_rows(self._table_of(names), typed)
+            entry = entry.withColumn("load_date", F.lit(load_date))
             self.ledger.append(entry, load_id, single_file=True)
 
 

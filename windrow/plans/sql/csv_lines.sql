@@ -2,7 +2,7 @@
 WITH files AS (
     SELECT file_name,
            list_filter(string_split_regex(regexp_replace(content, '^\x{FEFF}', ''), '\r\n|\r|\n'),
-                       lambda line: regexp_matches(line, '[^[:space:]]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x00-\x20]')) AS lines
     FROM csv_files
 ),
 numbered AS (

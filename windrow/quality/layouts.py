@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from windrow.feed import HOURLY, SOURCE
 from windrow.functions.expressions import array, named, text
+from windrow.functions.parsing import split_fields, unquoted
 
 _WIDTH = len(HOURLY.fields)
 _EXPECTED = array(map(text, HOURLY.fields))
@@ -19,7 +20,7 @@ _COMMA = text(",")
 
 def audit_layout(files: DataFrame) -> DataFrame:
     """Per file, what is wrong with its header, and how many records have too few or many fields."""
-    width = f"""size(if(contains(line, '"'), {_fields("line", _COMMA)}, split(line, ',')))"""
+    width = f"""size(if(contains(line, '"'), {split_fields("line", _COMMA)}, split(line, ',')))"""
     shapes = _lines(files).select(
         "file_name",
         *named(
@@ -61,10 +62,10 @@ def recover_records(files: DataFrame) -> DataFrame:
         .select("*", *named(header=_header("separator")))
         .select("*", *named(positions=f"if({has_header}, {by_name}, sequence(1, {_WIDTH}))"))
         .selectExpr("*", f"explode(if({has_header}, array_remove(lines, lines[0]), lines)) AS line")
-        .select("file_name", "positions", *named(fields=_fields("line", "separator")))
+        .select("file_name", "positions", *named(fields=split_fields("line", "separator")))
     )
     fields = {
-        name: f"nullif({_unquoted(f'get(fields, positions[{i}] - 1)')}, '')"
+        name: f"nullif({unquoted(f'get(fields, positions[{i}] - 1)')}, '')"
         for i, name in enumerate(HOURLY.fields)
     }
     return records.select(*named(**fields, **{SOURCE: "file_name"}))
@@ -73,20 +74,10 @@ def recover_records(files: DataFrame) -> DataFrame:
 def _lines(files: DataFrame) -> DataFrame:
     """Each file's non-blank `lines`, without a byte-order mark."""
     unified = r"replace(regexp_replace(content, r'\A\x{FEFF}', ''), '\r', '\n')"
-    lines = rf"filter(split({unified}, '\n'), line -> line RLIKE r'\S')"
+    lines = rf"filter(split({unified}, '\n'), line -> line RLIKE r'[^\x00-\x20]')"
     return files.select("file_name", *named(lines=lines))
 
 
-def _fields(line: str, separator: str) -> str:
-    """A line's fields: each is either wholly in double quotes or free of the separator."""
-    pattern = f"""replace('("(?:[^"]++|"")*+"|[^,]*+),', ',', {separator})"""
-    return f"regexp_extract_all(concat({line}, {separator}), {pattern}, 1)"
-
-
-def _unquoted(field: str) -> str:
-    return f"""regexp_replace({field}, r'(?s)\\A"(.*)"\\z', '$1')"""
-
-
 def _header(separator: str) -> str:
-    names = _fields("get(lines, 0)", separator)
-    return f"transform({names}, name -> lower(trim({_unquoted('name')})))"
+    names = split_fields("get(lines, 0)", separator)
+    return f"transform({names}, name -> lower(trim({unquoted('name')})))"

@@ -2,112 +2,122 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from windrow.feed import HOURLY, SOURCE, Feed
-from windrow.functions.expressions import text
+from windrow.functions.expressions import named
+from windrow.functions.parsing import split_fields, unquoted
 from windrow.runtime import prepare
 from windrow.sources.folders import make_folder
 from windrow.sources.tables import BATCH_BYTES
 
-# Fields go by position and the header is only skipped. Short lines are padded with nulls and
-# extra fields dropped. A backslash is an ordinary character.
-_DIALECT = {"header": "true", "mode": "PERMISSIVE", "escape": '"'}
+# Spark's CSV reader only splits files, and drops headers and blank lines. No line holds a line end,
+# so with these options it yields each line whole, and cannot give up on one with too many fields.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\n", "escape": "\n"}
 
 # Spark hides, decompresses or refuses files with certain names. Archived files whose name is not
 # plain are unpacked as `escaped~<percent-encoded name>.csv`, and the readers undo that.
 _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*\.csv"
 _ESCAPED = "escaped~"
+_ESCAPED_NAME = rf"{_ESCAPED}([^/]*)\.csv"
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], feed: Feed = HOURLY, full_paths: bool = False
+    spark: SparkSession, paths: str | Sequence[str], feed: Feed = HOURLY, full_paths: bool = True
 ) -> DataFrame:
     """The text records of CSV files, folders or globs. A path that matches nothing is an error.
 
-    `source_file` is the file's name, or its whole path with `full_paths`.
+    Fields go by position and the header is only skipped. Short lines are padded with nulls, and
+    extra fields are dropped, however many. `source_file` is the file's path, or without
+    `full_paths` only its name.
     """
-    source = "_metadata.file_path" if full_paths else _delivered_name("_metadata.file_name")
-    return _scan(spark, paths, feed).selectExpr("*", f"{source} AS {SOURCE}")
-
-
-def stream_csv(spark: SparkSession, folder: str, feed: Feed = HOURLY) -> DataFrame:
-    """Like `read_csv`, for files as they arrive in a folder."""
-    reader = prepare(spark).readStream.schema(_schema(feed))
-    records = reader.options(maxBytesPerTrigger=BATCH_BYTES, **_DIALECT).csv(folder)
-    return records.selectExpr("*", f"{_delivered_name('_metadata.file_name')} AS {SOURCE}")
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = prepare(spark).read.schema("line string").options(**_WHOLE_LINES).csv(paths)
+    return _records(lines, feed, full_paths)
 
 
-def total_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
-    """The size of the files that the paths match, from their listing alone."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    return files.selectExpr("coalesce(sum(length), 0)").first()[0]
+def stream_csv(
+    spark: SparkSession, folder: str, feed: Feed = HOURLY, full_paths: bool = False
+) -> DataFrame:
+    """Like `read_csv`, for files as they arrive in one folder, where names tell them apart."""
+    reader = prepare(spark).readStream.schema("line string")
+    lines = reader.options(maxBytesPerTrigger=BATCH_BYTES, **_WHOLE_LINES).csv(folder)
+    return _records(lines, feed, full_paths)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of each file in a folder, even an empty one, and its `listed_name`."""
-    uris = _scan(spark, folder, HOURLY).inputFiles()
-    listing = names_table(spark, "listed_name", [uri.rpartition("/")[2] for uri in uris])
-    return listing.selectExpr(f"{_delivered_name('listed_name')} AS file_name", "listed_name")
+def read_named(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """`read_csv` for the files of exactly these names, without listing their folder."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}") for name in names]
+    return read_csv(spark, paths, full_paths=False)
 
 
-def names_table(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
-    """File names as a one-column table."""
-    return spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))
+def delivered_name(name: str) -> str:
+    """The name that a file was delivered under, which is also its records' `source_file`."""
+    escaped = re.fullmatch(_ESCAPED_NAME, name)
+    return unquote(escaped[1]) if escaped else name
 
 
-def read_listed(spark: SparkSession, folder: str, listed_names: Sequence[str]) -> DataFrame:
-    """`read_csv` for some of the files of `list_files`. The other files are not opened."""
-    names = ", ".join(map(text, listed_names))
-    records = _scan(spark, folder, HOURLY).where(f"_metadata.file_name IN ({names})")
-    return records.selectExpr("*", f"{_delivered_name('_metadata.file_name')} AS {SOURCE}")
+def total_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """The size of the files that the paths match, from their listing alone."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.selectExpr("coalesce(sum(length), 0)").first()[0]
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> str:
-    """Write each archived `content` to `folder` under its `file_name`, and return the folder.
+def unpack_archive(archive: DataFrame, folder: str, layout: str = "{name}") -> str:
+    """Write each archived `content` as a file below `folder`, and return the folder.
 
-    The executors do the writing, on any file system that pyarrow can reach. A file only appears
-    under its name once it is complete, so tasks can be retried and the folder can be watched.
+    `layout` places a file by its `{name}` and the UTC `{date}` of its delivery. The executors do
+    the writing, on any file system that pyarrow can reach. A file only appears under its name once
+    it is complete, so tasks can be retried and the folder can be watched.
     """
-    target = make_folder(archive.sparkSession, folder)
+    target = make_folder(prepare(archive.sparkSession), folder)
     uri = quote(re.sub(r"^s3[an]:", "s3:", target), safe="/:@")
 
     def write_files(rows: Iterator[Row]) -> None:
         files, root = fs.FileSystem.from_uri(uri)
-        for name, content in rows:
+        for name, date, content in rows:
             if not re.fullmatch(_PLAIN_NAME, name):
                 name = f"{_ESCAPED}{quote(name, safe='')}.csv"
+            path = f"{root}/{layout.format(name=name, date=date)}"
+            files.create_dir(posixpath.dirname(path))
             unfinished = f"{root}/.{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(content.encode())
-            files.move(unfinished, f"{root}/{name}")
+            files.move(unfinished, path)
 
-    archive.select("file_name", "content").foreachPartition(write_files)
+    dated = archive.selectExpr("file_name", "to_date(delivered_at)", "content")
+    dated.foreachPartition(write_files)
     return target
 
 
-def _schema(feed: Feed) -> str:
-    return ", ".join(f"{name} string" for name in feed.fields)
-
-
-def _scan(spark: SparkSession, paths: str | Sequence[str], feed: Feed) -> DataFrame:
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return prepare(spark).read.schema(_schema(feed)).options(**_DIALECT).csv(paths)
-
-
-def _delivered_name(listed_name: str) -> str:
-    """SQL for the name that a file was delivered under. Spark lists names URI-encoded."""
-    on_disk = f"url_decode(replace({listed_name}, '+', '%2B'))"
-    inner = f"nullif(regexp_extract({on_disk}, r'^{_ESCAPED}(.*)\\.csv$'), '')"
+def _records(lines: DataFrame, feed: Feed, full_paths: bool) -> DataFrame:
+    plain = f"split(line, ',', {len(feed.fields) + 1})"
+    source = _as_delivered("_metadata.file_path" if full_paths else "_metadata.file_name")
+    split = lines.select(
+        *named(fields=f"""if(contains(line, '"'), {split_fields("line")}, {plain})"""),
+        *named(**{SOURCE: source}),
+    )
+    fields = {
+        name: f"nullif({unquoted(f'get(fields, {place})')}, '')"
+        for place, name in enumerate(feed.fields)
+    }
+    return split.select(*named(**fields), SOURCE)
+
+
+def _as_delivered(listed: str) -> str:
+    """SQL for a name or a path, which Spark lists URI-encoded, with a `delivered_name` in it."""
+    on_disk = f"url_decode(replace({listed}, '+', '%2B'))"
+    pattern = f"r'(?s)^(.*/|){_ESCAPED_NAME}(/[^/]*|)$'"
+    before, name, after = (f"regexp_extract({on_disk}, {pattern}, {group})" for group in (1, 2, 3))
     return (
-        f"CASE WHEN startswith({listed_name}, '{_ESCAPED}') "
-        f"THEN coalesce(try_url_decode({inner}), {on_disk}) "
-        f"WHEN contains({listed_name}, '%') THEN {on_disk} ELSE {listed_name} END"
+        f"CASE WHEN contains({listed}, '{_ESCAPED}') AND {on_disk} RLIKE {pattern} "
+        f"THEN coalesce(concat({before}, try_url_decode({name}), {after}), {on_disk}) "
+        f"WHEN contains({listed}, '%') THEN {on_disk} ELSE {listed} END"
     )

@@ -29,11 +29,28 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files in a folder that Spark would read, one at a time, however many there are."""
+    files, location = _locate(spark, folder)
+    entries = files.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if entry.isFile() and not name.startswith((".", "_")) and not name.endswith("._COPYING_"):
+            yield name
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with scheme."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent and return its absolute path, with scheme."""
+    """Create a folder if it is absent and return its absolute path."""
     files, location = _locate(spark, path)
     files.mkdirs(location)
-    return files.makeQualified(location).toString()
+    return absolute(spark, path)
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
