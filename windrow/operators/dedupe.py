@@ -20,8 +20,12 @@ def keep_best(
     of their values and at last their text. That order depends on nothing but the rows themselves,
     so the winner is the same however the input is ordered, repeated or cut into batches.
     """
-    order = [missing_measures(feed), *(tie_breakers or _delivery_order(feed))]
-    return first_by(readings, feed.key, order)
+    return first_by(readings, feed.key, best_first(feed, tie_breakers))
+
+
+def best_first(feed: Feed = HOURLY, tie_breakers: Sequence[str] | None = None) -> list[str]:
+    """The order of `keep_best`, as SQL expressions."""
+    return [missing_measures(feed), *(tie_breakers or _delivery_order(feed))]
 
 
 def shed_text(readings: DataFrame, feed: Feed = HOURLY) -> DataFrame:
@@ -43,6 +47,5 @@ def missing_measures(feed: Feed = HOURLY) -> str:
 def _delivery_order(feed: Feed) -> list[str]:
     # The digested text: parsed measures and file joined by '|', with '<null>' for a null.
     parts = ", ".join(f"nvl(string({name}), '<null>')" for name in (*feed.names, SOURCE))
-    # Digests do not compress, so only their first 128 bits are shuffled. No two texts share those.
-    digest = f"unhex(left(sha2(concat_ws('|', {parts}), 256), 32))"
+    digest = f"unhex(sha2(concat_ws('|', {parts}), 256))"
     return [f"{SOURCE} IS NULL", SOURCE, digest, *(measure.raw for measure in feed.measures)]

@@ -7,6 +7,7 @@ at the very end. So the dense series is never joined, and no array outgrows one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,14 +26,15 @@ def tally(measure: Measure) -> str:
     return f"{measure.name}_tally"
 
 
-def pack_days(readings: DataFrame, feed: Feed = HOURLY) -> DataFrame:
-    """One row per entity and date, from readings with a unique key.
+def pack_days(readings: DataFrame, feed: Feed = HOURLY, also_by: Sequence[str] = ()) -> DataFrame:
+    """One row per entity, date and columns `also_by`, from readings with a unique key.
 
     `readings` holds all non-key columns of the readings that lie exactly on a slot. The others
     fill no slot, but their entity and date still get a row.
     """
     slot = f"int(pmod(unix_micros({feed.time}), {micros(DAY)}) DIV {micros(feed.step)})"
-    carried = {name: f"`{name}`" for name in readings.columns if name not in (*feed.key, DATE)}
+    keys = (*feed.key, *also_by)
+    carried = {name: f"`{name}`" for name in readings.columns if name not in (*keys, DATE)}
     reading = struct(slot=slot, **carried)
     tallies = {
         tally(measure): vector_sum(measure.name) if measure.circular else f"count({measure.name})"
@@ -40,8 +42,8 @@ def pack_days(readings: DataFrame, feed: Feed = HOURLY) -> DataFrame:
     }
     masked = {name: f"if({feed.is_on_slot}, {name}, NULL)" for name in feed.names}
     return (
-        readings.select(*feed.key, *named(**(carried | masked)))
-        .groupBy(feed.entity, *named(**{DATE: f"to_date({feed.time})"}))
+        readings.select(*keys, *named(**(carried | masked)))
+        .groupBy(feed.entity, *named(**{DATE: f"to_date({feed.time})"}), *also_by)
         .agg(*named(readings=f"collect_list(if({feed.is_on_slot}, {reading}, NULL))", **tallies))
     )
 
@@ -84,12 +86,6 @@ class Grid:
         start, end = period.start or seen["start"], period.end or seen["end"]
         return cls(feed, days, Period(start, end) if start and end else None, roster)
 
-    @classmethod
-    def of_stored(cls, days: DataFrame, feed: Feed = HOURLY) -> Grid:
-        """The grid over a table of packed days, which needs no further copy."""
-        start, end = days.selectExpr(f"min({DATE})", f"max({DATE})").first()
-        return cls(feed, days, Period(start, end) if start else None)
-
     @property
     def carried(self) -> list[str]:
         """The columns that each packed reading brings along."""

@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame
 from windrow.functions.expressions import named, struct
 
 
-def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_by(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **figures: str
+) -> DataFrame:
     """Per key, the whole row that sorts first by the `order` expressions, ascending, nulls first.
 
     This is an aggregate, not a window: each task keeps one candidate per key, so a key that is
-    replayed a billion times still sends only one row per task.
+    replayed a billion times still sends only one row per task. `figures` are further aggregates.
     """
     columns = rows.columns
     payload = [name for name in columns if name not in key]
     ranking = {sql if sql in payload else f"rank_{i}": sql for i, sql in enumerate(order)}
     candidate = struct(**(ranking | {name: f"`{name}`" for name in payload}))
-    winners = rows.groupBy(*key).agg(*named(winner=f"min({candidate})"))
-    return winners.selectExpr(*(name if name in key else f"winner.`{name}`" for name in columns))
+    winners = rows.groupBy(*key).agg(*named(winner=f"min({candidate})", **figures))
+    unpacked = (name if name in key else f"winner.`{name}`" for name in columns)
+    return winners.selectExpr(*unpacked, *figures)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:

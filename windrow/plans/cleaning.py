@@ -15,28 +15,39 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from windrow.config import ALL_DATES, DEFAULTS, JobConfig
-from windrow.feed import POWER, SOURCE, Feed, Measure
-from windrow.functions.expressions import named
-from windrow.operators.dedupe import keep_best, shed_text
+from windrow.feed import DATE, HOURLY, POWER, SOURCE, Feed, Measure
+from windrow.functions.expressions import named, struct
+from windrow.operators.dedupe import best_first, keep_best, shed_text
 from windrow.operators.grid import Grid, pack_days
 from windrow.operators.impute import impute
+from windrow.operators.ranking import first_by
 from windrow.operators.sanitize import sanitize
-from windrow.operators.standardize import rejected_rows, standardize, valid_rows, within
+from windrow.operators.standardize import (
+    has_bad_key,
+    rejected_rows,
+    standardize,
+    valid_rows,
+    within,
+)
 from windrow.operators.summary import score_days, summarize_days
-from windrow.runtime import concurrently, materialize
+from windrow.runtime import materialize
 
 
 @dataclass(frozen=True)
 class Result:
-    """The outputs of one run. Each is prepared when first asked for, and they share one grid."""
+    """The outputs of one run. Each is prepared when first asked for, from one pass over `raw`."""
 
     raw: DataFrame
     config: JobConfig
 
+    @cached_property
+    def _parsed(self) -> tuple[Grid, DataFrame]:
+        return parse_once(self.raw, self.config)
+
     @cached_property
     def cleaned(self) -> DataFrame:
         """One imputed and flagged row per turbine and hour."""
-        return cleaned_readings(self.raw, self.config)
+        return impute(self._parsed[0], self.config.approximate_medians)
 
     @cached_property
     def daily_summary(self) -> DataFrame:
@@ -56,7 +67,7 @@ class Result:
     @property
     def rejected(self) -> DataFrame:
         """Records with a bad key, whatever the run's period."""
-        return rejected_rows(standardize(self.raw))
+        return self._parsed[1]
 
 
 def process(raw: DataFrame, config: JobConfig = DEFAULTS) -> Result:
@@ -90,11 +101,14 @@ def hourly_readings(raw: DataFrame, config: JobConfig = DEFAULTS) -> DataFrame:
     return sanitized_readings(raw, config).where(feed.is_on_slot).select(*feed.key, *feed.names)
 
 
-def packed_days(best: DataFrame, feed: Feed, with_source: bool = False) -> DataFrame:
+def packed_days(
+    best: DataFrame, feed: Feed, with_source: bool = False, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Sanitize best readings, and pack the feed's measures with their flags and perhaps file."""
     source = [SOURCE] if with_source else []
     flags = [measure.outlier_flag for measure in feed.measures]
-    return pack_days(sanitize(best, feed).select(*feed.key, *feed.names, *source, *flags), feed)
+    sanitized = sanitize(best, feed).select(*feed.key, *feed.names, *source, *flags, *also_by)
+    return pack_days(sanitized, feed, also_by)
 
 
 def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, only: Sequence[Measure] = ()) -> Grid:
@@ -102,16 +116,51 @@ def build_grid(raw: DataFrame, config: JobConfig = DEFAULTS, only: Sequence[Meas
 
     Every turbine with a valid row belongs to the grid, even if it has none in the run's period.
     """
+    if config.period != ALL_DATES:
+        return parse_once(raw, config, only)[0]
     feed = config.feed.only(*only) if only else config.feed
-    days = packed_days(best_values(raw, config), feed, with_source=not only)
-    if config.period == ALL_DATES:
-        return Grid.of_days(days, feed)
-    grid, roster = concurrently(
-        raw.sparkSession,
-        lambda: Grid.of_days(days, feed, config.period),
-        lambda: materialize(valid_readings(raw).select(feed.entity).distinct()),
+    return Grid.of_days(packed_days(best_values(raw, config), feed, with_source=not only), feed)
+
+
+def parse_once(
+    raw: DataFrame, config: JobConfig = DEFAULTS, only: Sequence[Measure] = ()
+) -> tuple[Grid, DataFrame]:
+    """The grid of `build_grid` and the rejected records, from a single scan of the input.
+
+    All records pass through the same two aggregates, each kind reduced to what it is needed for.
+    Those of the run are deduplicated and packed. Valid ones of other dates keep only their turbine,
+    for the roster. Rejected ones keep only their text, and their copies are counted.
+    """
+    feed = config.feed.only(*only) if only else config.feed
+    typed = standardize(raw)
+    in_run = f"NOT ({has_bad_key()}) AND {config.period.contains(f'to_date({feed.time})')}"
+    tags = {name: f"if({in_run}, `{name}`, NULL)" for name in valid_rows(typed).columns} | {
+        feed.entity: f"if({has_bad_key()}, NULL, {feed.entity})",
+        "rejected": f"if({has_bad_key()}, {_as_delivered(raw)}, NULL)",
+    }
+    tagged = shed_text(typed.select(*named(**tags)))
+    best = first_by(tagged, [*feed.key, "rejected"], best_first(), copies="count(rejected)")
+    packed = packed_days(best, feed, with_source=not only, also_by=["rejected", "copies"])
+
+    stored = Grid.of_days(packed, feed, config.period)
+    days = stored.days.where(f"{DATE} IS NOT NULL").drop("rejected", "copies")
+    roster = stored.days.select(feed.entity).dropna().distinct()
+    rejected = _each_copy(stored.days).select("rejected.*")
+    grid = replace(stored, days=days, roster=None if config.period == ALL_DATES else roster)
+    return grid, rejected_rows(standardize(rejected))
+
+
+def _each_copy(rows: DataFrame, step: int = 65_536) -> DataFrame:
+    """Every row as many times as it has `copies`, in two steps so that no array gets long."""
+    steps = rows.where("copies > 0").selectExpr(
+        "*", f"explode(sequence(1, copies, {step})) AS first"
     )
-    return replace(grid, roster=roster)
+    return steps.selectExpr("*", f"explode(sequence(first, least(first + {step - 1}, copies)))")
+
+
+def _as_delivered(raw: DataFrame) -> str:
+    """SQL for a standardized record as a struct of the columns that it had before."""
+    return struct(**{n: f"raw_{n}" if n in HOURLY.fields else f"`{n}`" for n in raw.columns})
 
 
 def cleaned_readings(
