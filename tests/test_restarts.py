@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import stopping_before
 from tests.samples import HEADER, START, at, frame, values
@@ -9,7 +11,7 @@ from windrow.plans.backfill import backfill
 from windrow.plans.file_load import FileLoader
 from windrow.plans.late_data import merge_deliveries
 from windrow.sources.folders import Flag
-from windrow.sources.stored import BatchLog, PartitionedTable
+from windrow.sources.stored import BatchLog, RevisedTable
 from windrow.sources.tables import read_raw, read_table
 from windrow.statements import statement
 
@@ -20,36 +22,44 @@ def files_in(folder):
     return set(folder.rglob("*.parquet"))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "t"), ROWS, "day")
-    table.upsert(frame(spark, ROWS, [(1, 1, "a"), (2, 2, "b"), (2, 3, "c")]), ["key"])
-    untouched = files_in(tmp_path / "t" / "day=1")
-    assert table.upsert(frame(spark, ROWS, [(2, 2, "B"), (3, 4, "d")]), ["key"]) == {"2", "3"}
-    assert values(table.read(), "key", "value") == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
-    assert files_in(tmp_path / "t" / "day=1") == untouched
-
-
-def test_a_partition_lost_in_the_middle_of_a_swap_comes_back(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "t"), ROWS, "day")
-    table.put(frame(spark, ROWS, [(1, 1, "a"), (1, 2, "b")]))
-    change = frame(spark, ROWS, [(1, 2, "B")])
-    with stopping_before(Flag, "clear", when=lambda flag: True):
-        table.upsert(change, ["key"])
-    for file in files_in(tmp_path / "t"):
-        file.unlink()
-    table.upsert(change, ["key"])
-    assert values(table.read(), "key", "value") == [(1, "a"), (2, "B")]
-
-
-def test_a_sync_withdraws_rows_within_its_scope_only(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "t"), ROWS, "day")
-    table.sync(frame(spark, ROWS, [(1, 1, "a"), (2, 1, "b"), (3, 1, "c"), (3, 2, "d")]))
+def test_an_upsert_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path / "t"), ROWS, "day", key=["key"])
+    table.upsert(frame(spark, ROWS, [(1, 1, "a"), (2, 2, "b"), (2, 3, "c")]), 0)
+    untouched = files_in(tmp_path)
+    change = frame(spark, ROWS, [(2, 2, "B"), (2, 3, "c"), (3, 4, "d")])
+    for _ in range(2):
+        assert values(table.upsert(change, 1), "value") == [("B",), ("d",)]
+        assert values(table.read(), "key", "value") == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+    written = files_in(tmp_path)
+    assert untouched < written and spark.read.parquet(table.path).count() == 5
+    assert table.upsert(change, 2).isEmpty() and files_in(tmp_path) == written
+
+
+@pytest.mark.parametrize("partition", ["day", None])
+def test_compaction_bounds_the_files_and_survives_a_stop_halfway(spark, tmp_path, partition):
+    table = RevisedTable(spark, str(tmp_path / "t"), ROWS, partition, max_batches=2, key=["key"])
+    for batch_id in range(8):
+        change = frame(spark, ROWS, [(1, batch_id, "once"), (1, 99, str(batch_id))])
+        if batch_id in (3, 5):
+            with stopping_before(RevisedTable, "_write", when=lambda *_: True):
+                table.upsert(change, batch_id)
+            table.upsert(change, batch_id)
+        table.upsert(change, batch_id)
+    assert values(table.read(), "key", "value") == [*((n, "once") for n in range(8)), (99, "7")]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_revision_withdraws_rows_within_its_scope_only(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path / "t"), ROWS, "day", key=["day", "key"])
+    table.upsert(frame(spark, ROWS, [(1, 1, "a"), (2, 1, "b"), (3, 1, "c"), (3, 2, "d")]), 0)
     untouched = files_in(tmp_path / "t" / "day=1")
     wanted = frame(spark, ROWS, [(1, 1, "a")])
-    table.sync(wanted, scope=frame(spark, "key int", [(1,)]))
+    table.revise(table.open(table.partitions(), 1, lambda rows: rows.where("key = 1")), wanted, 1)
     assert values(table.read(), "value") == [("a",), ("d",)]
-    table.sync(wanted)
+    table.revise(table.open(table.partitions(), 2, lambda rows: rows), wanted, 2)
     assert values(table.read(), "value") == [("a",)]
+    table.upsert(frame(spark, ROWS, [(2, 1, "b")]), 3)
+    assert values(table.read(), "value") == [("a",), ("b",)]
     assert files_in(tmp_path / "t" / "day=1") == untouched
 
 

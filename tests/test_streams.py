@@ -18,7 +18,8 @@ from windrow.runtime import materialize
 from windrow.sources.csv_files import stream_csv, unpack_archive
 from windrow.sources.tables import stream_table
 from windrow.statements import statement
-from windrow.streaming.readings import BestReadings, DailyScores, Intake
+from windrow.streaming.daily_scores import DailyScores
+from windrow.streaming.readings import BestReadings, Intake
 from windrow.streaming.sensor_alerts import SensorAlerts, alerts_from, condense
 from windrow.streaming.status import ReportingSessions, StatusBoard
 from windrow.streaming.stop_checks import PowerDuringStops
@@ -103,6 +104,14 @@ def test_a_late_row_withdraws_an_anomaly_and_bad_keys_are_quarantined_once(spark
     assert values(job.best.quarantine.read(), "turbine_id") == [(-1,), (0,)]
 
 
+def test_a_resent_or_beaten_row_writes_no_reading(spark, tmp_path):
+    job = BestReadings(spark, str(tmp_path))
+    job.apply(raw(spark, record(0), record(1)), 0)
+    stored = set((tmp_path / "best_readings").rglob("*"))
+    job.apply(raw(spark, record(0), record(1, power=None)), 1)
+    assert set((tmp_path / "best_readings").rglob("*")) == stored
+
+
 def test_late_and_untimed_messages_are_set_aside_once(spark, tmp_path):
     untimed = frame(spark, "live_readings", [(99, 1, None, at(0))])
     batch = messages(spark, {0: 1.0}, 2).union(messages(spark, {10: 3.0}, 2.01)).union(untimed)
@@ -129,6 +138,35 @@ def test_a_late_good_message_withdraws_an_alert(spark, tmp_path):
     assert job.result().isEmpty()
 
 
+def test_alerts_replayed_from_stored_openings_equal_those_of_one_batch(spark, tmp_path):
+    chance, batches = random.Random(3), [[] for _ in range(6)]
+    for number in range(1500):
+        hour, turbine = chance.randrange(24 * 12), int(chance.random() ** 2 * 40)
+        late = chance.randrange(6) if chance.random() < 0.02 else 0
+        message = (number, turbine, at(hour), at(hour), 8.0, 90.0, chance.choice([None, 1.0]))
+        batches[max(hour // 50, late)].append(message)
+
+    stepwise, at_once = (SensorAlerts(spark, str(tmp_path / run)) for run in "ab")
+    for batch_id, batch in enumerate(batches):
+        stepwise.apply(frame(spark, "live_readings", batch), batch_id)
+    at_once.apply(frame(spark, "live_readings", sum(batches, [])), 0)
+    assert_same_rows(stepwise.result(), at_once.result())
+
+
+def test_a_moved_median_revises_the_days_that_are_filled_from_it(spark, tmp_path):
+    job = DailyScores(spark, str(tmp_path))
+
+    def means_after(batch_id, *records):
+        job.apply(raw(spark, *records), batch_id)
+        days = values(job.result(), "turbine_id", "measurement_date", "avg_power_output_mw")
+        return [mean for *_, mean in days]
+
+    # Turbine 2 never has a power of its own, and turbine 1 none on the first day.
+    assert means_after(0, record(0, 2, power=None), record(24, 1, power=3)) == [3, 3, 3, 3]
+    assert means_after(1, record(24, 1, power=2, file="0")) == [2, 2, 2, 2]
+    assert means_after(2, record(72, 3, power=1)) == [2] * 4 + [1] * 8
+
+
 def test_a_flapping_sensor_leaves_few_open_marks_and_matches_a_plain_loop(spark):
     powers = dict(enumerate(random.Random(8).choices([None, 1.0], k=4000)))
     expected, recent, alert = [], [], None

@@ -33,12 +33,17 @@ def impute(grid: Grid, approximate: bool = False) -> DataFrame:
 
     Slots without a reading get false outlier flags. Extra columns of the grid's roster are kept.
     """
+    return fill_slots(grid, substitutes(grid, approximate))
+
+
+def fill_slots(grid: Grid, calendar: DataFrame) -> DataFrame:
+    """`impute` for the days of a calendar that has the columns of `substitutes`."""
     feed, carried = grid.feed, grid.carried
     fills = {
         f"{name}_fill": f"coalesce({', '.join(f'{tier}_{name}' for tier in TIERS)})"
         for name in feed.names
     }
-    slots = grid.slots(substitutes(grid, approximate).select("*", *named(**fills)))
+    slots = grid.slots(calendar.select("*", *named(**fills)))
     flags = [m.outlier_flag for m in feed.measures if m.outlier_flag in carried]
     extras = [] if grid.roster is None else grid.roster.drop(feed.entity).columns
     return slots.selectExpr(
@@ -68,8 +73,13 @@ def substitutes(grid: Grid, approximate: bool = False) -> DataFrame:
         lambda: materialize(_turbine_tier(grid, approximate)),
         lambda: _fleet_tier(grid, approximate),
     )
+    return with_day_tier(grid, grid.calendar(per_turbine)).select("*", *fleet)
+
+
+def with_day_tier(grid: Grid, calendar: DataFrame) -> DataFrame:
+    """Add the substitutes `day_<measure>`, which each day takes from its own readings."""
     day = {f"day_{measure.name}": _of_day(measure) for measure in grid.feed.measures}
-    return grid.calendar(per_turbine).select("*", *named(**day), *fleet)
+    return calendar.select("*", *named(**day))
 
 
 def tier_counts(grid: Grid) -> DataFrame:

@@ -26,13 +26,14 @@ def exact_medians(
     value: str,
     usual_range: tuple[float, float] = (0.0, 64.0),
     buckets: int = BUCKETS,
+    weight: str = "1",
 ) -> DataFrame:
     """Per group of non-null `keys`, the lower `median` of the finite expression `value`.
 
     Nulls are ignored and a group without values gives no row. `usual_range` only places the first
-    histogram: values outside it cost further passes, never accuracy.
+    histogram: values outside it cost further passes, never accuracy. A row counts `weight` times.
     """
-    values = rows.select(*keys, *named(value=value)).where("value IS NOT NULL")
+    values = rows.select(*keys, *named(value=value, weight=weight)).where("value IS NOT NULL")
     low, high = map(double, usual_range)
     candidates = values.select("*", *named(low=low, high=high, position="bigint(NULL)"))
     settled = []
@@ -51,7 +52,7 @@ def _median_bucket(candidates: DataFrame, keys: Sequence[str], buckets: int) ->
     """Narrow each group's range from `low` to `high`, and the median's `position` within it."""
     bucket = f"floor({clamp('(value - low) / (high - low)', -1 / buckets, 1)} * {buckets})"
     histogram = candidates.groupBy(*keys, *named(bucket=bucket)).agg(
-        *named(size="count(*)", low="min(value)", high="max(value)", position="max(position)")
+        *named(size="sum(weight)", low="min(value)", high="max(value)", position="max(position)")
     )
     group = f"PARTITION BY {', '.join(keys)} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
     counted = histogram.select(

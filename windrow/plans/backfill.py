@@ -30,7 +30,8 @@ def backfill(
     `config` do not apply.
     """
     spark, feed = raw.sparkSession, config.feed.only(POWER)
-    staged = PartitionedTable(spark, f"{folder}/staged", schemas.PACKED_POWER, "week_start")
+    by_week = f"{schemas.PACKED_POWER}, week_start date"
+    staged = PartitionedTable(spark, f"{folder}/staged", by_week, "week_start")
     scores = PartitionedTable(spark, f"{folder}/scores", f"week_start date, {schemas.SCORES}")
 
     is_staged = Flag(spark, f"{folder}/finished/staging")

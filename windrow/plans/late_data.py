@@ -22,26 +22,29 @@ from windrow.plans.cleaning import (
 )
 from windrow.runtime import concurrently, lookup
 from windrow.sources.folders import Flag
-from windrow.sources.stored import BatchLog, PartitionedTable
+from windrow.sources.stored import BatchLog, RevisedTable
+
+# The first load counts as a batch before any that a 32-bit `batch_no` can name.
+_INITIAL_LOAD = -(2**31) - 1
 
 # Daily means that differ by no more than this are the same figure.
 _SAME_MEAN_MW = 1e-9
 
 
-def merge_deliveries(raw: DataFrame, late: DataFrame, folder: str) -> PartitionedTable:
+def merge_deliveries(raw: DataFrame, late: DataFrame, folder: str) -> RevisedTable:
     """Store the best readings of `raw` in `folder`, then merge in `late` by ascending `batch_no`.
 
     A late row only replaces a stored one that it beats, so the table ends up as if all rows had
-    come at once. Each batch rewrites just the dates it touches and quarantines its bad-key rows.
+    come at once. Each batch writes just its winners and quarantines its bad-key rows.
     Finished steps are recorded and skipped when the job is run again.
     """
     spark = raw.sparkSession
-    table = PartitionedTable(spark, f"{folder}/best_readings", schemas.READINGS)
+    table = RevisedTable(spark, f"{folder}/best_readings", schemas.READINGS, key=HOURLY.key)
     quarantine = BatchLog(spark, f"{folder}/quarantine", schemas.QUARANTINE, partition=None)
 
     loaded = Flag(spark, f"{folder}/finished/initial_load")
     if not loaded.is_set():
-        table.put(with_date(best_readings(raw)))
+        table.upsert(with_date(best_readings(raw)), _INITIAL_LOAD)
         loaded.set()
 
     for (batch_no,) in sorted(late.select("batch_no").distinct().collect()):
@@ -51,7 +54,7 @@ def merge_deliveries(raw: DataFrame, late: DataFrame, folder: str) -> Partitione
         batch = late.where(f"batch_no = {batch_no}").drop("batch_no")
         concurrently(
             spark,
-            partial(table.upsert, with_date(best_readings(batch)), HOURLY.key, resolve=keep_best),
+            partial(table.upsert, with_date(best_readings(batch)), batch_no, resolve=keep_best),
             partial(quarantine.append, rejected_rows(standardize(batch)), batch_no),
         )
         merged.set()

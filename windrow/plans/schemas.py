@@ -16,7 +16,7 @@ QUARANTINE = (
 PACKED_POWER = (
     "turbine_id int, measurement_date date, "
     "readings array<struct<slot: int, power_output: double, power_output_was_outlier: boolean>>, "
-    "power_output_tally bigint, week_start date"
+    "power_output_tally bigint"
 )
 
 _SCORE_TYPES = {

@@ -1,18 +1,21 @@
-"""Plain Parquet folders that restartable jobs can write to more than once without harm.
+"""Parquet folders that restartable jobs can write to more than once without harm.
 
-Each table has one writing job at a time. Any Parquet reader can read it.
+Each table has one writing job at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow.feed import DATE
-from windrow.runtime import cached
-from windrow.sources.folders import Flag, children, exists
+from windrow.functions.expressions import named, text
+from windrow.runtime import broadcast_if_small, concurrently, materialize, materialize_with
+from windrow.sources.folders import children, exists
 
 
 def distinct_values(rows: DataFrame, partition: str = DATE) -> set[str]:
@@ -21,6 +24,36 @@ def distinct_values(rows: DataFrame, partition: str = DATE) -> set[str]:
     return {value for (value,) in values.collect()}
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """Some new `rows`, and where in a table the stored rows that match them on `columns` can be."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+    count: int
+    partitions: set[str] | None
+    ranges: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str], partition: str | None = DATE) -> Arrival:
+        """Materialize the rows, noting their partitions and the range of each column."""
+        ends = {f"{end}_{c}": f"string({end}({c}))" for c in columns for end in ("min", "max")}
+        listed = f"array_join(collect_set(string({partition or 'NULL'})), ' ')"
+        stored, seen = materialize_with(rows, count="count(*)", partitions=listed, **ends)
+        ranges = [
+            f"{c} BETWEEN {text(seen[f'min_{c}'])} AND {text(seen[f'max_{c}'])}"
+            for c in columns
+            if seen["count"]
+        ]
+        partitions = set(seen["partitions"].split()) if partition else None
+        return cls(stored, columns, seen["count"], partitions, " AND ".join(ranges) or "false")
+
+    def matches_in(self, stored: DataFrame) -> DataFrame:
+        """The matching rows. The ranges let the Parquet reader skip most others unread."""
+        wanted = broadcast_if_small(self.rows.select(*self.columns), self.count)
+        return stored.where(self.ranges).join(wanted, list(self.columns), "semi")
+
+
 @dataclass(frozen=True)
 class _ParquetFolder:
     spark: SparkSession
@@ -30,17 +63,25 @@ class _ParquetFolder:
 
     def partitions(self) -> set[str]:
         """The values of the partition column that have a folder."""
-        prefix = f"{self.partition}="
-        names = children(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return self._values(self.path, self.partition)
+
+    def partitions_from(self, dates: Collection[str]) -> set[str]:
+        """The date partitions from the earliest of some dates on; none for no dates."""
+        return {value for value in self.partitions() if dates and value >= min(dates)}
+
+    def _values(self, folder: str, level: str) -> set[str]:
+        names = children(self.spark, folder)
+        return {name.removeprefix(f"{level}=") for name in names if name.startswith(f"{level}=")}
 
     def _read(self, schema: str, partitions: Collection[str] | None) -> DataFrame:
         """Only the wanted partitions are listed, however long the history is."""
         wanted = [self.path] if partitions is None else map(self._folder_of, sorted(partitions))
-        found = [folder for folder in wanted if exists(self.spark, folder)]
-        if not found:
+        return self._read_folders(schema, [f for f in wanted if exists(self.spark, f)])
+
+    def _read_folders(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self._no_rows(schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*found)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _no_rows(self, schema: str) -> DataFrame:
         rows = self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))")
@@ -52,20 +93,46 @@ class _ParquetFolder:
     def _folder_of(self, partition: str) -> str:
         return f"{self.path}/{self.partition}={partition}"
 
-    def _overwrite_partitions(self, rows: DataFrame, *levels: str) -> None:
+    def _overwrite_partitions(
+        self, rows: DataFrame, *levels: str, order: Sequence[str] = ()
+    ) -> None:
         # Rebalancing joins small partitions into one task and splits large ones over many.
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(*levels)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        balanced = rows.hint("rebalance", *filter(None, [self.partition]))
+        arranged = balanced.sortWithinPartitions(*levels, *order)
+        writer = arranged.write.partitionBy(*levels).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
+
+class PartitionedTable(_ParquetFolder):
+    """A plain table whose partitions are replaced whole."""
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. A table that was never written is empty."""
+        return self._read(self.schema, partitions)
+
+    def put(self, rows: DataFrame, covering: Collection[str] = ()) -> set[str]:
+        """Replace the partitions that occur in `rows`, which must not derive from this table.
+
+        Partitions in `covering` that get no rows are emptied, and returned.
+        """
+        absent = set(covering) - distinct_values(rows, self.partition) if covering else set()
+        for folder in map(self._folder_of, absent):
+            if exists(self.spark, folder):
+                self._no_rows(self.schema).drop(self.partition).write.parquet(folder, "overwrite")
+        self._overwrite_partitions(self._conform(rows), self.partition)
+        return absent
 
 
 class BatchLog(_ParquetFolder):
-    """An append-only table. Appending a batch again replaces the earlier attempt.
+    """A plain, append-only table. Appending a batch again replaces the earlier attempt.
 
     Rows are stored by `partition` and `batch_id`. A partitioned log expects a repeated batch to
     have the same rows, as stream batches do; with `partition=None` it may differ.
     """
 
-    def append(self, rows: DataFrame, batch_id: int, single_file: bool = False) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int, single_file: bool = False, order: Sequence[str] = ()
+    ) -> None:
         """Add a batch. A small, unpartitioned one appears all at once as a `single_file`."""
         rows = self._conform(rows)
         if self.partition is None:
@@ -73,116 +140,155 @@ class BatchLog(_ParquetFolder):
             sized.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
         else:
             numbered = rows.selectExpr("*", f"{batch_id}L AS batch_id")
-            self._overwrite_partitions(numbered, self.partition, "batch_id")
+            self._overwrite_partitions(numbered, self.partition, "batch_id", order=order)
 
-    def append_unseen(
-        self, rows: DataFrame, key: str, batch_id: int, partitions: Collection[str] | None = None
-    ) -> None:
-        """Add one copy of each row whose `key` no earlier batch brought to these partitions."""
-        earlier = self.read(partitions).where(f"batch_id < {batch_id}")
-        self.append(rows.dropDuplicates([key]).join(earlier, key, "anti"), batch_id)
+    def append_unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
+        """Add and return one copy of each row whose `key` no earlier batch brought.
+
+        Copies must share their partition. Keys that grow with time are checked almost for free.
+        """
+        arrival = Arrival.of(rows.dropDuplicates([key]), [key], self.partition)
+        earlier = self.read(arrival.partitions).where(f"batch_id < {batch_id}")
+        unseen = arrival.rows.join(arrival.matches_in(earlier), key, "anti")
+        self.append(unseen, batch_id, order=[key])
+        return self.read_batch(arrival.partitions, batch_id)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with their `batch_id`."""
         return self._read(f"{self.schema}, batch_id bigint", partitions)
 
+    def read_batch(self, partitions: Collection[str], batch_id: int) -> DataFrame:
+        """What one batch added to some partitions."""
+        return self.read([f"{value}/batch_id={batch_id}" for value in partitions]).drop("batch_id")
 
-class PartitionedTable(_ParquetFolder):
-    """A table that is revised by rewriting only the partitions that change.
 
-    Swapping partitions is not atomic, so new content that depends on the old is first written to
-    a journal. If the job stops during the swap, the next revision finishes it from there.
+@dataclass(frozen=True)
+class RevisedTable(_ParquetFolder):
+    """One row per `key`, where a batch writes only the rows that it changes. Read it with `read`.
+
+    A changed row notes the batch whose version it `replaces`, and reading leaves those versions
+    out. Batches come in ascending order, and the last may be repeated. A key must stay in one
+    partition. A partition with more than `max_batches` batches is compacted into the other of its
+    two sides, so a stop halfway leaves the side in use as it was.
     """
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        return self._read(self.schema, partitions)
+    key: Sequence[str] = field(kw_only=True)
+    max_batches: int = 32
 
-    def put(self, rows: DataFrame, covering: Collection[str] = ()) -> set[str]:
-        """Replace the partitions that occur in `rows`, which must not derive from this table.
+    def read(
+        self, partitions: Collection[str] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, now or as they were `before` a batch."""
+        return self.versions(partitions, before).drop("batch_id")
 
-        Partitions in `covering` that get no rows are emptied, and returned.
-        """
-        emptied = self._empty_absent(rows, covering)
-        self._overwrite_partitions(self._conform(rows), self.partition)
-        return emptied
+    def versions(
+        self,
+        partitions: Collection[str] | None = None,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """`read` with the `batch_id` that wrote each row. `narrow` may leave out whole keys."""
+        folders = [
+            folder
+            for home in self._homes(partitions)
+            for batch_id, folder in self._batches(home)[1].items()
+            if before is None or batch_id < before
+        ]
+        schema = f"{self.schema}, replaces bigint, is_withdrawn boolean, side int, batch_id bigint"
+        log = narrow(self._read_folders(schema, folders))
+        replaced = log.where("replaces IS NOT NULL").select(*self.key, *named(batch_id="replaces"))
+        current = log.where("NOT is_withdrawn").join(replaced, replaced.columns, "anti")
+        return current.select(*self._no_rows(self.schema).columns, "batch_id")
 
     def upsert(
         self,
         rows: DataFrame,
-        key: Sequence[str],
+        batch_id: int,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> set[str]:
-        """Replace the stored rows that share a `key` with `rows`; return the partitions touched.
+    ) -> DataFrame:
+        """Store rows with distinct keys, and return those that came out new or different.
 
-        A key must stay in one partition. With `resolve`, the stored and the new rows of those keys
-        compete: it is given both and returns what to keep.
+        With `resolve`, the stored and the new row of a key compete or combine: it is given both
+        kinds and returns one row per key.
         """
-        if self._is_new():
-            self.put(rows)
-            return self.partitions()
-        with cached(rows):
-            incoming = self._conform(rows)
-            touched = distinct_values(incoming, self.partition)
-            stored, keys = self.read(touched), incoming.select(*key)
-            if resolve is not None:
-                rivals = stored.join(keys, list(key), "semi")
-                incoming = resolve(incoming.unionByName(rivals))
-            self._revise(stored.join(keys, list(key), "anti").unionByName(incoming))
-        return touched
-
-    def sync(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Make the table equal to `rows`, withdrawing stored rows that are not among them.
-
-        With `scope`, only stored rows that match one of its rows are compared; the rest stay.
-        """
-        if self._is_new():
-            self.put(rows)
+        rows = self._conform(rows)
+        if not exists(self.spark, self.path):
+            self._write(_as_first_version(rows), F.lit(0), batch_id)
+            return self.read()
+        arrival = Arrival.of(rows, self.key, self.partition)
+        rivals = self.open(arrival.partitions, batch_id, arrival.matches_in)
+        both = arrival.rows.unionByName(rivals.drop("batch_id"))
+        return self.revise(rivals, resolve(both) if resolve else arrival.rows, batch_id)
+
+    def open(
+        self,
+        partitions: Collection[str] | None,
+        batch_id: int,
+        narrow: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """The stored rows that a batch is about to `revise`, compacted first where need be."""
+        scopes = [None] if self.partition is None else [[value] for value in partitions]
+        concurrently(self.spark, *(partial(self._compact, scope, batch_id) for scope in scopes))
+        return materialize(self.versions(partitions, batch_id, narrow))
+
+    def revise(self, opened: DataFrame, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """Put the `wanted` rows in the place of the `opened` ones; return the new and changed."""
+        key, wanted = list(self.key), self._conform(wanted)
+        whole = F.struct(*wanted.columns)
+        old = opened.select(*key, whole.alias("old"), F.col("batch_id").alias("replaces"))
+        pairs = old.join(wanted.select(*key, whole.alias("new")), key, "full")
+        changes = pairs.where("NOT old <=> new").select(
+            "replaces", *named(is_withdrawn="new IS NULL", row="coalesce(new, old)")
+        )
+        changes = Arrival.of(
+            changes.select("row.*", "replaces", "is_withdrawn"), [], self.partition
+        )
+        if changes.count:
+            self._append(changes.rows, batch_id, changes.partitions)
+        return changes.rows.where("NOT is_withdrawn").select(*wanted.columns)
+
+    def _append(
+        self, changes: DataFrame, batch_id: int, partitions: Collection[str] | None
+    ) -> None:
+        """Write each row to the side that its partition has in use."""
+        sides = [self._batches(home)[0] for home in self._homes(partitions)]
+        if self.partition is None:
+            side = F.lit(sides[0])
+        else:
+            on_second = [value for value, used in zip(sorted(partitions), sides) if used]
+            side = F.col(self.partition).cast("string").isin(on_second).cast("int")
+        self._write(changes, side, batch_id)
+
+    def _compact(self, partition: list[str] | None, batch_id: int) -> None:
+        (home,) = self._homes(partition)
+        side, batches = self._batches(home)
+        if len(batches) <= self.max_batches or batch_id in batches:
             return
-        stored = self.read() if scope is None else self.read().join(scope, scope.columns, "semi")
-        with cached(rows):
-            wanted, stored = self._conform(rows), self._conform(stored)
-            differences = wanted.exceptAll(stored).union(stored.exceptAll(wanted))
-            changed = distinct_values(differences, self.partition)
-            if not changed:
-                return
-            content = wanted.where(wanted[self.partition].cast("string").isin(*changed))
-            if scope is None:
-                self.put(content, changed)
-            else:
-                kept = self.read(changed).join(scope, scope.columns, "anti")
-                self._revise(content.unionByName(kept), changed)
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}.journal/rows"
-
-    @property
-    def _swapping(self) -> Flag:
-        return Flag(self.spark, f"{self.path}.journal/swapping")
-
-    def _is_new(self) -> bool:
-        """Finish an interrupted swap, if any, and tell whether the table was never written."""
-        if self._swapping.is_set():
-            self._swap()
-        return not exists(self.spark, self.path)
-
-    def _revise(self, content: DataFrame, covering: Collection[str] = ()) -> None:
-        self._conform(content).write.parquet(self._journal, mode="overwrite")
-        self._empty_absent(self._read_journal(), covering)
-        self._swapping.set()
-        self._swap()
-
-    def _swap(self) -> None:
-        self.put(self._read_journal())
-        self._swapping.clear()
-
-    def _read_journal(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._journal)
-
-    def _empty_absent(self, rows: DataFrame, partitions: Collection[str]) -> set[str]:
-        absent = set(partitions) - distinct_values(rows, self.partition) if partitions else set()
-        for folder in map(self._folder_of, absent):
-            if exists(self.spark, folder):
-                self._no_rows(self.schema).drop(self.partition).write.parquet(folder, "overwrite")
-        return absent
+        # The spare side is emptied first. Its one batch then appears all at once, when complete.
+        self._no_rows(self.schema).write.parquet(f"{home}/side={1 - side}", mode="overwrite")
+        self._write(_as_first_version(self.read(partition)), F.lit(1 - side), max(batches))
+
+    def _write(self, changes: DataFrame, side: Column, batch_id: int) -> None:
+        placed = changes.withColumns({"side": side, "batch_id": F.lit(batch_id)})
+        levels = filter(None, [self.partition, "side", "batch_id"])
+        self._overwrite_partitions(placed, *levels, order=self.key)
+
+    def _homes(self, partitions: Collection[str] | None) -> list[str]:
+        """The folders that hold the sides of some partitions, or of all."""
+        if self.partition is None:
+            return [self.path]
+        values = self.partitions() if partitions is None else partitions
+        return list(map(self._folder_of, sorted(values)))
+
+    def _batches(self, home: str) -> tuple[int, dict[int, str]]:
+        """The side in use, which is the one that starts later, and its folder for each batch."""
+        sides = []
+        for side in (0, 1):
+            folder = f"{home}/side={side}"
+            numbers = sorted(map(int, self._values(folder, "batch_id")))
+            sides.append((side, {number: f"{folder}/batch_id={number}" for number in numbers}))
+        return max(sides, key=lambda side: list(side[1]))
+
+
+def _as_first_version(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *named(replaces="bigint(NULL)", is_withdrawn="false"))

@@ -2,7 +2,7 @@
 
 No job drops a row for being late, so none can use a watermark, and a state store would have to
 hold every message for ever. What grows with the messages is therefore kept in date-partitioned
-tables, of which a micro-batch reads and revises only the dates it touches. The state store is used
-where state grows with the fleet alone. Every write can be repeated, so a replayed batch neither
-loses nor doubles rows.
+tables. A micro-batch reads only the stored rows that its own can meet, and writes only those that
+change. The state store is used where state grows with the fleet alone. Every write can be repeated,
+so a replayed batch neither loses nor doubles rows.
 """

@@ -2,54 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.feed import DATE, LIVE
 from windrow.operators.standardize import with_date
-from windrow.operators.summary import TURBINE_DAY
-from windrow.runtime import lookup
-from windrow.sources.stored import BatchLog, distinct_values
+from windrow.sources.stored import BatchLog
 from windrow.sources.tables import SCHEMAS
 
 
-@dataclass(frozen=True)
-class Arrival:
-    """The `dates` that a batch touches, all messages `known` for them, and the `new` ones."""
-
-    dates: set[str]
-    known: DataFrame
-    new: DataFrame
-
-    def of_changed_days(self) -> DataFrame:
-        """All known messages of the turbine-days that gained one."""
-        changed = lookup(self.new.select(*TURBINE_DAY).distinct())
-        return self.known.join(changed, TURBINE_DAY, "semi")
-
-
-class MessageLog:
-    """Each message once, stored by the date of its measurement.
-
-    Copies share that date, so a batch is only checked against the dates that occur in it.
-    """
+class MessageLog(BatchLog):
+    """Each message once, stored by the date of its measurement and in the order of its id."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._log = BatchLog(spark, path, f"{SCHEMAS['live_readings']}, {DATE} date")
+        super().__init__(spark, path, f"{SCHEMAS['live_readings']}, {DATE} date")
 
-    def record(self, batch: DataFrame, batch_id: int) -> Arrival:
-        """Add the batch's unseen messages, skipping those without a measuring time."""
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add and return the batch's unseen messages, skipping those without a measuring time."""
         messages = with_date(batch.where("measured_at IS NOT NULL"), LIVE)
-        dates = distinct_values(messages)
-        self._log.append_unseen(messages, "message_id", batch_id, dates)
-        known = self.read(dates)
-        return Arrival(dates, known, known.where(f"batch_id = {batch_id}"))
-
-    def read(self, dates: Collection[str]) -> DataFrame:
-        """The messages of those dates, each with the `batch_id` that first brought it."""
-        return self._log.read(dates)
-
-    def dates(self) -> set[str]:
-        """The dates that have messages."""
-        return self._log.partitions()
+        return self.append_unseen(messages, "message_id", batch_id)

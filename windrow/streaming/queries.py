@@ -11,7 +11,8 @@ from windrow.plans.queries import unpacked_deliveries
 from windrow.runtime import new_folder
 from windrow.sources.csv_files import stream_csv
 from windrow.sources.tables import read_table, stream_table
-from windrow.streaming.readings import BestReadings, DailyScores, Intake
+from windrow.streaming.daily_scores import DailyScores
+from windrow.streaming.readings import BestReadings, Intake
 from windrow.streaming.sensor_alerts import SensorAlerts
 from windrow.streaming.status import ReportingSessions, StatusBoard
 from windrow.streaming.stop_checks import PowerDuringStops

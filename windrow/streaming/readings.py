@@ -1,4 +1,4 @@
-"""The daily job's stages, kept current while raw records stream in."""
+"""Tables of valid and of best readings, kept current while raw records stream in."""
 
 from __future__ import annotations
 
@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.config import DEFAULTS, JobConfig
-from windrow.feed import DATE, HOURLY, POWER, SOURCE
+from windrow.feed import HOURLY, SOURCE
 from windrow.functions.expressions import named
 from windrow.functions.parsing import parse_number
-from windrow.functions.times import week_start
 from windrow.operators.dedupe import keep_best
-from windrow.operators.grid import Grid, pack_days
 from windrow.operators.sanitize import sanitize
 from windrow.operators.standardize import rejected_rows, standardize, valid_rows, with_date
-from windrow.operators.summary import TURBINE_DAY
 from windrow.plans import schemas
-from windrow.plans.cleaning import score_grid
-from windrow.plans.publish import ANOMALIES, SUMMARY
 from windrow.runtime import cached, concurrently
-from windrow.sources.stored import BatchLog, PartitionedTable
+from windrow.sources.stored import BatchLog, RevisedTable
 from windrow.streaming.job import StreamJob
 
 _FLAGS = [measure.outlier_flag for measure in HOURLY.measures]
@@ -70,23 +65,23 @@ class BestReadings(StreamJob):
         super().__init__(spark, folder)
         self.config = config
         schema = ", ".join([schemas.READINGS, *(f"{flag} boolean" for flag in _FLAGS)])
-        self.readings = PartitionedTable(spark, f"{folder}/best_readings", schema)
+        self.readings = RevisedTable(spark, f"{folder}/best_readings", schema, key=HOURLY.key)
         self.quarantine = _quarantine(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Let the batch's rows challenge the stored winners."""
         self.merge(batch, batch_id)
 
-    def merge(self, raw: DataFrame, batch_id: int) -> set[str]:
-        """Merge raw records into the table, and return the dates that they touch."""
+    def merge(self, raw: DataFrame, batch_id: int) -> DataFrame:
+        """Merge raw records into the table, and return the winners that are new."""
         typed = standardize(raw)
         winners = self._winners(with_date(valid_rows(typed)))
-        dates, _ = concurrently(
+        changed, _ = concurrently(
             self.spark,
-            partial(self.readings.upsert, winners, HOURLY.key, resolve=self._replay),
+            partial(self.readings.upsert, winners, batch_id, resolve=self._replay),
             partial(self.quarantine.append, rejected_rows(typed), batch_id),
         )
-        return dates
+        return changed
 
     def result(self) -> DataFrame:
         """The stored readings, without their text."""
@@ -100,39 +95,5 @@ class BestReadings(StreamJob):
         return self._winners(sanitized.drop(*_FLAGS).withColumns(as_delivered))
 
 
-class DailyScores(StreamJob):
-    """Keeps `summary` and `anomalies` equal to a batch run over all records seen so far.
-
-    Only the dates that a batch touches are deduplicated and packed again. One new value can move a
-    median, though, and with it any imputed day. So scoring goes over all packed days, which hold
-    power alone, and then rewrites the dates that came out differently.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, config: JobConfig = DEFAULTS) -> None:
-        super().__init__(spark, folder)
-        self.config = config
-        self.best = BestReadings(spark, folder, config)
-        self._days = PartitionedTable(spark, f"{folder}/days", schemas.PACKED_POWER, "week_start")
-        self.summary = PartitionedTable(spark, f"{folder}/{SUMMARY}", schemas.SCORES)
-        self.anomalies = PartitionedTable(spark, f"{folder}/{ANOMALIES}", schemas.SCORES)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch, repack its dates, score again and store what changed."""
-        feed = self.config.feed.only(POWER)
-        touched = self.best.readings.read(self.best.merge(batch, batch_id))
-        days = pack_days(touched.select(*feed.key, POWER.name, POWER.outlier_flag), feed)
-        self._days.upsert(days.select("*", *named(week_start=week_start(DATE))), TURBINE_DAY)
-        scores = score_grid(Grid.of_stored(self._days.read(), feed), self.config)
-        concurrently(
-            self.spark,
-            partial(self.summary.sync, scores),
-            partial(self.anomalies.sync, scores.where("is_anomaly")),
-        )
-
-    def result(self) -> DataFrame:
-        """The verdict of every turbine-day."""
-        return self.summary.read().select(*schemas.VERDICT_COLUMNS)
-
-
 def _quarantine(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/quarantine", schemas.QUARANTINE, partition=None)

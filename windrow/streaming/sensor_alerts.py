@@ -9,23 +9,25 @@ brought together per turbine.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.feed import DATE, POWER
-from windrow.functions.expressions import named, struct
+from windrow.functions.expressions import date_literal, named, struct
 from windrow.operators.summary import TURBINE_DAY
-from windrow.sources.stored import PartitionedTable
+from windrow.runtime import broadcast_if_small, concurrently, materialize
+from windrow.sources.stored import Arrival, RevisedTable
 from windrow.streaming.job import StreamJob
 from windrow.streaming.messages import MessageLog
 
 IN_A_ROW = 3
 
 _ORDER = ["measured_at", "message_id"]
-_MARKS = (
-    "turbine_id bigint, measured_at timestamp, message_id bigint, is_bad boolean, "
-    "is_decisive boolean, bad_count bigint, "
-    "outcome struct<cleared_at: timestamp, bad_messages: bigint>, measurement_date date"
+_OPENINGS = (
+    "turbine_id bigint, past array<struct<measured_at: timestamp, message_id: bigint, "
+    "is_bad: boolean, is_decisive: boolean, bad_so_far: bigint>>, measurement_date date"
 )
 _ALERTS = (
     "turbine_id bigint, raised_message_id bigint, raised_at timestamp, cleared_at timestamp, "
@@ -34,21 +36,50 @@ _ALERTS = (
 
 
 class SensorAlerts(StreamJob):
-    """Keeps one row per alert in `alerts`. Late messages can move, add or withdraw alerts."""
+    """Keeps one row per alert in `alerts`. Late messages can move, add or withdraw alerts.
+
+    Three marks sum up a turbine's past: its last change of state and its last two messages. They
+    are stored as the opening of each of its days, and of the last of all dates for whatever comes
+    next. A batch replays each of its turbines from the opening of the first day that it changes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._messages = MessageLog(spark, f"{folder}/messages")
-        self._marks = PartitionedTable(spark, f"{folder}/marks", _MARKS)
-        self.alerts = PartitionedTable(spark, f"{folder}/alerts", _ALERTS)
+        self._openings = RevisedTable(spark, f"{folder}/openings", _OPENINGS, key=TURBINE_DAY)
+        self.alerts = RevisedTable(spark, f"{folder}/alerts", _ALERTS, key=["raised_message_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Condense the changed turbine-days again, and redo the alerts of their turbines."""
-        arrival = self._messages.record(batch, batch_id)
-        self._marks.upsert(condense(arrival.of_changed_days()), TURBINE_DAY)
-        turbines = arrival.new.select("turbine_id").distinct()
-        marks = self._marks.read().join(turbines, "turbine_id", "semi")
-        self.alerts.sync(alerts_from(marks), scope=turbines)
+        """Replay the turbines that gained a message, and store what comes out differently."""
+        new = self._messages.record(batch, batch_id)
+        firsts = new.groupBy("turbine_id").agg(*named(first_day=f"min({DATE})"))
+        changed = Arrival.of(firsts, ["turbine_id"], "first_day")
+        if not changed.count:
+            return
+        first_days = broadcast_if_small(changed.rows, changed.count)
+
+        def replayed(rows: DataFrame) -> DataFrame:
+            own = rows.where(changed.ranges).join(first_days, "turbine_id")
+            return own.where(f"{DATE} >= first_day").drop("first_day")
+
+        dates = self._messages.partitions_from(changed.partitions)
+        openings = self._openings.open(dates | {str(date.max)}, batch_id, replayed)
+        past = Arrival.of(
+            _past_marks(openings.join(first_days, "turbine_id")), ["raised_message_id"]
+        )
+        recent = condense(replayed(self._messages.read(dates)))
+        marks = recent.unionByName(past.rows, allowMissingColumns=True)
+        marks = materialize(marks.select(recent.columns))
+
+        def at_stake(alerts: DataFrame) -> DataFrame:
+            return replayed(alerts).unionByName(past.matches_in(alerts))
+
+        alerts = self.alerts.open(dates | past.partitions, batch_id, at_stake)
+        concurrently(
+            self.spark,
+            partial(self.alerts.revise, alerts, alerts_from(marks), batch_id),
+            partial(self._openings.revise, openings, replayed(_openings_from(marks)), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """All alerts; those still open have no `cleared_at`."""
@@ -107,6 +138,41 @@ def alerts_from(marks: DataFrame) -> DataFrame:
     )
 
 
+def _openings_from(marks: DataFrame) -> DataFrame:
+    """Each turbine's `past` at the end of each day, dated as its next day."""
+    in_order = _in_order(["turbine_id"])
+    mark = "struct(measured_at, message_id, is_bad, is_decisive, bad_so_far)"
+    last_change = f"last(if(changes, {mark}, NULL), true) OVER ({in_order})"
+    past = f"array({last_change}, lag({mark}) OVER ({in_order}), {mark})"
+    next_day = f"lead({DATE}, 1, {date_literal(date.max)}) OVER ({in_order})"
+    return (
+        _follow_state(marks.where("outcome IS NULL"), ["turbine_id"])
+        .select("*", *named(past=past, next_day=next_day))
+        .where(f"next_day <> {DATE}")
+        .selectExpr(
+            "turbine_id",
+            "sort_array(array_distinct(array_compact(past))) AS past",
+            f"next_day AS {DATE}",
+        )
+    )
+
+
+def _past_marks(openings: DataFrame) -> DataFrame:
+    """The marks that sum up each turbine's time before its `first_day`, if it had any.
+
+    Any of them may have raised a stored alert.
+    """
+    earliest = openings.groupBy("turbine_id", "first_day").agg(*named(past=f"min_by(past, {DATE})"))
+    marks = earliest.selectExpr("*", "posexplode(past) AS (place, mark)")
+    return marks.where("mark.measured_at < first_day").selectExpr(
+        "turbine_id",
+        "mark.*",
+        "mark.message_id AS raised_message_id",
+        "mark.bad_so_far - coalesce(get(past, place - 1).bad_so_far, 0) AS bad_count",
+        f"to_date(mark.measured_at) AS {DATE}",
+    )
+
+
 def _in_order(group: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(_ORDER)}"
 

@@ -11,16 +11,15 @@ from windrow.functions.expressions import named
 from windrow.functions.times import floor_time, micros
 from windrow.operators.series import merge_spans
 from windrow.operators.summary import TURBINE_DAY
-from windrow.sources.stored import PartitionedTable
+from windrow.sources.stored import Arrival, RevisedTable
 from windrow.streaming.job import StreamJob
 from windrow.streaming.messages import MessageLog
 
 _BOARD = (
     "turbine_id bigint, last_message_id bigint, last_measured_at timestamp, wind_speed double, "
     "wind_direction double, power_output double, wind_speed_at timestamp, "
-    "wind_direction_at timestamp, power_output_at timestamp, shard int"
+    "wind_direction_at timestamp, power_output_at timestamp"
 )
-_SHARDS = 8
 _SESSION_PIECES = (
     "turbine_id bigint, span_start bigint, span_end bigint, message_count bigint, "
     "measurement_date date"
@@ -38,7 +37,7 @@ class StatusBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.board = PartitionedTable(spark, f"{folder}/status", _BOARD, "shard")
+        self.board = RevisedTable(spark, f"{folder}/status", _BOARD, None, key=["turbine_id"])
 
     def shape(self, stream: DataFrame) -> DataFrame:
         """Aggregate the stream to one row per turbine."""
@@ -56,18 +55,16 @@ class StatusBoard(StreamJob):
                 "latest.measured_at AS last_measured_at",
                 *(f"{name}.{name}" for name in LIVE.names),
                 *(f"{name}.measured_at AS {name}_at" for name in LIVE.names),
-                f"pmod(hash(turbine_id), {_SHARDS}) AS shard",
             )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the rows of the turbines that sent anything."""
-        # Spark 4.1 cannot cache a batch that still carries its state store's sort order.
-        self.board.upsert(batch.repartition("shard"), ["turbine_id"])
+        self.board.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The board, with one row per turbine."""
-        return self.board.read().drop("shard")
+        return self.board.read()
 
 
 class ReportingSessions(StreamJob):
@@ -83,15 +80,16 @@ class ReportingSessions(StreamJob):
         super().__init__(spark, folder)
         self._silence = silence
         self._messages = MessageLog(spark, f"{folder}/messages")
-        self._pieces = PartitionedTable(spark, f"{folder}/session_pieces", _SESSION_PIECES)
+        self._pieces = RevisedTable(
+            spark, f"{folder}/session_pieces", _SESSION_PIECES, key=["turbine_id", "span_start"]
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Redo the pieces of the turbine-days that gained a message."""
+        """Merge the new messages into the pieces of their turbine-days."""
         # Messages within one stretch as long as the silence always share a session, so a turbine
         # is down to one row per stretch before anything is sorted.
         stretches = (
             self._messages.record(batch, batch_id)
-            .of_changed_days()
             .groupBy(*TURBINE_DAY, *named(stretch=floor_time("measured_at", self._silence)))
             .agg(
                 *named(
@@ -101,7 +99,10 @@ class ReportingSessions(StreamJob):
                 )
             )
         )
-        self._pieces.upsert(self._merge(stretches, TURBINE_DAY), TURBINE_DAY)
+        arrival = Arrival.of(stretches.drop("stretch"), TURBINE_DAY)
+        pieces = self._pieces.open(arrival.partitions, batch_id, arrival.matches_in)
+        merged = self._merge(arrival.rows.unionByName(pieces.drop("batch_id")), TURBINE_DAY)
+        self._pieces.revise(pieces, merged, batch_id)
 
     def result(self) -> DataFrame:
         """Every session, the still open ones included, with the silence before it."""

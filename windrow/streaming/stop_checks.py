@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.feed import POWER
-from windrow.functions.expressions import array, named, text
+from windrow.functions.expressions import array, date_literal, named, text
 from windrow.functions.times import HOURS_PER_DAY, hour_number
 from windrow.runtime import concurrently, never_broadcast
 from windrow.sources.stored import BatchLog, distinct_values
 from windrow.streaming.job import StreamJob
 from windrow.streaming.messages import MessageLog
 
-_STOPS = "stop_id bigint, turbine_id bigint, started_at timestamp, ended_at timestamp"
+_STOPS = "stop_id bigint, turbine_id bigint, started_at timestamp, ended_at timestamp, ends_on date"
 _ALERTS = (
     "stop_id bigint, message_id bigint, turbine_id bigint, started_at timestamp, "
     "measured_at timestamp, power_output double"
@@ -26,13 +27,14 @@ class PowerDuringStops(StreamJob):
     """Joins the live feed with the stream of stops, and appends each match to `alerts`.
 
     Start it with both streams, messages first. A match is made in the batch that brings the later
-    of its two sides for the first time, so it is made exactly once.
+    of its two sides for the first time, so it is made exactly once. Stops are stored by the date of
+    their end, the open ones under the last of all dates, so messages never meet those of the past.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._messages = MessageLog(spark, f"{folder}/messages")
-        self._stops = BatchLog(spark, f"{folder}/stops", _STOPS, partition=None)
+        self._stops = BatchLog(spark, f"{folder}/stops", _STOPS, partition="ends_on")
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS, partition=None)
 
     def shape(self, messages: DataFrame, stops: DataFrame) -> DataFrame:
@@ -44,20 +46,22 @@ class PowerDuringStops(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Match new messages with all stops, and new stops with the earlier messages."""
+        """Match new messages with stops that reach them, and new stops with earlier messages."""
         messages, stops = (
             batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("message", "stop")
         )
-        arrival, _ = concurrently(
+        dated = stops.select(
+            "*", *named(ends_on=f"nvl(to_date(ended_at), {date_literal(date.max)})")
+        )
+        new_messages, new_stops = concurrently(
             self.spark,
             partial(self._messages.record, messages, batch_id),
-            partial(self._stops.append_unseen, stops, "stop_id", batch_id),
+            partial(self._stops.append_unseen, dated, "stop_id", batch_id),
         )
-        stops = self._stops.read()
-        found = _matches(arrival.new, stops, arrival.dates)
+        dates = distinct_values(new_messages)
+        found = _matches(new_messages, self._stops.read(self._stops.partitions_from(dates)), dates)
         if batch_id > 0:
-            new_stops = stops.where(f"batch_id = {batch_id}")
-            dates = distinct_values(_on_dates(new_stops, self._messages.dates()), "day")
+            dates = distinct_values(_on_dates(new_stops, self._messages.partitions()), "day")
             earlier = self._messages.read(dates).where(f"batch_id < {batch_id}")
             found = found.unionByName(_matches(earlier, new_stops, dates))
         self.alerts.append(found, batch_id)

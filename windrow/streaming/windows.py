@@ -1,4 +1,4 @@
-"""Tumbling and sliding windows over the live feed. A window is redone when it gains a message."""
+"""Tumbling and sliding windows over the live feed. New messages are added to stored sums."""
 
 from __future__ import annotations
 
@@ -12,15 +12,20 @@ from windrow.functions.expressions import named
 from windrow.functions.times import HOUR, floor_time, interval
 from windrow.operators.registry import having_registry
 from windrow.runtime import concurrently
-from windrow.sources.stored import BatchLog, PartitionedTable, distinct_values
+from windrow.sources.stored import Arrival, BatchLog, RevisedTable
 from windrow.sources.tables import SCHEMAS
 from windrow.streaming.job import StreamJob
 from windrow.streaming.messages import MessageLog
 
 _HOURS = (
     "turbine_id bigint, window_start timestamp, on_time_count bigint, late_count bigint, "
-    "avg_wind_speed double, avg_power_mw double, max_power_mw double, measurement_date date"
+    "speed_sum double, speed_count bigint, power_sum double, power_count bigint, "
+    "max_power_mw double, measurement_date date"
 )
+_HOUR_KEY = ["window_start", "turbine_id"]
+_SLOTS = "slot timestamp, turbine_id bigint, n bigint, power double, measurement_date date"
+_SLOT_KEY = ["slot", "turbine_id"]
+_WINDOW_KEY = ["window_start", "site_id"]
 _SET_ASIDE = f"{SCHEMAS['live_readings']}, reason string, received_on date"
 _SITE_WINDOWS = (
     "site_id bigint, window_start timestamp, window_end timestamp, message_count bigint, "
@@ -41,7 +46,7 @@ class HourlyWindows(StreamJob):
         super().__init__(spark, folder)
         self._is_late = f"(received_at > measured_at + {interval(allowed_delay)})"
         self._messages = MessageLog(spark, f"{folder}/messages")
-        self.hours = PartitionedTable(spark, f"{folder}/hours", _HOURS)
+        self.hours = RevisedTable(spark, f"{folder}/hours", _HOURS, key=_HOUR_KEY)
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", _SET_ASIDE, "received_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,24 +59,34 @@ class HourlyWindows(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per turbine and hour with any message."""
-        return self.hours.read().drop(DATE)
+        return self.hours.read().selectExpr(
+            "turbine_id",
+            "window_start",
+            "on_time_count",
+            "late_count",
+            "try_divide(speed_sum, speed_count) AS avg_wind_speed",
+            "try_divide(power_sum, power_count) AS avg_power_mw",
+            "max_power_mw",
+        )
 
     def _revise_hours(self, batch: DataFrame, batch_id: int) -> None:
-        arrival = self._messages.record(batch, batch_id)
-        on_time = f"FILTER (WHERE NOT {self._is_late})"
-        hours = arrival.known.groupBy(
-            "turbine_id", *named(window_start=floor_time("measured_at", HOUR)), DATE
-        ).agg(
+        speed, power = (f"if({self._is_late}, NULL, {m.if_possible})" for m in (SPEED, POWER))
+        singles = self._messages.record(batch, batch_id).select(
+            "turbine_id",
+            DATE,
             *named(
-                on_time_count=f"count(*) {on_time}",
-                late_count=f"count_if({self._is_late})",
-                avg_wind_speed=f"avg({SPEED.if_possible}) {on_time}",
-                avg_power_mw=f"avg({POWER.if_possible}) {on_time}",
-                max_power_mw=f"max({POWER.if_possible}) {on_time}",
-                has_changed=f"max(batch_id) = {batch_id}",
-            )
+                window_start=floor_time("measured_at", HOUR),
+                on_time_count=f"int(NOT {self._is_late})",
+                late_count=f"int({self._is_late})",
+                speed_sum=speed,
+                speed_count=f"int({speed} IS NOT NULL)",
+                power_sum=power,
+                power_count=f"int({power} IS NOT NULL)",
+                max_power_mw=power,
+            ),
         )
-        self.hours.upsert(hours.where("has_changed"), ["turbine_id", "window_start"])
+        add_up = partial(_add_up, key=_HOUR_KEY, max_power_mw="max(max_power_mw)")
+        self.hours.upsert(add_up(singles), batch_id, resolve=add_up)
 
     def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
         aside = batch.where(f"measured_at IS NULL OR {self._is_late}").selectExpr(
@@ -79,8 +94,7 @@ class HourlyWindows(StreamJob):
             "if(measured_at IS NULL, 'no measured_at', 'late') AS reason",
             "to_date(received_at) AS received_on",
         )
-        dates = distinct_values(aside, "received_on")
-        self.set_aside.append_unseen(aside, "message_id", batch_id, dates)
+        self.set_aside.append_unseen(aside, "message_id", batch_id)
 
 
 class SlidingSitePower(StreamJob):
@@ -93,31 +107,36 @@ class SlidingSitePower(StreamJob):
         super().__init__(spark, folder)
         self._turbines = turbines
         self._messages = MessageLog(spark, f"{folder}/messages")
-        self.windows = PartitionedTable(spark, f"{folder}/site_windows", _SITE_WINDOWS)
+        self._slots = RevisedTable(spark, f"{folder}/slots", _SLOTS, key=_SLOT_KEY)
+        self.windows = RevisedTable(spark, f"{folder}/site_windows", _SITE_WINDOWS, key=_WINDOW_KEY)
 
     def shape(self, stream: DataFrame) -> DataFrame:
         """Keep only the messages with a possible power."""
         return stream.where(POWER.is_possible)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Sum up ten-minute slots, spread them over their windows, and store the changed ones."""
-        new = self._messages.record(batch, batch_id).new
-        # A window that crosses midnight also holds messages of the date before or after.
-        ends = ", ".join(f"to_date(measured_at {sign} {interval(HOUR)})" for sign in "-+")
-        around = distinct_values(new.selectExpr(f"explode(array({ends})) AS {DATE}"))
-        slots = (
-            self._messages.read(around)
-            .groupBy("turbine_id", *named(slot=floor_time("measured_at", LIVE.step)))
-            .agg(*named(n="count(*)", power="sum(power_output)", batch_id="max(batch_id)"))
+        """Add the messages to their ten-minute slots, and redo the windows over those."""
+        singles = self._messages.record(batch, batch_id).select(
+            "turbine_id",
+            DATE,
+            *named(slot=floor_time("measured_at", LIVE.step), n="1", power=POWER.name),
+        )
+        add_up = partial(_add_up, key=_SLOT_KEY)
+        changed = self._slots.upsert(add_up(singles), batch_id, resolve=add_up)
+
+        reach, step = interval(HOUR - LIVE.step), interval(LIVE.step)
+        nearby = f"explode(sequence(slot - {reach}, slot + {reach}, {step})) AS slot"
+        around = changed.select("slot").distinct().selectExpr(nearby)
+        needed = Arrival.of(
+            around.distinct().selectExpr("slot", f"to_date(slot) AS {DATE}"), ["slot"]
         )
-        starts = f"sequence(slot - {interval(HOUR - LIVE.step)}, slot, {interval(LIVE.step)})"
-        site_window = ["site_id", "window_start"]
+        slots = self._slots.versions(needed.partitions, narrow=needed.matches_in)
         windows = (
             having_registry(slots, self._turbines, "site_id")
-            .selectExpr("*", f"explode({starts}) AS window_start")
-            .groupBy(*site_window, "turbine_id")
+            .selectExpr("*", f"explode(sequence(slot - {reach}, slot, {step})) AS window_start")
+            .groupBy(*_WINDOW_KEY, "turbine_id")
             .agg(*named(n="sum(n)", power="sum(power) / sum(n)", batch_id="max(batch_id)"))
-            .groupBy(*site_window)
+            .groupBy(*_WINDOW_KEY)
             .agg(
                 *named(
                     window_end=f"window_start + {interval(HOUR)}",
@@ -129,8 +148,14 @@ class SlidingSitePower(StreamJob):
                 )
             )
         )
-        self.windows.upsert(windows.where("has_changed"), site_window)
+        self.windows.upsert(windows.where("has_changed"), batch_id)
 
     def result(self) -> DataFrame:
         """One row per site and window with any kept message."""
         return self.windows.read().drop(DATE)
+
+
+def _add_up(rows: DataFrame, key: list[str], **other_figures: str) -> DataFrame:
+    """One row per key and date, with the sum of every column that is not among `other_figures`."""
+    sums = {name: f"sum({name})" for name in rows.drop(*key, DATE).columns}
+    return rows.groupBy(*key, DATE).agg(*named(**(sums | other_figures)))
