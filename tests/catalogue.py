@@ -23,6 +23,18 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and not name.startswith("_")
 }
 
+# These register tables under the same names, so only one of them can run at a time.
+PUBLISHING = {
+    "csv_to_warehouse",
+    "daily_anomalies",
+    "folder_tree_run",
+    "monthly_run",
+    "publish_caller_tables",
+    "publish_run_counts",
+    "rejected_records",
+    "replace_days",
+}
+
 
 @contextmanager
 def started_early(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[str, Future]]:

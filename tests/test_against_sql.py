@@ -7,20 +7,10 @@ from contextlib import nullcontext
 
 import pytest
 
-from tests.catalogue import QUERIES, started_early
+from tests.catalogue import PUBLISHING, QUERIES, started_early
 from tests.compare import assert_same_rows, run_sql
 from windrow.statements import has_statement, statement
 
-# These register tables under the same names, so only one of them can run at a time.
-PUBLISHING = {
-    "csv_to_warehouse",
-    "daily_anomalies",
-    "monthly_run",
-    "publish_run_counts",
-    "rejected_records",
-    "replace_days",
-}
-
 
 @pytest.fixture(scope="module")
 def query_results(request, spark, data_dirs):

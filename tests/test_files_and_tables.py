@@ -13,9 +13,10 @@ from pyspark.errors import AnalysisException
 
 import windrow
 from tests.samples import HEADER, at, frame, raw, record, values
-from windrow import JobConfig, Warehouse, process, publish, read_csv, run
-from windrow.plans.publish import table_counts
-from windrow.sources.csv_files import list_files, read_listed
+from windrow import JobConfig, Warehouse, process, publish, publish_tables, read_csv, run
+from windrow.plans.publish import column_counts, table_counts
+from windrow.sources.csv_files import read_named
+from windrow.sources.folders import file_names
 
 SECOND_DAY = JobConfig(start_date="2024-03-05", end_date="2024-03-05")
 
@@ -35,7 +36,7 @@ def write_csv(path, records):
 def test_fields_go_by_position_and_ragged_lines_are_tolerated(spark, tmp_path):
     file = tmp_path / "odd name+1.csv"
     file.write_text('e,d,c,b,a\r\n1,2\r\n \r\n1,"",, 4 ,"5,5",6\r\ne,d,c,b,a')
-    assert [tuple(row) for row in read_csv(spark, str(tmp_path)).collect()] == [
+    assert [tuple(row) for row in read_csv(spark, str(tmp_path), full_paths=False).collect()] == [
         ("1", "2", None, None, None, file.name),
         ("1", None, None, " 4 ", "5,5", file.name),
         ("e", "d", "c", "b", "a", file.name),
@@ -44,20 +45,68 @@ def test_fields_go_by_position_and_ragged_lines_are_tolerated(spark, tmp_path):
 
 def test_several_paths_and_globs_are_read_and_each_must_match(spark, tmp_path):
     first, second = (write_csv(tmp_path / site / "day.csv", [record(0)]) for site in "ab")
-    records = read_csv(spark, [first, f"{tmp_path}/b/*.csv"], full_paths=True)
+    records = read_csv(spark, [first, f"{tmp_path}/b/*.csv"])
     assert values(records, "source_file") == [(f"file:{first}",), (f"file:{second}",)]
     for missing in ("c.csv", "c/*.csv"):
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
             read_csv(spark, [first, f"{tmp_path}/{missing}"])
 
 
+def test_a_file_with_damaged_lines_is_still_read_in_splits(spark, tmp_path):
+    # Made up for the test: a line of 30,000 quoted fields, and one with a stray quote and a null
+    # byte.
+    lines = [HEADER, '"wide"' + ',"x"' * 29_999, '\x00"stray', *map(str, range(50_000))]
+    (tmp_path / "big.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    records = read_csv(session, str(tmp_path))
+    assert records.rdd.getNumPartitions() > 5
+    assert sorted(row.timestamp for row in records.collect()) == sorted(["wide", *lines[2:]])
+
+
 def test_listing_includes_empty_files_and_reading_opens_only_the_chosen(spark, tmp_path):
-    write_csv(tmp_path / "new one.csv", [record(0)])
-    (tmp_path / "empty.csv").touch()
+    write_csv(tmp_path / "new [1]*.csv", [record(0)])
+    for name in ("empty.csv", ".unfinished", "_SUCCESS"):
+        (tmp_path / name).touch()
     (tmp_path / "old.csv.gz").write_text("made up for the test: opening this as gzip fails")
-    listed = dict(list_files(spark, str(tmp_path)).collect())
-    assert set(listed) == {"new one.csv", "empty.csv", "old.csv.gz"}
-    assert read_listed(spark, str(tmp_path), [listed["new one.csv"]]).count() == 1
+    assert set(file_names(spark, str(tmp_path))) == {"new [1]*.csv", "empty.csv", "old.csv.gz"}
+    assert read_named(spark, str(tmp_path), ["new [1]*.csv"]).count() == 1
+
+
+def test_equally_named_files_of_two_folders_stay_apart_by_default(spark, tmp_path):
+    for folder, power in (("monday", 1), ("tuesday", 2)):
+        write_csv(
+            tmp_path / folder / "logger.csv", [record(h, power=power + h / 99) for h in range(24)]
+        )
+    cleaned = run(spark, f"{tmp_path}/*/logger.csv").cleaned
+    assert set(values(cleaned, "source_file")) == {(f"file:{tmp_path}/monday/logger.csv",)}
+
+
+def test_any_rows_can_be_published_in_one_call(spark, tmp_path):
+    cleaned, rejected = (frame(spark, "measurement_date date, n int", [(at(0).date(), 1)]),) * 2
+    scores = frame(spark, "is_anomaly boolean", [(True,), (False,), (None,)])
+    warehouse = Warehouse(spark, str(tmp_path / "a folder"), "own_rows")
+    publish_tables(warehouse, cleaned, scores, rejected)
+    counts = column_counts(warehouse).where("column_name <> 'n'")
+    assert values(counts, "table_name", "is_partition", "row_count") == [
+        ("cleaned_measurements", True, 1),
+        ("rejected_records", False, 1),
+        ("turbine_daily_anomalies", False, 1),
+        ("turbine_daily_summary", False, 3),
+    ]
+
+
+def test_a_name_never_gives_other_rows_than_reading_does(spark, tmp_path):
+    old, new = (frame(spark, "measurement_date date, n int", [(at(24).date(), n)]) for n in (1, 4))
+    first, second = (Warehouse(spark, str(tmp_path / folder), "moved") for folder in "ab")
+    first.replace("figures", old)
+    with pytest.raises(ValueError, match="another folder"):
+        second.replace_dates("figures", new, SECOND_DAY.period)
+    second.replace("figures", new)
+    by_name = spark.table("moved.figures")
+    assert values(by_name, "n") == values(second.read("figures"), "n") == [(4,)]
+    with pytest.raises(ValueError, match="another folder"):
+        first.read("figures")
 
 
 def test_the_job_publishes_four_tables_that_can_be_queried(spark, tmp_path, caplog):

@@ -3,7 +3,7 @@
 from windrow.config import JobConfig, Period
 from windrow.feed import Feed, Measure
 from windrow.plans.cleaning import Result, process
-from windrow.plans.publish import publish, run
+from windrow.plans.publish import publish, publish_tables, run
 from windrow.runtime import session_builder
 from windrow.sources.csv_files import read_csv
 from windrow.sources.warehouse import Warehouse
@@ -17,6 +17,7 @@ __all__ = [
     "Warehouse",
     "process",
     "publish",
+    "publish_tables",
     "read_csv",
     "run",
     "session_builder",

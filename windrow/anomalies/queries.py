@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.anomalies import history, peers, triage
-from windrow.feed import POWER
-from windrow.plans.cleaning import build_grid, daily_power, daily_scores
+from windrow.feed import DATE, POWER
+from windrow.plans.cleaning import build_grid, daily_power, daily_scores, process
+from windrow.plans.publish import column_counts, publish_tables
+from windrow.runtime import materialize, new_folder
 from windrow.sources.tables import read_raw, read_table
+from windrow.sources.warehouse import Warehouse
 
 
 def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +19,21 @@ def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.score_against_site(summary, read_table(spark, data_dir, "turbines"))
 
 
+def publish_caller_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the site scores in place of the fleet's, and count what each stored column holds."""
+    result = process(read_raw(spark, data_dir))
+    scores = peers.score_against_site(result.daily_summary, read_table(spark, data_dir, "turbines"))
+    is_anomaly = "if(peer_z_score IS NULL, NULL, anomaly_direction <> 'NORMAL') AS is_anomaly"
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    publish_tables(
+        warehouse,
+        result.cleaned.select("timestamp", DATE, "turbine_id", POWER.name),
+        scores.selectExpr("*", is_anomaly),
+        result.rejected.select("raw_timestamp", "rejection_reason"),
+    )
+    return materialize(column_counts(warehouse))
+
+
 def robust_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine-day scored by median and median absolute deviation."""
     return peers.score_robustly(daily_power(read_raw(spark, data_dir)))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.config import DEFAULTS, JobConfig, Period
 from windrow.feed import DATE
-from windrow.functions.expressions import named, text
+from windrow.functions.expressions import named, row_per, text
 from windrow.plans.cleaning import Result, process
 from windrow.runtime import concurrently
 from windrow.sources.csv_files import read_csv
@@ -31,13 +31,13 @@ def run(
     config: JobConfig = DEFAULTS,
     warehouse: Warehouse | None = None,
     keep_other_dates: bool = False,
-    full_paths: bool = False,
+    full_paths: bool = True,
 ) -> Result:
     """Process CSV files, folders or globs; given a warehouse, publish and log the row counts.
 
     Publishing replaces the tables whole. With `keep_other_dates` it replaces only the dates of the
-    run, which must then have a start and an end date. With `full_paths`, `source_file` holds each
-    file's path instead of its name.
+    run, which must then have a start and an end date. `source_file` holds each file's path, so that
+    equally named files of different folders stay apart; without `full_paths`, only its name.
     """
     if keep_other_dates and not config.period.is_closed:
         raise ValueError("keeping other dates needs both a start date and an end date")
@@ -50,21 +50,51 @@ def run(
 
 
 def publish(result: Result, warehouse: Warehouse, only: Period | None = None) -> None:
-    """Store the four tables, replacing them whole or `only` the dates of a closed period.
-
-    The summary table holds all scored rows. Rejected records have no reliable date, so their table
-    is always replaced whole.
+    """`publish_tables` for the outputs of a run."""
+    publish_tables(warehouse, result.cleaned, result.anomaly_scores, result.rejected, only)
+
+
+def publish_tables(
+    warehouse: Warehouse,
+    cleaned: DataFrame,
+    scores: DataFrame,
+    rejected: DataFrame,
+    only: Period | None = None,
+) -> None:
+    """Store any rows as the four tables, replacing these whole or `only` a closed period's dates.
+
+    The summary table holds all `scores`, and the anomaly table those whose `is_anomaly` is true; no
+    other column is required. Rejected records have no reliable date, so their table is never
+    partitioned and always replaced whole.
     """
     store = warehouse.replace if only is None else partial(warehouse.replace_dates, period=only)
     concurrently(
         warehouse.spark,
-        partial(store, CLEANED, result.cleaned),
-        partial(store, SUMMARY, result.anomaly_scores),
-        partial(store, ANOMALIES, result.anomalies),
-        partial(warehouse.replace, REJECTED, result.rejected, by_date=False),
+        partial(store, CLEANED, cleaned),
+        partial(store, SUMMARY, scores),
+        partial(store, ANOMALIES, scores.where("is_anomaly")),
+        partial(warehouse.replace, REJECTED, rejected, by_date=False),
     )
 
 
+def column_counts(warehouse: Warehouse) -> DataFrame:
+    """Per published table and column: whether it partitions the table, rows and non-null values."""
+
+    def counts(table: str) -> DataFrame:
+        rows, layout = warehouse.table(table), warehouse.partition_columns(table)
+        figures = {
+            column: {
+                "is_partition": str(column in layout),
+                "row_count": "count(*)",
+                "non_null_count": f"count(`{column}`)",
+            }
+            for column in rows.columns
+        }
+        return rows.select(*named(table_name=text(table)), row_per("column_name", figures))
+
+    return _over_tables(warehouse, counts)
+
+
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """Per published table, the rows stored and the date partitions that hold any."""
 
@@ -73,5 +103,9 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
         figures = named(table_name=text(table), row_count="count(*)", date_partitions=dates)
         return warehouse.read(table).agg(*figures)
 
-    listings = (partial(counts, table) for table in (CLEANED, SUMMARY, ANOMALIES, REJECTED))
+    return _over_tables(warehouse, counts)
+
+
+def _over_tables(warehouse: Warehouse, report: Callable[[str], DataFrame]) -> DataFrame:
+    listings = (partial(report, table) for table in (CLEANED, SUMMARY, ANOMALIES, REJECTED))
     return reduce(DataFrame.union, concurrently(warehouse.spark, *listings))

@@ -5,11 +5,13 @@ Jobs that store tables do so in a new folder under `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.config import JobConfig
 from windrow.feed import DATE, DIRECTION, HOURLY, POWER, SOURCE, SPEED
-from windrow.functions.expressions import date_literal
+from windrow.functions.expressions import date_literal, named, text
 from windrow.operators.impute import TIERS, substitutes, tier_counts
 from windrow.operators.standardize import rejected_rows, standardize
 from windrow.operators.summary import fleet_overview
@@ -17,11 +19,12 @@ from windrow.plans import cleaning
 from windrow.plans.backfill import backfill
 from windrow.plans.file_load import FileLoader
 from windrow.plans.late_data import merge_deliveries, restatements
-from windrow.plans.publish import ANOMALIES, REJECTED, SUMMARY, publish, run, table_counts
+from windrow.plans.publish import ANOMALIES, CLEANED, REJECTED, SUMMARY, publish, run, table_counts
 from windrow.plans.schemas import VERDICT_COLUMNS
 from windrow.plans.variants import clean_live_feed, clean_with_model_limits
 from windrow.runtime import new_folder
 from windrow.sources.csv_files import read_csv, unpack_archive
+from windrow.sources.folders import children
 from windrow.sources.tables import read_raw, read_table
 from windrow.sources.warehouse import Warehouse
 
@@ -35,7 +38,7 @@ CUSTOM_LIMITS = JobConfig(
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text records of all archived CSV deliveries, each with the name of its file."""
-    return read_csv(spark, unpacked_deliveries(spark, data_dir))
+    return read_csv(spark, unpacked_deliveries(spark, data_dir), full_paths=False)
 
 
 def standardize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +168,22 @@ def custom_limits_run(
 def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job over the archived CSV deliveries and return the published summary."""
     warehouse = _new_warehouse(spark)
-    run(spark, unpacked_deliveries(spark, data_dir), warehouse=warehouse)
+    run(spark, unpacked_deliveries(spark, data_dir), warehouse=warehouse, full_paths=False)
     return warehouse.read(SUMMARY)
 
 
+def folder_tree_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job over `<date>/<name>/readings.csv`, and trace each published hour to its file."""
+    archive, warehouse = read_table(spark, data_dir, "csv_files"), _new_warehouse(spark)
+    root = unpack_archive(archive, new_folder(spark, "tree"), "{date}/{name}/readings.csv")
+    globs = [f"{root}/{day}/*/readings.csv" for day in children(spark, root) if day[0].isdigit()]
+    run(spark, globs or root, warehouse=warehouse)
+    below_root = f"substring_index({SOURCE}, {text(f'/{posixpath.basename(root)}/')}, -1)"
+    return warehouse.read(CLEANED).select(
+        *HOURLY.key, DATE, *named(source_path=below_root), "is_gap_filled"
+    )
+
+
 def publish_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four tables from the loaded readings and report what each holds."""
     warehouse = _new_warehouse(spark)

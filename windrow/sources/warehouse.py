@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.config import Period
 from windrow.feed import DATE
 from windrow.functions.expressions import check_identifier, text
-from windrow.sources.folders import make_folder
+from windrow.sources.folders import absolute, make_folder
 from windrow.sources.stored import PartitionedTable
 
 DEFAULT_DATABASE = "wind_energy"
@@ -18,6 +21,8 @@ class Warehouse:
 
     Without `folder`, the session's warehouse folder is used. The tables are external, so a run can
     take over the files of an earlier one even if the catalog did not outlive that session.
+    Replacing a whole table points its name here. While the name points to another folder, reading
+    the table or replacing some of its dates raises `ValueError`.
     """
 
     def __init__(
@@ -40,6 +45,8 @@ class Warehouse:
     def replace_dates(self, table: str, rows: DataFrame, period: Period) -> None:
         """Replace exactly the dates of a closed period, including those that get no new rows."""
         name, path = self._name(table), self._make_room(table)
+        if self.spark.catalog.tableExists(name):
+            self._check_location(table)
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
         emptied = PartitionedTable(self.spark, path, schema).put(
             rows.where(period.contains(DATE)), covering=[str(day) for day in period.dates()]
@@ -53,12 +60,30 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({DATE} = {text(day)})")
         self.spark.catalog.refreshTable(name)
 
+    def table(self, table: str) -> DataFrame:
+        """The table as the catalog gives it by name."""
+        self._check_location(table)
+        return self.spark.table(self._name(table))
+
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns by which the catalog has the table partitioned."""
+        return self._described(table).get("partition_columns", [])
+
     def read(self, table: str) -> DataFrame:
-        """The rows in the table's files, with the date column, if any, in front."""
-        schema = self.spark.table(self._name(table)).schema
+        """The table's rows with the date column, if any, in front. They outlast its name."""
+        schema = self.table(table).schema
         rows = self.spark.read.schema(schema).parquet(f"{self._folder}/{table.lower()}")
         return rows.select(*sorted(schema.names, key=lambda name: name != DATE))
 
+    def _described(self, table: str) -> dict:
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self._name(table)} AS JSON")
+        return json.loads(description.collect()[0][0])
+
+    def _check_location(self, table: str) -> None:
+        location = absolute(self.spark, unquote(self._described(table)["location"]))
+        if location != absolute(self.spark, f"{self._folder}/{table.lower()}"):
+            raise ValueError(f"the catalog has {self._name(table)} in another folder, {location}")
+
     def _name(self, table: str) -> str:
         return f"`{self.database}`.`{check_identifier(table, 'table')}`"
 
