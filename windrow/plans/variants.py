@@ -23,6 +23,9 @@ _MODEL_LIMITS = {
     "power_limit_mw": f"coalesce({if_positive('rated_power_mw')}, {double(POWER.upper)})",
 }
 
+# The hourly feed under the limits that `with_model_limits` adds.
+MODEL_FEED = hourly_feed(*_MODEL_LIMITS)
+
 
 def grid_with_model_limits(
     raw: DataFrame, turbines: DataFrame, models: DataFrame, only: Sequence[Measure] = ()
@@ -31,31 +34,31 @@ def grid_with_model_limits(
 
     Each limit falls back to the default where the registry has no finite, positive one.
     """
-    feed = hourly_feed(*_MODEL_LIMITS)
-    feed = feed.only(*only) if only else feed
-    best = _with_limits(best_values(raw), turbines, models)
+    feed = MODEL_FEED.only(*only) if only else MODEL_FEED
+    best = with_model_limits(best_values(raw), turbines, models)
     return Grid.of_days(packed_days(best, feed, with_source=not only), feed)
 
 
 def clean_with_model_limits(raw: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
     """The cleaned hourly series under each model's own limits, which it also lists."""
     grid = grid_with_model_limits(raw, turbines, models)
-    return impute(replace(grid, roster=_with_limits(grid.entities(), turbines, models)))
+    return impute(replace(grid, roster=with_model_limits(grid.entities(), turbines, models)))
 
 
-def _with_limits(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+def with_model_limits(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+    """Add each turbine's `speed_limit_mps` and `power_limit_mw`."""
     registry = turbines.join(models, "model_id")
     listed = with_registry(rows, registry, "max_wind_speed_mps", "rated_power_mw")
     return listed.select(*rows.columns, *named(**_MODEL_LIMITS))
 
 
-def sanitized_messages(messages: DataFrame) -> DataFrame:
-    """One sanitized live message per turbine and time: the most complete, then the first id."""
-    valid = valid_rows(messages.select(*LIVE.key, *LIVE.names, "message_id"), LIVE)
-    return sanitize(keep_best(valid, LIVE, tie_breakers=["message_id"]).drop("message_id"), LIVE)
+def best_messages(messages: DataFrame) -> DataFrame:
+    """One live message per turbine and measuring time: the most complete, then the first id."""
+    timed = messages.where("measured_at IS NOT NULL").select(*LIVE.key, *LIVE.names, "message_id")
+    return keep_best(timed, LIVE, tie_breakers=["message_id"]).drop("message_id")
 
 
 def clean_live_feed(messages: DataFrame) -> DataFrame:
     """The live messages as a complete, imputed ten-minute series."""
-    cleaned = impute(Grid.of(sanitized_messages(messages), LIVE))
+    cleaned = impute(Grid.of(sanitize(best_messages(valid_rows(messages, LIVE)), LIVE), LIVE))
     return cleaned.select(*LIVE.key, *cleaned.drop(*LIVE.key, DATE).columns)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from windrow.feed import DATE, HOURLY, POWER, SOURCE
+from windrow.feed import DATE, HOURLY, LIVE, POWER, SOURCE
+from windrow.functions.angles import mean_angle, vector_sum
 from windrow.functions.expressions import named
+from windrow.functions.stats import is_finite, lower_median
+from windrow.functions.times import HOUR, floor_time, interval, micros
 from windrow.operators.dedupe import keep_best, missing_measures
+from windrow.operators.ranking import first_by
 from windrow.operators.standardize import has_bad_key, key_faults, valid_rows, with_date
 from windrow.operators.summary import TURBINE_DAY
-from windrow.runtime import lookup
+from windrow.runtime import lookup, materialize
 
 
 def account_for_rows(typed: DataFrame) -> DataFrame:
@@ -92,22 +98,47 @@ def reconcile_roster(valid: DataFrame, turbines: DataFrame) -> DataFrame:
 
 
 def reconcile_feeds(hourly: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per turbine-day with live messages on the hour, how their power compares with the files'.
+    """Per turbine-day with any live message, the signs of a clock or a scaling fault.
+
+    `messages` are deduplicated but not sanitized, as a wrongly scaled value is also an impossible
+    one, and carry their turbine's `power_limit_mw`.
 
-    Both inputs are deduplicated and sanitized. `live_only_hours` could be filled with measured
-    power instead of a median; a large difference points to a clock or a scaling fault.
+    - `clock_offset_seconds` is their mean distance from the ten-minute slots, taken on the circle
+      so that it stays within five minutes either way; null if the distances cancel.
+    - Each hour is represented by the nearest message with a finite power within five minutes of it.
+      `live_to_logged_ratio` is the median ratio over the hours with a logged power above 0.
+    - `live_only_hours` could be filled with measured power instead of a median.
     """
-    live = messages.selectExpr("turbine_id", "measured_at AS timestamp", "power_output AS live")
-    logged = hourly.selectExpr(*HOURLY.key, "power_output AS logged")
-    return (
-        with_date(live.where(HOURLY.is_on_slot).join(logged, HOURLY.key, "left"))
+    is_possible = replace(POWER, upper="power_limit_mw").is_possible
+    angle = f"(pmod(unix_micros(measured_at), {micros(LIVE.step)}) * 360 / {micros(LIVE.step)})"
+    turn = f"(pmod({mean_angle(vector_sum(angle))} + 180, 360) - 180) / 360"
+    dated = materialize(with_date(messages, LIVE))
+    sent = dated.groupBy(*TURBINE_DAY).agg(
+        *named(
+            message_count="count(*)",
+            clock_offset_seconds=f"round({turn} * {LIVE.step.total_seconds()}, 3)",
+            impossible_values=f"count_if(NOT {is_possible})",
+        )
+    )
+
+    distance = "abs(unix_micros(measured_at) - unix_micros(timestamp))"
+    nearest_hour = floor_time(f"measured_at + {interval(HOUR / 2)}", HOUR)
+    near = dated.select("*", *named(timestamp=nearest_hour)).where(
+        f"{is_finite(POWER.name)} AND {distance} <= {micros(LIVE.step / 2)}"
+    )
+    ratio = "if(logged > 0, power_output / logged, NULL)"
+    compared = (
+        first_by(near, [*HOURLY.key, DATE], [distance, "measured_at"])
+        .join(hourly.selectExpr(*HOURLY.key, "power_output AS logged"), HOURLY.key, "left")
         .groupBy(*TURBINE_DAY)
         .agg(
             *named(
-                compared_hours="count(live - logged)",
-                live_only_hours="count_if(live IS NOT NULL AND logged IS NULL)",
-                mean_difference_mw="avg(live - logged)",
-                max_abs_difference_mw="max(abs(live - logged))",
+                compared_hours="count(logged)",
+                live_only_hours=f"count_if({is_possible} AND logged IS NULL)",
+                mean_difference_mw="avg(power_output - logged)",
+                max_abs_difference_mw="max(abs(power_output - logged))",
+                live_to_logged_ratio=lower_median(f"collect_list({ratio})", f"count({ratio})"),
             )
         )
     )
+    return sent.join(compared, TURBINE_DAY, "left").fillna(0, ["compared_hours", "live_only_hours"])

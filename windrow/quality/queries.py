@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.feed import POWER, SPEED
 from windrow.operators.standardize import standardize
 from windrow.plans import cleaning
-from windrow.plans.variants import sanitized_messages
+from windrow.plans.variants import best_messages, grid_with_model_limits, with_model_limits
 from windrow.quality import deliveries, estimates, gaps, layouts, sensors
 from windrow.sources.tables import read_raw, read_table
 
@@ -40,9 +40,10 @@ def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the live feed disagrees with the logger files, and which of their holes it can fill."""
+    registry = [read_table(spark, data_dir, name) for name in ("turbines", "turbine_models")]
     return deliveries.reconcile_feeds(
-        cleaning.hourly_readings(read_raw(spark, data_dir)),
-        sanitized_messages(read_table(spark, data_dir, "live_readings")),
+        grid_with_model_limits(read_raw(spark, data_dir), *registry, only=[POWER]).readings(),
+        with_model_limits(best_messages(read_table(spark, data_dir, "live_readings")), *registry),
     )
 
 
