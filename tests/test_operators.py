@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import statistics
 
@@ -99,6 +100,18 @@ def test_the_nearest_offers_are_those_of_a_full_comparison(spark, roomy_side):
     assert values(found, "hour", "east_m", "north_m", "place", "n") == sorted(expected)
 
 
+@pytest.mark.parametrize("roomy_side", [1024, 4])
+def test_the_nearest_in_each_sector_are_those_of_a_full_comparison(spark, roomy_side):
+    places, expected = scattered_and_crowded(), {}
+    for a, b in itertools.product(places, repeat=2):
+        if 0 < squared_distance(a, b) <= 1000**2:
+            bearing = math.degrees(math.atan2(b[2] - a[2], b[3] - a[3]))
+            seeker = (*a[2:], (bearing + 15) // 30 % 12 * 30)
+            expected.setdefault(seeker, []).append((squared_distance(a, b), b[0]))
+    found = Vicinity(1000, roomy_side).nearest_by_sector(frame(spark, PLACES, places), "n")
+    assert values(found, *found.columns) == sorted((*k, min(v)[1]) for k, v in expected.items())
+
+
 @pytest.mark.parametrize("roomy_side", [1024, 4])
 def test_linked_squares_are_those_of_a_full_comparison(spark, roomy_side):
     vicinity = Vicinity(1000, roomy_side)

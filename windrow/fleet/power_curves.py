@@ -12,6 +12,9 @@ from windrow.operators.registry import having_registry
 from windrow.operators.standardize import with_date
 from windrow.runtime import broadcast_if_small, materialize, materialize_with
 
+# The number of the nearest multiple of 0.5 m/s; halves go up.
+SPEED_BIN = "((floor(wind_speed * 4) + 1) DIV 2)"
+
 
 def measured_curves(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
     """Power statistics per turbine model and wind speed, to the nearest 0.5 m/s; halves go up."""
@@ -21,7 +24,7 @@ def measured_curves(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
             "turbine_id",
             SPEED.name,
             POWER.name,
-            *named(speed_bin_mps="((floor(wind_speed * 4) + 1) DIV 2) / 2"),
+            *named(speed_bin_mps=f"{SPEED_BIN} / 2"),
         )
     )
     bins = ["model_id", "speed_bin_mps"]

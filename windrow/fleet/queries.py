@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.feed import POWER
-from windrow.fleet import effects, power_curves, production, stops, wind
-from windrow.plans.cleaning import build_grid, cleaned_readings, hourly_readings
+from windrow.feed import DIRECTION, HOURLY, POWER, SPEED
+from windrow.fleet import effects, power_curves, production, stops, wind, yields
+from windrow.operators.sanitize import sanitize
+from windrow.plans.cleaning import best_values, build_grid, cleaned_readings, hourly_readings
+from windrow.plans.variants import MODEL_FEED, grid_with_model_limits, with_model_limits
+from windrow.runtime import materialize
 from windrow.sources.tables import read_raw, read_table
 
 
@@ -23,11 +26,10 @@ def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_energy_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy that each turbine missed while it stood still, by the cause of the stop."""
+    registry = _registry(spark, data_dir)
+    grid = grid_with_model_limits(read_raw(spark, data_dir), *registry, only=[SPEED, POWER])
     return stops.lost_energy(
-        read_table(spark, data_dir, "turbine_stops"),
-        hourly_readings(read_raw(spark, data_dir)),
-        read_table(spark, data_dir, "turbines"),
-        read_table(spark, data_dir, "turbine_models"),
+        read_table(spark, data_dir, "turbine_stops"), grid.readings(), *registry
     )
 
 
@@ -94,3 +96,24 @@ def site_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def turbine_and_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured daily power as the product of a turbine's strength and a day's weather."""
     return effects.split_effects(hourly_readings(read_raw(spark, data_dir)))
+
+
+def annual_energy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's yearly energy, from its measured power curve and its site's wind climate."""
+    turbines, models = _registry(spark, data_dir)
+    best = best_values(read_raw(spark, data_dir)).where(HOURLY.is_on_slot)
+    best = materialize(best.select("turbine_id", SPEED.name, POWER.name))
+    climates = wind.fit_weibull(best.where(SPEED.is_possible), turbines)
+    readings = sanitize(with_model_limits(best, turbines, models), MODEL_FEED.only(SPEED, POWER))
+    return yields.annual_energy(readings, climates, turbines, models)
+
+
+def wake_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's power deficit in the wind sectors where a neighbour stands upwind."""
+    registry = _registry(spark, data_dir)
+    grid = grid_with_model_limits(read_raw(spark, data_dir), *registry, only=[DIRECTION, POWER])
+    return yields.wake_deficits(grid.readings(), *registry)
+
+
+def _registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "turbines"), read_table(spark, data_dir, "turbine_models")

@@ -8,8 +8,14 @@ stopped AS (
     SELECT * FROM hours
     QUALIFY row_number() OVER (PARTITION BY turbine_id, hour_start ORDER BY started, stop_id) = 1
 )
-SELECT s.turbine_id, cause, count(*) AS stopped_hours, count(promised_mw) AS assessed_hours,
-       sum(greatest(promised_mw - coalesce(power_output, 0), 0)) AS lost_mwh
+SELECT s.turbine_id, cause, count(*) AS stopped_hours,
+       count(*) - count(h.power_output) AS unknown_power_hours,
+       count(promised_mw + h.power_output) AS assessed_hours,
+       sum(promised_mw - least(h.power_output, promised_mw)) FILTER (h.power_output IS NOT NULL)
+           AS lost_mwh
 FROM stopped AS s
-LEFT JOIN {{ promised_power }} AS r ON r.turbine_id = s.turbine_id AND "timestamp" = hour_start
+LEFT JOIN {{ hourly_readings readings_with_limits=readings_with_model_limits }} AS h
+    ON h.turbine_id = s.turbine_id AND h."timestamp" = hour_start
+LEFT JOIN {{ promised_power readings_with_limits=readings_with_model_limits }} AS r
+    ON r.turbine_id = s.turbine_id AND r."timestamp" = hour_start
 GROUP BY ALL

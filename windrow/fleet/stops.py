@@ -1,7 +1,7 @@
 """Downtime according to the stop log, and what it costs.
 
-Each stop counts once. One that was never closed lasts until the latest time in the log, and those
-that do not end after they start are left out.
+Each stop counts once, and those that do not end after they start are left out. Except in the
+reliability figures, one that was never closed lasts until the latest time in the log.
 """
 
 from __future__ import annotations
@@ -13,19 +13,19 @@ from windrow.feed import DATE, HOURLY
 from windrow.fleet.power_curves import with_promised_power
 from windrow.functions.expressions import named
 from windrow.functions.parsing import blank_to_null
-from windrow.functions.times import DAY, HOUR, floor_time, interval, micros, seconds_between
-from windrow.operators.registry import having_registry
+from windrow.functions.times import DAY, HOUR, floor_time, interval, micros
+from windrow.operators.registry import with_registry
 from windrow.operators.series import merge_spans
 from windrow.operators.summary import TURBINE_DAY
 
 _LOG_END = "greatest(max(started_at), max(ended_at))"
+_CAUSE = f"coalesce(lower({blank_to_null('cause')}), 'unknown')"
 
 
 def closed_stops(stops: DataFrame) -> DataFrame:
     """Each stop once, with an end, and with its `cause` trimmed, in lower case or 'unknown'."""
-    cause = f"coalesce(lower({blank_to_null('cause')}), 'unknown')"
     return (
-        stops.select("stop_id", "turbine_id", "started_at", "ended_at", *named(cause=cause))
+        stops.select("stop_id", "turbine_id", "started_at", "ended_at", *named(cause=_CAUSE))
         .distinct()
         .withColumn("ended_at", F.coalesce("ended_at", stops.selectExpr(_LOG_END).scalar()))
         .where("ended_at > started_at")
@@ -69,40 +69,56 @@ def availability(stops: DataFrame) -> DataFrame:
 def reliability(stops: DataFrame, turbines: DataFrame) -> DataFrame:
     """Per turbine model, the mean hours between failures and to repair; null without a failure.
 
-    Fault stops of one turbine that overlap or touch are one failure. Every registered turbine of
-    the model is taken to be under observation for the whole span of the log.
+    Closed fault stops of one turbine that overlap or touch are one failure. A stop that was never
+    closed marks a failure of unknown length: it counts in `open_failures`, and adds to neither the
+    downtime nor the time to repair. A turbine is observed while the log runs and it is in service,
+    and only the failures that begin in that time count.
     """
     faults = (
-        closed_stops(stops)
-        .where("cause = 'fault'")
+        stops.where(f"{_CAUSE} = 'fault' AND (ended_at IS NULL OR ended_at > started_at)")
         .groupBy("turbine_id", *named(span_start="unix_micros(started_at)"))
-        .agg(*named(span_end="unix_micros(max(ended_at))"))
+        .agg(*named(span_end="unix_micros(max(coalesce(ended_at, started_at)))"))
+    )
+    log = stops.selectExpr(f"struct(min(started_at) AS first, {_LOG_END} AS last)").scalar()
+    service_start, service_end = (
+        f"(unix_date({day}) + {days_on}) * {micros(DAY)}L"
+        for day, days_on in (("commissioned_on", 0), ("retired_on", 1))
+    )
+    observed = turbines.where("model_id IS NOT NULL").withColumn("log", log).select(
+        "turbine_id",
+        "model_id",
+        *named(
+            since=f"greatest(coalesce(unix_micros(log.first), 0), {service_start})",
+            until=f"least(coalesce(unix_micros(log.last), 0), {service_end})",
+        ),
     )
     per_turbine = (
         merge_spans(faults, ["turbine_id"], block=micros(DAY))
+        .join(observed, "turbine_id")
+        .where("span_start BETWEEN since AND until")
         .groupBy("turbine_id")
-        .agg(*named(failures="count(*)", hours=f"sum(span_end - span_start) / {micros(HOUR)}"))
-    )
-    models = (
-        turbines.where("model_id IS NOT NULL")
-        .join(per_turbine, "turbine_id", "left")
-        .groupBy("model_id")
         .agg(
             *named(
-                turbine_count="count(*)",
-                failure_count="coalesce(sum(failures), 0)",
-                downtime_hours="coalesce(sum(hours), 0)",
+                failures="count(*)",
+                repairs="count_if(span_end > span_start)",
+                repair_time="sum(span_end - span_start)",
+                downtime="sum(least(span_end, until) - span_start)",
             )
         )
     )
-    log_hours = stops.selectExpr(f"{seconds_between('min(started_at)', _LOG_END)} / 3600").scalar()
-    uptime = "turbine_count * log_hours - downtime_hours"
-    return models.withColumn("log_hours", log_hours).select(
-        *models.columns,
+    models = observed.join(per_turbine, "turbine_id", "left").fillna(0).groupBy("model_id")
+    observed_hours = f"sum(greatest(until - since, 0) / {micros(HOUR)})"
+    down_hours = f"sum(downtime / {micros(HOUR)})"
+    return models.agg(
         *named(
-            hours_between_failures=f"try_divide({uptime}, failure_count)",
-            hours_to_repair="try_divide(downtime_hours, failure_count)",
-        ),
+            turbine_count="count(*)",
+            observed_hours=observed_hours,
+            failure_count="sum(failures)",
+            open_failures="sum(failures - repairs)",
+            downtime_hours=down_hours,
+            hours_between_failures=f"try_divide({observed_hours} - {down_hours}, sum(failures))",
+            hours_to_repair=f"try_divide(sum(repair_time / {micros(HOUR)}), sum(repairs))",
+        )
     )
 
 
@@ -112,8 +128,9 @@ def lost_energy(
     """Per turbine and cause, the hours that began during a stop and the energy missed in them.
 
     An hour within several stops goes to the one that started first, then to the smallest id. It is
-    assessed if it has a wind speed and the turbine a maker's curve: the loss is the promised power
-    less whatever was measured, and never negative.
+    assessed if it has a wind speed and a power, and the turbine a maker's curve: the loss is the
+    promised power less the measured one, and never negative. `lost_mwh` is null if no hour could be
+    assessed. `hourly` should be sanitized by each model's own limits.
     """
     hours = f"sequence({floor_time('started_at', HOUR)}, ended_at, {interval(HOUR)})"
     stopped = (
@@ -123,16 +140,17 @@ def lost_energy(
         .groupBy(*HOURLY.key)
         .agg(*named(cause="min(struct(started_at, stop_id, cause)).cause"))
     )
-    readings = having_registry(hourly, turbines, "model_id")
-    loss = "greatest(promised_mw - coalesce(power_output, 0), 0)"
+    readings = with_registry(stopped.join(hourly, HOURLY.key, "left"), turbines, "model_id")
+    missed = "(promised_mw - power_output)"
     return (
-        with_promised_power(stopped.join(readings, HOURLY.key, "left"), models)
+        with_promised_power(readings, models)
         .groupBy("turbine_id", "cause")
         .agg(
             *named(
                 stopped_hours="count(*)",
-                assessed_hours="count(promised_mw)",
-                lost_mwh=f"sum({loss})",
+                unknown_power_hours="count_if(power_output IS NULL)",
+                assessed_hours=f"count({missed})",
+                lost_mwh=f"sum(if({missed} < 0, 0, {missed}))",
             )
         )
     )

@@ -6,14 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from windrow.functions.angles import SECTOR_DEGREES, sector_of
 from windrow.functions.expressions import double, named
 from windrow.functions.stats import clamp
 from windrow.operators.registry import having_registry
 from windrow.runtime import broadcast_if_small, lookup, materialize, materialize_with
 
-_SECTORS = 12
-_SECTOR_DEGREES = 360 // _SECTORS
-
 _SHAPE_RANGE = (0.1, 50.0)
 _SHAPE_TOLERANCE = 1e-10
 
@@ -24,11 +22,10 @@ def wind_rose(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
     Sectors are named by their centre and include their lower edge. Empty ones are listed too.
     """
     readings = hourly.dropna(subset=["wind_speed", "wind_direction"])
-    sector = f"(floor(wind_direction) + {_SECTOR_DEGREES // 2}) DIV {_SECTOR_DEGREES} % {_SECTORS}"
     figures = "struct(count(*) AS n, avg(wind_speed) AS speed, sum(power_output) AS energy)"
     roses = (
         having_registry(readings, turbines, "site_id")
-        .groupBy("site_id", *named(sector=f"int({sector})"))
+        .groupBy("site_id", *named(sector=sector_of("wind_direction")))
         .agg(*named(figures=figures))
         .groupBy("site_id")
         .agg(
@@ -39,11 +36,11 @@ def wind_rose(hourly: DataFrame, turbines: DataFrame) -> DataFrame:
         )
     )
     return (
-        roses.selectExpr("*", f"explode(sequence(0, {_SECTORS - 1})) AS sector")
+        roses.selectExpr("*", f"explode(sequence(0, 359, {SECTOR_DEGREES})) AS sector")
         .selectExpr("*", "try_element_at(rose, sector) AS figures")
         .selectExpr(
             "site_id",
-            f"sector * {_SECTOR_DEGREES} AS sector_degrees",
+            "sector AS sector_degrees",
             "coalesce(figures.n, 0) AS reading_count",
             "coalesce(figures.n, 0) / total AS share",
             "figures.speed AS avg_wind_speed",

@@ -12,6 +12,8 @@ from windrow.functions.expressions import double, struct
 # A mean vector shorter than this has cancelled out; its angle would be rounding noise.
 _SHORTEST_VECTOR = 1e-9
 
+SECTOR_DEGREES = 30
+
 
 def east(angle: str) -> str:
     """The east component of the unit vector at a compass angle."""
@@ -62,3 +64,9 @@ def _raw_angle(vector: str) -> str:
         f"CASE WHEN {mean_length(vector)} >= {double(_SHORTEST_VECTOR)} "
         f"THEN degrees(atan2({vector}.east, {vector}.north)) END"
     )
+
+
+def sector_of(degrees: str) -> str:
+    """The centre of a direction's 30-degree sector. Sectors include their lower edge."""
+    turned = f"pmod(floor({degrees}) + {SECTOR_DEGREES // 2}, 360)"
+    return f"int({turned} DIV {SECTOR_DEGREES} * {SECTOR_DEGREES})"

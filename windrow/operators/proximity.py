@@ -19,8 +19,9 @@ from itertools import pairwise, product
 
 from pyspark.sql import DataFrame
 
+from windrow.functions.angles import SECTOR_DEGREES, sector_of
 from windrow.functions.expressions import array, named, struct
-from windrow.operators.ranking import top_per_group
+from windrow.operators.ranking import first_by, top_per_group
 from windrow.runtime import materialize, never_broadcast
 
 POSITION = ["east_m", "north_m"]
@@ -95,6 +96,41 @@ class Vicinity:
         )
         return top_per_group(candidates, seeker, f"distance, {ties}", count).drop("distance")
 
+    def nearest_by_sector(self, points: DataFrame, ties: str) -> DataFrame:
+        """For each distinct position and `sector` of bearing, the `ties` of its nearest point.
+
+        Points at the position itself do not count, and equal distances go to the smaller value. The
+        reach starts where no square is crowded and grows only for sectors that are still empty, so
+        just the rim of a crowd ever looks far.
+        """
+        places = materialize(
+            points.dropna(subset=POSITION).groupBy(*POSITION).agg(*named(**{ties: f"min({ties})"}))
+        )
+        seeker = [*POSITION, "sector"]
+        sectors = f"explode(sequence(0, 359, {SECTOR_DEGREES})) AS sector"
+        empty, found = places.selectExpr(*POSITION, sectors), []
+        # Rounding keeps an exact diagonal from falling just short of its sector's edge.
+        bearing = "round(degrees(atan2(offer.east - east_m, offer.north - north_m)), 9)"
+        for side in reversed(self._sides_from(2 ** self.radius_m.bit_length())):
+            around = _shifted(square(side), list(product((-1, 0, 1), repeat=2)))
+            offers = places.select(ties, *named(**square(side), offer=_POINT))
+            candidates = (
+                empty.select(*POSITION)
+                .distinct()
+                .selectExpr("*", around)
+                .join(never_broadcast(offers), ["x", "y"])
+                .select(
+                    *POSITION,
+                    ties,
+                    *named(sector=sector_of(bearing), distance=_least_distance(_POINT, "offer")),
+                )
+                .where(f"distance BETWEEN 1 AND {min(side, self.radius_m) ** 2}")
+            )
+            nearest = first_by(candidates, seeker, ["distance", ties]).join(empty, seeker, "semi")
+            found.append(materialize(nearest.select(*seeker, ties)))
+            empty = empty.join(found[-1], seeker, "anti")
+        return reduce(DataFrame.union, found)
+
     def links(self, points: DataFrame, on: Sequence[str]) -> DataFrame:
         """The pairs (`a`, `b`) of nodes that have points within the radius which agree `on`.
 
