@@ -11,8 +11,14 @@ import pytest
 
 from tests.catalogue import QUERIES, started_early
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import at, record, values, write_tables
+from tests.samples import HOURLY_ROWS, at, frame, record, values, write_tables
 from windrow.learning.markov import Chain
+from windrow.learning.operating_states import learn_chain, symbol_weeks
+from windrow.learning.power_model import Curves
+from windrow.learning.profiles import daily_profiles, learn_centres
+from windrow.operators.impute import impute
+from windrow.plans.cleaning import build_grid
+from windrow.sources.tables import read_raw, read_table
 from windrow.statements import has_statement, statement
 
 SPLIT = "2024-03-18"
@@ -186,6 +192,37 @@ def test_planted_odd_readings_rank_first_and_say_what_is_odd(spark, tmp_path):
     assert oddest.nlargest(1, "direction_surprise").turbine_id.item() == 4
 
 
+def test_an_odd_reading_scores_alike_with_and_without_a_model(spark, tmp_path):
+    folder = steady_fleet(
+        tmp_path, lambda n, hour, *usual: (45, 2) if (n, hour) == (1, 9) else usual
+    )
+    unregistered = [record(hour, 5, 45 if hour == 9 else 9, 209, 2) for hour in range(30)]
+    write_tables(tmp_path, part=1, raw_readings=unregistered)
+    planted = result(spark, "multivariate_reading_outliers", folder).query("wind_speed == 45")
+    assert planted.is_outlier.tolist() == [True, True] and planted.outlier_score.nunique() == 1
+
+
+def test_speeds_above_the_usual_limit_keep_their_own_bins(spark):
+    curve = {10.0: 2.0, 65.0: 1.0, 70.0: 0.0, 1e300: 0.5}
+    readings = frame(
+        spark, HOURLY_ROWS, [(1, at(0), speed, 0.0, mw) for speed, mw in curve.items()]
+    )
+    turbines = frame(spark, "turbines", [])
+    typical = Curves.fit(readings, turbines).with_typical_power(readings, turbines)
+    assert dict(values(typical, "wind_speed", "typical_mw")) == curve
+
+
+def test_fits_that_do_not_converge_say_so(spark, data_dirs):
+    tables = [
+        read_table(spark, data_dirs["small"], name) for name in ("turbines", "turbine_models")
+    ]
+    grid = build_grid(read_raw(spark, data_dirs["small"]))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learn_chain(symbol_weeks(grid, *tables), max_iterations=1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learn_centres(daily_profiles(impute(grid)), max_iterations=1)
+
+
 def test_planted_operating_states_are_found_and_cover_every_hour(spark, tmp_path):
     def plant(turbine, hour, speed, power):
         if turbine == 1 and hour == 225:

@@ -6,6 +6,9 @@ import re
 
 import pytest
 
+from tests.samples import raw, record, values
+from windrow import JobConfig, Warehouse, process, publish
+from windrow.learning.power_model import with_family_figure
 from windrow.operators.ranking import top_per_group
 from windrow.plans import cleaning
 from windrow.runtime import lookup
@@ -28,7 +31,7 @@ def plan_of(capsys):
 
 def test_keys_are_parsed_once_and_unused_fields_are_not_read(records, plan_of):
     plan = plan_of(cleaning.valid_readings(records).select("turbine_id", "timestamp"))
-    assert plan.count("RLIKE") == 2
+    assert plan.count("try_cast") == 2
     assert "ReadSchema: struct<timestamp:string,turbine_id:string>" in plan
 
 
@@ -45,6 +48,33 @@ def test_the_dense_series_is_unpacked_last_and_the_input_is_not_read_again(recor
     assert not re.search("FileScan|Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("config", [JobConfig(), JobConfig(start_date="2024-03-04")])
+def test_a_published_run_scans_its_input_once(spark, tmp_path, config):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    given = raw(spark, record(0), record(-24, 2), *[record(0, "x", power="-0.0")] * 2)
+    warehouse = Warehouse(spark, str(tmp_path), "scanned_once")
+    publish(process(given.mapInArrow(counting, given.schema), config), warehouse)
+    assert scanned.value == 4
+    assert str(values(warehouse.read("rejected_records"), "power_output")) == "[(-0.0,), (-0.0,)]"
+    assert set(values(warehouse.read("turbine_daily_summary"), "turbine_id")) == {(1,), (2,)}
+
+
+def test_model_curves_stay_broadcast_however_many_turbines_lack_a_model(spark, plan_of):
+    family = "if(id < 12, concat('model ', id), concat('turbine ', id)) AS family"
+    points = spark.range(2_000_000).selectExpr(family, "1 AS speed_bin", "2D AS power_mw")
+    readings = spark.range(10**10).selectExpr(
+        "id AS turbine_id", family, "int(id % 9) AS speed_bin"
+    )
+    plan = plan_of(with_family_figure(readings, points, ["speed_bin"], "power_mw"))
+    assert "BroadcastHashJoin [family" in plan and "SortMergeJoin [turbine_id" in plan
+
+
 def test_a_top_list_is_cut_on_both_sides_of_the_shuffle(records, plan_of):
     sides = plan_of(top_per_group(records, ["source_file"], "timestamp", 3)).split("Exchange")
     assert ["WindowGroupLimit" in side for side in sides] == [True, True]

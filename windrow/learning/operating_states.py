@@ -101,8 +101,8 @@ def _hour_symbols(grid: Grid, turbines: DataFrame, models: DataFrame) -> DataFra
     return hours.select("*", *named(symbol=f"if(power_output IS NULL, -1, int({symbol}))"))
 
 
-def learn_chain(weeks: DataFrame, max_iterations: int = 20, tolerance: float = 0.01) -> Chain:
-    """Baum-Welch, until no probability moves by more than `tolerance`."""
+def learn_chain(weeks: DataFrame, max_iterations: int = 500, tolerance: float = 0.01) -> Chain:
+    """Baum-Welch, until no probability moves by more than `tolerance`; else `RuntimeError`."""
     plausible = np.zeros((len(STATES), len(_WINDS), _TENTHS))
     for state, winds in _PLAUSIBLE.items():
         for wind, (low, high) in winds.items():
@@ -117,8 +117,8 @@ def learn_chain(weeks: DataFrame, max_iterations: int = 20, tolerance: float = 0
         last, chain = chain, from_counts(*np.hsplit(_expected_counts(weeks, chain), [len(STATES)]))
         steps = (chain.transitions - last.transitions, chain.emissions - last.emissions)
         if np.abs(np.hstack(steps)).max() <= tolerance:
-            break
-    return chain
+            return chain
+    raise RuntimeError(f"the operating states did not converge in {max_iterations} iterations")
 
 
 def state_spells(weeks: DataFrame, chain: Chain) -> DataFrame:

@@ -27,13 +27,21 @@ def daily_profiles(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def learn_centres(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """At most `clusters` k-means centres, numbered from the lowest output to the highest."""
+def learn_centres(
+    profiles: DataFrame, clusters: int = 6, seed: int = 1, max_iterations: int = 500
+) -> DataFrame:
+    """At most `clusters` k-means centres, numbered from the lowest output to the highest.
+
+    Raises `RuntimeError` unless the centres come to rest before `max_iterations`.
+    """
     centres = []
     if not profiles.isEmpty():
         # The block solver fails when there are fewer distinct profiles than clusters.
         k_means = KMeans(featuresCol="profile", k=clusters, seed=seed, tol=0.01, solver="row")
-        centres = sorted(k_means.fit(profiles).clusterCenters(), key=sum)
+        model = k_means.setMaxIter(max_iterations).fit(profiles)
+        if model.summary.numIter >= max_iterations:
+            raise RuntimeError(f"the centres did not converge in {max_iterations} iterations")
+        centres = sorted(model.clusterCenters(), key=sum)
     listed = array(array(map(double, centre)) for centre in centres)
     return profiles.sparkSession.sql(
         f"SELECT posexplode(CAST({listed} AS ARRAY<ARRAY<DOUBLE>>)) AS (cluster_id, centre)"
