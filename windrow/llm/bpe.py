@@ -14,13 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm.bpe_codec import ID_BYTES, Encoder, check_tokenizer, decode_ids
+from windrow.llm.bpe_codec import ID_BYTES, check_tokenizer, decode_ids, shared_encoder
 from windrow.llm.chunking import cut_chunks
 from windrow.llm.workers import Columns, add_columns, map_batches, slices
 from windrow.runtime import materialize, never_broadcast, shuffle_partitions
 
 
-def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 768) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 768, with_decoded: bool = False
+) -> DataFrame:
     """The token ids of every whole text, exactly as the tokenizers library gives them.
 
     A rolling hash cuts the texts into chunks of about `chunk_bytes`. A chunk that several documents
@@ -30,6 +32,7 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 768) -> Data
     Returns `doc_id`, `n_tokens` and `token_ids`, packed as little-endian unsigned 32-bit integers.
     No special tokens are added, and nothing is truncated or padded. A null text is empty. Every row
     gives one row, also if its id is null or repeated. Other columns are ignored.
+    `with_decoded` also adds the column of `decode`, in the same worker process.
     """
     spark = docs.sparkSession
     tokenizer = _share_tokenizer(spark, tokenizer_file)
@@ -70,8 +73,8 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 768) -> Data
     )
     return map_batches(
         chunked.join(never_broadcast(ready), "key", "left"),
-        partial(_assemble, tokenizer),
-        "doc_id long, n_tokens long, token_ids binary",
+        partial(_assemble, tokenizer, with_decoded),
+        "doc_id long, n_tokens long, token_ids binary" + ", decoded string" * with_decoded,
     )
 
 
@@ -117,19 +120,23 @@ def _chunks(part: pa.RecordBatch) -> Iterator[list[tuple[bytes, str]]]:
 def _encode_owned(
     tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encoder, compress = Encoder(tokenizer.value), zstandard.ZstdCompressor(level=1).compress
+    encoder = shared_encoder(tokenizer.value)
+    compress = zstandard.ZstdCompressor(level=1).compress
     for part in slices(batches, "compressed"):
         owned = set(part["owned"].flatten().to_pylist())
         texts = {digest: text for own in _chunks(part) for digest, text in own if digest in owned}
         yield list(texts), [compress(encoder.encode(text)) for text in texts.values()]
 
 
-def _assemble(tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    encoder, decompress = Encoder(tokenizer.value), zstandard.ZstdDecompressor().decompress
+def _assemble(
+    tokenizer: Broadcast[str], with_decoded: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    encoder, decompress = shared_encoder(tokenizer.value), zstandard.ZstdDecompressor().decompress
     for part in slices(batches, "compressed"):
         documents = []
         for chunks, ready in zip(_chunks(part), part["ready"].to_pylist()):
             known = {entry["digest"]: decompress(entry["ids"]) for entry in ready or ()}
             encodings = [known.get(digest) or encoder.encode(text) for digest, text in chunks]
             documents.append(encoder.join([text for _, text in chunks], encodings))
-        yield part["doc_id"], [len(ids) // ID_BYTES for ids in documents], documents
+        columns = [part["doc_id"], [len(ids) // ID_BYTES for ids in documents], documents]
+        yield [*columns, decode_ids(tokenizer.value, documents)] if with_decoded else columns

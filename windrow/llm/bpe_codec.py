@@ -114,6 +114,12 @@ class Encoder:
             words *= 2
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which thus keeps the words it has met."""
+    return Encoder(definition)
+
+
 def decode_ids(definition: str, encodings: Sequence[bytes]) -> pa.Array:
     """The texts of some id sequences, special tokens included. Unknown ids are skipped."""
     tokenizer, vocabulary = _load(definition), _tokens(definition)

@@ -81,8 +81,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    encoded = bpe.encode(read_corpus_table(spark, data_dir), default_tokenizer())
-    return bpe.decode(encoded, default_tokenizer()).select(
+    docs = read_corpus_table(spark, data_dir)
+    return bpe.encode(docs, default_tokenizer(), with_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
