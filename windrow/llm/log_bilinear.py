@@ -84,8 +84,8 @@ class LogBilinear:
         _add_rows(slope.inputs, contexts.ravel(), d_embedded)
         _add_rows(slope.outputs, targets, d_target[:, None] * predicted)
         _add_rows(slope.outputs, noise, d_noise.T @ predicted)
-        np.add.at(slope.bias, targets, d_target)
-        np.add.at(slope.bias, noise, d_noise.sum(axis=0))
+        slope.bias += np.bincount(targets, d_target, len(self.prior))
+        slope.bias += np.bincount(noise, d_noise.sum(axis=0), len(self.prior))
         return slope.weights / len(targets)
 
     def _embed(self, contexts: np.ndarray) -> np.ndarray:
@@ -119,4 +119,4 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
