@@ -6,12 +6,13 @@ A turn is written `<|turn|>role<|text|>text<|end|>`.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.prefix_sums import prefix_sums
-from windrow.runtime import materialize, never_broadcast
+from windrow.runtime import broadcast_if_small, materialize, materialize_with, never_broadcast
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -25,8 +26,8 @@ _CONTROL = r"(<(?=\\*+(?:\||/?s>))|\[(?=\\*+/?INST\]))"
 # What the default count takes for one token: up to six letters or digits, or one other mark.
 _TOKEN = r"[\p{L}\p{N}]{1,6}|\S"
 
-# Prefix sums sort this many turn numbers of a conversation in one place.
-_TURNS_PER_BLOCK = 4096
+# A conversation with more turns is summed in blocks of so many turn numbers.
+_TURNS_IN_ONE_PLACE = 4096
 
 
 def escape(text: Column) -> Column:
@@ -60,24 +61,22 @@ def format_windows(
 
     Null texts and roles are empty. Rows are ordered by turn, nulls last, then by role and text;
     repeated rows are turns of their own. Null is a `conv_id` like any other. Other columns are
-    ignored. Only a window's worth of turns is ever gathered, however long the conversation.
+    ignored. A long conversation is never sorted or gathered in one task.
     """
     if not 0 <= history < budget // 2:
         raise ValueError("history must be at least 0 and less than half of the budget")
     rendered = _render(turns, tokens)
-    order = [F.col("turn").asc_nulls_last(), "role", "body"]
-    last_block = F.lit(2**63 - 1)
-    placed = prefix_sums(
-        rendered,
-        F.col("conversation"),
-        F.coalesce(F.expr(f"turn DIV {_TURNS_PER_BLOCK}"), last_block),
-        order,
-        turns=F.lit(1),
-        tokens=F.col("tokens"),
-        chars=F.col("chars"),
-    )
-    with_system = placed.join(_system_turns(rendered), "conversation", "left")
-    return _windows(_cells(with_system, budget, history), budget, history)
+    sizes = turns.groupBy("conv_id").count().where(F.col("count") > _TURNS_IN_ONE_PLACE)
+    long_ids, found = materialize_with(sizes.selectExpr("conv_id AS long_id"), count="count(*)")
+    if found["count"]:
+        long_ids = broadcast_if_small(long_ids, found["count"])
+        is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+        short, long = (rendered.join(long_ids, is_long, kind) for kind in ("anti", "semi"))
+        parts = [_place_short(short), _place_long(long)]
+    else:
+        parts = [_place_short(rendered)]
+    windows = (_windows(_cells(part, budget, history), budget, history) for part in parts)
+    return reduce(DataFrame.union, windows)
 
 
 def parse_turns(text: Column) -> Column:
@@ -127,8 +126,7 @@ def _render(turns: DataFrame, tokens: Column | None) -> DataFrame:
     if tokens is None:
         tokens = F.regexp_count(escape(F.col("text")), F.lit(_TOKEN))
     rows = turns.select(
-        # Wrapped, so that a null id matches itself in joins.
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("body"),
@@ -142,14 +140,41 @@ def _written() -> Column:
     return F.concat(F.lit(TURN), role, F.lit(TEXT), body, F.lit(END))
 
 
-def _system_turns(rendered: DataFrame) -> DataFrame:
-    """The first turn of each conversation that opens with a system turn."""
-    first = F.min(F.struct(F.isnull("turn"), "turn", "role", "body", "tokens")).alias("first")
-    opening = rendered.groupBy("conversation").agg(first).select("conversation", "first.*")
-    system = opening.where(F.col("role") == "system").select(
-        "conversation", _written().alias("system"), F.col("tokens").alias("system_tokens")
+def _order() -> list[Column]:
+    return [F.isnull("turn"), F.col("turn"), F.col("role"), F.col("body")]
+
+
+def _amounts() -> dict[str, Column]:
+    return {"turns": F.lit(1), "tokens": F.col("tokens"), "chars": F.col("chars")}
+
+
+def _place_short(rendered: DataFrame) -> DataFrame:
+    """Add the sums before each turn, and its conversation's `system` turn and `system_tokens`.
+
+    This takes one shuffle by conversation, which also serves all later steps.
+    """
+    so_far = Window.partitionBy("conv_id").orderBy(*_order())
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"{name}_before": F.sum(n).over(so_far) - n for name, n in _amounts().items()}
+    system = {
+        name: F.first(F.when(F.col("role") == "system", value)).over(so_far)
+        for name, value in {"system": _written(), "system_tokens": F.col("tokens")}.items()
+    }
+    return rendered.withColumns(sums | system)
+
+
+def _place_long(rendered: DataFrame) -> DataFrame:
+    """`_place_short` with more shuffles, but with every conversation spread over many tasks."""
+    block = F.coalesce(F.expr(f"turn DIV {_TURNS_IN_ONE_PLACE}"), F.lit(2**63 - 1))
+    placed = prefix_sums(rendered, F.col("conv_id"), block, _order(), **_amounts())
+    first = F.min(F.struct(*_order(), "tokens")).alias("first")
+    opening = rendered.groupBy(F.col("conv_id").alias("opened_id")).agg(first)
+    system = opening.select("opened_id", "first.*").where(F.col("role") == "system")
+    system = system.select(
+        "opened_id", _written().alias("system"), F.col("tokens").alias("system_tokens")
     )
-    return never_broadcast(materialize(system))
+    same = F.col("conv_id").eqNullSafe(F.col("opened_id"))
+    return placed.join(never_broadcast(materialize(system)), same, "left")
 
 
 def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
@@ -178,17 +203,14 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
     )
     stride = f"(room - {history})"
     numbers = F.expr(f"sequence(start DIV {stride}, (start + {history}) DIV {stride})")
-    # As one key, so that Spark spreads the cells instead of keeping a conversation's together.
-    cell = F.struct("conversation", F.expr(f"number * {stride} AS cell_start"), "room")
     return (
         measured.withColumn("number", F.explode(numbers))
-        .groupBy(cell.alias("cell"))
+        .groupBy("conv_id", F.expr(f"number * {stride} AS cell_start"), "room")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.any_value("system").alias("system"),
             F.any_value(system_tokens).alias("system_tokens"),
         )
-        .select("cell.*", "turns", "system", "system_tokens")
     )
 
 
@@ -225,7 +247,7 @@ def _windows(cells: DataFrame, budget: int, history: int) -> DataFrame:
     n_tokens = F.col("system_tokens") + stop - F.get("shown", 0).start
     n_repeated = F.size("shown") - F.size("new") + F.col("prefix").isNotNull().cast("int")
     return laid_out.select(
-        "conversation.conv_id",
+        "conv_id",
         first.place.alias("first_turn"),
         n_repeated.alias("n_repeated"),
         n_tokens.alias("n_tokens"),
