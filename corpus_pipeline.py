@@ -49,7 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, `n_tokens`, packed `token_ids`, and a digest of their decoding."""
-    decoded = bpe.decode(bpe.encode(docs, default_tokenizer()), default_tokenizer())
+    decoded = bpe.encode(docs, default_tokenizer(), with_decoded=True)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -82,7 +82,6 @@ def _unboxed(docs: DataFrame, text: str = "text") -> list[Column]:
     columns = {name: F.col("box")[name] for name in docs.columns} | {"text": F.col(text)}
     if "n_chars" in columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(
-            F.col(text) != F.col("text"), length
-        ).otherwise(columns["n_chars"])
+        changed = F.col(text) != F.col("text")
+        columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
     return [column.alias(name) for name, column in columns.items()]
