@@ -42,7 +42,7 @@ def crowded_corpus():
     ]
 
 
-@pytest.mark.parametrize("block_texts", [512, 16])
+@pytest.mark.parametrize("block_texts", [512, 16, 2])
 def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, block_texts):
     monkeypatch.setattr(jaccard_join, "_BLOCK_TEXTS", block_texts)
     texts = crowded_corpus()
@@ -51,6 +51,14 @@ def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, block_tex
     assert values(drop_near_duplicates(docs), "doc_id") == sorted({row[1:2] for row in expected})
 
 
+def test_lone_pairs_in_crowded_buckets_are_found(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_TEXTS", 4)
+    # All share most of their words, but too few to be linked. Only each text's twin is.
+    twins = [f"{prose(3, 100)} {prose(n, 16)} {end}" for n in range(100, 160) for end in "ab"]
+    kept = drop_near_duplicates(documents(spark, twins))
+    assert values(kept, "doc_id") == [(n,) for n in range(0, 120, 2)]
+
+
 def test_the_threshold_itself_links(spark):
     sentence = words(5, 104)
     texts = [" ".join(part) for part in (sentence, sentence[:84], sentence[21:])]

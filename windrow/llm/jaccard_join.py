@@ -11,27 +11,16 @@ Pairs exist only inside a tile. What leaves it is one count and one edge for eac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.arrays import cut_by_weight, offsets, ranges
-from windrow.llm.minhash import Similarity, jaccard
-from windrow.llm.workers import (
-    SLICE_BYTES,
-    Columns,
-    group_bounds,
-    map_batches,
-    slices,
-    whole_groups,
-)
+from windrow.llm import jaccard_tasks as tasks
+from windrow.llm.jaccard_tasks import TILE
+from windrow.llm.minhash import Similarity
+from windrow.llm.workers import map_batches
 from windrow.operators.components import connected_components
 from windrow.runtime import lookup, materialize, never_broadcast, shuffle_partitions
 
@@ -39,8 +28,12 @@ from windrow.runtime import lookup, materialize, never_broadcast, shuffle_partit
 _BLOCK_TEXTS = 512
 _BLOCK_BYTES = 8 * 2**20
 
-_PAIRS_AT_ONCE = 2**16
-_TILE = ("bucket", "low_block", "high_block")
+_SIGNED = "doc_id long, content binary, size long, signature binary"
+_BANDED = "original long, size long, buckets array<long>"
+_CANDIDATES = (
+    "bucket long, low_block long, high_block long, original long, copies long, partners binary"
+)
+_VERIFIED = "original long, links long, root long"
 
 
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -48,77 +41,82 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A class is what chains of links connect, and is named by its smallest `doc_id`. Every reported
     link is verified, and there is no limit on partners. Counting the links among n near copies that
-    all differ takes n² comparisons, spread over as many tasks; exact copies take none.
+    all differ takes n² comparisons, spread over many tasks; exact copies take none.
 
     Null and blank texts have no shingles, hence no links, and are classes of their own. Rows
     without a `doc_id` are left out. Rows that share one are one document, with the smallest of
     their texts.
     """
-    texts = _one_text_each(docs)
-    signed = materialize(
-        map_batches(
-            texts,
-            partial(_sign, similarity),
-            "doc_id long, content binary, size long, signature binary",
-        )
-    )
-    originals = materialize(
-        signed.where("content IS NOT NULL")
-        .groupBy("content")
-        .agg(
-            F.min("doc_id").alias("original"),
-            F.count("*").alias("copies"),
-            F.max("size").alias("size"),
-            F.any_value("signature").alias("signature"),
-        )
-    )
-    candidates = _candidates(originals, similarity)
-    with_texts = never_broadcast(candidates).join(texts.toDF("original", "text"), "original")
-    verified = materialize(
-        map_batches(
-            _by_tile(with_texts),
-            partial(_verify, similarity),
-            "original long, links long, root long",
-        )
-    )
-    return _describe(signed, originals, verified)
+    join = _Join(docs, similarity)
+    all_tiles = join.members.withColumn("others", F.expr("sequence(0, blocks - 1)"))
+    verified = materialize(join.links(all_tiles, join.texts))
+    links = verified.groupBy("original").agg(F.sum("links").alias("links"))
+    counted = join.classes(verified).join(links, "original", "left")
+    n_links = F.zeroifnull("links") + F.col("copies") - 1
+    return join.per_document(counted.select("content", "class_id", n_links.alias("n_links")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the rows of the smallest `doc_id` in each class, and those without an id, unchanged."""
-    surplus = jaccard_classes(docs, similarity).where("doc_id <> class_id").select("doc_id")
-    return docs.join(lookup(surplus), "doc_id", "anti").select(docs["*"])
-
-
-def _one_text_each(docs: DataFrame) -> DataFrame:
-    """Unique ids with their texts. The texts are shuffled only if an id does repeat."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return texts
-    return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    """Keep the rows of the smallest `doc_id` in each class, and those without an id, unchanged.
 
+    The classes are those of `jaccard_classes`. As links need not be counted, a large group of near
+    copies takes only linear work: a bucket's blocks first meet just their neighbours, which
+    connects such a group, and then only the texts outside the bucket's largest class meet all the
+    others.
+    """
+    join = _Join(docs, similarity)
+    neighbours = F.expr("sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))")
+    crowded = join.members.where("blocks > 2")
+    # The crowded texts are set aside from the same shuffle, so that the corpus needs no second one.
+    set_aside = join.texts.join(never_broadcast(crowded.select("original").distinct()), "original")
+    nearby = join.links(join.members.withColumn("others", neighbours), join.texts)
+    stored = materialize(nearby.unionByName(set_aside, allowMissingColumns=True))
+    edges = stored.where("text IS NULL").drop("text")
+    classes = join.classes(edges)
+
+    if not crowded.isEmpty():
+        texts = stored.where("text IS NOT NULL").select("original", "text")
+        more = materialize(join.links(_outsiders_against_all(crowded, classes), texts))
+        if not more.isEmpty():
+            classes = join.classes(edges.union(more))
+    surplus = join.per_document(classes.select("content", "class_id")).where("doc_id <> class_id")
+    return docs.join(lookup(surplus.select("doc_id")), "doc_id", "anti").select(docs["*"])
+
+
+class _Join:
+    """A corpus made ready for joining.
+
+    `members` has a row for each `original` text and `bucket` that it shares with another, with its
+    `block` out of the bucket's `blocks`.
+    """
 
-def _candidates(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each tile and text that has a pair to verify there."""
-    signatures = originals.select("original", "size", "signature")
-    keyed = map_batches(
-        signatures, partial(_band, similarity), "original long, size long, buckets array<long>"
-    )
-    members = keyed.select("original", "size", F.explode("buckets").alias("bucket"))
-    load = F.greatest(F.col("texts") / _BLOCK_TEXTS, F.col("bytes") / _BLOCK_BYTES)
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.sum("size").alias("bytes"))
-        .where("texts > 1")
-        .select("bucket", F.ceil(load).alias("blocks"))
-    )
-    tiled = (
-        members.drop("size")
-        .join(lookup(shared), "bucket")
-        .join(never_broadcast(originals.select("original", "copies", "signature")), "original")
-        .withColumn("block", F.pmod(F.xxhash64("original"), "blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select(
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        self._similarity = similarity
+        texts = _one_text_each(docs)
+        self.texts = texts.toDF("original", "text")
+        self._signed = materialize(self._run(tasks.sign, texts, _SIGNED))
+        self._originals = materialize(
+            self._signed.where("content IS NOT NULL")
+            .groupBy("content")
+            .agg(
+                F.min("doc_id").alias("original"),
+                F.count("*").alias("copies"),
+                F.max("size").alias("size"),
+                F.any_value("signature").alias("signature"),
+            )
+        )
+        banded = self._run(tasks.band, self._originals.drop("content", "copies"), _BANDED)
+        members = banded.select("original", "size", F.explode("buckets").alias("bucket"))
+        shared = _load(members, "bucket").where("texts > 1")
+        blocks = shared.select("bucket", _blocks(F.col("texts"), F.col("bytes")).alias("blocks"))
+        members = materialize(members.join(lookup(blocks), "bucket"))
+        self.members = members.withColumn("block", F.pmod(F.xxhash64("original"), "blocks"))
+
+    def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Prune and verify the tiles that each member's `block` makes with its `others`."""
+        signatures = never_broadcast(self._originals.select("original", "copies", "signature"))
+        tiled = members.join(signatures, "original").withColumn("other", F.explode("others"))
+        tiled = tiled.select(
             "bucket",
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
@@ -127,126 +125,66 @@ def _candidates(originals: DataFrame, similarity: Similarity) -> DataFrame:
             "block",
             "signature",
         )
-    )
-    schema = ", ".join(f"{name} long" for name in (*_TILE, "original", "copies"))
-    return map_batches(_by_tile(tiled), partial(_prune, similarity), f"{schema}, partners binary")
+        candidates = self._run(tasks.prune, _by_tile(tiled), _CANDIDATES)
+        with_texts = never_broadcast(candidates).join(texts, "original")
+        return self._run(tasks.verify, _by_tile(with_texts), _VERIFIED)
+
+    def classes(self, verified: DataFrame) -> DataFrame:
+        """Each original's `content` and `copies`, with the `class_id` that the edges give it."""
+        components = connected_components(verified.selectExpr("original AS a", "root AS b"))
+        names = lookup(components.groupBy("component").agg(F.min("node").alias("least")))
+        named = components.join(names, "component").selectExpr("node AS original", "least")
+        return self._originals.join(named, "original", "left").selectExpr(
+            "original", "content", "copies", "coalesce(least, original) AS class_id"
+        )
 
+    def per_document(self, per_content: DataFrame) -> DataFrame:
+        """Hand figures on from texts to their documents. Those without words are alone, with 0."""
+        worded = self._signed.select("doc_id", "content").join(lookup(per_content), "content")
+        blank = self._signed.where("content IS NULL").selectExpr("doc_id", "doc_id AS class_id")
+        return worded.drop("content").unionByName(blank, allowMissingColumns=True).fillna(0)
 
-def _by_tile(rows: DataFrame) -> DataFrame:
-    # A stated number keeps Spark from merging partitions that are small but hold much work.
-    partitions = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "original")
+    def _run(self, task: Callable, rows: DataFrame, schema: str) -> DataFrame:
+        return map_batches(rows, partial(task, self._similarity), schema)
 
 
-def _describe(signed: DataFrame, originals: DataFrame, verified: DataFrame) -> DataFrame:
-    """Sum the tiles' counts, connect their edges, and hand both on from originals to copies."""
-    links = verified.groupBy("original").agg(F.sum("links").alias("links"))
-    components = connected_components(verified.selectExpr("original AS a", "root AS b"))
-    names = lookup(components.groupBy("component").agg(F.min("node").alias("class_id")))
-    classes = components.join(names, "component").selectExpr("node AS original", "class_id")
-    described = (
-        originals.join(links, "original", "left")
-        .join(classes, "original", "left")
-        .select(
-            "content",
-            F.coalesce("class_id", "original").alias("class_id"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
+def _one_text_each(docs: DataFrame) -> DataFrame:
+    """Unique ids with their texts. The texts are shuffled only if an id does repeat."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
+def _outsiders_against_all(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give the texts outside each bucket's largest class blocks of their own, which meet all."""
+    labelled = members.join(classes.select("original", "class_id"), "original")
+    largest = F.max(F.struct("texts", "bytes", "class_id"))
+    outside = _blocks(F.sum("texts") - largest.texts, F.sum("bytes") - largest.bytes)
+    mixed = (
+        _load(labelled, "bucket", "class_id")
+        .groupBy("bucket")
+        .agg(largest.class_id.alias("largest"), outside.alias("outer_blocks"))
+        .where("outer_blocks > 0")
+    )
+    outer_block = "blocks + pmod(xxhash64(original), outer_blocks)"
+    return labelled.join(lookup(mixed), "bucket").selectExpr(
+        "original",
+        "bucket",
+        f"if(class_id = largest, block, {outer_block}) AS block",
+        "sequence(if(class_id = largest, blocks, 0), blocks + outer_blocks - 1) AS others",
     )
-    worded = signed.join(lookup(described), "content").select("doc_id", "class_id", "n_links")
-    return worded.union(signed.where("content IS NULL").select("doc_id", "doc_id", F.lit(0)))
-
-
-def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for part in slices(batches):
-        sets = similarity.shingle_sets(part["text"])
-        filled = [members for members in sets if len(members)]
-        rows = iter(similarity.signatures(filled) if filled else ())
-        yield (
-            part["doc_id"],
-            [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets],
-            pc.binary_length(part["text"]),
-            [next(rows).tobytes() if len(members) else None for members in sets],
-        )
 
 
-def _signatures(batch: pa.RecordBatch) -> np.ndarray:
-    packed = b"".join(batch["signature"].to_pylist())
-    return np.frombuffer(packed, np.uint16).reshape(len(batch), -1)
+def _load(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.count("*").alias("texts"), F.sum("size").alias("bytes"))
 
 
-def _band(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        keys = similarity.buckets(_signatures(batch)).ravel()
-        yield batch["original"], batch["size"], pa.FixedSizeListArray.from_arrays(
-            keys, similarity.bands
-        )
+def _blocks(texts: Column, size: Column) -> Column:
+    return F.ceil(F.greatest(texts / _BLOCK_TEXTS, size / _BLOCK_BYTES))
 
 
-def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Keep the rows with surviving pairs. `partners` has one bit for each kept row that follows."""
-    for batch in whole_groups(batches, *_TILE):
-        bounds = group_bounds(batch, *_TILE)
-        for low, high in cut_by_weight(np.diff(bounds) ** 2, _PAIRS_AT_ONCE):
-            tiles = batch.slice(bounds[low], bounds[high] - bounds[low])
-            left, right = _surviving_pairs(similarity, tiles)
-            kept = np.zeros(len(tiles), bool)
-            kept[left] = kept[right] = True
-            place = np.cumsum(kept) - 1
-            row, gap = place[left], place[right] - place[left] - 1
-            bits = np.zeros((kept.sum(), gap.max(initial=0) + 1), bool)
-            bits[row, gap] = True
-            partners = [packed.tobytes().rstrip(b"\0") for packed in np.packbits(bits, axis=1)]
-            yield [*tiles.select([*_TILE, "original", "copies"]).filter(kept).columns, partners]
-
-
-def _surviving_pairs(
-    similarity: Similarity, tiles: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
-    bounds, rows = group_bounds(tiles, *_TILE), np.arange(len(tiles))
-    later = np.repeat(bounds[1:], np.diff(bounds)) - rows - 1
-    left, right = np.repeat(rows, later), ranges(rows + 1, later)
-    bucket, low_block, high_block, block = (tiles[name].to_numpy() for name in (*_TILE, "block"))
-    # Pairs within one block belong to the tile that it makes with itself.
-    here = (block[left] != block[right]) | (low_block == high_block)[left]
-    return similarity.prune(_signatures(tiles), bucket % similarity.bands, left[here], right[here])
-
-
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each text of a tile, the documents it links to there and the least text it reaches."""
-    for batch in whole_groups(batches, *_TILE):
-        bounds = group_bounds(batch, *_TILE)
-        sizes = np.diff(offsets(pc.binary_length(batch["text"]).to_numpy())[bounds])
-        for low, high in cut_by_weight(sizes, SLICE_BYTES):
-            tiles = batch.slice(bounds[low], bounds[high] - bounds[low])
-            yield _links(similarity, tiles)
-
-
-def _links(similarity: Similarity, tiles: pa.RecordBatch) -> Columns:
-    sets = [
-        members for part in slices([tiles]) for members in similarity.shingle_sets(part["text"])
-    ]
-    partners, copies = tiles["partners"].to_pylist(), tiles["copies"].to_numpy()
-    links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
-    for start, stop in pairwise(group_bounds(tiles, *_TILE).tolist()):
-        gaps = [
-            np.unpackbits(np.frombuffer(bits, np.uint8)).nonzero()[0]
-            for bits in partners[start:stop]
-        ]
-        left = np.repeat(np.arange(stop - start), [len(row) for row in gaps])
-        right = left + np.concatenate(gaps) + 1
-        linked = jaccard(sets[start:stop], left, right) >= similarity.threshold
-        ends = np.concatenate([left[linked], right[linked]])
-        others = np.concatenate([right[linked], left[linked]])
-        np.add.at(links[start:stop], ends, copies[start:stop][others])
-        roots[start:stop] = start + _least_reachable(stop - start, ends, others)
-    originals = tiles["original"].to_numpy()
-    return originals[links > 0], links[links > 0], originals[roots[links > 0]]
-
-
-def _least_reachable(nodes: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    labels = np.arange(nodes)
-    while (labels[ends] != labels[others]).any():
-        np.minimum.at(labels, ends, labels[others])
-        labels = labels[labels]
-    return labels
+def _by_tile(rows: DataFrame) -> DataFrame:
+    # A stated number keeps Spark from merging partitions that are small but hold much work.
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(partitions, *TILE).sortWithinPartitions(*TILE, "original")
