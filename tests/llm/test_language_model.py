@@ -59,7 +59,7 @@ def test_counts_are_exact_beyond_the_common_words_and_classes_share_out_all_mass
     training = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(20))]
     texts = [*training, "AN An an never-seen", prose(99, 30_000)]
     model = train_language_model(
-        documents(spark, training), own_classes=5, common_words=60, rounds=0
+        documents(spark, training), own_classes=5, common_words=60, phases=0
     )
     scored = score_texts(documents(spark, texts), model).orderBy("doc_id").collect()
 

@@ -79,13 +79,13 @@ def train_language_model(
     size: int = 16,
     own_classes: int = 1024,
     common_words: int = 2**19,
-    rounds: int = 3,
+    phases: int = 3,
     seed: int = 0,
 ) -> LanguageModel:
     """Count all tokens of `docs`, and train the network on every one of them once.
 
     The network sees `context` tokens through vectors of `size` numbers. The texts are dealt into
-    `rounds`; in each, all tasks train on from the same weights, which are then averaged. The
+    `phases`; in each, all tasks train on from the same weights, which are then averaged. The
     weights thus depend on how the texts are partitioned, while the counts do not. Only the
     `common_words` most frequent words, of at most 64 bytes, are broadcast. Without texts, every
     token is unknown.
@@ -109,8 +109,8 @@ def train_language_model(
     shared = docs.sparkSession.sparkContext.broadcast(common)
     network = LogBilinear.untrained(masses / masses.sum(), context, size, seed)
     squares = np.full_like(network.weights, 1e-5)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(rounds)) == number)
+    for number in range(phases):
+        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(phases)) == number)
         learn = partial(_learn, shared, network, squares, [seed, number])
         sums = map_batches(share, learn, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
         total = sums.treeAggregate(np.zeros(1), np.add, np.add)
