@@ -130,7 +130,7 @@ def test_linked_squares_are_those_of_a_full_comparison(spark, roomy_side):
 
 
 def test_components_follow_chains_of_any_length(spark):
-    chain = random.Random(4).sample(range(600), 600)
+    chain = random.Random(4).sample(range(10_000, 70_000), 60_000)
     star = [(-1, leaf) for leaf in range(1000, 1200)]
     edges = [*itertools.pairwise(chain), *star, *star, (5000, 5001), (7000, 7000)]
     labels = connected_components(frame(spark, "a bigint, b bigint", edges))
@@ -139,7 +139,7 @@ def test_components_follow_chains_of_any_length(spark):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [
         [-1, *range(1000, 1200)],
-        list(range(600)),
         [5000, 5001],
+        sorted(chain),
     ]
     assert all(label in nodes for label, nodes in members.items())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from windrow.functions.expressions import named
-from windrow.runtime import lookup, materialize_with
+from windrow.runtime import lookup, shared_folder
+from windrow.sources.folders import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,25 +16,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That removes a fixed share of the nodes on average, so even a long chain takes logarithmically
     many steps, each on a smaller graph. A label is one of the component's own nodes.
     """
-    links, remaining = _both_ways(edges)
-    labels = links.selectExpr("a AS node", "a AS component").distinct()
-    step = 0
-    while remaining:
-        own, other = f"xxhash64({step}, a)", f"xxhash64({step}, b)"
-        leader = f"if({own} < min({other}), a, min_by(b, {other}))"
-        leaders = lookup(links.groupBy("a").agg(*named(leader=leader)))
-        labels = _follow(labels, "component", leaders)
-        merged = _follow(_follow(links.where("a < b"), "a", leaders), "b", leaders)
-        links, remaining = _both_ways(merged)
-        step += 1
-    return lookup(labels)
-
-
-def _both_ways(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges in both directions, without loops, stored; and how many they are."""
+    spark = edges.sparkSession
+    with scratch_folder(spark, shared_folder(spark)) as folder:
+        step = 0
+        links, remaining = _both_ways(edges, f"{folder}/{step}")
+        labels = links.selectExpr("a AS node", "a AS component").distinct()
+        while remaining:
+            own, other = f"xxhash64({step}, a)", f"xxhash64({step}, b)"
+            leader = f"if({own} < min({other}), a, min_by(b, {other}))"
+            leaders = lookup(links.groupBy("a").agg(*named(leader=leader)))
+            labels = _follow(labels, "component", leaders)
+            merged = _follow(_follow(links.where("a < b"), "a", leaders), "b", leaders)
+            step += 1
+            links, remaining = _both_ways(merged, f"{folder}/{step}")
+        return lookup(labels)
+
+
+def _both_ways(edges: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """The distinct edges in both directions, without loops, stored; and how many they are.
+
+    They are written as a table. A checkpoint would inherit Spark's estimate of their size, whose
+    number of digits triples with every step until planning stalls.
+    """
     links = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
-    links, counted = materialize_with(links, links="count(*)")
-    return links, counted["links"]
+    counted = Observation()
+    links.observe(counted, *named(links="count(*)")).write.parquet(path)
+    return edges.sparkSession.read.schema(links.schema).parquet(path), counted.get["links"]
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
