@@ -59,6 +59,14 @@ def test_lone_pairs_in_crowded_buckets_are_found(spark, monkeypatch):
     assert values(kept, "doc_id") == [(n,) for n in range(0, 120, 2)]
 
 
+def test_a_crowd_of_close_copies_is_counted_without_its_pairs(spark):
+    docs = documents(spark, [f"{prose(8, 60)} {n}" for n in range(3000)])
+    assert set(values(jaccard_classes(docs), "class_id", "n_links")) == {(0, 2999)}
+    assert jaccard_join._Join(docs, Similarity()).cliques().select(
+        "class_id"
+    ).distinct().count() == 1
+
+
 def test_the_threshold_itself_links(spark):
     sentence = words(5, 104)
     texts = [" ".join(part) for part in (sentence, sentence[:84], sentence[21:])]

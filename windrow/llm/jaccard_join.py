@@ -27,6 +27,7 @@ from windrow.runtime import lookup, materialize, never_broadcast, shuffle_partit
 # A block holds about so many texts, or fewer if they are long.
 _BLOCK_TEXTS = 512
 _BLOCK_BYTES = 8 * 2**20
+_IS_CROWDED = "blocks > 2"
 
 _SIGNED = "doc_id long, content binary, size long, signature binary"
 _BANDED = "original long, size long, buckets array<long>"
@@ -40,8 +41,10 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """One row per `doc_id`, with `n_links`, the other documents similar to it, and `class_id`.
 
     A class is what chains of links connect, and is named by its smallest `doc_id`. Every reported
-    link is verified, and there is no limit on partners. Counting the links among n near copies that
-    all differ takes n² comparisons, spread over many tasks; exact copies take none.
+    link is exact, and there is no limit on partners. The links among exact copies, and among the
+    close copies of a crowded bucket, are counted without comparing pairs. Only n looser copies,
+    whose pairs may fall on either side of the threshold, take n² comparisons, spread over many
+    tasks.
 
     Null and blank texts have no shingles, hence no links, and are classes of their own. Rows
     without a `doc_id` are left out. Rows that share one are one document, with the smallest of
@@ -49,7 +52,14 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     join = _Join(docs, similarity)
     all_tiles = join.members.withColumn("others", F.expr("sequence(0, blocks - 1)"))
-    verified = materialize(join.links(all_tiles, join.texts))
+    if join.crowded.isEmpty():
+        verified = materialize(join.links(all_tiles, join.texts))
+    else:
+        cliques = join.cliques()
+        across = _outsiders_against_all(join.crowded, cliques)
+        tiles = _labelled(all_tiles.where(f"NOT {_IS_CROWDED}"), cliques).select(across.columns)
+        found = join.links(tiles.union(across), join.texts)
+        verified = materialize(found.union(join.links_within(cliques)))
     links = verified.groupBy("original").agg(F.sum("links").alias("links"))
     counted = join.classes(verified).join(links, "original", "left")
     n_links = F.zeroifnull("links") + F.col("copies") - 1
@@ -66,17 +76,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     join = _Join(docs, similarity)
     neighbours = F.expr("sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))")
-    crowded = join.members.where("blocks > 2")
-    # The crowded texts are set aside from the same shuffle, so that the corpus needs no second one.
-    set_aside = join.texts.join(never_broadcast(crowded.select("original").distinct()), "original")
-    nearby = join.links(join.members.withColumn("others", neighbours), join.texts)
-    stored = materialize(nearby.unionByName(set_aside, allowMissingColumns=True))
-    edges = stored.where("text IS NULL").drop("text")
+    edges = materialize(join.links(join.members.withColumn("others", neighbours), join.texts))
     classes = join.classes(edges)
-
-    if not crowded.isEmpty():
-        texts = stored.where("text IS NOT NULL").select("original", "text")
-        more = materialize(join.links(_outsiders_against_all(crowded, classes), texts))
+    if not join.crowded.isEmpty():
+        across = _outsiders_against_all(join.crowded, classes)
+        more = materialize(join.links(across, join.crowded_texts()))
         if not more.isEmpty():
             classes = join.classes(edges.union(more))
     surplus = join.per_document(classes.select("content", "class_id")).where("doc_id <> class_id")
@@ -87,7 +91,8 @@ class _Join:
     """A corpus made ready for joining.
 
     `members` has a row for each `original` text and `bucket` that it shares with another, with its
-    `block` out of the bucket's `blocks`.
+    `block` out of the bucket's `blocks`. Texts of one `class_id` are known to be linked and are not
+    compared; to begin with, each has its own.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
@@ -110,7 +115,41 @@ class _Join:
         shared = _load(members, "bucket").where("texts > 1")
         blocks = shared.select("bucket", _blocks(F.col("texts"), F.col("bytes")).alias("blocks"))
         members = materialize(members.join(lookup(blocks), "bucket"))
-        self.members = members.withColumn("block", F.pmod(F.xxhash64("original"), "blocks"))
+        self.members = members.selectExpr(
+            "*", "pmod(xxhash64(original), blocks) AS block", "original AS class_id"
+        )
+        self.crowded = self.members.where(_IS_CROWDED)
+
+    def crowded_texts(self) -> DataFrame:
+        """The texts that are in any crowded bucket."""
+        wanted = lookup(self.crowded.select("original").distinct())
+        return materialize(self.texts.join(wanted, "original", "semi"))
+
+    def cliques(self) -> DataFrame:
+        """For each crowded `original`, a `class_id` that only mutually linked texts share.
+
+        Every text is compared with one pivot, the most central of its buckets' texts. Jaccard
+        distance is a metric, so all within half the allowed distance of a pivot link to each other.
+        """
+        weights = self.crowded.groupBy("original").agg(F.sum("blocks").alias("weight"))
+        leader = F.max(F.struct("weight", "original")).alias("leader")
+        leaders = self.crowded.join(weights, "original").groupBy("bucket").agg(leader)
+        pivots = (
+            self.crowded.join(lookup(leaders), "bucket")
+            .groupBy("original")
+            .agg(F.max("leader").original.alias("pivot"))
+        )
+        texts = never_broadcast(self.crowded_texts())
+        pairs = pivots.join(texts, "original").join(texts.toDF("pivot", "pivot_text"), "pivot")
+        return materialize(self._run(tasks.follow_pivots, pairs, "original long, class_id long"))
+
+    def links_within(self, cliques: DataFrame) -> DataFrame:
+        """What `links` would find inside the cliques."""
+        members = cliques.join(self._originals.select("original", "copies"), "original")
+        sizes = members.groupBy("class_id").agg(F.sum("copies").alias("documents"))
+        return members.join(lookup(sizes), "class_id").selectExpr(
+            "original", "documents - copies AS links", "class_id AS root"
+        )
 
     def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Prune and verify the tiles that each member's `block` makes with its `others`."""
@@ -123,6 +162,7 @@ class _Join:
             "original",
             "copies",
             "block",
+            "class_id",
             "signature",
         )
         candidates = self._run(tasks.prune, _by_tile(tiled), _CANDIDATES)
@@ -156,9 +196,14 @@ def _one_text_each(docs: DataFrame) -> DataFrame:
     return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
 
 
+def _labelled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    known = members.join(classes.selectExpr("original", "class_id AS known"), "original", "left")
+    return known.withColumn("class_id", F.coalesce("known", "original"))
+
+
 def _outsiders_against_all(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Give the texts outside each bucket's largest class blocks of their own, which meet all."""
-    labelled = members.join(classes.select("original", "class_id"), "original")
+    labelled = _labelled(members, classes)
     largest = F.max(F.struct("texts", "bytes", "class_id"))
     outside = _blocks(F.sum("texts") - largest.texts, F.sum("bytes") - largest.bytes)
     mixed = (
@@ -171,6 +216,7 @@ def _outsiders_against_all(members: DataFrame, classes: DataFrame) -> DataFrame:
     return labelled.join(lookup(mixed), "bucket").selectExpr(
         "original",
         "bucket",
+        "class_id",
         f"if(class_id = largest, block, {outer_block}) AS block",
         "sequence(if(class_id = largest, blocks, 0), blocks + outer_blocks - 1) AS others",
     )

@@ -75,8 +75,20 @@ def _surviving_pairs(
     left, right = np.repeat(rows, later), ranges(rows + 1, later)
     bucket, low_block, high_block, block = (tiles[name].to_numpy() for name in (*TILE, "block"))
     # Pairs within one block belong to the tile that it makes with itself.
-    here = (block[left] != block[right]) | (low_block == high_block)[left]
-    return similarity.prune(_signatures(tiles), bucket % similarity.bands, left[here], right[here])
+    side, class_id = np.where(low_block == high_block, rows, block), tiles["class_id"].to_numpy()
+    due = np.flatnonzero((side[left] != side[right]) & (class_id[left] != class_id[right]))
+    return similarity.prune(_signatures(tiles), bucket % similarity.bands, left[due], right[due])
+
+
+def follow_pivots(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each text with its pivot if that is within half the allowed distance, else with itself."""
+    for part in slices(batches):
+        own = np.arange(len(part))
+        pivots = part["pivot_text"].dictionary_encode()
+        sets = similarity.shingle_sets(pa.concat_arrays([part["text"], pivots.dictionary]))
+        to_pivot = jaccard(sets, own, len(part) + pivots.indices.to_numpy())
+        is_close = to_pivot > (1 + similarity.threshold) / 2
+        yield part["original"], pc.if_else(is_close, part["pivot"], part["original"])
 
 
 def verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

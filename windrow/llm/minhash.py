@@ -118,18 +118,19 @@ class Similarity:
         Values are compared a few at a time, and a pair goes as soon as a link is too improbable.
         Leaving each pair to its first common band has it verified just once, without a shuffle.
         """
-        by_band = signatures.reshape(len(signatures), self.bands, self.band_values)
+        by_value, by_band = signatures.T.copy(), self.buckets(signatures).T.copy()
         matches = np.zeros(len(left), np.int32)
         for low, high, needed in self.steps:
-            keep, own = np.ones(len(left), bool), band[left]
-            for number in range(low, high):
-                equal = np.zeros(len(left), np.uint8)
-                for values in np.ascontiguousarray(by_band[:, number].T):
-                    equal += values.take(left) == values.take(right)
-                matches += equal
-                keep &= np.where(equal == self.band_values, number >= own, number != own)
-            keep &= matches >= needed
-            left, right, matches = left[keep], right[keep], matches[keep]
+            met_before, own = np.zeros(len(left), bool), band[left]
+            for number, keys in enumerate(by_band[low:high], low):
+                met_before |= (keys.take(left) == keys.take(right)) & (number < own)
+            new = np.flatnonzero(~met_before)
+            left, right, matches = left[new], right[new], matches[new]
+
+            for values in by_value[low * self.band_values : high * self.band_values]:
+                matches += values.take(left) == values.take(right)
+            likely = np.flatnonzero(matches >= needed)
+            left, right, matches = left[likely], right[likely], matches[likely]
         return left, right
 
 
