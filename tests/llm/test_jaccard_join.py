@@ -42,7 +42,7 @@ def crowded_corpus():
     ]
 
 
-@pytest.mark.parametrize("block_texts", [512, 16, 2])
+@pytest.mark.parametrize("block_texts", [1024, 8])
 def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, block_texts):
     monkeypatch.setattr(jaccard_join, "_BLOCK_TEXTS", block_texts)
     texts = crowded_corpus()

@@ -24,10 +24,12 @@ from windrow.llm.workers import map_batches
 from windrow.operators.components import connected_components
 from windrow.runtime import lookup, materialize, never_broadcast, shuffle_partitions
 
-# A block holds about so many texts, or fewer if they are long.
-_BLOCK_TEXTS = 512
+# A bucket's blocks grow in number and in size with the root of its texts, so that a middling one is
+# already spread over tasks. A block stops growing at about so many texts or bytes.
+_BLOCK_TEXTS = 1024
 _BLOCK_BYTES = 8 * 2**20
-_IS_CROWDED = "blocks > 2"
+_IS_CROWDED = "blocks > 4"
+_ALL_BLOCKS = "sequence(0, blocks - 1)"
 
 _SIGNED = "doc_id long, content binary, size long, signature binary"
 _BANDED = "original long, size long, buckets array<long>"
@@ -51,15 +53,14 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     their texts.
     """
     join = _Join(docs, similarity)
-    all_tiles = join.members.withColumn("others", F.expr("sequence(0, blocks - 1)"))
+    all_tiles = join.members.withColumn("others", F.expr(_ALL_BLOCKS))
     if join.crowded.isEmpty():
-        verified = materialize(join.links(all_tiles, join.texts))
+        verified = join.links(all_tiles, join.texts)
     else:
         cliques = join.cliques()
         across = _outsiders_against_all(join.crowded, cliques)
         tiles = _labelled(all_tiles.where(f"NOT {_IS_CROWDED}"), cliques).select(across.columns)
-        found = join.links(tiles.union(across), join.texts)
-        verified = materialize(found.union(join.links_within(cliques)))
+        verified = join.links(tiles.union(across), join.texts).union(join.links_within(cliques))
     links = verified.groupBy("original").agg(F.sum("links").alias("links"))
     counted = join.classes(verified).join(links, "original", "left")
     n_links = F.zeroifnull("links") + F.col("copies") - 1
@@ -70,17 +71,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep the rows of the smallest `doc_id` in each class, and those without an id, unchanged.
 
     The classes are those of `jaccard_classes`. As links need not be counted, a large group of near
-    copies takes only linear work: a bucket's blocks first meet just their neighbours, which
+    copies takes only linear work: a crowded bucket's blocks first meet just their neighbours, which
     connects such a group, and then only the texts outside the bucket's largest class meet all the
     others.
     """
     join = _Join(docs, similarity)
-    neighbours = F.expr("sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))")
-    edges = materialize(join.links(join.members.withColumn("others", neighbours), join.texts))
+    neighbours = "sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))"
+    others = F.expr(f"if({_IS_CROWDED}, {neighbours}, {_ALL_BLOCKS})")
+    edges = join.links(join.members.withColumn("others", others), join.texts)
     classes = join.classes(edges)
     if not join.crowded.isEmpty():
         across = _outsiders_against_all(join.crowded, classes)
-        more = materialize(join.links(across, join.crowded_texts()))
+        more = join.links(across, join.crowded_texts())
         if not more.isEmpty():
             classes = join.classes(edges.union(more))
     surplus = join.per_document(classes.select("content", "class_id")).where("doc_id <> class_id")
@@ -167,7 +169,7 @@ class _Join:
         )
         candidates = self._run(tasks.prune, _by_tile(tiled), _CANDIDATES)
         with_texts = never_broadcast(candidates).join(texts, "original")
-        return self._run(tasks.verify, _by_tile(with_texts), _VERIFIED)
+        return materialize(self._run(tasks.verify, _by_tile(with_texts), _VERIFIED))
 
     def classes(self, verified: DataFrame) -> DataFrame:
         """Each original's `content` and `copies`, with the `class_id` that the edges give it."""
@@ -227,7 +229,8 @@ def _load(members: DataFrame, *keys: str) -> DataFrame:
 
 
 def _blocks(texts: Column, size: Column) -> Column:
-    return F.ceil(F.greatest(texts / _BLOCK_TEXTS, size / _BLOCK_BYTES))
+    spread = F.floor(F.sqrt(texts) / 5)
+    return F.ceil(F.greatest(spread, texts / _BLOCK_TEXTS, size / _BLOCK_BYTES))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
