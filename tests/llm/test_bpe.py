@@ -37,9 +37,8 @@ def unpacked(ids):
 
 
 def test_joins_are_repaired_wherever_a_text_is_cut(tokenizer_file):
-    library, encoder = Tokenizer.from_file(tokenizer_file), Encoder(
-        Path(tokenizer_file).read_text()
-    )
+    library = Tokenizer.from_file(tokenizer_file)
+    encoder = Encoder(Path(tokenizer_file).read_text())
 
     @settings(deadline=None, database=None, max_examples=1500)
     @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), st.sets(st.integers(1, 60)))

@@ -96,9 +96,8 @@ def _scan(rows: DataFrame, matcher: _Matcher) -> DataFrame:
             longest[row] = max(longest[row], matched)
             items[row] |= owners
         listed = [sorted(found - {None}) for found in items]
-        return words.counts, words.per_text(hit), longest, words.spans(hit), listed, words.without(
-            hit
-        )
+        counts = words.counts, words.per_text(hit), longest
+        return *counts, words.spans(hit), listed, words.without(hit)
 
     return add_columns(rows, scan, _FINDINGS)
 

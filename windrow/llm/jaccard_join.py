@@ -230,7 +230,7 @@ def _load(members: DataFrame, *keys: str) -> DataFrame:
 
 def _blocks(texts: Column, size: Column) -> Column:
     spread = F.floor(F.sqrt(texts) / 5)
-    return F.ceil(F.greatest(spread, texts / _BLOCK_TEXTS, size / _BLOCK_BYTES))
+    return F.least(texts, F.ceil(F.greatest(spread, texts / _BLOCK_TEXTS, size / _BLOCK_BYTES)))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

@@ -45,9 +45,8 @@ def band(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Each text's id and size, and its bucket in every band."""
     for batch in batches:
         keys = similarity.buckets(_signatures(batch)).ravel()
-        yield batch["original"], batch["size"], pa.FixedSizeListArray.from_arrays(
-            keys, similarity.bands
-        )
+        buckets = pa.FixedSizeListArray.from_arrays(keys, similarity.bands)
+        yield batch["original"], batch["size"], buckets
 
 
 def prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -72,9 +72,7 @@ class Similarity:
         """One row of 16-bit MinHash values for each set; none of them may be empty."""
         shingles = (mix(np.concatenate(sets)) >> 32).astype(np.uint32)
         starts = offsets([len(members) for members in sets])[:-1]
-        factors = np.random.default_rng(self.seed).integers(
-            2**32, size=self.values, dtype=np.uint32
-        )
+        factors = np.random.default_rng(self.seed).integers(0, 2**32, self.values, np.uint32)
         minima = [np.minimum.reduceat(shingles * factor, starts) for factor in factors | 1]
         return mix(np.stack(minima, axis=1).astype(np.uint64)).astype(np.uint16)
 

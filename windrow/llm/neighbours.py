@@ -151,9 +151,8 @@ def _search(k: int, beam: int, exclude_self: bool, shard: pa.Table, queries: pa.
     ):
         nodes = nodes[nodes != NO_NODE]
         cosines = (vectors[nodes] * query).sum(axis=1) / (norms[nodes] * norm)
-        met, scores = ids[ranges(starts[nodes], eligible[nodes])], np.repeat(
-            cosines, eligible[nodes]
-        )
+        met = ids[ranges(starts[nodes], eligible[nodes])]
+        scores = np.repeat(cosines, eligible[nodes])
         order = np.lexsort([met, -scores])
         order = order[np.sort(np.unique(met[order], return_index=True)[1])]
         best = (order[met[order] != query_id] if exclude_self else order)[:k]

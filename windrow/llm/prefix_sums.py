@@ -36,9 +36,8 @@ def prefix_sums(
         *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in amounts),
     )
 
-    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_block = Window.partitionBy("_block").orderBy(*order)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     before = {
         f"{name}_before": F.col(f"_{name}") + F.zeroifnull(F.sum(amount).over(earlier))
         for name, amount in amounts.items()

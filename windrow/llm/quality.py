@@ -30,9 +30,8 @@ def fit_quality(
     ignored, several labels of one document are averaged, and a null text is empty. Without any
     example the network gives every text one half.
     """
-    marked = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(
-        F.avg(label).alias("label")
-    )
+    usable = labels.where(F.col(label).isin(0, 1))
+    marked = usable.groupBy("doc_id").agg(F.avg(label).alias("label"))
     present = marked.join(docs.select("doc_id"), "doc_id", "semi")
     drawn = present.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     chosen = F.broadcast(drawn.orderBy("draw", "doc_id").limit(max_examples))

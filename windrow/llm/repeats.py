@@ -200,9 +200,8 @@ class _Search:
         words = shard.words
         removed = covered(len(words), *self._later_occurrences(shard, delivered))
         kept = [shard.rows[name].combine_chunks() for name in ("others", "text")]
-        return *kept, words.counts, words.per_text(removed), words.spans(removed), words.without(
-            removed
-        )
+        found = words.per_text(removed), words.spans(removed), words.without(removed)
+        return *kept, words.counts, *found
 
     def _later_occurrences(
         self, shard: _Shard, delivered: pa.Table
@@ -224,8 +223,7 @@ class _Search:
         origin_ids = np.append(shard.doc_ids(starts), delivered["doc_id"].to_numpy())
         origin_starts = np.append(starts, delivered["start"].to_numpy())
 
-        # Of equal passages an automaton keeps the last, which must be the one with the first
-        # origin.
+        # Of equal passages an automaton keeps the last, so that must have the earliest origin.
         order = np.lexsort([origin_starts, origin_ids])[::-1]
         matches = _locate(numbers, [passages[number] for number in order]) if passages else ()
         found, places = np.fromiter(matches, np.dtype((np.int64, 2))).T

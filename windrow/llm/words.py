@@ -74,9 +74,8 @@ class Words:
         long = np.flatnonzero(sizes > 8)
         extra = (sizes[long] - 1) // 8
         word, skipped = np.repeat(long, extra), 8 * ranges(np.ones_like(extra), extra)
-        tails = octets[self.starts[word] + skipped] & _LOW_BYTES[
-            np.minimum(sizes[word] - skipped, 8)
-        ]
+        tails = octets[self.starts[word] + skipped]
+        tails &= _LOW_BYTES[np.minimum(sizes[word] - skipped, 8)]
         tails = mix(tails + mix(skipped.view(np.uint64)))
         hashes[long] = mix(hashes[long] + np.add.reduceat(tails, offsets(extra)[:-1]))
         return hashes
