@@ -26,6 +26,9 @@ _START, _FILL = b"\xfe", b"\xff"
 # So many chunks' responses fit a processor's cache.
 _CHUNKS_AT_ONCE = 64
 
+# A training batch of long texts has fewer of them, to stay near this size.
+_BATCH_BYTES = 2**18
+
 
 class Chunks:
     """Some texts as rows of bytes. Text `t` has the rows from `first[t]` on, at least one."""
@@ -41,6 +44,11 @@ class Chunks:
         starts = np.minimum(self.spread(bounds[:-1]) + steps, self.spread(bounds[1:]) - _CHUNK)
         self.rows = sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), _CHUNK)[starts]
 
+    def blocks(self) -> list[slice]:
+        """The rows in parts that are small enough to work on at once."""
+        starts = range(0, len(self.rows), _CHUNKS_AT_ONCE)
+        return [slice(start, start + _CHUNKS_AT_ONCE) for start in starts]
+
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """Each text's value, once for each of its chunks."""
         return np.repeat(per_text, self.counts, axis=0)
@@ -71,22 +79,14 @@ class ByteCnn:
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each whole text, the probability of label 1."""
         chunks = Chunks(texts)
-        blocks = range(0, len(chunks.rows), _CHUNKS_AT_ONCE)
-        pooled = [self._responses(chunks.rows[i : i + _CHUNKS_AT_ONCE]).max(axis=0) for i in blocks]
+        pooled = [self._responses(chunks.rows[block]).max(axis=0) for block in chunks.blocks()]
         return self._head(np.concatenate(pooled), chunks)[-1]
 
     def gradients(self, texts: Sequence[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross-entropy for every weight."""
         weights, chunks = self.weights, Chunks(texts)
-        blocks = range(0, len(chunks.rows), _CHUNKS_AT_ONCE)
-        best = [
-            self._responses(chunks.rows[i : i + _CHUNKS_AT_ONCE]).argmax(axis=0) for i in blocks
-        ]
-        # Only the n-gram that a filter answered most strongly has a say in its chunk.
-        chunk = np.arange(len(chunks.rows))[:, None]
-        grams = sliding_window_view(chunks.rows, WIDTH, axis=1)[chunk, np.concatenate(best)]
-        inputs = weights["embedding"].take(grams, axis=0).reshape(len(grams), FILTERS, -1)
-        pooled = np.einsum("cfi,if->cf", inputs, weights["filters"])
+        strongest = [self._strongest(chunks.rows[block]) for block in chunks.blocks()]
+        pooled, grams = map(np.concatenate, zip(*strongest))
         features, hidden, summary, probabilities = self._head(pooled, chunks)
 
         d_logit = ((probabilities - labels) / len(labels)).astype(hidden.dtype)
@@ -96,11 +96,18 @@ class ByteCnn:
         d_mean /= chunks.counts[:, None]
         d_hidden = (chunks.spread(d_mean) + at_peak * chunks.spread(d_peak)) * (1 - hidden**2)
         d_pooled = d_hidden @ weights["hidden"].T
-        d_inputs = (d_pooled[:, :, None] * weights["filters"].T).reshape(-1, EMBEDDING)
-        codes = grams.ravel().astype(np.intp)
+
+        # Only the n-gram that a filter answered most strongly has a say in its chunk.
+        d_embedding, d_filters = np.zeros((256, EMBEDDING)), np.zeros_like(weights["filters"])
+        for block in chunks.blocks():
+            codes = grams[block].ravel().astype(np.intp)
+            inputs = weights["embedding"].take(codes, axis=0).reshape(-1, FILTERS, len(d_filters))
+            d_filters += np.einsum("cfi,cf->if", inputs, d_pooled[block])
+            d_inputs = (d_pooled[block, :, None] * weights["filters"].T).reshape(-1, EMBEDDING)
+            d_embedding += np.stack([np.bincount(codes, d, 256) for d in d_inputs.T], axis=1)
         return {
-            "embedding": np.stack([np.bincount(codes, d, 256) for d in d_inputs.T], axis=1),
-            "filters": np.einsum("cfi,cf->if", inputs, d_pooled),
+            "embedding": d_embedding,
+            "filters": d_filters,
             "filter_bias": d_pooled.sum(axis=0),
             "hidden": features.T @ d_hidden,
             "hidden_bias": d_hidden.sum(axis=0),
@@ -114,6 +121,13 @@ class ByteCnn:
         inputs = self.weights["embedding"].take(grams, axis=0).reshape(-1, WIDTH * EMBEDDING)
         return (inputs @ self.weights["filters"]).reshape(POSITIONS, len(rows), FILTERS)
 
+    def _strongest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By chunk and filter, the strongest response and the n-gram that gave it."""
+        responses, chunk = self._responses(rows), np.arange(len(rows))[:, None]
+        best = responses.argmax(axis=0)
+        grams = sliding_window_view(rows, WIDTH, axis=1)[chunk, best]
+        return responses[best, chunk, np.arange(FILTERS)], grams
+
     def _head(self, pooled: np.ndarray, chunks: Chunks) -> tuple[np.ndarray, ...]:
         """From the chunks' strongest responses to probabilities, with the layers on the way."""
         weights = self.weights
@@ -138,8 +152,10 @@ def train(
     if not len(texts):
         return network
     # Short texts are rare and the hardest to judge, and they cost the least, so they come up more.
-    chances = 1 / np.sqrt([len(text) + WIDTH for text in texts])
-    batches = random.choice(len(texts), (steps, batch), p=chances / chances.sum())
+    sizes = np.array([len(text) + WIDTH for text in texts])
+    chances = sizes**-0.5 / (sizes**-0.5).sum()
+    batch = int(np.clip(_BATCH_BYTES / (chances @ sizes), 1, batch))
+    batches = random.choice(len(texts), (steps, batch), p=chances)
     mean = {name: np.zeros_like(values) for name, values in network.weights.items()}
     square = {name: np.zeros_like(values) for name, values in network.weights.items()}
     for step, chosen in enumerate(batches, 1):

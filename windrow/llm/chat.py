@@ -61,7 +61,7 @@ def format_windows(
 
     Null texts and roles are empty. Rows are ordered by turn, nulls last, then by role and text;
     repeated rows are turns of their own. Null is a `conv_id` like any other. Other columns are
-    ignored. A long conversation is never sorted or gathered in one task.
+    ignored. A long conversation is spread over tasks by its turn numbers.
     """
     if not 0 <= history < budget // 2:
         raise ValueError("history must be at least 0 and less than half of the budget")
