@@ -17,6 +17,9 @@ from windrow.functions.expressions import named, text
 from windrow.runtime import broadcast_if_small, concurrently, materialize, materialize_with
 from windrow.sources.folders import children, exists
 
+# Sorted files are searched by ranges of their keys, and a page is the least that is then read.
+_SORTED_PAGE_ROWS = 2000
+
 
 def distinct_values(rows: DataFrame, partition: str = DATE) -> set[str]:
     """The values of a partition column, as folder names spell them."""
@@ -100,6 +103,8 @@ class _ParquetFolder:
         balanced = rows.hint("rebalance", *filter(None, [self.partition]))
         arranged = balanced.sortWithinPartitions(*levels, *order)
         writer = arranged.write.partitionBy(*levels).option("partitionOverwriteMode", "dynamic")
+        if order:
+            writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
         writer.parquet(self.path, mode="overwrite")
 
 
@@ -142,15 +147,15 @@ class BatchLog(_ParquetFolder):
             numbered = rows.selectExpr("*", f"{batch_id}L AS batch_id")
             self._overwrite_partitions(numbered, self.partition, "batch_id", order=order)
 
-    def append_unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
+    def append_unseen(self, rows: DataFrame, key: list[str], batch_id: int) -> DataFrame:
         """Add and return one copy of each row whose `key` no earlier batch brought.
 
         Copies must share their partition. Keys that grow with time are checked almost for free.
         """
-        arrival = Arrival.of(rows.dropDuplicates([key]), [key], self.partition)
+        arrival = Arrival.of(rows.dropDuplicates(key), key, self.partition)
         earlier = self.read(arrival.partitions).where(f"batch_id < {batch_id}")
         unseen = arrival.rows.join(arrival.matches_in(earlier), key, "anti")
-        self.append(unseen, batch_id, order=[key])
+        self.append(unseen, batch_id, order=key)
         return self.read_batch(arrival.partitions, batch_id)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -168,8 +173,8 @@ class RevisedTable(_ParquetFolder):
 
     A changed row notes the batch whose version it `replaces`, and reading leaves those versions
     out. Batches come in ascending order, and the last may be repeated. A key must stay in one
-    partition. A partition with more than `max_batches` batches is compacted into the other of its
-    two sides, so a stop halfway leaves the side in use as it was.
+    partition. A partition with more than `max_batches` batches is compacted into a new `generation`
+    folder. Earlier generations are never read again, and are left for the table's owner to remove.
     """
 
     key: Sequence[str] = field(kw_only=True)
@@ -194,8 +199,8 @@ class RevisedTable(_ParquetFolder):
             for batch_id, folder in self._batches(home)[1].items()
             if before is None or batch_id < before
         ]
-        schema = f"{self.schema}, replaces bigint, is_withdrawn boolean, side int, batch_id bigint"
-        log = narrow(self._read_folders(schema, folders))
+        marks = "replaces bigint, is_withdrawn boolean, generation int, batch_id bigint"
+        log = narrow(self._read_folders(f"{self.schema}, {marks}", folders))
         replaced = log.where("replaces IS NOT NULL").select(*self.key, *named(batch_id="replaces"))
         current = log.where("NOT is_withdrawn").join(replaced, replaced.columns, "anti")
         return current.select(*self._no_rows(self.schema).columns, "batch_id")
@@ -250,27 +255,24 @@ class RevisedTable(_ParquetFolder):
     def _append(
         self, changes: DataFrame, batch_id: int, partitions: Collection[str] | None
     ) -> None:
-        """Write each row to the side that its partition has in use."""
-        sides = [self._batches(home)[0] for home in self._homes(partitions)]
+        generations = [F.lit(self._batches(home)[0]) for home in self._homes(partitions)]
         if self.partition is None:
-            side = F.lit(sides[0])
+            generation = generations[0]
         else:
-            on_second = [value for value, used in zip(sorted(partitions), sides) if used]
-            side = F.col(self.partition).cast("string").isin(on_second).cast("int")
-        self._write(changes, side, batch_id)
+            in_use = F.map_from_arrays(F.lit(sorted(partitions)), F.array(generations))
+            generation = in_use[F.col(self.partition).cast("string")]
+        self._write(changes, generation, batch_id)
 
     def _compact(self, partition: list[str] | None, batch_id: int) -> None:
-        (home,) = self._homes(partition)
-        side, batches = self._batches(home)
-        if len(batches) <= self.max_batches or batch_id in batches:
-            return
-        # The spare side is emptied first. Its one batch then appears all at once, when complete.
-        self._no_rows(self.schema).write.parquet(f"{home}/side={1 - side}", mode="overwrite")
-        self._write(_as_first_version(self.read(partition)), F.lit(1 - side), max(batches))
-
-    def _write(self, changes: DataFrame, side: Column, batch_id: int) -> None:
-        placed = changes.withColumns({"side": side, "batch_id": F.lit(batch_id)})
-        levels = filter(None, [self.partition, "side", "batch_id"])
+        """The new generation's one batch appears all at once, so a stop halfway does no harm."""
+        generation, batches = self._batches(*self._homes(partition))
+        if len(batches) > self.max_batches and batch_id not in batches:
+            rows = _as_first_version(self.read(partition))
+            self._write(rows, F.lit(generation + 1), max(batches))
+
+    def _write(self, changes: DataFrame, generation: Column, batch_id: int) -> None:
+        placed = changes.withColumns({"generation": generation, "batch_id": F.lit(batch_id)})
+        levels = filter(None, [self.partition, "generation", "batch_id"])
         self._overwrite_partitions(placed, *levels, order=self.key)
 
     def _homes(self, partitions: Collection[str] | None) -> list[str]:
@@ -281,13 +283,14 @@ class RevisedTable(_ParquetFolder):
         return list(map(self._folder_of, sorted(values)))
 
     def _batches(self, home: str) -> tuple[int, dict[int, str]]:
-        """The side in use, which is the one that starts later, and its folder for each batch."""
-        sides = []
-        for side in (0, 1):
-            folder = f"{home}/side={side}"
-            numbers = sorted(map(int, self._values(folder, "batch_id")))
-            sides.append((side, {number: f"{folder}/batch_id={number}" for number in numbers}))
-        return max(sides, key=lambda side: list(side[1]))
+        """The latest generation that has any batch, and its folder for each."""
+        for generation in sorted(map(int, self._values(home, "generation")), reverse=True):
+            folder = f"{home}/generation={generation}"
+            if numbers := self._values(folder, "batch_id"):
+                return generation, {
+                    int(number): f"{folder}/batch_id={number}" for number in numbers
+                }
+        return 0, {}
 
 
 def _as_first_version(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from windrow.sources.tables import SCHEMAS
 
 
 class MessageLog(BatchLog):
-    """Each message once, stored by the date of its measurement and in the order of its id."""
+    """Each message once, stored by the date of its measurement and sorted by turbine and id."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, f"{SCHEMAS['live_readings']}, {DATE} date")
@@ -19,4 +19,4 @@ class MessageLog(BatchLog):
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add and return the batch's unseen messages, skipping those without a measuring time."""
         messages = with_date(batch.where("measured_at IS NOT NULL"), LIVE)
-        return self.append_unseen(messages, "message_id", batch_id)
+        return self.append_unseen(messages, ["turbine_id", "message_id"], batch_id)

@@ -56,7 +56,7 @@ class PowerDuringStops(StreamJob):
         new_messages, new_stops = concurrently(
             self.spark,
             partial(self._messages.record, messages, batch_id),
-            partial(self._stops.append_unseen, dated, "stop_id", batch_id),
+            partial(self._stops.append_unseen, dated, ["stop_id"], batch_id),
         )
         dates = distinct_values(new_messages)
         found = _matches(new_messages, self._stops.read(self._stops.partitions_from(dates)), dates)

@@ -94,7 +94,7 @@ class HourlyWindows(StreamJob):
             "if(measured_at IS NULL, 'no measured_at', 'late') AS reason",
             "to_date(received_at) AS received_on",
         )
-        self.set_aside.append_unseen(aside, "message_id", batch_id)
+        self.set_aside.append_unseen(aside, ["message_id"], batch_id)
 
 
 class SlidingSitePower(StreamJob):
