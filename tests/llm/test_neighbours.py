@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.samples import frame, values
+from windrow.llm import hnsw
 from windrow.llm.hnsw import NO_NODE, Graph
 from windrow.llm.neighbours import build_index, search
 
@@ -43,6 +44,21 @@ def test_layers_shrink_and_link_only_their_own_nodes():
     assert graph.search(points, points, beam=16)[:, 0].tolist() == list(range(2000))
 
 
+def test_inserting_a_node_compares_it_with_few_of_the_others(monkeypatch):
+    compared, scores = [], hnsw._scores
+
+    def counting(vectors, nodes, queries):
+        compared[-1] += (nodes != NO_NODE).sum()
+        return scores(vectors, nodes, queries)
+
+    monkeypatch.setattr(hnsw, "_scores", counting)
+    points = unit(np.random.default_rng(2).normal(size=(16_000, 8))).astype(np.float32)
+    for count in (4000, 16_000):
+        compared.append(0)
+        Graph.build(points[:count], links=8, candidates=32)
+    assert compared[1] < 5 * compared[0] and compared[1] < 16_000**2 / 20
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(9, [1.0, 0.0]), (8, [2.0, 0.0]), (8, [2.0, 0.0]), (7, [1e300, 0.0]), (6, [0.0, 1.0])]

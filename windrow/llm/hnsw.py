@@ -7,16 +7,20 @@ and node 0 is the entry point. Similarity is the dot product of unit vectors.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from windrow.llm.arrays import offsets
+from windrow.llm.arrays import offsets, ranges
 
 NO_NODE = -1
 
 # Nodes are linked, and queries walk, so many at a time.
 _AT_ONCE = 256
 
+# Nodes that are inserted together cannot find each other, so the graph has this many for each.
+_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -29,64 +33,67 @@ class Graph:
     def build(cls, vectors: np.ndarray, links: int, candidates: int, seed: int = 0) -> Graph:
         """Insert unit vectors in their given order, which should be random.
 
-        In each of its layers a node links to up to `links` of the `candidates` nearest nodes that
-        came before it, and they link back. A shard is small enough for matrix products to find
-        those candidates exactly, which in NumPy is also much faster than searching the graph.
+        A new node descends through the graph of those before it. In each of its own layers it links
+        to up to `links` of the `candidates` nearest nodes that it finds, and they link back.
         """
         draws = np.random.default_rng(seed).exponential(size=len(vectors))
         levels = (draws / np.log(links)).astype(int)
         sizes = np.cumsum(np.bincount(levels)[::-1])[::-1]
-        layers = [_layer(vectors[:size], links, candidates) for size in sizes]
-        return cls(sizes, np.concatenate(layers).ravel())
+        graph = cls(sizes, np.full(sizes.sum() * 2 * links, NO_NODE, np.int32))
+        start = 1
+        while start < len(vectors):
+            stop = min(start + np.clip(start // _GROWTH, 1, _AT_ONCE), len(vectors))
+            graph._insert(vectors, np.arange(start, stop), candidates)
+            start = stop
+        return graph
 
     def search(self, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query the `beam` nearest nodes found, nearest first, filled up with NO_NODE."""
-        slots = self.neighbours.reshape(self.layer_sizes.sum(), -1)
-        layers = np.split(slots, offsets(self.layer_sizes)[1:-1])
         found = []
         for start in range(0, len(queries), _AT_ONCE):
             block = queries[start : start + _AT_ONCE]
             entries = np.zeros(len(block), np.int32)
-            for layer in layers[:0:-1]:
+            for layer in self.layers[:0:-1]:
                 entries = _walk(vectors, layer, block, entries, 1)[:, 0]
-            found.append(_walk(vectors, layers[0], block, entries, beam))
+            found.append(_walk(vectors, self.layers[0], block, entries, beam))
         return np.concatenate(found)
 
+    @cached_property
+    def layers(self) -> list[np.ndarray]:
+        """Views of `neighbours`, from the bottom layer up, with a row of slots for each node."""
+        slots = self.neighbours.reshape(self.layer_sizes.sum(), -1)
+        return np.split(slots, offsets(self.layer_sizes)[1:-1])
+
+    def _insert(self, vectors: np.ndarray, nodes: np.ndarray, candidates: int) -> None:
+        entries = np.zeros(len(nodes), np.int32)
+        for layer in self.layers[::-1]:
+            members = nodes[nodes < len(layer)]
+            beam = candidates if len(members) else 1
+            found = _walk(vectors, layer, vectors[nodes], entries, beam)
+            entries = found[:, 0]
+            if len(members):
+                _link(vectors, layer, members, found[: len(members)])
+
 
-def _layer(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:
-    """The neighbour slots of one layer, twice `links` for each node."""
-    count = len(vectors)
-    chosen = np.full((count, links), NO_NODE, np.int32)
-    for start in range(1, count, _AT_ONCE):
-        nodes = np.arange(start, min(start + _AT_ONCE, count))
-        scores = vectors[nodes] @ vectors[: nodes[-1]].T
-        scores[:, start:][nodes[:, None] <= nodes[:-1]] = -np.inf
-        width = min(candidates, nodes[-1])
-        nearest = np.argpartition(scores, -width)[:, -width:]
-        nearest[nearest >= nodes[:, None]] = NO_NODE
-        chosen[nodes] = _select(vectors, nodes, nearest, links)
+def _link(vectors: np.ndarray, layer: np.ndarray, nodes: np.ndarray, found: np.ndarray) -> None:
+    """Fill half of each new node's slots and link back. A node that overflows selects anew."""
+    slots = layer.shape[1]
+    layer[nodes, : slots // 2] = chosen = _select(vectors, nodes, found, slots // 2)
 
     newer, slot = np.nonzero(chosen != NO_NODE)
-    sources, targets = np.append(newer, chosen[newer, slot]), np.append(chosen[newer, slot], newer)
-    targets = targets[np.argsort(sources, kind="stable")]
-    degrees = np.bincount(sources, minlength=count)
-    return _fit(vectors, degrees, targets, 2 * links)
-
-
-def _fit(vectors: np.ndarray, degrees: np.ndarray, targets: np.ndarray, slots: int) -> np.ndarray:
-    """Put each node's links into its slots in order of arrival, selecting anew on overflow."""
-    table = np.full((len(degrees), slots), NO_NODE, np.int32)
-    starts = offsets(degrees)
-    for taken in range(0, degrees.max(initial=0), slots):
-        waiting = np.flatnonzero(degrees > taken)
-        for nodes in np.array_split(waiting, -(-len(waiting) // _AT_ONCE)):
-            places = starts[nodes, None] + taken + np.arange(slots)
-            more = np.where(
-                places < starts[nodes + 1, None], targets.take(places, mode="clip"), NO_NODE
-            )
-            offered = np.hstack([table[nodes], more])
-            table[nodes] = _select(vectors, nodes, offered, slots) if taken else more
-    return table
+    order = np.argsort(chosen[newer, slot], kind="stable")
+    older, arrivals = np.unique(chosen[newer, slot], return_counts=True)
+    taken = (layer[older] != NO_NODE).sum(axis=1)
+    offered = np.pad(layer[older], [(0, 0), (0, arrivals.max())], constant_values=NO_NODE)
+    rows = np.repeat(np.arange(len(older)), arrivals)
+    offered[rows, ranges(taken, arrivals)] = nodes[newer[order]]
+    layer[older] = offered[:, :slots]
+
+    degrees = taken + arrivals
+    overfull = np.argsort(-degrees, kind="stable")[: (degrees > slots).sum()]
+    for start in range(0, len(overfull), _AT_ONCE):
+        rows = overfull[start : start + _AT_ONCE]
+        layer[older[rows]] = _select(vectors, older[rows], offered[rows, : degrees[rows[0]]], slots)
 
 
 def _select(vectors: np.ndarray, nodes: np.ndarray, offered: np.ndarray, limit: int) -> np.ndarray:

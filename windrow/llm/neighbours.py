@@ -42,8 +42,8 @@ def build_index(
     Shards are dealt by id, so a dense cluster cannot crowd one. In a shard, equal vectors are one
     node with a list of `vec_ids`; otherwise their links to each other would cut the graph apart.
     """
-    if shard_rows < 1 or links < 2:
-        raise ValueError("shard_rows must be at least 1 and links at least 2")
+    if shard_rows < 1 or candidates < 1 or links < 2:
+        raise ValueError("shard_rows and candidates must be at least 1, and links at least 2")
     usable = _usable(vectors)
     shards = max(-(-vectors.count() // shard_rows), 1)
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
