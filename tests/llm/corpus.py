@@ -14,7 +14,7 @@ from tests.samples import arrow_table, frame
 DOCS = "doc_id long, text string"
 TABLES = {
     "documents": f"{DOCS}, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int",
+    "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "embeddings": "vec_id long, embedding array<float>",
 }

@@ -14,6 +14,8 @@ from windrow.runtime import materialize
 CLEAN = {n: prose(n, 100 + n) for n in range(60)}
 # Made-up junk, as a scraper might bring home.
 JUNK = {n: prose(n, 60).replace(" ", "$$$ ") for n in range(60, 90)}
+# Made-up abuse inside good prose. The last ten have no label.
+TOXIC = {n: f"{prose(n, n)} nitwit {prose(n + 300, 40)}" for n in range(300, 345)}
 PASSAGE, ITEM, OTHER_ITEM = " ".join(CLEAN[5].split()[10:70]), prose(500, 30), prose(501, 14)
 PLANTED = {
     100: CLEAN[1],
@@ -23,28 +25,29 @@ PLANTED = {
     104: f"{OTHER_ITEM} {prose(104, 900)}",
     105: PASSAGE,
 }
+LONG = {n: prose(n, 600) for n in range(400, 440)}
+CORPUS = CLEAN | JUNK | PLANTED | TOXIC | LONG
+LABELLED = [*CLEAN, *JUNK, *LONG, *list(TOXIC)[:-10]]
 
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
-        documents=[
-            (n, text, "xx", "web", len(text)) for n, text in (CLEAN | JUNK | PLANTED).items()
-        ],
-        labels=[(n, int(n in CLEAN)) for n in CLEAN | JUNK],
+        documents=[(n, text, "xx", "web", len(text)) for n, text in CORPUS.items()],
+        labels=[(n, int(n not in JUNK), int(n in TOXIC)) for n in LABELLED],
         benchmark=[(1, ITEM), (2, OTHER_ITEM)],
     )
 
 
 def test_every_stage_takes_effect(spark, data):
     changes = [
-        dict.fromkeys(JUNK),
+        dict.fromkeys(JUNK | TOXIC),
         {100: None, 101: None},
         {102: f"{prose(102, 80)}\n{prose(202, 80)}", 105: None},
         {103: None, 104: prose(104, 900)},
     ]
-    docs, expected = read_corpus_table(spark, data), CLEAN | JUNK | PLANTED
+    docs, expected = read_corpus_table(spark, data), CORPUS
     columns = docs.dtypes
     for (_, stage), change in zip(STAGES, changes):
         docs = materialize(stage(spark, docs, data))
@@ -62,7 +65,8 @@ def test_odd_rows_pass_and_clashing_columns_keep_their_values(spark, data, stage
     odd = frame(
         spark, "doc_id long, text string", [(n, text) for n in (None, 7) for text in ODD_TEXTS]
     )
-    extra = dict.fromkeys(["score", "class_id", "n_words", "contaminated", "box"], F.lit("mine"))
+    names = ["score", "veto_score", "class_id", "n_words", "contaminated", "box"]
+    extra = dict.fromkeys(names, F.lit("mine"))
     given = docs.unionByName(odd, allowMissingColumns=True).withColumns(extra)
     result = stage(spark, given, data)
     assert result.dtypes == given.dtypes

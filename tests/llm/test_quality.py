@@ -10,7 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, TABLES, documents, prose
 from tests.samples import frame, values
 from windrow.llm import quality
 from windrow.llm.byte_cnn import WIDTH, ByteCnn, Chunks
-from windrow.llm.quality import fit_quality, score_quality
+from windrow.llm.marker_grams import marker_grams
+from windrow.llm.quality import fit_quality, fit_veto, score_quality
 
 
 def test_gradients_match_finite_differences():
@@ -52,6 +53,35 @@ def test_a_flaw_at_the_very_end_of_a_long_text_is_found(spark):
     assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :], abs=1e-6)
 
 
+def rude(seed: int, size: int) -> str:
+    """Good prose with one insult in it, made up for the test."""
+    insult = ["nitwit", "dimwit", "numbskull"][seed % 3]
+    return f"{prose(seed, size)} {insult} {prose(seed + 5000, size)}"
+
+
+def test_one_word_vetoes_a_held_out_text_of_any_length(spark):
+    texts = [prose(n, 200) if n % 8 else rude(n, 100) for n in range(400)]
+    labels = frame(spark, TABLES["labels"], [(n, 1, int(n % 8 == 0)) for n in range(400)])
+    network = fit_quality(documents(spark, texts), labels, steps=50)
+    veto = fit_veto(documents(spark, texts), labels)
+
+    cases = list(enumerate([3, 30, 300, 10_000] * 3, 1000))
+    unseen = [rude(*case) for case in cases] + [prose(*case) for case in cases] + ODD_TEXTS
+    scored = score_quality(documents(spark, unseen), network, veto=veto)
+    assert values(scored.where("NOT accepted"), "doc_id") == [(n,) for n in range(len(cases))]
+
+
+def test_markers_explain_the_marked_texts_and_chance_gives_none():
+    marked = [rude(n, 50).encode() for n in range(60)]
+    others = [prose(n, 100).encode() for n in range(100, 600)]
+    markers = marker_grams(marked, others, WIDTH, 32)
+    assert len(markers) == 3 and marker_grams(marked, others, WIDTH, 2) == markers[:2]
+    assert [text for text in marked + others if any(gram in text for gram in markers)] == marked
+    assert marker_grams(others[:60], others[60:], WIDTH, 32) == []
+    for few in ([], [b""], [b"short"]):
+        assert marker_grams(few, others, WIDTH, 32) == marker_grams(marked, few, WIDTH, 32) == []
+
+
 def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr(quality, "train", lambda texts, *_: texts)
     docs = documents(spark, [f"{n:010}" for n in range(100)])
@@ -66,3 +96,4 @@ def test_without_examples_every_text_gets_one_half(spark):
     network = fit_quality(docs, frame(spark, TABLES["labels"], []))
     assert values(score_quality(docs, network), "score") == [(0.5,)]
     assert score_quality(docs.limit(0), network).isEmpty()
+    assert not fit_veto(docs, frame(spark, TABLES["labels"], [])).is_trained

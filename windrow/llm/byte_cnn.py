@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text.
 
 The text is cut into overlapping chunks. Bytes are embedded, filters slide over every position, and
-each filter's strongest response in a chunk feeds a hidden layer. The mean and the maximum of that
-layer over all chunks give one probability.
+each filter's strongest response in a chunk, rectified, feeds a hidden layer. The mean and the
+maximum of that layer over all chunks give one probability.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ _CHUNK = POSITIONS + WIDTH - 1
 # Two bytes that UTF-8 never uses: one starts a text, the other fills its last chunk.
 _START, _FILL = b"\xfe", b"\xff"
 
+# A filter that starts as an n-gram answers each equal byte with _GAIN, and falls silent once
+# _SLACK of one byte's answer is missing.
+_GAIN, _SLACK = 8.0, 0.4
+
 # So many chunks' responses fit a processor's cache.
 _CHUNKS_AT_ONCE = 64
 
@@ -71,6 +75,23 @@ class ByteCnn:
         }
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
+    @classmethod
+    def watching(cls, grams: Sequence[bytes], seed: int = 0) -> ByteCnn:
+        """An untrained network with one filter for each n-gram, silent on almost all others."""
+        network = cls(seed)
+        weights = network.weights
+        directions = weights["embedding"] / np.linalg.norm(weights["embedding"], axis=1)[:, None]
+        filters = np.zeros((WIDTH * EMBEDDING, len(grams)), np.float32)
+        for number, gram in enumerate(grams):
+            filters[: len(gram) * EMBEDDING, number] = directions[list(gram)].ravel()
+        weights["embedding"] = directions * EMBEDDING**0.5
+        weights["filters"] = filters * _GAIN / EMBEDDING**0.5
+        weights["filter_bias"] = np.float32([_GAIN * (_SLACK - len(gram)) for gram in grams])
+        # Any one filter is enough to turn the hidden layer from off to on.
+        weights["hidden"] = 4 * np.abs(np.resize(weights["hidden"], (len(grams), HIDDEN)))
+        weights["hidden_bias"] -= 1
+        return network
+
     @property
     def is_trained(self) -> bool:
         """Whether the network has learned from any example."""
@@ -95,13 +116,13 @@ class ByteCnn:
         d_peak /= np.add.reduceat(at_peak, chunks.first)
         d_mean /= chunks.counts[:, None]
         d_hidden = (chunks.spread(d_mean) + at_peak * chunks.spread(d_peak)) * (1 - hidden**2)
-        d_pooled = d_hidden @ weights["hidden"].T
+        d_pooled = d_hidden @ weights["hidden"].T * (features > 0)
 
         # Only the n-gram that a filter answered most strongly has a say in its chunk.
         d_embedding, d_filters = np.zeros((256, EMBEDDING)), np.zeros_like(weights["filters"])
         for block in chunks.blocks():
             codes = grams[block].ravel().astype(np.intp)
-            inputs = weights["embedding"].take(codes, axis=0).reshape(-1, FILTERS, len(d_filters))
+            inputs = weights["embedding"].take(codes, axis=0).reshape(*d_pooled[block].shape, -1)
             d_filters += np.einsum("cfi,cf->if", inputs, d_pooled[block])
             d_inputs = (d_pooled[block, :, None] * weights["filters"].T).reshape(-1, EMBEDDING)
             d_embedding += np.stack([np.bincount(codes, d, 256) for d in d_inputs.T], axis=1)
@@ -119,19 +140,19 @@ class ByteCnn:
         """The filters' responses by position, chunk and filter."""
         grams = sliding_window_view(rows.T, WIDTH, axis=0)
         inputs = self.weights["embedding"].take(grams, axis=0).reshape(-1, WIDTH * EMBEDDING)
-        return (inputs @ self.weights["filters"]).reshape(POSITIONS, len(rows), FILTERS)
+        return (inputs @ self.weights["filters"]).reshape(POSITIONS, len(rows), -1)
 
     def _strongest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By chunk and filter, the strongest response and the n-gram that gave it."""
         responses, chunk = self._responses(rows), np.arange(len(rows))[:, None]
         best = responses.argmax(axis=0)
         grams = sliding_window_view(rows, WIDTH, axis=1)[chunk, best]
-        return responses[best, chunk, np.arange(FILTERS)], grams
+        return responses[best, chunk, np.arange(best.shape[1])], grams
 
     def _head(self, pooled: np.ndarray, chunks: Chunks) -> tuple[np.ndarray, ...]:
         """From the chunks' strongest responses to probabilities, with the layers on the way."""
         weights = self.weights
-        features = pooled + weights["filter_bias"]
+        features = np.maximum(pooled + weights["filter_bias"], 0)
         hidden = np.tanh(features @ weights["hidden"] + weights["hidden_bias"])
         mean = np.add.reduceat(hidden, chunks.first, dtype=np.float64) / chunks.counts[:, None]
         summary = np.hstack([mean, np.maximum.reduceat(hidden, chunks.first)])
@@ -146,9 +167,13 @@ def train(
     seed: int = 0,
     batch: int = 24,
     rate: float = 0.02,
+    network: ByteCnn | None = None,
 ) -> ByteCnn:
-    """Fit a network with Adam, at a rate that falls to zero. No texts leave it untrained."""
-    network, random = ByteCnn(seed), np.random.default_rng(seed)
+    """Fit `network`, or a random one, with Adam at a rate that falls to zero.
+
+    No texts leave it as it is.
+    """
+    network, random = network or ByteCnn(seed), np.random.default_rng(seed)
     if not len(texts):
         return network
     # Short texts are rare and the hardest to judge, and they cost the least, so they come up more.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.byte_cnn import ByteCnn, train
+from windrow.llm.byte_cnn import FILTERS, WIDTH, ByteCnn, train
+from windrow.llm.marker_grams import marker_grams
 from windrow.llm.workers import Columns, add_columns
 from windrow.runtime import materialize
 
@@ -30,6 +33,60 @@ def fit_quality(
     ignored, several labels of one document are averaged, and a null text is empty. Without any
     example the network gives every text one half.
     """
+    return train(*_sample(docs, labels, label, max_examples, max_bytes, seed), steps, seed)
+
+
+def fit_veto(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    max_examples: int = 6000,
+    max_bytes: int = 32 * 2**20,
+    steps: int = 500,
+    seed: int = 0,
+) -> ByteCnn:
+    """`fit_quality` for a flaw, label 1, that one word anywhere in a good text can give away.
+
+    The filters start as the n-grams that set the sample's flawed texts apart. Where the examples
+    are too few to show any, the network stays untrained and vetoes nothing.
+    """
+    texts, marks = _sample(docs, labels, label, max_examples, max_bytes, seed)
+    flawed, sound = (list(compress(texts, side)) for side in (marks > 0.5, marks <= 0.5))
+    markers = marker_grams(flawed, sound, WIDTH, FILTERS)
+    if not markers:
+        return ByteCnn(seed)
+    return train(texts, marks, steps, seed, network=ByteCnn.watching(markers, seed))
+
+
+def score_quality(
+    docs: DataFrame,
+    network: ByteCnn,
+    threshold: float = 0.7,
+    veto: ByteCnn | None = None,
+    veto_threshold: float = 0.7,
+) -> DataFrame:
+    """Add `score`, the whole text's probability of label 1, and `accepted` from `threshold` up.
+
+    A `veto` network adds `veto_score`, and from `veto_threshold` up the text is not accepted.
+    A null text scores as the empty one. Rows are scored on their own, without a shuffle.
+    """
+    networks = {"score": network} | ({"veto_score": veto} if veto else {})
+
+    def score(part: pa.RecordBatch) -> Columns:
+        texts = part["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+        return [each.probabilities(texts) for each in networks.values()]
+
+    scored = add_columns(docs, score, ", ".join(f"{name} double" for name in networks))
+    accepted = F.col("score") >= threshold
+    if veto:
+        accepted &= F.col("veto_score") < veto_threshold
+    return scored.withColumn("accepted", accepted)
+
+
+def _sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_examples: int, max_bytes: int, seed: int
+) -> tuple[list[bytes], np.ndarray]:
+    """The texts and labels to learn from."""
     usable = labels.where(F.col(label).isin(0, 1))
     marked = usable.groupBy("doc_id").agg(F.avg(label).alias("label"))
     present = marked.join(docs.select("doc_id"), "doc_id", "semi")
@@ -46,17 +103,4 @@ def fit_quality(
     fitting = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= max_bytes).select(["doc_id"])
     wanted = F.broadcast(docs.sparkSession.createDataFrame(fitting))
     sample = examples.join(wanted, "doc_id").toArrow().sort_by("draw")
-    return train(sample["text"].to_pylist(), sample["label"].to_numpy(), steps, seed)
-
-
-def score_quality(docs: DataFrame, network: ByteCnn, threshold: float = 0.7) -> DataFrame:
-    """Add `score`, the whole text's probability of label 1, and `accepted` from `threshold` up.
-
-    A null text scores as the empty one. Rows are scored on their own, without a shuffle.
-    """
-
-    def score(part: pa.RecordBatch) -> Columns:
-        return [network.probabilities(part["text"].cast(pa.binary()).fill_null(b"").to_pylist())]
-
-    scored = add_columns(docs, score, "score double")
-    return scored.withColumn("accepted", F.col("score") >= threshold)
+    return sample["text"].to_pylist(), sample["label"].to_numpy()

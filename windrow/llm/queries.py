@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder, as reports that are easy to compare.
 
-Tables: `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark`
-(item_id, text) and `embeddings` (vec_id, embedding).
+Tables: `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality and, if known,
+toxic), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from windrow.llm.byte_cnn import ByteCnn
 from windrow.llm.decontamination import find_contamination
 from windrow.llm.jaccard_join import jaccard_classes
 from windrow.llm.language_model import score_texts, train_language_model
-from windrow.llm.quality import fit_quality, score_quality
+from windrow.llm.quality import fit_quality, fit_veto, score_quality
 from windrow.llm.repeats import remove_repeats
 from windrow.llm.sharding import assign_shards
 from windrow.runtime import prepare
@@ -43,6 +43,15 @@ def quality_network(docs: DataFrame, data_dir: str) -> ByteCnn:
     return fit_quality(docs, labels.where(~held_out(4)))
 
 
+def toxicity_network(docs: DataFrame, data_dir: str) -> ByteCnn | None:
+    """The same for the label `toxic`; None if the folder lacks it or it teaches nothing."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    if "toxic" not in labels.columns:
+        return None
+    network = fit_veto(docs, labels.where(~held_out(4)))
+    return network if network.is_trained else None
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_classes(read_corpus_table(spark, data_dir))
