@@ -14,7 +14,12 @@ from windrow.llm import bpe
 from windrow.llm.decontamination import find_contamination
 from windrow.llm.jaccard_join import drop_near_duplicates
 from windrow.llm.quality import score_quality
-from windrow.llm.queries import default_tokenizer, quality_network, read_corpus_table
+from windrow.llm.queries import (
+    default_tokenizer,
+    quality_network,
+    read_corpus_table,
+    toxicity_network,
+)
 from windrow.llm.repeats import remove_repeats
 from windrow.runtime import new_folder
 
@@ -22,12 +27,14 @@ from windrow.runtime import new_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier accepts; a null text is judged as the empty one.
 
-    If none of them has a label to learn from, there is no ground to reject any, and all stay.
+    It rejects those of poor quality and, where the labels teach it that, the toxic ones. If no
+    document has a quality label to learn from, there is no ground to reject any, and all stay.
     """
     network = quality_network(docs, sf_dir)
     if not network.is_trained:
         return docs
-    return score_quality(_boxed(docs), network).where("accepted").select(_unboxed(docs))
+    scored = score_quality(_boxed(docs), network, veto=toxicity_network(docs, sf_dir))
+    return scored.where("accepted").select(_unboxed(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
