@@ -118,10 +118,15 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark `count` narrow rows for broadcasting if they fit the session's limit for that."""
+    return rows.hint("broadcast") if fits_broadcast(rows, count) else rows
+
+
+def fits_broadcast(rows: DataFrame, count: int) -> bool:
+    """Whether `count` narrow rows are within the session's limit for broadcasts."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
-    return rows.hint("broadcast") if count * len(rows.columns) * _FIELD_BYTES <= limit else rows
+    return count * len(rows.columns) * _FIELD_BYTES <= limit
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
