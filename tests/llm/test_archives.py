@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame, values
@@ -90,6 +91,49 @@ def test_converted_records_round_trip_through_files(spark, tmp_path):
     assert plain.startswith(b"WARC/1.1\r\nWARC-Type: ") and plain.count(TRICKY) == 1
 
 
+@pytest.fixture(params=["10m", "-1"])
+def with_and_without_broadcasts(request, spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def crawl(host):
+    """An archive of 90 pages, every third of them with the same payload."""
+    pages = (b"%b %100d" % (host.encode(), n) if n % 3 else TRICKY for n in range(90))
+    return header(1) + b"".join(
+        record(f"http://{host}.example/{n}", HEAD + page) for n, page in enumerate(pages)
+    )
+
+
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_archives_stay_together_and_in_order_among_many_revisits(spark, tmp_path):
+    legacy = files(spark, **{host: crawl(host) for host in "abcdef"})
+    write_warc(to_warc(parse_arc(legacy)), f"{tmp_path}/warc")
+    stored = parse_warc(read_files(spark, f"{tmp_path}/warc"))
+
+    uris = [row.target_uri for row in stored.collect()]
+    assert {tuple(uris[start : start + 91]) for start in range(0, len(uris), 91)} == {
+        (None, *(f"http://{host}.example/{n}" for n in range(90))) for host in "abcdef"
+    }
+    revisits = resolve_revisits(stored, F.col("target_uri")).where("record_type = 'revisit'")
+    assert values(revisits, "original_label") == [("http://a.example/0",)] * (6 * 30 - 1)
+
+
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_files_that_repeat_or_share_a_path_neither_gain_records_nor_lose_payloads(spark):
+    once = record("http://example.com/", HEAD + TRICKY)
+    other = record("http://example.com/", HEAD + b"z" * 100)
+    rows = [(None, once + once), (None, once + once), (None, once + other)]
+    converted = to_warc(parse_arc(frame(spark, "path string, content binary", rows)))
+    listed = resolve_revisits(converted, F.col("target_uri"))
+    assert values(listed, "record_type", "payload_bytes") == [
+        ("response", 100),
+        *[("response", len(TRICKY))] * 3,
+        *[("revisit", len(TRICKY))] * 2,
+    ]
+
+
 def test_damaged_warc_records_are_reported(spark):
     start = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: a\r\n b\r\nContent-Length: 4\r\n"
     wrong = start + b"WARC-Block-Digest: sha256:" + b"0" * 64 + b"\r\n\r\ndata\r\n\r\n"

@@ -6,11 +6,11 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.archive_files import STREAM_ERRORS, parse_files, read_block, split_http
-from windrow.runtime import lookup, materialize
+from windrow.runtime import fits_broadcast, lookup, materialize, materialize_with
 
 _RECORD = (
     "offset long, version int, url string, ip_address string, archive_date string, "
@@ -29,6 +29,8 @@ _HEADER_LINES = {
 }
 _FILE_HEADER = "filedesc://"
 
+_PLACE = ("archive", "offset", "record_id")
+
 
 def parse_arc(files: DataFrame) -> DataFrame:
     """The records of ARC files (`path`, `content`), plain or gzipped, of version 1 or 2.
@@ -81,18 +83,21 @@ def to_warc(
 ) -> DataFrame:
     """The WARC record that stands for each record of `parse_arc`, as `write_warc` takes them.
 
-    - `record_id` is a UUID made from the archive's path and the offset, so a rerun repeats it.
+    - `record_id` is a UUID made from the archive's path, the offset and the payload's digest, so a
+      rerun repeats it.
     - `date` is the archive date in ISO form, or the start of 1970 if that is no real time.
     - `record_type` is warcinfo for a file header, response for an HTTP response, else resource.
     - Of whole responses with equal payloads of at least `min_revisit_bytes`, all but the first
       become revisits, which keep their HTTP head and refer to it. `precedence` says which is first,
       and after it the date, the archive and the offset.
 
-    Rows that only report damage have no counterpart. The archives are parsed twice, first for the
+    Rows that only report damage have no counterpart, and a repeated row is converted twice, alike.
+    Each archive's records stay together and in order. The archives are parsed twice, first for the
     digests alone. Payloads are shuffled only if there are too many revisits to broadcast, and then
-    by record, so that a payload in a third of all records is no hot key.
+    by archive, so that a payload in a third of all records is no hot key.
     """
-    digest = F.sha2(F.concat_ws("#", "archive", "offset"), 256)
+    payload_digest = F.sha2("payload", 256)
+    digest = F.sha2(F.concat_ws("#", "archive", "offset", payload_digest), 256)
     # Version 8 and the variant digit mark a UUID that its maker derived by a rule of its own.
     uuid = F.regexp_replace(digest, r"^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
     time = F.try_to_timestamp(F.concat("archive_date", F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
@@ -112,16 +117,18 @@ def to_warc(
         F.when(is_http, "application/http; msgtype=response")
         .otherwise(F.col("content_type"))
         .alias("content_type"),
-        F.concat(F.lit("sha256:"), F.sha2("payload", 256)).alias("payload_digest"),
+        F.concat(F.lit("sha256:"), payload_digest).alias("payload_digest"),
         F.when(F.col("problem") == "truncated", "unspecified").alias("truncated"),
         "http_head",
         "payload",
-        F.struct(*precedence, "archive_date", "archive", "offset").alias("rank"),
+        "archive",
+        "offset",
+        F.struct(*precedence, "archive_date").alias("rank"),
     )
 
-    marked = converted.join(_revisits(converted, min_revisit_bytes), "record_id", "left")
+    marked = _mark(converted, _revisits(converted, min_revisit_bytes))
     is_revisit = F.col("refers_to").isNotNull()
-    return marked.drop("rank").withColumns(
+    return marked.drop("archive", "offset", "rank").withColumns(
         {
             "record_type": F.when(is_revisit, "revisit").otherwise(F.col("record_type")),
             "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
@@ -130,17 +137,29 @@ def to_warc(
 
 
 def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
-    """The `record_id` of each response that repeats a payload, and the one that it `refers_to`."""
+    """Each response that repeats a payload: its id, its place, and the one that it `refers_to`."""
     whole = (F.col("record_type") == "response") & F.col("truncated").isNull()
     responses = materialize(
         records.where(whole & (F.length("payload") >= min_bytes)).select(
-            "record_id", "payload_digest", "rank"
+            *_PLACE, "payload_digest", "rank"
         )
     )
+    first = F.min_by("record_id", F.struct("rank", *_PLACE))
     firsts = (
         responses.groupBy("payload_digest")
-        .agg(F.min_by("record_id", "rank").alias("refers_to"), F.count("*").alias("copies"))
+        .agg(first.alias("refers_to"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     repeats = responses.join(lookup(firsts), "payload_digest").where("record_id <> refers_to")
-    return lookup(repeats.select("record_id", "refers_to"))
+    return repeats.select(*_PLACE, "refers_to").distinct()
+
+
+def _mark(records: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Add `refers_to`. A shuffling join would scatter each archive's records over all files."""
+    revisits, counted = materialize_with(revisits, rows="count(*)")
+    links = revisits.select("record_id", "refers_to")
+    if not counted["rows"] or fits_broadcast(links, counted["rows"]):
+        return records.join(F.broadcast(links), "record_id", "left")
+    both = records.unionByName(revisits, allowMissingColumns=True).repartition("archive")
+    refers_to = F.max("refers_to").over(Window.partitionBy(*_PLACE))
+    return both.withColumn("refers_to", refers_to).where("record_type IS NOT NULL")

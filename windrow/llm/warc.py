@@ -130,7 +130,8 @@ def resolve_revisits(records: DataFrame, label: Column) -> DataFrame:
 
     `label` is whatever names a record to the caller, such as its URI. Returns `record_id`,
     `record_type`, `label`, `payload_bytes`, `payload_sha256` and, for a revisit, `original_label`.
-    The last three are null for a revisit whose original is not among the records.
+    The last three are null for a revisit whose original is not among the records. A repeated
+    record is listed as often as it occurs.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     listed = materialize(
@@ -148,5 +149,6 @@ def resolve_revisits(records: DataFrame, label: Column) -> DataFrame:
     originals = stored.selectExpr(
         "record_id AS refers_to", "payload_bytes", "payload_sha256", "label AS original_label"
     )
-    resolved = revisits.join(never_broadcast(originals), "refers_to", "left").drop("refers_to")
+    originals = never_broadcast(materialize(originals.distinct()))
+    resolved = revisits.join(originals, "refers_to", "left").drop("refers_to")
     return stored.unionByName(resolved, allowMissingColumns=True)
