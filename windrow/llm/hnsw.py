@@ -21,6 +21,9 @@ _AT_ONCE = 256
 # Nodes that are inserted together cannot find each other, so the graph has this many for each.
 _GROWTH = 8
 
+# An unused place in a beam. It sorts last, and counts as expanded.
+_VACANT = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -118,25 +121,38 @@ def _walk(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
     """Search one layer: each query expands its nearest open node until none is left."""
-    nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-    nodes[:, 0] = entries
-    scores, is_open = _scores(vectors, nodes, queries), nodes != NO_NODE
-    # The extra column stands for NO_NODE.
-    seen = np.zeros((len(queries), len(layer) + 1), bool)
-    seen[np.arange(len(queries)), entries] = True
-    while len(active := np.flatnonzero(is_open.any(axis=1))):
-        best = is_open[active].argmax(axis=1)
-        is_open[active, best] = False
-        met, rows = layer[nodes[active, best]], active[:, None]
-        met = np.where(seen[rows, met], NO_NODE, met)
-        seen[rows, met] = True
-
-        merged = np.hstack([scores[active], _scores(vectors, met, queries[active])])
-        order = np.argsort(-merged, axis=1, kind="stable")[:, :beam]
-        scores[active] = np.take_along_axis(merged, order, 1)
-        nodes[active] = np.take_along_axis(np.hstack([nodes[active], met]), order, 1)
-        is_open[active] = np.take_along_axis(np.hstack([is_open[active], met != NO_NODE]), order, 1)
-    return nodes
+    asking = np.arange(len(queries))
+    beams = np.full((len(queries), beam), _VACANT)
+    beams[:, :1] = _keys(vectors, entries[:, None], queries)
+    # Each query has a flag for every node, after one that stands for NO_NODE.
+    seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+    first_flag = asking * (len(layer) + 1) + 1
+    seen[first_flag + entries] = True
+    while True:
+        best = (beams & 1).argmin(axis=1)
+        active = np.flatnonzero(beams[asking, best] & 1 == 0)
+        if not len(active):
+            return _nodes(beams)
+        beams[active, best[active]] |= 1
+        met = layer[_nodes(beams[active, best[active]])]
+        flags = first_flag[active, None] + met
+        met = np.where(seen.take(flags), NO_NODE, met)
+        seen[flags] = True
+
+        merged = np.hstack([beams[active], _keys(vectors, met, queries[active])])
+        merged.sort(axis=1)
+        beams[active] = merged[:, :beam]
+
+
+def _keys(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Beam entries that sort by distance: its 32 bits, the node's 31, and one for 'expanded'."""
+    distances = np.maximum(1 - _scores(vectors, nodes, queries), 0, dtype=np.float32)
+    keys = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
+    return np.where(nodes == NO_NODE, _VACANT, keys)
+
+
+def _nodes(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.int32) >> 1
 
 
 def _scores(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
