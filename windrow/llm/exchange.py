@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from windrow.llm.workers import Columns, arrow_schema, as_batch, ship_library
+from windrow.llm.workers import Columns, arrow_schema, as_batch, returning_memory, ship_library
 
 BLOCKS = "group long, block binary"
 
@@ -49,7 +49,8 @@ def per_group(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str)
     fields = arrow_schema(schema)
 
     def run(table: pa.Table) -> pa.Table:
-        return pa.table(as_batch(work(table), fields))
+        with returning_memory():
+            return pa.table(as_batch(work(table), fields))
 
     return rows.groupBy("group").applyInArrow(run, schema)
 
@@ -65,6 +66,7 @@ def per_group_with(
     fields = arrow_schema(schema)
 
     def run(table: pa.Table, other: pa.Table) -> pa.Table:
-        return pa.table(as_batch(work(table, other), fields))
+        with returning_memory():
+            return pa.table(as_batch(work(table, other), fields))
 
     return rows.groupBy("group").cogroup(others.groupBy("group")).applyInArrow(run, schema)

@@ -7,6 +7,7 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -46,6 +47,13 @@ def ship_library(spark: SparkSession) -> None:
         _shipped.add(spark.sparkContext)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand back what Arrow freed during a block; a worker would keep it while it waits for work."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -54,7 +62,8 @@ def map_batches(
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, fields) for columns in work(batches))
+        with returning_memory():
+            yield from (as_batch(columns, fields) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
 
@@ -71,9 +80,10 @@ def add_columns(
     kept = rows.drop(*fields.names).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, sized_by):
-            columns = part.select(kept.names).columns + as_batch(work(part), fields).columns
-            yield pa.record_batch(columns, names=kept.names + fields.names)
+        with returning_memory():
+            for part in slices(batches, sized_by):
+                columns = part.select(kept.names).columns + as_batch(work(part), fields).columns
+                yield pa.record_batch(columns, names=kept.names + fields.names)
 
     return rows.mapInArrow(run, StructType(kept.fields + StructType.fromDDL(schema).fields))
 
