@@ -13,7 +13,7 @@ from windrow.functions.expressions import date_literal, named
 from windrow.functions.times import DAY, WEEK, week_start
 from windrow.operators.grid import Grid
 from windrow.plans import schemas
-from windrow.plans.cleaning import best_values, packed_days, score_grid
+from windrow.plans.cleaning import best_by_day, packed_days, score_grid, valid_readings
 from windrow.runtime import concurrently, materialize_with
 from windrow.sources.folders import Flag
 from windrow.sources.stored import PartitionedTable
@@ -36,7 +36,7 @@ def backfill(
 
     is_staged = Flag(spark, f"{folder}/finished/staging")
     if not is_staged.is_set():
-        days = packed_days(best_values(raw), feed)
+        days = packed_days(best_by_day(valid_readings(raw)), feed)
         staged.put(days.select("*", *named(week_start=week_start(DATE))))
         is_staged.set()
 

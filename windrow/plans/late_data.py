@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 
 from windrow.feed import DATE, HOURLY, POWER
 from windrow.functions.expressions import double, named
-from windrow.operators.dedupe import keep_best, shed_text
+from windrow.operators.dedupe import keep_best
 from windrow.operators.grid import Grid
 from windrow.operators.standardize import rejected_rows, standardize, with_date
 from windrow.operators.summary import TURBINE_DAY
 from windrow.plans import schemas
 from windrow.plans.cleaning import (
+    best_by_day,
     best_readings,
     build_grid,
     packed_days,
     score_grid,
     valid_readings,
 )
-from windrow.runtime import concurrently, lookup
+from windrow.runtime import concurrently
+from windrow.sieve import sift
 from windrow.sources.folders import Flag
 from windrow.sources.stored import BatchLog, RevisedTable
 
@@ -64,15 +66,16 @@ def merge_deliveries(raw: DataFrame, late: DataFrame, folder: str) -> RevisedTab
 def restatements(raw: DataFrame, late: DataFrame) -> DataFrame:
     """The turbine-days that `late` adds, gives another verdict or gives other values.
 
-    Only turbine-days with late rows are deduplicated again. All are scored again, since medians
-    and fleet figures carry a change over to other turbines and dates.
+    Only turbine-days that may have late rows are deduplicated again. All are scored again, since
+    medians and fleet figures carry a change over to other turbines and dates.
     """
     old = build_grid(raw, only=[POWER])
     arrivals = with_date(valid_readings(late.select(*raw.columns)))
-    touched = lookup(arrivals.select(*TURBINE_DAY).distinct())
-    rivals = with_date(valid_readings(raw)).join(touched, TURBINE_DAY, "semi")
-    repacked = packed_days(keep_best(shed_text(rivals.unionByName(arrivals))), old.feed)
-    new_days = old.days.join(touched, TURBINE_DAY, "anti").unionByName(repacked)
+    touched = arrivals.select(*TURBINE_DAY)
+    rivals, _ = sift(with_date(valid_readings(raw)), touched)
+    _, untouched = sift(old.days, touched)
+    repacked = packed_days(best_by_day(rivals.unionByName(arrivals).drop(DATE)), old.feed)
+    new_days = untouched.unionByName(repacked)
 
     before, after = concurrently(
         raw.sparkSession,

@@ -16,7 +16,7 @@ from windrow.operators.impute import impute
 from windrow.operators.registry import with_registry
 from windrow.operators.sanitize import sanitize
 from windrow.operators.standardize import valid_rows
-from windrow.plans.cleaning import best_values, packed_days
+from windrow.plans.cleaning import best_by_day, packed_days, valid_readings
 
 _MODEL_LIMITS = {
     "speed_limit_mps": f"coalesce({if_positive('max_wind_speed_mps')}, {double(SPEED.upper)})",
@@ -35,7 +35,7 @@ def grid_with_model_limits(
     Each limit falls back to the default where the registry has no finite, positive one.
     """
     feed = MODEL_FEED.only(*only) if only else MODEL_FEED
-    best = with_model_limits(best_values(raw), turbines, models)
+    best = with_model_limits(best_by_day(valid_readings(raw)), turbines, models)
     return Grid.of_days(packed_days(best, feed, with_source=not only), feed)
 
 
