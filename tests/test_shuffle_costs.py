@@ -11,12 +11,14 @@ from tests.samples import at, frame, raw, record, values, write_tables
 from windrow.operators.gather import fold_copies
 from windrow.plans import cleaning
 from windrow.sieve import sift
+from windrow.streaming.readings import BestReadings
 
 RECORDS = [record(hour, n, power=n) for hour in (0, 1, 1.5, 48) for n in (1, 2)]
 TURBINES = [(1, 1, 1, 0, 0), (2, 1, 1, 0, 500)]
 
 DEDUPLICATING = [
     "plans.late_data_restatement",
+    "streaming.stream_daily_scores",
 ]
 
 
@@ -70,3 +72,11 @@ def test_sifting_loses_no_row_and_no_match_however_full_the_filter_is(spark, wor
     maybe, others = (values(part, "id") for part in sift(rows, spark.range(100), words))
     assert sorted(maybe + others) == values(rows, "id")
     assert maybe[:100] == [(n,) for n in range(100)] and len(maybe) <= most
+
+
+def test_a_first_load_takes_one_shuffle_to_write_and_none_to_read(spark, tmp_path, stored_plans):
+    job = BestReadings(spark, str(tmp_path))
+    job.apply(raw(spark, *RECORDS, *RECORDS), 0)
+    assert [plan.count("Exchange") for plan in stored_plans if "sha2" in plan] == [1]
+    assert "Exchange" not in plan_of(job.result())
+    assert job.result().count() == len(RECORDS)

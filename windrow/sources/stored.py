@@ -97,10 +97,10 @@ class _ParquetFolder:
         return f"{self.path}/{self.partition}={partition}"
 
     def _overwrite_partitions(
-        self, rows: DataFrame, *levels: str, order: Sequence[str] = ()
+        self, rows: DataFrame, *levels: str, order: Sequence[str] = (), gathered: bool = False
     ) -> None:
         # Rebalancing joins small partitions into one task and splits large ones over many.
-        balanced = rows.hint("rebalance", *filter(None, [self.partition]))
+        balanced = rows if gathered else rows.hint("rebalance", *filter(None, [self.partition]))
         arranged = balanced.sortWithinPartitions(*levels, *order)
         writer = arranged.write.partitionBy(*levels).option("partitionOverwriteMode", "dynamic")
         if order:
@@ -190,19 +190,22 @@ class RevisedTable(_ParquetFolder):
         self,
         partitions: Collection[str] | None = None,
         before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """`read` with the `batch_id` that wrote each row. `narrow` may leave out whole keys."""
-        folders = [
-            folder
-            for home in self._homes(partitions)
-            for batch_id, folder in self._batches(home)[1].items()
-            if before is None or batch_id < before
-        ]
+        histories = self._histories(partitions, before)
         marks = "replaces bigint, is_withdrawn boolean, generation int, batch_id bigint"
-        log = narrow(self._read_folders(f"{self.schema}, {marks}", folders))
-        replaced = log.where("replaces IS NOT NULL").select(*self.key, *named(batch_id="replaces"))
-        current = log.where("NOT is_withdrawn").join(replaced, replaced.columns, "anti")
+
+        def log(folders: list[str]) -> DataFrame:
+            rows = self._read_folders(f"{self.schema}, {marks}", folders)
+            return narrow(rows) if narrow else rows
+
+        current = log([f for folders in histories for f in folders]).where("NOT is_withdrawn")
+        # A partition's first batch replaces nothing.
+        if later := [f for folders in histories for f in folders[1:]]:
+            replacing = log(later).where("replaces IS NOT NULL")
+            replaced = replacing.select(*self.key, *named(batch_id="replaces"))
+            current = current.join(replaced, replaced.columns, "anti")
         return current.select(*self._no_rows(self.schema).columns, "batch_id")
 
     def upsert(
@@ -210,15 +213,17 @@ class RevisedTable(_ParquetFolder):
         rows: DataFrame,
         batch_id: int,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
+        gathered: bool = False,
     ) -> DataFrame:
         """Store rows with distinct keys, and return those that came out new or different.
 
         With `resolve`, the stored and the new row of a key compete or combine: it is given both
-        kinds and returns one row per key.
+        kinds and returns one row per key. A first load that was `gathered` in ranges of partition
+        and key is written as it lies.
         """
         rows = self._conform(rows)
         if not exists(self.spark, self.path):
-            self._write(_as_first_version(rows), F.lit(0), batch_id)
+            self._write(_as_first_version(rows), F.lit(0), batch_id, gathered)
             return self.read()
         arrival = Arrival.of(rows, self.key, self.partition)
         rivals = self.open(arrival.partitions, batch_id, arrival.matches_in)
@@ -234,7 +239,9 @@ class RevisedTable(_ParquetFolder):
         """The stored rows that a batch is about to `revise`, compacted first where need be."""
         scopes = [None] if self.partition is None else [[value] for value in partitions]
         concurrently(self.spark, *(partial(self._compact, scope, batch_id) for scope in scopes))
-        return materialize(self.versions(partitions, batch_id, narrow))
+        opened = self.versions(partitions, batch_id, narrow)
+        # Spark drops joins to a frame that it can see is empty, which a checkpoint would hide.
+        return materialize(opened) if any(self._histories(partitions, batch_id)) else opened
 
     def revise(self, opened: DataFrame, wanted: DataFrame, batch_id: int) -> DataFrame:
         """Put the `wanted` rows in the place of the `opened` ones; return the new and changed."""
@@ -270,10 +277,17 @@ class RevisedTable(_ParquetFolder):
             rows = _as_first_version(self.read(partition))
             self._write(rows, F.lit(generation + 1), max(batches))
 
-    def _write(self, changes: DataFrame, generation: Column, batch_id: int) -> None:
+    def _write(
+        self, changes: DataFrame, generation: Column, batch_id: int, gathered: bool = False
+    ) -> None:
         placed = changes.withColumns({"generation": generation, "batch_id": F.lit(batch_id)})
         levels = filter(None, [self.partition, "generation", "batch_id"])
-        self._overwrite_partitions(placed, *levels, order=self.key)
+        self._overwrite_partitions(placed, *levels, order=self.key, gathered=gathered)
+
+    def _histories(self, partitions: Collection[str] | None, before: int | None) -> list[list[str]]:
+        """Per partition, the folders of its batches, or of those `before` one, oldest first."""
+        listed = (sorted(self._batches(home)[1].items()) for home in self._homes(partitions))
+        return [[f for n, f in batches if before is None or n < before] for batches in listed]
 
     def _homes(self, partitions: Collection[str] | None) -> list[str]:
         """The folders that hold the sides of some partitions, or of all."""

@@ -11,7 +11,7 @@ from windrow.config import DEFAULTS, JobConfig, Period
 from windrow.feed import DATE, POWER
 from windrow.functions.expressions import named
 from windrow.operators.grid import Grid, pack_days
-from windrow.operators.impute import fill_slots, with_day_tier
+from windrow.operators.impute import fill_slots, fills_itself, with_day_tier
 from windrow.operators.medians import exact_medians
 from windrow.operators.summary import TURBINE_DAY, score_days, summarize_days
 from windrow.plans import schemas
@@ -69,11 +69,12 @@ class DailyScores(StreamJob):
 
     def _repack(self, changed: Arrival, batch_id: int) -> DataFrame:
         """Repack the changed turbine-days; return them with `sign` 1, and the old ones with -1."""
-        readings = self.best.readings.versions(changed.partitions, narrow=changed.matches_in)
-        power = readings.select(*self._feed.key, POWER.name, POWER.outlier_flag)
-        days = materialize(
-            pack_days(power, self._feed).withColumn("readings", F.sort_array("readings"))
-        )
+        # On dates that were never packed, every stored reading belongs to a changed day.
+        narrow = changed.matches_in if changed.partitions & self._days.partitions() else None
+        readings = self.best.readings.versions(changed.partitions, narrow=narrow)
+        power = readings.select(*self._feed.key, DATE, POWER.name, POWER.outlier_flag)
+        packed = pack_days(power, self._feed, gathered=True)
+        days = materialize(packed.withColumn("readings", F.sort_array("readings")))
         before = self._days.open(changed.partitions, batch_id, changed.matches_in)
         self._days.revise(before, days, batch_id)
         return days.withColumn("sign", F.lit(1)).union(before.select(*days.columns, F.lit(-1)))
@@ -121,7 +122,8 @@ class DailyScores(StreamJob):
     def _score(self, dates: set[str], fleet_median: float | None) -> None:
         medians = self._turbines.read().selectExpr("turbine_id", f"median AS turbine_{POWER.name}")
         grid = Grid(self._feed, self._days.read(dates), Period.parse(min(dates), max(dates)))
-        calendar = grid.calendar(medians).where(F.col(DATE).cast("string").isin(dates))
+        calendar = grid.calendar(medians, unless=fills_itself(grid))
+        calendar = calendar.where(F.col(DATE).cast("string").isin(dates))
         fleet = F.lit(fleet_median).cast("double").alias(f"fleet_{POWER.name}")
         cleaned = fill_slots(grid, with_day_tier(grid, calendar).select("*", fleet))
         scores = score_days(materialize(summarize_days(cleaned)), self.config.anomaly_threshold)

@@ -12,6 +12,7 @@ from windrow.feed import HOURLY, SOURCE
 from windrow.functions.expressions import named
 from windrow.functions.parsing import parse_number
 from windrow.operators.dedupe import keep_best
+from windrow.operators.gather import gather_ranges
 from windrow.operators.sanitize import sanitize
 from windrow.operators.standardize import rejected_rows, standardize, valid_rows, with_date
 from windrow.plans import schemas
@@ -75,10 +76,10 @@ class BestReadings(StreamJob):
     def merge(self, raw: DataFrame, batch_id: int) -> DataFrame:
         """Merge raw records into the table, and return the winners that are new."""
         typed = standardize(raw)
-        winners = self._winners(with_date(valid_rows(typed)))
+        winners = self._winners(gather_ranges(valid_rows(typed)), gathered=True)
         changed, _ = concurrently(
             self.spark,
-            partial(self.readings.upsert, winners, batch_id, resolve=self._replay),
+            partial(self.readings.upsert, winners, batch_id, resolve=self._replay, gathered=True),
             partial(self.quarantine.append, rejected_rows(typed), batch_id),
         )
         return changed
@@ -87,8 +88,8 @@ class BestReadings(StreamJob):
         """The stored readings, without their text."""
         return self.readings.read().select(*HOURLY.fields, SOURCE, *_FLAGS)
 
-    def _winners(self, parsed: DataFrame) -> DataFrame:
-        return sanitize(keep_best(parsed), self.config.feed, keep_text=True)
+    def _winners(self, parsed: DataFrame, gathered: bool = False) -> DataFrame:
+        return sanitize(keep_best(parsed, gathered=gathered), self.config.feed, keep_text=True)
 
     def _replay(self, sanitized: DataFrame) -> DataFrame:
         as_delivered = {m.name: F.expr(parse_number(m.raw)) for m in HOURLY.measures}
