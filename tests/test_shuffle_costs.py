@@ -11,6 +11,7 @@ from tests.samples import at, frame, raw, record, values, write_tables
 from windrow.operators.gather import fold_copies
 from windrow.plans import cleaning
 from windrow.sieve import sift
+from windrow.sources.stored import Arrival, RevisedTable
 from windrow.streaming.readings import BestReadings
 
 RECORDS = [record(hour, n, power=n) for hour in (0, 1, 1.5, 48) for n in (1, 2)]
@@ -19,6 +20,7 @@ TURBINES = [(1, 1, 1, 0, 0), (2, 1, 1, 0, 500)]
 DEDUPLICATING = [
     "plans.late_data_restatement",
     "streaming.stream_daily_scores",
+    "plans.late_batch_upsert",
 ]
 
 
@@ -41,6 +43,29 @@ def stored_plans(spark, monkeypatch):
     return plans
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def rows_shuffled(rows):
+    """Compute the rows, and add up how many each shuffle of their plan has written."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 @pytest.mark.parametrize("query", DEDUPLICATING)
 def test_no_digest_is_shuffled(spark, tmp_path, stored_plans, query):
     package, name = query.split(".")
@@ -80,3 +105,13 @@ def test_a_first_load_takes_one_shuffle_to_write_and_none_to_read(spark, tmp_pat
     assert [plan.count("Exchange") for plan in stored_plans if "sha2" in plan] == [1]
     assert "Exchange" not in plan_of(job.result())
     assert job.result().count() == len(RECORDS)
+
+
+def test_stored_rows_that_no_batch_touches_are_not_shuffled(spark, tmp_path, no_broadcasts):
+    table = RevisedTable(spark, f"{tmp_path}/t", "id bigint, n int", partition=None, key=["id"])
+    late = spark.range(0, 1000, 111).selectExpr("id", "1 AS n")
+    table.upsert(spark.range(1000).selectExpr("id", "0 AS n"), 0)
+    table.upsert(late, 1)
+    assert values(table.read(), "id", "n") == [(n, int(n % 111 == 0)) for n in range(1000)]
+    assert rows_shuffled(table.read()) < 100
+    assert rows_shuffled(Arrival.of(late, ["id"], None).matches_in(spark.range(1000))) < 100

@@ -46,7 +46,7 @@ def merge_deliveries(raw: DataFrame, late: DataFrame, folder: str) -> RevisedTab
 
     loaded = Flag(spark, f"{folder}/finished/initial_load")
     if not loaded.is_set():
-        table.upsert(with_date(best_readings(raw)), _INITIAL_LOAD)
+        table.upsert(best_readings(raw, gathered=True), _INITIAL_LOAD, gathered=True)
         loaded.set()
 
     for (batch_no,) in sorted(late.select("batch_no").distinct().collect()):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from windrow.feed import DATE
 from windrow.functions.expressions import named, text
-from windrow.runtime import broadcast_if_small, concurrently, materialize, materialize_with
+from windrow.runtime import concurrently, fits_broadcast, materialize, materialize_with
+from windrow.sieve import sift
 from windrow.sources.folders import children, exists
 
 # Sorted files are searched by ranges of their keys, and a page is the least that is then read.
@@ -53,8 +54,12 @@ class Arrival:
 
     def matches_in(self, stored: DataFrame) -> DataFrame:
         """The matching rows. The ranges let the Parquet reader skip most others unread."""
-        wanted = broadcast_if_small(self.rows.select(*self.columns), self.count)
-        return stored.where(self.ranges).join(wanted, list(self.columns), "semi")
+        wanted, candidates = self.rows.select(*self.columns), stored.where(self.ranges)
+        if fits_broadcast(wanted, self.count):
+            wanted = F.broadcast(wanted)
+        else:
+            candidates, _ = sift(candidates, wanted)
+        return candidates.join(wanted, list(self.columns), "semi")
 
 
 @dataclass(frozen=True)
@@ -205,7 +210,8 @@ class RevisedTable(_ParquetFolder):
         if later := [f for folders in histories for f in folders[1:]]:
             replacing = log(later).where("replaces IS NOT NULL")
             replaced = replacing.select(*self.key, *named(batch_id="replaces"))
-            current = current.join(replaced, replaced.columns, "anti")
+            doubtful, kept = (current, current.limit(0)) if narrow else sift(current, replaced)
+            current = kept.unionByName(doubtful.join(replaced, replaced.columns, "anti"))
         return current.select(*self._no_rows(self.schema).columns, "batch_id")
 
     def upsert(
