@@ -8,6 +8,7 @@ from importlib import import_module
 import pytest
 
 from tests.samples import at, frame, raw, record, values, write_tables
+from windrow.learning.power_model import with_family_figure
 from windrow.operators.gather import fold_copies
 from windrow.plans import cleaning
 from windrow.sieve import sift
@@ -21,6 +22,7 @@ DEDUPLICATING = [
     "plans.late_data_restatement",
     "streaming.stream_daily_scores",
     "plans.late_batch_upsert",
+    "learning.multivariate_reading_outliers",
 ]
 
 
@@ -115,3 +117,12 @@ def test_stored_rows_that_no_batch_touches_are_not_shuffled(spark, tmp_path, no_
     assert values(table.read(), "id", "n") == [(n, int(n % 111 == 0)) for n in range(1000)]
     assert rows_shuffled(table.read()) < 100
     assert rows_shuffled(Arrival.of(late, ["id"], None).matches_in(spark.range(1000))) < 100
+
+
+def test_a_reading_is_joined_only_to_its_own_kind_of_family(spark, no_broadcasts):
+    figures = frame(spark, "family string, share double", [("model 1", 0.5), ("turbine 0", 1.0)])
+    family = "if(id = 0, 'turbine 0', 'model 1') AS family"
+    readings = spark.range(1000).selectExpr("id AS turbine_id", family)
+    joined = with_family_figure(readings, figures, [], "share")
+    assert rows_shuffled(joined) < 1100
+    assert values(joined, "share") == [(0.5,)] * 999 + [(1.0,)]
