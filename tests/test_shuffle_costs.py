@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from importlib import import_module
 
 import pytest
@@ -23,6 +24,7 @@ DEDUPLICATING = [
     "streaming.stream_daily_scores",
     "plans.late_batch_upsert",
     "learning.multivariate_reading_outliers",
+    "plans.replace_days",
 ]
 
 
@@ -54,14 +56,14 @@ def no_broadcasts(spark):
     spark.conf.set(setting, before)
 
 
-def rows_shuffled(rows):
-    """Compute the rows, and add up how many each shuffle of their plan has written."""
+def rows_shuffled(rows, metric="shuffleRecordsWritten"):
+    """Compute the rows, and add up what each shuffle of their plan has written."""
     rows.collect()
     total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
+            total += node.metrics().apply(metric).value()
         if node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         nodes += [node.children().apply(n) for n in range(node.children().size())]
@@ -126,3 +128,16 @@ def test_a_reading_is_joined_only_to_its_own_kind_of_family(spark, no_broadcasts
     joined = with_family_figure(readings, figures, [], "share")
     assert rows_shuffled(joined) < 1100
     assert values(joined, "share") == [(0.5,)] * 999 + [(1.0,)]
+
+
+def test_days_that_fill_their_own_gaps_are_not_shuffled_again(spark):
+    records = [record(h, 1, h / 97, h / 7, h / 997) for h in range(1, 2400)]
+    cleaned = cleaning.cleaned_readings(raw(spark, *records))
+    assert rows_shuffled(cleaned, "dataSize") < 10 * len(records)
+    assert cleaned.where("power_output IS NOT NULL").count() == 2400
+
+
+def test_a_roster_still_decides_whose_days_are_in_the_calendar(spark):
+    grid = cleaning.build_grid(raw(spark, *RECORDS))
+    calendar = replace(grid, roster=frame(spark, "turbine_id int", [(2,), (3,)])).calendar()
+    assert values(calendar, "turbine_id") == [(2,)] * 3 + [(3,)] * 3
