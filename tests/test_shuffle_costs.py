@@ -25,6 +25,7 @@ DEDUPLICATING = [
     "plans.late_batch_upsert",
     "learning.multivariate_reading_outliers",
     "plans.replace_days",
+    "plans.publish_run_counts",
 ]
 
 
