@@ -26,6 +26,7 @@ DEDUPLICATING = [
     "learning.multivariate_reading_outliers",
     "plans.replace_days",
     "plans.publish_run_counts",
+    "streaming.stream_best_readings",
 ]
 
 
