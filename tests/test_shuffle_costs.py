@@ -27,6 +27,7 @@ DEDUPLICATING = [
     "plans.replace_days",
     "plans.publish_run_counts",
     "streaming.stream_best_readings",
+    "anomalies.publish_caller_tables",
 ]
 
 
