@@ -12,6 +12,7 @@ from tests.samples import at, frame, raw, record, values, write_tables
 from windrow.learning.power_model import with_family_figure
 from windrow.operators.gather import fold_copies
 from windrow.plans import cleaning
+from windrow.quality.deliveries import conflicting_versions
 from windrow.sieve import sift
 from windrow.sources.stored import Arrival, RevisedTable
 from windrow.streaming.readings import BestReadings
@@ -144,3 +145,10 @@ def test_a_roster_still_decides_whose_days_are_in_the_calendar(spark):
     grid = cleaning.build_grid(raw(spark, *RECORDS))
     calendar = replace(grid, roster=frame(spark, "turbine_id int", [(2,), (3,)])).calendar()
     assert values(calendar, "turbine_id") == [(2,)] * 3 + [(3,)] * 3
+
+
+def test_only_contested_readings_are_shuffled_to_count_versions(spark, no_broadcasts):
+    records = raw(spark, *map(record, range(1000)), record(5, power=3), record(6))
+    conflicts = conflicting_versions(cleaning.valid_readings(records))
+    assert rows_shuffled(conflicts) < 100
+    assert values(conflicts, "timestamp", "row_count", "version_count") == [(at(5), 2, 2)]

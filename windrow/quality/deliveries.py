@@ -12,10 +12,12 @@ from windrow.functions.expressions import named
 from windrow.functions.stats import is_finite, lower_median
 from windrow.functions.times import HOUR, floor_time, interval, micros
 from windrow.operators.dedupe import keep_best, missing_measures
+from windrow.operators.gather import fold_copies
 from windrow.operators.ranking import first_by
 from windrow.operators.standardize import has_bad_key, key_faults, valid_rows, with_date
 from windrow.operators.summary import TURBINE_DAY
-from windrow.runtime import lookup, materialize
+from windrow.runtime import materialize
+from windrow.sieve import sift
 
 
 def account_for_rows(typed: DataFrame) -> DataFrame:
@@ -49,16 +51,18 @@ def account_for_rows(typed: DataFrame) -> DataFrame:
 def conflicting_versions(valid: DataFrame) -> DataFrame:
     """Readings that were delivered with differing values, and the file whose version wins.
 
-    A cheap numeric aggregate finds the few contested keys. Only their rows go on to the distinct
-    counts, which shuffle by value and so spread even the most replayed key over many tasks.
+    A cheap numeric aggregate finds the few contested keys. Only rows that may be theirs go on to
+    the distinct counts, which shuffle by value and so spread even the most replayed key.
     """
     disagree = " OR ".join(
         f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in HOURLY.names
     )
-    contested = valid.groupBy(*HOURLY.key).agg(*named(contested=disagree)).where("contested")
+    # Nearly all keys have one row, which is narrower than its partial aggregate would be.
+    numbers = fold_copies(valid.select(*HOURLY.key, *HOURLY.names)).repartition(*HOURLY.key)
+    contested = numbers.groupBy(*HOURLY.key).agg(*named(contested=disagree)).where("contested")
+    candidates, _ = sift(valid, materialize(contested.select(*HOURLY.key)))
     return (
-        valid.join(lookup(contested.select(*HOURLY.key)), HOURLY.key, "semi")
-        .groupBy(*HOURLY.key)
+        candidates.groupBy(*HOURLY.key)
         .agg(
             *named(
                 row_count="count(*)",
@@ -68,6 +72,7 @@ def conflicting_versions(valid: DataFrame) -> DataFrame:
                 winning_file=f"min(struct({missing_measures()}, {SOURCE})).{SOURCE}",
             )
         )
+        .where("version_count > 1")
     )
 
 
