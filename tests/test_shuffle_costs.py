@@ -11,6 +11,7 @@ import pytest
 from tests.samples import at, frame, raw, record, values, write_tables
 from windrow.learning.power_model import with_family_figure
 from windrow.operators.gather import fold_copies
+from windrow.operators.proximity import Vicinity
 from windrow.plans import cleaning
 from windrow.quality.deliveries import conflicting_versions
 from windrow.sieve import sift
@@ -29,6 +30,7 @@ DEDUPLICATING = [
     "plans.publish_run_counts",
     "streaming.stream_best_readings",
     "anomalies.publish_caller_tables",
+    "quality.neighbour_imputation",
 ]
 
 
@@ -152,3 +154,11 @@ def test_only_contested_readings_are_shuffled_to_count_versions(spark, no_broadc
     conflicts = conflicting_versions(cleaning.valid_readings(records))
     assert rows_shuffled(conflicts) < 100
     assert values(conflicts, "timestamp", "row_count", "version_count") == [(at(5), 2, 2)]
+
+
+def test_offers_are_shuffled_once_in_a_search_for_the_nearest(spark):
+    offers = spark.range(1000).selectExpr("id", "int(id * 400) AS east_m", "int(id % 2) AS north_m")
+    seekers = frame(spark, "east_m int, north_m int", [(500, 0)])
+    nearest = Vicinity.of(offers).nearest(seekers, offers, on=[], count=2, ties="id")
+    assert rows_shuffled(nearest) < 1100
+    assert values(nearest, "place", "id") == [(1, 1), (2, 2)]

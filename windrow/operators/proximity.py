@@ -75,9 +75,13 @@ class Vicinity:
         """
         seeker = [*on, *POSITION]
         payload = offers.drop(*seeker).columns
-        # Of the offers at one position, only the first few can be among anyone's nearest.
-        offers = top_per_group(offers.dropna(subset=POSITION), seeker, ties, count)
         sides = self._sides_from(2 ** self.radius_m.bit_length())
+        offers = offers.dropna(subset=POSITION).select("*", *named(**square(sides[-1])))
+        # Of the offers at one position, only the first few can be among anyone's nearest. They are
+        # picked square by square, so that the search can use the same shuffle.
+        offers = top_per_group(
+            offers.repartition(*on, "x", "y"), [*on, "x", "y", *POSITION], ties, count
+        )
         if len(sides) > 1:
             offers = materialize(offers)
 
@@ -88,7 +92,7 @@ class Vicinity:
             parts = open_squares.join(_parts(offers, on, outer, inner), [*on, "x", "y"])
             open_squares = self._promising(parts, seeker, count)
 
-        located = offers.select(*on, *payload, *named(**square(sides[-1]), offer=_POINT))
+        located = offers.select(*on, *payload, "x", "y", *named(offer=_POINT))
         candidates = (
             open_squares.join(never_broadcast(located), [*on, "x", "y"])
             .select(*seeker, *payload, *named(distance=_least_distance(_POINT, "offer")))
