@@ -31,6 +31,7 @@ DEDUPLICATING = [
     "streaming.stream_best_readings",
     "anomalies.publish_caller_tables",
     "quality.neighbour_imputation",
+    "plans.cleaned_approx_medians",
 ]
 
 
