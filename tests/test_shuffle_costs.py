@@ -13,6 +13,7 @@ from windrow.learning.power_model import with_family_figure
 from windrow.operators.gather import fold_copies
 from windrow.operators.proximity import Vicinity
 from windrow.plans import cleaning
+from windrow.plans.variants import grid_with_model_limits
 from windrow.quality.deliveries import conflicting_versions
 from windrow.sieve import sift
 from windrow.sources.stored import Arrival, RevisedTable
@@ -32,6 +33,7 @@ DEDUPLICATING = [
     "anomalies.publish_caller_tables",
     "quality.neighbour_imputation",
     "plans.cleaned_approx_medians",
+    "plans.registry_limits_run",
 ]
 
 
@@ -163,3 +165,11 @@ def test_offers_are_shuffled_once_in_a_search_for_the_nearest(spark):
     nearest = Vicinity.of(offers).nearest(seekers, offers, on=[], count=2, ties="id")
     assert rows_shuffled(nearest) < 1100
     assert values(nearest, "place", "id") == [(1, 1), (2, 2)]
+
+
+def test_a_shuffled_registry_join_also_serves_to_pack_days(spark, no_broadcasts, stored_plans):
+    turbines = frame(spark, "turbines", [*TURBINES, (2**32 + 1, 1, 1)])
+    models = frame(spark, "turbine_models", [(1, "small", 1.5, 30.0)])
+    grid = grid_with_model_limits(raw(spark, *RECORDS), turbines, models)
+    assert "Exchange" not in stored_plans[0].partition("Join")[0]
+    assert values(grid.readings(), "power_output") == [(None,)] * 3 + [(1.0,)] * 3

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from windrow.feed import DATE, LIVE, POWER, SPEED, Measure, hourly_feed
 from windrow.functions.expressions import double, named
@@ -47,7 +48,9 @@ def clean_with_model_limits(raw: DataFrame, turbines: DataFrame, models: DataFra
 
 def with_model_limits(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
     """Add each turbine's `speed_limit_mps` and `power_limit_mw`."""
-    registry = turbines.join(models, "model_id")
+    # With ids of the rows' own type, a shuffle for this join also serves to group them by turbine.
+    own_id = F.col("turbine_id").try_cast(rows.schema["turbine_id"].dataType)
+    registry = turbines.join(models, "model_id").withColumn("turbine_id", own_id)
     listed = with_registry(rows, registry, "max_wind_speed_mps", "rated_power_mw")
     return listed.select(*rows.columns, *named(**_MODEL_LIMITS))
 
