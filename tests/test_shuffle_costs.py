@@ -34,6 +34,7 @@ DEDUPLICATING = [
     "quality.neighbour_imputation",
     "plans.cleaned_approx_medians",
     "plans.registry_limits_run",
+    "plans.cleaned_measurements",
 ]
 
 
