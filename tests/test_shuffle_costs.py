@@ -35,6 +35,7 @@ DEDUPLICATING = [
     "plans.cleaned_approx_medians",
     "plans.registry_limits_run",
     "plans.cleaned_measurements",
+    "plans.hourly_grid",
 ]
 
 
