@@ -36,6 +36,7 @@ DEDUPLICATING = [
     "plans.registry_limits_run",
     "plans.cleaned_measurements",
     "plans.hourly_grid",
+    "fleet.wake_losses",
 ]
 
 
