@@ -37,6 +37,7 @@ DEDUPLICATING = [
     "plans.cleaned_measurements",
     "plans.hourly_grid",
     "fleet.wake_losses",
+    "plans.imputation_tiers",
 ]
 
 
