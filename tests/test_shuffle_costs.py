@@ -38,6 +38,7 @@ DEDUPLICATING = [
     "plans.hourly_grid",
     "fleet.wake_losses",
     "plans.imputation_tiers",
+    "plans.imputation_tier_counts",
 ]
 
 
