@@ -39,6 +39,7 @@ DEDUPLICATING = [
     "fleet.wake_losses",
     "plans.imputation_tiers",
     "plans.imputation_tier_counts",
+    "learning.next_hour_power_forecast",
 ]
 
 
