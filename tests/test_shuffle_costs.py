@@ -40,6 +40,7 @@ DEDUPLICATING = [
     "plans.imputation_tiers",
     "plans.imputation_tier_counts",
     "learning.next_hour_power_forecast",
+    "learning.learned_gap_completion",
 ]
 
 
