@@ -41,6 +41,7 @@ DEDUPLICATING = [
     "plans.imputation_tier_counts",
     "learning.next_hour_power_forecast",
     "learning.learned_gap_completion",
+    "plans.monthly_run",
 ]
 
 
