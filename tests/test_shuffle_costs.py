@@ -44,6 +44,8 @@ DEDUPLICATING = [
     "plans.monthly_run",
 ]
 
+PUBLISHING = ["plans.publish_run_counts"]
+
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -181,3 +183,25 @@ def test_a_shuffled_registry_join_also_serves_to_pack_days(spark, no_broadcasts,
     grid = grid_with_model_limits(raw(spark, *RECORDS), turbines, models)
     assert "Exchange" not in stored_plans[0].partition("Join")[0]
     assert values(grid.readings(), "power_output") == [(None,)] * 3 + [(1.0,)] * 3
+
+
+@pytest.mark.parametrize("query", PUBLISHING)
+def test_published_hours_are_shuffled_only_while_packed(spark, tmp_path, stored_plans, query):
+    package, name = query.split(".")
+    folder = write_tables(tmp_path, raw_readings=RECORDS, turbines=TURBINES)
+    getattr(import_module(f"windrow.{package}.queries"), name)(spark, folder)
+    halves = [re.split(r"Generate explode.*\[slot#", plan) for plan in stored_plans]
+    hourly = [above for above, *below in halves if below and "Aggregate" not in above]
+    assert ["Exchange" in above for above in hourly] == [False]
+
+
+@pytest.mark.parametrize(("slots", "tasks_per_date"), [(24 * 400, 1), (24 * 20, 2)])
+def test_dates_are_split_by_their_slots_even_if_empty(spark, monkeypatch, slots, tasks_per_date):
+    monkeypatch.setattr("windrow.operators.grid.SLOTS_PER_TASK", slots)
+    records = [record(hour, n, power=n / 10) for hour in (0, 48) for n in range(1, 41)]
+    result = cleaning.process(raw(spark, *records))
+    columns = result.cleaned.columns
+    assert values(result.cleaned_by_date, *columns) == values(result.cleaned, *columns)
+    places = result.cleaned_by_date.selectExpr("measurement_date", "spark_partition_id()")
+    counts = places.distinct().groupBy("measurement_date").count()
+    assert values(counts, "count") == [(tasks_per_date,)] * 3

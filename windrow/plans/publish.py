@@ -51,7 +51,8 @@ def run(
 
 def publish(result: Result, warehouse: Warehouse, only: Period | None = None) -> None:
     """`publish_tables` for the outputs of a run."""
-    publish_tables(warehouse, result.cleaned, result.anomaly_scores, result.rejected, only)
+    outputs = result.cleaned_by_date, result.anomaly_scores, result.rejected
+    publish_tables(warehouse, *outputs, only, gathered=True)
 
 
 def publish_tables(
@@ -60,17 +61,19 @@ def publish_tables(
     scores: DataFrame,
     rejected: DataFrame,
     only: Period | None = None,
+    gathered: bool = False,
 ) -> None:
     """Store any rows as the four tables, replacing these whole or `only` a closed period's dates.
 
     The summary table holds all `scores`, and the anomaly table those whose `is_anomaly` is true; no
     other column is required. Rejected records have no reliable date, so their table is never
-    partitioned and always replaced whole.
+    partitioned and always replaced whole. Cleaned rows that were `gathered` by date are written as
+    they lie.
     """
     store = warehouse.replace if only is None else partial(warehouse.replace_dates, period=only)
     concurrently(
         warehouse.spark,
-        partial(store, CLEANED, cleaned),
+        partial(store, CLEANED, cleaned, gathered=gathered),
         partial(store, SUMMARY, scores),
         partial(store, ANOMALIES, scores.where("is_anomaly")),
         partial(warehouse.replace, REJECTED, rejected, by_date=False),

@@ -120,16 +120,19 @@ class PartitionedTable(_ParquetFolder):
         """All rows, or those of some partitions. A table that was never written is empty."""
         return self._read(self.schema, partitions)
 
-    def put(self, rows: DataFrame, covering: Collection[str] = ()) -> set[str]:
+    def put(
+        self, rows: DataFrame, covering: Collection[str] = (), gathered: bool = False
+    ) -> set[str]:
         """Replace the partitions that occur in `rows`, which must not derive from this table.
 
-        Partitions in `covering` that get no rows are emptied, and returned.
+        Partitions in `covering` that get no rows are emptied, and returned. Rows that were
+        `gathered` by partition are not shuffled again.
         """
         absent = set(covering) - distinct_values(rows, self.partition) if covering else set()
         for folder in map(self._folder_of, absent):
             if exists(self.spark, folder):
                 self._no_rows(self.schema).drop(self.partition).write.parquet(folder, "overwrite")
-        self._overwrite_partitions(self._conform(rows), self.partition)
+        self._overwrite_partitions(self._conform(rows), self.partition, gathered=gathered)
         return absent
 
 

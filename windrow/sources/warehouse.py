@@ -33,23 +33,31 @@ class Warehouse:
         root = folder or spark.conf.get("spark.sql.warehouse.dir")
         self._folder = f"{root}/{database.lower()}.db"
 
-    def replace(self, table: str, rows: DataFrame, by_date: bool = True) -> None:
-        """Replace a whole table. It is partitioned by date if `by_date` and the rows have one."""
+    def replace(
+        self, table: str, rows: DataFrame, by_date: bool = True, gathered: bool = False
+    ) -> None:
+        """Replace a whole table. It is partitioned by date if `by_date` and the rows have one.
+
+        Rows that were `gathered` by date are not shuffled again.
+        """
         name, path = self._name(table), self._make_room(table)
         layout = [DATE] if by_date and DATE in rows.columns else []
         # Rebalancing joins small dates into one task and splits large ones over many.
-        rows.hint("rebalance", *layout).write.saveAsTable(
+        balanced = rows if gathered else rows.hint("rebalance", *layout)
+        balanced.write.saveAsTable(
             name, "parquet", "overwrite", layout or None, path=path, partitionOverwriteMode="static"
         )
 
-    def replace_dates(self, table: str, rows: DataFrame, period: Period) -> None:
+    def replace_dates(
+        self, table: str, rows: DataFrame, period: Period, gathered: bool = False
+    ) -> None:
         """Replace exactly the dates of a closed period, including those that get no new rows."""
         name, path = self._name(table), self._make_room(table)
         if self.spark.catalog.tableExists(name):
             self._check_location(table)
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
         emptied = PartitionedTable(self.spark, path, schema).put(
-            rows.where(period.contains(DATE)), covering=[str(day) for day in period.dates()]
+            rows.where(period.contains(DATE)), [str(day) for day in period.dates()], gathered
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
