@@ -44,7 +44,7 @@ DEDUPLICATING = [
     "plans.monthly_run",
 ]
 
-PUBLISHING = ["plans.publish_run_counts"]
+PUBLISHING = ["plans.publish_run_counts", "anomalies.publish_caller_tables"]
 
 
 def plan_of(rows):

@@ -27,9 +27,10 @@ def publish_caller_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     publish_tables(
         warehouse,
-        result.cleaned.select("timestamp", DATE, "turbine_id", POWER.name),
+        result.cleaned_by_date.select("timestamp", DATE, "turbine_id", POWER.name),
         scores.selectExpr("*", is_anomaly),
         result.rejected.select("raw_timestamp", "rejection_reason"),
+        gathered=True,
     )
     return materialize(column_counts(warehouse))
 
