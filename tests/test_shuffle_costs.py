@@ -9,6 +9,7 @@ from importlib import import_module
 import pytest
 
 from tests.samples import at, frame, raw, record, values, write_tables
+from windrow.config import JobConfig
 from windrow.learning.power_model import with_family_figure
 from windrow.operators.gather import fold_copies
 from windrow.operators.proximity import Vicinity
@@ -205,3 +206,11 @@ def test_dates_are_split_by_their_slots_even_if_empty(spark, monkeypatch, slots,
     places = result.cleaned_by_date.selectExpr("measurement_date", "spark_partition_id()")
     counts = places.distinct().groupBy("measurement_date").count()
     assert values(counts, "count") == [(tasks_per_date,)] * 3
+
+
+def test_no_partial_sketch_of_a_turbine_is_shuffled(spark, stored_plans):
+    cleaned = cleaning.cleaned_readings(raw(spark, *RECORDS), JobConfig(approximate_medians=True))
+    plans = "".join(stored_plans)
+    assert "percentile_approx" in plans
+    assert not re.search(r"Exchange.*\n.*partial_percentile_approx", plans)
+    assert set(values(cleaned, "turbine_id", "power_output")) == {(1, 1.0), (2, 2.0)}
