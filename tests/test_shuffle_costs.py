@@ -214,3 +214,8 @@ def test_no_partial_sketch_of_a_turbine_is_shuffled(spark, stored_plans):
     assert "percentile_approx" in plans
     assert not re.search(r"Exchange.*\n.*partial_percentile_approx", plans)
     assert set(values(cleaned, "turbine_id", "power_output")) == {(1, 1.0), (2, 2.0)}
+
+
+def test_a_stored_grid_takes_little_more_room_than_its_values(spark):
+    days = cleaning.build_grid(raw(spark, *map(record, range(2400)))).days
+    assert rows_shuffled(days.repartition(2), "dataSize") < 70 * 2400

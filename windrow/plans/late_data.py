@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from windrow.feed import DATE, HOURLY, POWER
 from windrow.functions.expressions import double, named
 from windrow.operators.dedupe import keep_best
-from windrow.operators.grid import Grid
+from windrow.operators.grid import Grid, by_field
 from windrow.operators.standardize import rejected_rows, standardize, with_date
 from windrow.operators.summary import TURBINE_DAY
 from windrow.plans import schemas
@@ -75,7 +75,7 @@ def restatements(raw: DataFrame, late: DataFrame) -> DataFrame:
     rivals, _ = sift(with_date(valid_readings(raw)), touched)
     _, untouched = sift(old.days, touched)
     repacked = packed_days(best_by_day(rivals.unionByName(arrivals).drop(DATE)), old.feed)
-    new_days = untouched.unionByName(repacked)
+    new_days = untouched.unionByName(by_field(repacked))
 
     before, after = concurrently(
         raw.sparkSession,
