@@ -45,7 +45,7 @@ DEDUPLICATING = [
     "plans.monthly_run",
 ]
 
-PUBLISHING = ["plans.publish_run_counts", "anomalies.publish_caller_tables"]
+PUBLISHING = ["plans.publish_run_counts", "anomalies.publish_caller_tables", "plans.monthly_run"]
 
 
 def plan_of(rows):
