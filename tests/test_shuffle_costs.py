@@ -219,3 +219,14 @@ def test_no_partial_sketch_of_a_turbine_is_shuffled(spark, stored_plans):
 def test_a_stored_grid_takes_little_more_room_than_its_values(spark):
     days = cleaning.build_grid(raw(spark, *map(record, range(2400)))).days
     assert rows_shuffled(days.repartition(2), "dataSize") < 70 * 2400
+
+
+def test_fields_that_are_stored_apart_meet_again_in_their_slots(spark):
+    records = [record(5, speed=None, file="b.csv"), record(2, power=None, file=None), record(24.5)]
+    grid = cleaning.build_grid(raw(spark, *records))
+    assert grid.days.select("readings.*").columns == ["slot", *grid.carried]
+    columns = "timestamp", "wind_speed", "power_output", "source_file"
+    expected = [(at(2), 8.0, None, None), (at(5), None, 2.0, "b.csv")]
+    assert values(grid.readings(), *columns) == expected
+    assert values(grid.slots().where("NOT is_gap_filled"), *columns) == expected
+    assert values(grid.slots().where("is_gap_filled"), *columns[1:]) == [(None,) * 3] * 46
