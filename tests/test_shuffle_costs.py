@@ -8,9 +8,11 @@ from importlib import import_module
 
 import pytest
 
-from tests.samples import at, frame, raw, record, values, write_tables
+from tests.samples import HOURLY_ROWS, at, frame, raw, record, values, write_tables
 from windrow.config import JobConfig
+from windrow.fleet.yields import wake_deficits
 from windrow.learning.power_model import with_family_figure
+from windrow.operators.bundles import bundle, unbundle
 from windrow.operators.gather import fold_copies
 from windrow.operators.proximity import Vicinity
 from windrow.plans import cleaning
@@ -230,3 +232,21 @@ def test_fields_that_are_stored_apart_meet_again_in_their_slots(spark):
     assert values(grid.readings(), *columns) == expected
     assert values(grid.slots().where("NOT is_gap_filled"), *columns) == expected
     assert values(grid.slots().where("is_gap_filled"), *columns[1:]) == [(None,) * 3] * 46
+
+
+def test_waked_hours_meet_the_free_ones_a_day_at_a_time(spark, no_broadcasts):
+    hours = [(n, at(hour), 8.0, 0.0, float(n)) for hour in range(960) for n in (1, 2)]
+    models = frame(spark, "turbine_models", [(1, "small", 4.0, 30.0)])
+    losses = wake_deficits(
+        frame(spark, HOURLY_ROWS, hours), frame(spark, "turbines", TURBINES), models
+    )
+    assert rows_shuffled(losses) < 200
+    figures = "turbine_id", "upwind_turbine_id", "compared_hours", "deficit"
+    assert values(losses, *figures) == [(1, 2, 960, 0.5)]
+
+
+def test_bundling_keeps_repeats_nulls_and_times_off_the_hour(spark):
+    times = [at(0), at(0), at(1.5), at(23), at(24), at(-600_001), None]
+    rows = frame(spark, HOURLY_ROWS, [(n, time, n) for time in times for n in (1, None)])
+    restored = unbundle(bundle(rows, "wind_speed"))
+    assert values(restored, *rows.columns) == values(rows, *rows.columns)

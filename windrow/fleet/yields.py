@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from windrow.feed import DIRECTION, POWER, SPEED
+from windrow.feed import DIRECTION, HOURLY, POWER, SPEED
 from windrow.fleet.power_curves import SPEED_BIN
 from windrow.functions.angles import sector_of
 from windrow.functions.expressions import named
+from windrow.operators.bundles import SITE_DAY, bundle, per_site_hour, unbundle
 from windrow.operators.proximity import POSITION, Vicinity
 from windrow.operators.registry import having_registry, with_rating, with_registry
-from windrow.runtime import lookup, materialize
+from windrow.runtime import materialize, never_broadcast
 
 _HOURS_PER_YEAR = 8760
 _WAKE = ["turbine_id", "sector_degrees", "upwind_turbine_id"]
@@ -71,21 +72,23 @@ def wake_deficits(readings: DataFrame, turbines: DataFrame, models: DataFrame) -
         nearest.toDF(*POSITION, "sector_degrees", "upwind_turbine_id"), POSITION
     )
     placed = with_rating(turbines.dropna(subset=POSITION), models)
-    producing = readings.where("power_output > 0 AND wind_direction IS NOT NULL")
-    hours = materialize(
-        having_registry(producing, placed, "site_id", "rated_power_mw")
-        .select("*", *named(sector_degrees=sector_of(DIRECTION.name)))
-        .join(lookup(upwind.drop(*POSITION)), ["turbine_id", "sector_degrees"], "left")
-        .select(*_WAKE, "site_id", "timestamp", "rated_power_mw", POWER.name)
+    wakes = upwind.groupBy("turbine_id").agg(
+        *named(wakes="collect_list(struct(sector_degrees, upwind_turbine_id))")
     )
-    free = (
-        hours.where("upwind_turbine_id IS NULL")
-        .groupBy("site_id", "timestamp")
-        .agg(*named(free_load="avg(power_output / rated_power_mw)"))
+    producing = readings.where("power_output > 0 AND wind_direction IS NOT NULL").select(
+        *HOURLY.key, POWER.name, *named(sector_degrees=sector_of(DIRECTION.name))
     )
+    days = materialize(
+        having_registry(
+            bundle(producing, "sector_degrees", POWER.name), placed, "site_id", "rated_power_mw"
+        ).join(never_broadcast(wakes), "turbine_id", "left")
+    )
+    free = _hours_with_upwind(days).where("upwind_turbine_id IS NULL")
+    loads = per_site_hour(free, "free_loads", "power_output / rated_power_mw")
     return (
-        hours.where("upwind_turbine_id IS NOT NULL")
-        .join(free, ["site_id", "timestamp"], "left")
+        _hours_with_upwind(days.where("wakes IS NOT NULL").join(loads, SITE_DAY, "left"))
+        .where("upwind_turbine_id IS NOT NULL")
+        .select("*", *named(free_load="free_loads[slot]"))
         .groupBy(*_WAKE)
         .agg(
             *named(
@@ -97,3 +100,9 @@ def wake_deficits(readings: DataFrame, turbines: DataFrame, models: DataFrame) -
         )
         .selectExpr("*", "round(1 - try_divide(actual_mwh, expected_mwh), 9) AS deficit")
     )
+
+
+def _hours_with_upwind(days: DataFrame) -> DataFrame:
+    """Each bundled hour, with the neighbour that its turbine's `wakes` name for its sector."""
+    upwind = "filter(wakes, wake -> wake.sector_degrees = sector_degrees).upwind_turbine_id"
+    return unbundle(days).selectExpr("*", f"explode_outer({upwind}) AS upwind_turbine_id")
