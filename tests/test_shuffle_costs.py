@@ -14,6 +14,7 @@ from windrow.fleet.yields import wake_deficits
 from windrow.learning.power_model import with_family_figure
 from windrow.operators.bundles import bundle, unbundle
 from windrow.operators.gather import fold_copies
+from windrow.operators.impute import substitutes
 from windrow.operators.proximity import Vicinity
 from windrow.plans import cleaning
 from windrow.plans.variants import grid_with_model_limits
@@ -250,3 +251,10 @@ def test_bundling_keeps_repeats_nulls_and_times_off_the_hour(spark):
     rows = frame(spark, HOURLY_ROWS, [(n, time, n) for time in times for n in (1, None)])
     restored = unbundle(bundle(rows, "wind_speed"))
     assert values(restored, *rows.columns) == values(rows, *rows.columns)
+
+
+def test_a_day_brings_its_substitutes_to_the_calendar_without_its_readings(spark):
+    grid = cleaning.build_grid(raw(spark, *map(record, range(2400))))
+    medians = substitutes(grid).select("day_wind_speed", "day_power_output")
+    assert rows_shuffled(medians, "dataSize") < 8 * 2400
+    assert values(medians, *medians.columns) == [(8.0, 2.0)] * 100
