@@ -14,7 +14,7 @@ from windrow.fleet.yields import wake_deficits
 from windrow.learning.power_model import with_family_figure
 from windrow.operators.bundles import bundle, unbundle
 from windrow.operators.gather import fold_copies
-from windrow.operators.impute import substitutes
+from windrow.operators.impute import substitutes, tier_counts
 from windrow.operators.proximity import Vicinity
 from windrow.plans import cleaning
 from windrow.plans.variants import grid_with_model_limits
@@ -258,3 +258,10 @@ def test_a_day_brings_its_substitutes_to_the_calendar_without_its_readings(spark
     medians = substitutes(grid).select("day_wind_speed", "day_power_output")
     assert rows_shuffled(medians, "dataSize") < 8 * 2400
     assert values(medians, *medians.columns) == [(8.0, 2.0)] * 100
+
+
+def test_tiers_are_counted_without_joining_the_readings(spark):
+    counts = tier_counts(cleaning.build_grid(raw(spark, *map(record, range(1, 2400)))))
+    totals = counts.selectExpr("sum(observed) AS observed", "sum(from_day) AS from_day")
+    assert rows_shuffled(totals, "dataSize") < 18 * 2400
+    assert values(totals, "observed", "from_day") == [(3 * 2399, 3)]
