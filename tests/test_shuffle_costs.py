@@ -12,6 +12,7 @@ from tests.samples import HOURLY_ROWS, at, frame, raw, record, values, write_tab
 from windrow.config import JobConfig
 from windrow.fleet.yields import wake_deficits
 from windrow.learning.power_model import with_family_figure
+from windrow.learning.wind_field import complete_speeds
 from windrow.operators.bundles import bundle, unbundle
 from windrow.operators.gather import fold_copies
 from windrow.operators.impute import substitutes, tier_counts
@@ -265,3 +266,12 @@ def test_tiers_are_counted_without_joining_the_readings(spark):
     totals = counts.selectExpr("sum(observed) AS observed", "sum(from_day) AS from_day")
     assert rows_shuffled(totals, "dataSize") < 18 * 2400
     assert values(totals, "observed", "from_day") == [(3 * 2399, 3)]
+
+
+def test_missing_speeds_meet_their_sites_wind_a_day_at_a_time(spark, no_broadcasts):
+    winds = [(at(hour), float(hour % 17)) for hour in range(960)]
+    hours = [(1, *wind) for wind in winds] + [(2, time) for time, _ in winds]
+    found = complete_speeds(frame(spark, HOURLY_ROWS, hours), frame(spark, "turbines", TURBINES))
+    by_site = re.search(r"Exchange hashpartitioning\(site_id.*", plan_of(found))
+    assert "timestamp" not in by_site.group()
+    assert values(found, "timestamp", "estimated_wind_speed") == winds

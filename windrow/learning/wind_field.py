@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from windrow.feed import HOURLY, SPEED
 from windrow.functions.expressions import named
 from windrow.functions.stats import clamp
+from windrow.operators.bundles import SITE_DAY, bundle, per_site_hour, unbundle
 from windrow.operators.proximity import POSITION, Vicinity
 from windrow.operators.registry import with_registry
 from windrow.runtime import lookup, materialize
 
-_SITE_HOUR = ["site_id", "timestamp"]
-
 # Ratios are pulled towards 1 as if this much wind (m/s times hours) had been seen at ratio 1.
 _PRIOR_WIND = 20.0
 
@@ -31,36 +30,38 @@ def complete_speeds(slots: DataFrame, turbines: DataFrame, hide: str = "false")
     silent too, the turbine's mean speed.
     """
     marked = slots.select(*HOURLY.key, *named(is_hidden=hide), SPEED.name)
-    marked = materialize(with_registry(marked, lookup(_sites_by_position(turbines)), "site_id"))
-    seen = marked.where("NOT is_hidden AND wind_speed IS NOT NULL")
+    sites = lookup(_sites_by_position(turbines))
+    days = materialize(with_registry(bundle(marked, SPEED.name), sites, "site_id"))
+    seen = _seen_hours(days)
 
-    rough = lookup(seen.groupBy(*_SITE_HOUR).agg(*named(rough="avg(wind_speed)")))
+    rough = per_site_hour(seen, "rough", SPEED.name)
     fleet = lookup(seen.groupBy("timestamp").agg(*named(fleet_wind="avg(wind_speed)")))
     per_turbine = lookup(
-        seen.join(fleet, "timestamp")
-        .join(rough, _SITE_HOUR, "left")
+        _seen_hours(days.join(rough, SITE_DAY, "left"))
+        .join(fleet, "timestamp")
         .groupBy("turbine_id")
         .agg(
             *named(
-                exposure=_ratio_to("rough"),
+                exposure=_ratio_to("rough[slot]"),
                 fleet_ratio=_ratio_to("fleet_wind"),
                 mean_speed="avg(wind_speed)",
             )
         )
     )
-    winds = lookup(
-        seen.join(per_turbine, "turbine_id")
-        .groupBy(*_SITE_HOUR)
-        .agg(*named(site_wind=_mean_without_extremes("wind_speed / exposure")))
-    )
+    exposed = _seen_hours(days.join(per_turbine, "turbine_id"))
+    winds = per_site_hour(exposed, "site_wind", "wind_speed / exposure", _mean_without_extremes)
     estimate = (
-        "coalesce(site_wind * coalesce(exposure, 1), fleet_wind * coalesce(fleet_ratio, 1), "
+        "coalesce(site_wind[slot] * coalesce(exposure, 1), fleet_wind * coalesce(fleet_ratio, 1), "
         "mean_speed, overall)"
     )
-    return (
-        marked.where("is_hidden OR wind_speed IS NULL")
+    wanting = (
+        days.where("is_hidden OR exists(readings.wind_speed, speed -> speed IS NULL)")
         .join(per_turbine, "turbine_id", "left")
-        .join(winds, _SITE_HOUR, "left")
+        .join(winds, SITE_DAY, "left")
+    )
+    return (
+        unbundle(wanting)
+        .where("is_hidden OR wind_speed IS NULL")
         .join(fleet, "timestamp", "left")
         .withColumn("overall", seen.agg(F.avg(SPEED.name)).scalar())
         .select(
@@ -72,6 +73,10 @@ def complete_speeds(slots: DataFrame, turbines: DataFrame, hide: str = "false")
     )
 
 
+def _seen_hours(days: DataFrame) -> DataFrame:
+    return unbundle(days.where("NOT is_hidden")).where("wind_speed IS NOT NULL")
+
+
 def _ratio_to(wind: str) -> str:
     own = f"sum(wind_speed) FILTER (WHERE {wind} IS NOT NULL)"
     return f"({own} + {_PRIOR_WIND}) / (sum({wind}) + {_PRIOR_WIND})"
@@ -79,8 +84,8 @@ def _ratio_to(wind: str) -> str:
 
 def _mean_without_extremes(value: str) -> str:
     """Aggregate: a mean that resists spikes by leaving out the lowest and the highest value."""
-    inner = f"(sum({value}) - min({value}) - max({value})) / (count(*) - 2)"
-    return f"if(count(*) > 3, {inner}, avg({value}))"
+    inner = f"(sum({value}) - min({value}) - max({value})) / (count({value}) - 2)"
+    return f"if(count({value}) > 3, {inner}, try_divide(sum({value}), count({value})))"
 
 
 def _sites_by_position(turbines: DataFrame) -> DataFrame:
