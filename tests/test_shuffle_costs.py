@@ -20,8 +20,11 @@ from windrow.operators.proximity import Vicinity
 from windrow.plans import cleaning
 from windrow.plans.variants import grid_with_model_limits
 from windrow.quality.deliveries import conflicting_versions
+from windrow.runtime import records_in_files
 from windrow.sieve import sift
+from windrow.sources.csv_files import read_csv
 from windrow.sources.stored import Arrival, RevisedTable
+from windrow.sources.tables import read_raw
 from windrow.streaming.readings import BestReadings
 
 RECORDS = [record(hour, n, power=n) for hour in (0, 1, 1.5, 48) for n in (1, 2)]
@@ -275,3 +278,26 @@ def test_missing_speeds_meet_their_sites_wind_a_day_at_a_time(spark, no_broadcas
     by_site = re.search(r"Exchange hashpartitioning\(site_id.*", plan_of(found))
     assert "timestamp" not in by_site.group()
     assert values(found, "timestamp", "estimated_wind_speed") == winds
+
+
+@pytest.mark.parametrize("turbines", [40, 160])
+def test_a_task_sorts_no_more_readings_as_the_fleet_grows(spark, tmp_path, monkeypatch, turbines):
+    monkeypatch.setattr("windrow.operators.gather.RECORDS_PER_TASK", 500, raising=False)
+    records = [
+        record(hour, n, power=(n * 48 + hour) * 7919 % 50_000 / 10_000)
+        for n in range(1, turbines + 1)
+        for hour in range(48)
+    ]
+    stored = read_raw(spark, write_tables(tmp_path, raw_readings=records))
+    grid, _ = cleaning.parse_once(stored, JobConfig(start_date=str(at(0).date())))
+    loads = grid.readings().rdd.glom().map(len).collect()
+    assert sum(loads) == len(records)
+    assert max(loads) <= 1000
+
+
+def test_records_are_estimated_from_files_only(spark, tmp_path):
+    lines = (f"{at(hour)},1234,10.5,180,2.125\n" for hour in range(1000))
+    (tmp_path / "a.csv").write_text("".join(lines))
+    delivered, others = read_csv(spark, str(tmp_path)), raw(spark, *RECORDS)
+    assert records_in_files(others) == 0
+    assert 900 <= records_in_files(delivered.unionByName(others)) <= 1100
