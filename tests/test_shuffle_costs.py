@@ -17,7 +17,7 @@ from windrow.operators.bundles import bundle, unbundle
 from windrow.operators.gather import fold_copies
 from windrow.operators.impute import substitutes, tier_counts
 from windrow.operators.proximity import Vicinity
-from windrow.plans import cleaning
+from windrow.plans import cleaning, queries
 from windrow.plans.variants import grid_with_model_limits
 from windrow.quality.deliveries import conflicting_versions
 from windrow.runtime import records_in_files
@@ -301,3 +301,13 @@ def test_records_are_estimated_from_files_only(spark, tmp_path):
     delivered, others = read_csv(spark, str(tmp_path)), raw(spark, *RECORDS)
     assert records_in_files(others) == 0
     assert 900 <= records_in_files(delivered.unionByName(others)) <= 1100
+
+
+def test_the_bare_grid_moves_neither_flags_nor_their_text(spark, tmp_path, stored_plans):
+    # Made up for the test: rival versions, some with unreadable or impossible values.
+    versions = [("ERR", 2), (None, 2), ("", "2.0"), (None, 3), (99, None), (8, 1), (8, 4)]
+    records = [record(h, 1, v, 90, p) for h in range(7) for v, p in versions[: h + 1]]
+    slots = queries.hourly_grid(spark, write_tables(tmp_path, raw_readings=records))
+    assert not re.search("raw_|_was_outlier", stored_plans[0].partition("MapInArrow")[0])
+    flagged = cleaning.build_grid(raw(spark, *records)).slots()
+    assert values(slots, *slots.columns) == values(flagged, *slots.columns)

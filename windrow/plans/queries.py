@@ -78,8 +78,7 @@ def sanitize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine in every hour, with the empty slots marked and nothing imputed."""
-    slots = cleaning.build_grid(read_raw(spark, data_dir)).slots()
-    return slots.drop(*(measure.outlier_flag for measure in HOURLY.measures))
+    return cleaning.build_grid(read_raw(spark, data_dir), with_flags=False).slots()
 
 
 def imputation_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
