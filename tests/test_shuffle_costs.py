@@ -311,3 +311,25 @@ def test_the_bare_grid_moves_neither_flags_nor_their_text(spark, tmp_path, store
     assert not re.search("raw_|_was_outlier", stored_plans[0].partition("MapInArrow")[0])
     flagged = cleaning.build_grid(raw(spark, *records)).slots()
     assert values(slots, *slots.columns) == values(flagged, *slots.columns)
+
+
+def test_tiers_are_counted_on_a_grid_of_values_alone(spark, tmp_path, stored_plans):
+    records = [record(0, speed=None), record(24, speed=None, power=9), record(0, 2, None, 90, None)]
+    counts = queries.imputation_tier_counts(spark, write_tables(tmp_path, raw_readings=records))
+    packing = re.search("collect_list.*", stored_plans[0]).group()
+    assert not re.search("source_file|_was_outlier", packing)
+    assert [row[1:] for row in values(counts, *counts.columns)] == [
+        ("power_output", 1, 23, 0, 24, 0),
+        ("wind_direction", 2, 46, 0, 0, 0),
+        ("wind_speed", 0, 0, 0, 0, 48),
+        ("power_output", 0, 0, 24, 24, 0),
+        ("wind_direction", 1, 23, 24, 0, 0),
+        ("wind_speed", 0, 0, 0, 0, 48),
+    ]
+
+
+def test_days_that_fill_their_own_gaps_are_counted_where_they_lie(spark):
+    records = [record(24 * day) for day in range(3)]
+    counts = tier_counts(cleaning.build_grid(raw(spark, *records)))
+    assert re.search(r"if \(is_ready.*null else wind_speed_tally", plan_of(counts))
+    assert set(values(counts, "observed", "from_day")) == {(1, 23)}

@@ -93,7 +93,8 @@ def imputation_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and measure, how many hours were measured and how many each tier filled."""
-    return tier_counts(cleaning.build_grid(read_raw(spark, data_dir)))
+    grid = cleaning.build_grid(read_raw(spark, data_dir), only=HOURLY.measures, with_flags=False)
+    return tier_counts(grid)
 
 
 def cleaned_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
